@@ -1,0 +1,27 @@
+"""Exact medians from value counts."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def aggregate_with_median(
+    histogram: DataFrame, group: str, value: str, count: str, *aggregates: Column
+) -> DataFrame:
+    """Aggregate each group of a histogram, and add the ``median`` of its non-null values.
+
+    The histogram has one row per group and value, with the number of rows that hold the value in
+    ``count``. What is sorted is therefore the list of different values, such as the store's price
+    points, and not the rows. The median of an even count is the mean of the middle two.
+    """
+    counted = F.when(F.col(value).isNotNull(), F.col(count))
+    whole_group = Window.partitionBy(group)
+    running = histogram.withColumns(
+        {
+            "_through": F.sum(counted).over(whole_group.orderBy(value)),
+            "_total": F.sum(counted).over(whole_group),
+        }
+    )
+    past_middle = 2 * F.col("_through") - F.col("_total")
+    lower = F.min(F.when(past_middle >= 0, F.col(value)))
+    upper = F.min(F.when(past_middle > 0, F.col(value)))
+    return running.groupBy(group).agg(*aggregates, (lower / 2 + upper / 2).alias("median"))
