@@ -56,3 +56,13 @@ def date_form(text: Column, year: Column) -> Column:
 def utc_date(instant: Column) -> Column:
     """The UTC day of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
+
+
+def month_number(day: Column) -> Column:
+    """A date's month as a count of months, so that the next month is always one more."""
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def month_start(month_no: Column) -> Column:
+    """The first day of the month with that :func:`month_number`."""
+    return F.make_date((month_no / 12).cast("int"), month_no % 12 + 1, F.lit(1))

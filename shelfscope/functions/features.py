@@ -30,3 +30,22 @@ def squared_distance(features: Sequence[str], point: Sequence[float | Column]) -
     """The squared Euclidean distance from each row to a point whose coordinates are doubles."""
     gaps = [F.col(name) - coordinate for name, coordinate in zip(features, point, strict=True)]
     return reduce(operator.add, [gap * gap for gap in gaps])
+
+
+def nearest_point(
+    features: Sequence[str], points: Sequence[Sequence[float | Column]]
+) -> tuple[Column, Column]:
+    """The place, from 0, of the point nearest to each row, and the squared distance to it.
+
+    A tie goes to the earlier point, and a point with null coordinates is passed over.
+    """
+    distances = [squared_distance(features, point) for point in points]
+    least = F.least(*distances, F.lit(float("inf")))
+    # A place that cannot be null spares joins on it a filter, which would compute it again.
+    place = F.greatest(F.array_position(F.array(*distances), least) - 1, F.lit(0))
+    return place.cast("int"), least
+
+
+def points_in_array(array_col: str, count: int, width: int) -> list[list[Column]]:
+    """The coordinates of points that lie end to end in one array; nulls past its end."""
+    return [[F.get(array_col, no * width + axis) for axis in range(width)] for no in range(count)]

@@ -3,7 +3,8 @@
 Values read as Python prints them: ``None`` for null, and ``12.5``, ``nan`` or ``-inf``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,25 +34,33 @@ def default_label(appid: Column, name: Column) -> Column:
 
 def row_label(columns: Sequence[str], titles: Mapping[str, str] | None = None) -> Column:
     """One ``column: value`` line for each column, under its title if it has one in ``titles``."""
-    titles = titles or {}
-    return F.concat(*[_line(titles.get(name, name), _value_text(name)) for name in columns])
+    captions = [(titles or {}).get(name, name) for name in columns]
+    return _lines(captions, map(_value_text, columns))
 
 
-def selection_label(selection: Column, default: Column) -> Column:
+def value_texts() -> Column:
+    """All values of a catalog row as an array of texts, for :func:`selection_label`."""
+    return F.array(*map(_value_text, CATALOG_COLUMNS))
+
+
+def selection_label(selection: Column, texts: Column, default: Column) -> Column:
     """The label of a catalog row under a selection of columns that can differ from row to row.
 
     The wildcard gives every column under its title. Otherwise each entry that names a catalog
-    column gives a line, in order. With no such entry the label is ``default``.
+    column gives a line, in order. With no such entry the label is ``default``. ``texts`` are the
+    row's :func:`value_texts`; where they are null, so is the label.
     """
 
     def line_for(entry: Column) -> Column:
-        return F.coalesce(*[F.when(entry == name, row_label([name])) for name in CATALOG_COLUMNS])
+        place = F.array_position(F.lit(list(CATALOG_COLUMNS)), entry) - 1
+        return _joined(entry, ": ", F.get(texts, place), "\n")
 
-    names_a_column = F.exists(selection, lambda entry: entry.isin(*CATALOG_COLUMNS))
+    every_line = _lines(COLUMN_TITLES.values(), (texts[no] for no in range(len(CATALOG_COLUMNS))))
+    chosen_lines = F.nullif(F.array_join(F.transform(selection, line_for), ""), F.lit(""))
     return (
-        F.when(F.array_contains(selection, WILDCARD), row_label(CATALOG_COLUMNS, COLUMN_TITLES))
-        .when(names_a_column, F.array_join(F.transform(selection, line_for), ""))
-        .otherwise(default)
+        F.when(texts.isNull(), None)
+        .when(F.array_contains(selection, WILDCARD), every_line)
+        .otherwise(F.coalesce(chosen_lines, default))
     )
 
 
@@ -69,8 +78,9 @@ def float_text(number: Column) -> Column:
     )
 
 
-def _line(title: str, text: Column) -> Column:
-    return _joined(f"{title}: ", text, "\n")
+def _lines(captions: Iterable[str], texts: Iterable[Column]) -> Column:
+    lines = [(f"{caption}: ", text, "\n") for caption, text in zip(captions, texts)]
+    return _joined(*chain.from_iterable(lines))
 
 
 def _value_text(name: str) -> Column:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 Point = tuple[float, ...]
 
@@ -89,6 +92,29 @@ class ClusterFit:
         """The cost of all clusters."""
         return float(sum(cluster.cost for cluster in self.totals.values()))
 
+    @property
+    def clusters_used(self) -> int:
+        """The number of centres that have members."""
+        return sum(cluster.members > 0 for cluster in self.totals.values())
+
+    @property
+    def spread(self) -> float:
+        """The sum of the rows' squared distances to their overall mean: the cost of one cluster."""
+        used = {no: cluster for no, cluster in self.totals.items() if cluster.members}
+        if not used:
+            return 0.0
+        mean = reduce(operator.add, used.values()).mean
+        return sum(
+            cluster.members * (self.variance(no) + math.dist(cluster.mean, mean) ** 2)
+            for no, cluster in used.items()
+        )
+
+    def variance(self, no: int) -> float:
+        """The mean squared distance of a cluster's members to their own mean."""
+        cluster = self.totals[no]
+        off_centre = math.dist(cluster.mean, self.model.centres[no]) ** 2
+        return max(cluster.cost / cluster.members - off_centre, 0.0)
+
     def moved(self) -> ClusterModel:
         """The model with each centre at its members' mean. An empty cluster keeps its centre."""
         means = {no: cluster.mean for no, cluster in self.totals.items() if cluster.members}

@@ -8,6 +8,7 @@ from pyspark.sql.types import FractionalType, IntegralType, StructField
 
 from shelfscope.functions.dates import PLAUSIBLE_YEARS, date_form, release_year
 from shelfscope.functions.numbers import is_finite
+from shelfscope.operators.skew import prefilter
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -69,11 +70,16 @@ def audit_dates(
 
 
 def repeated_keys(catalog: DataFrame, key: str = "appid") -> DataFrame:
-    """The keys that have several rows, and how many ``versions`` those are, ``row_no`` aside."""
-    values = [name for name in catalog.columns if name != "row_no"]
+    """The keys that have several rows, and how many ``versions`` those are, ``row_no`` aside.
+
+    A pass over the key alone rules out most rows. The rest are told apart by a SHA-256 digest of
+    all their values, so no text is shuffled.
+    """
+    keyed = catalog.where(F.col(key).isNotNull())
+    suspects = prefilter(keyed, keyed.groupBy(key).count().where(F.col("count") > 1), key)
+    values = [field for field in catalog.schema if field.name != "row_no"]
     versions = (
-        catalog.where(F.col(key).isNotNull())
-        .groupBy(*values)
+        suspects.groupBy(key, _digest(values))
         .agg(
             F.count("*").alias("copies"),
             F.min("row_no").alias("first_row_no"),
@@ -100,9 +106,20 @@ def with_key_fault(catalog: DataFrame, key: str = "appid") -> DataFrame:
     """
     firsts = catalog.groupBy(key).agg(F.min("row_no").alias("row_no"))
     fault = F.when(F.col(key).isNull(), "missing").when(F.col("_first").isNull(), "repeated")
-    return catalog.join(
-        firsts.select("row_no", F.lit(True).alias("_first")), "row_no", "left"
-    ).select(*catalog.columns, fault.alias("key_fault"))
+    # Hashing the narrow side spares the wide side a sort.
+    marks = firsts.select("row_no", F.lit(True).alias("_first")).hint("shuffle_hash")
+    return catalog.join(marks, "row_no", "left").select(*catalog.columns, fault.alias("key_fault"))
+
+
+def _digest(fields: Sequence[StructField]) -> Column:
+    # JSON tells null from empty text. Adding zero makes -0.0 and 0.0 the same value.
+    values = [
+        (F.col(field.name) + 0).alias(field.name)
+        if isinstance(field.dataType, FractionalType)
+        else field.name
+        for field in fields
+    ]
+    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
 
 
 def _typed_cell(column_no: int, field: StructField) -> Column:

@@ -6,7 +6,7 @@ Every operator takes rows that have a ``year``, as :func:`trend.trend_input` giv
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.functions.dates import is_year_only
+from shelfscope.functions.dates import is_year_only, month_number, month_start
 from shelfscope.functions.numbers import cents_to_dollars
 from shelfscope.functions.text import genre_names
 from shelfscope.operators.medians import aggregate_with_median
@@ -79,14 +79,14 @@ def monthly_series(dated: DataFrame) -> DataFrame:
     games, month_no = F.col("published_games"), F.col("month_no")
     counts = (
         dated.where(~is_year_only(F.col("release_date")))
-        .groupBy((F.col("year") * 12 + F.month("release_day") - 1).alias("month_no"))
+        .groupBy(month_number(F.col("release_day")).alias("month_no"))
         .agg(F.count("*").alias("published_games"))
     )
     months = Window.orderBy(month_no)
     last_twelve = months.rowsBetween(-11, Window.currentRow)
     has_twelve = F.count("*").over(last_twelve) == 12
     return fill_gaps(counts, "month_no", ["published_games"]).select(
-        F.make_date((month_no / 12).cast("int"), month_no % 12 + 1, F.lit(1)).alias("month_start"),
+        month_start(month_no).alias("month_start"),
         games,
         F.when(has_twelve, F.avg(games).over(last_twelve)).alias("trailing_mean"),
         F.lag(games, 12).over(months).alias("year_before"),

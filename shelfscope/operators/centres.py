@@ -1,38 +1,42 @@
 """Assigning rows to their nearest centre. This is a projection: no join and no shuffle."""
 
-import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.functions.features import squared_distance
-from shelfscope.model import ClusterFit, ClusterModel, ClusterTotals
-from shelfscope.operators.features import has_usable, short_name, usable_rows
+from shelfscope.functions.features import nearest_point
+from shelfscope.functions.planning import constant_map
+from shelfscope.model import ClusterModel
+from shelfscope.operators.features import has_usable, short_name
 from shelfscope.sources.small import small_frame
 
-# The column from which :func:`nearest_slot` reads each row's own centres.
-CENTRES = "_centres"
-
-Transform = Callable[[DataFrame], DataFrame]
-
 
 def assign_clusters(rows: DataFrame, model: ClusterModel) -> DataFrame:
     """The usable rows, with the ``prediction`` and ``squared_distance`` of their nearest centre.
 
     Distances are Euclidean and unscaled. A tie goes to the centre with the lowest number.
     """
-    usable = usable_rows(rows, model.features)
-    if not model.centres:
-        usable = usable.where(F.lit(False))
-    return usable.transform(_nearest_of(model))
+    prediction, squared_distance = nearest_centre(model)
+    return rows.where(is_assignable(rows, model)).withColumns(
+        {"prediction": prediction, "squared_distance": squared_distance}
+    )
 
 
-def with_cluster_if_usable(rows: DataFrame, model: ClusterModel) -> DataFrame:
-    """All rows, with a ``prediction`` that is null where :func:`assign_clusters` drops the row."""
-    assignable = has_usable(rows, model.features) & F.lit(bool(model.centres))
-    assigned = rows.transform(_nearest_of(model)).drop("squared_distance")
-    return assigned.withColumn("prediction", F.when(assignable, F.col("prediction")))
+def nearest_centre(model: ClusterModel) -> tuple[Column, Column]:
+    """The number of an assignable row's nearest centre, and the squared distance to it."""
+    # A model without centres assigns no rows, but its result still needs the columns.
+    centres = model.centres or {0: (0.0,) * len(model.features)}
+    place, squared_distance = nearest_point(model.features, list(centres.values()))
+    numbers = list(centres)
+    if numbers == list(range(len(numbers))):
+        return place, squared_distance
+    return F.lit(numbers)[place], squared_distance
+
+
+def is_assignable(rows: DataFrame, model: ClusterModel) -> Column:
+    """Whether a row gets a cluster: its features are usable and the model has centres."""
+    return has_usable(rows, model.features) & F.lit(bool(model.centres))
 
 
 def centre_columns(features: Sequence[str]) -> list[str]:
@@ -40,83 +44,19 @@ def centre_columns(features: Sequence[str]) -> list[str]:
     return [f"centre_{short_name(name)}" for name in features]
 
 
+def centre_fields(features: Sequence[str]) -> str:
+    """The columns that hold a centre, as part of a schema."""
+    return ", ".join(f"`{name}` double" for name in centre_columns(features))
+
+
 def centres_table(spark: SparkSession, model: ClusterModel) -> DataFrame:
     """A model as a table, with one row per centre."""
-    fields = ", ".join(f"`{name}` double" for name in centre_columns(model.features))
     rows = [(no, *centre) for no, centre in model.centres.items()]
-    return small_frame(spark, rows, f"prediction int, {fields}")
+    return small_frame(spark, rows, f"prediction int, {centre_fields(model.features)}")
 
 
 def with_centres(assigned: DataFrame, model: ClusterModel) -> DataFrame:
     """Add the coordinates of each row's centre."""
-    centre = lookup_table(model.centres, "array<double>")[F.col("prediction")]
+    centre = constant_map(model.centres, "array<double>")[F.col("prediction")]
     names = centre_columns(model.features)
     return assigned.withColumns({name: centre[place] for place, name in enumerate(names)})
-
-
-def measure_fit(rows: DataFrame, model: ClusterModel, weight: str | None = None) -> ClusterFit:
-    """Add up each cluster's members. With ``weight``, a row stands for that many rows."""
-    aggregates = total_aggregates(model.features, F.col(weight) if weight else F.lit(1))
-    found = assign_clusters(rows, model).groupBy("prediction").agg(*aggregates).collect()
-    totals = {no: ClusterTotals(members, cost, tuple(sums)) for no, members, cost, *sums in found}
-    return ClusterFit(model, totals)
-
-
-def total_aggregates(
-    features: Sequence[str], weight: Column, sum_type: str = "double"
-) -> list[Column]:
-    """Aggregates over assigned rows: their number, their cost, then the sum of each feature."""
-    sums = [F.sum(F.col(name).cast(sum_type) * weight) for name in features]
-    return [F.sum(weight), F.sum(F.col("squared_distance") * weight), *sums]
-
-
-def nearest_slot(features: Sequence[str], slots: int) -> Transform:
-    """A reusable step for rows that bring their own list of up to ``slots`` centres.
-
-    It reads the list from :data:`CENTRES`, and its ``prediction`` is a place in that list. This
-    lets one pass serve many models.
-    """
-    listed = [F.get(CENTRES, slot) for slot in range(slots)]
-    centres = {
-        slot: [centre[place] for place in range(len(features))]
-        for slot, centre in enumerate(listed)
-    }
-    return _nearest(features, centres)
-
-
-def centre_lists(models: Mapping[int, ClusterModel]) -> Column:
-    """A constant map from each model's key to its list of centres, for :func:`nearest_slot`."""
-    lists = {key: list(model.centres.values()) for key, model in models.items()}
-    return lookup_table(lists, "array<array<double>>")
-
-
-def lookup_table(values: Mapping[int, object], value_type: str) -> Column:
-    """A small dictionary as one constant map.
-
-    Spark hands such a constant to its generated code by reference. A plan that is run again with
-    other values therefore reuses the compiled code.
-    """
-    entries = json.dumps([{"key": key, "value": value} for key, value in values.items()])
-    entry_type = f"array<struct<key: bigint, value: {value_type}>>"
-    return F.map_from_entries(F.from_json(F.lit(entries), entry_type))
-
-
-def _nearest_of(model: ClusterModel) -> Transform:
-    # A model without centres assigns no rows, but its result still needs the columns.
-    return _nearest(model.features, model.centres or {0: (0.0,) * len(model.features)})
-
-
-def _nearest(features: Sequence[str], centres: Mapping[int, Sequence[float | Column]]) -> Transform:
-    distances = {f"_distance_{no}": squared_distance(features, at) for no, at in centres.items()}
-    least = F.least(*distances, F.lit(float("inf")))
-    *earlier, last = centres
-    is_least = [
-        F.when(F.col(name) == F.col("squared_distance"), no) for no, name in zip(earlier, distances)
-    ]
-    prediction = F.coalesce(*is_least, F.lit(last))
-    return lambda rows: (
-        rows.withColumns(distances)
-        .withColumn("squared_distance", least)
-        .withColumn("prediction", prediction)
-        .drop(*distances)
-    )

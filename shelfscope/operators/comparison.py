@@ -1,22 +1,17 @@
-"""Comparing models that share their features. All models are served by the same passes."""
+"""Comparing models that share their features. All models are served by one scan."""
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.features import squared_distance
-from shelfscope.model import ClusterModel
-from shelfscope.operators.centres import (
-    CENTRES,
-    assign_clusters,
-    centre_lists,
-    lookup_table,
-    nearest_slot,
-)
+from shelfscope.functions.planning import constant_map
+from shelfscope.model import ClusterFit, ClusterModel
+from shelfscope.operators.centres import nearest_centre
 from shelfscope.operators.features import usable_rows
+from shelfscope.operators.weighted import WEIGHT, GroupedPoints, distinct_points
 from shelfscope.sources.small import small_frame
 
 _OVERLAP_SCHEMA = (
@@ -24,7 +19,7 @@ _OVERLAP_SCHEMA = (
     " share_of_a double"
 )
 _QUALITY_SCHEMA = "model_name string, clusters_used int, cost double, silhouette double"
-_SHAPES_TYPE = "array<struct<slot: int, members: bigint, mean: array<double>, variance: double>>"
+_SHAPES_TYPE = "array<struct<members: bigint, mean: array<double>, variance: double>>"
 
 
 def model_overlap(rows: DataFrame, models: Mapping[str, ClusterModel]) -> DataFrame:
@@ -32,12 +27,10 @@ def model_overlap(rows: DataFrame, models: Mapping[str, ClusterModel]) -> DataFr
 
     Rows are counted by their clusters under all models at once; pairs come from those counts.
     """
-    names = sorted(models)
-    if len(names) < 2:
+    if len(models) < 2:
         return small_frame(rows.sparkSession, [], _OVERLAP_SCHEMA)
-    columns = {name: f"_model_{no}" for no, name in enumerate(names)}
-    for name in names:
-        rows = assign_clusters(rows, models[name]).withColumnRenamed("prediction", columns[name])
+    columns = {name: f"model_{no}" for no, name in enumerate(sorted(models))}
+    clusters = [nearest_centre(models[name])[0].alias(column) for name, column in columns.items()]
     pairs = [
         F.struct(
             F.lit(a).alias("model_a"),
@@ -45,11 +38,12 @@ def model_overlap(rows: DataFrame, models: Mapping[str, ClusterModel]) -> DataFr
             F.col(columns[a]).alias("prediction_a"),
             F.col(columns[b]).alias("prediction_b"),
         )
-        for a, b in combinations(names, 2)
+        for a, b in combinations(columns, 2)
     ]
     cluster_of_a = Window.partitionBy("model_a", "model_b", "prediction_a")
     return (
-        rows.groupBy(*columns.values())
+        usable_rows(rows, _shared_features(models))
+        .groupBy(*clusters)
         .count()
         .select(F.inline(F.array(*pairs)), "count")
         .groupBy("model_a", "model_b", "prediction_a", "prediction_b")
@@ -62,67 +56,61 @@ def model_quality(rows: DataFrame, models: Mapping[str, ClusterModel]) -> DataFr
     """Each model's cost, and its exact silhouette under squared Euclidean distance.
 
     No two rows are compared. A row's mean squared distance to the members of a cluster equals its
-    squared distance to their mean plus their variance, so one pass finds the means and variances
-    and a second scores the rows.
+    squared distance to their mean plus their variance, so one pass over the weighted points finds
+    the means and variances, and a second scores the points.
     """
     if not models:
         return small_frame(rows.sparkSession, [], _QUALITY_SCHEMA)
-    numbered = dict(enumerate(models.values()))
-    features = numbered[0].features
-    if any(model.features != features for model in models.values()):
-        raise ValueError("models can be compared only if they have the same features")
-    assigned = (
-        usable_rows(rows, features)
-        .select(*features, F.explode(centre_lists(numbered)).alias("model_no", CENTRES))
-        .transform(nearest_slot(features, max(model.k for model in models.values())))
-    )
-
-    shapes = defaultdict(list)
-    for cluster in _cluster_shapes(assigned, features).collect():
-        shapes[cluster.model_no].append(cluster.asDict())
-    silhouettes = _silhouettes(assigned, features, shapes)
+    features, numbered = _shared_features(models), dict(enumerate(models.values()))
+    points = distinct_points(usable_rows(rows, features), features)
+    per_model = points.withColumn("model_no", F.explode(F.lit(list(numbered))))
+    grouped = GroupedPoints(per_model, "model_no", features, max(m.k for m in models.values()))
+    fits = grouped.measure(numbered)
+    silhouettes = _silhouettes(grouped, fits)
     quality = [
-        (name, len(shapes[no]), sum((s["cost"] for s in shapes[no]), 0.0), silhouettes.get(no))
+        (name, fits[no].clusters_used, fits[no].cost, silhouettes.get(no))
         for no, name in enumerate(models)
     ]
     return small_frame(rows.sparkSession, quality, _QUALITY_SCHEMA)
 
 
-def _cluster_shapes(assigned: DataFrame, features: Sequence[str]) -> DataFrame:
-    return assigned.groupBy("model_no", F.col("prediction").alias("slot")).agg(
-        F.count("*").alias("members"),
-        F.sum("squared_distance").alias("cost"),
-        F.array(*[F.avg(name) for name in features]).alias("mean"),
-        sum(F.var_pop(name) for name in features).alias("variance"),
-    )
+def _shared_features(models: Mapping[str, ClusterModel]) -> tuple[str, ...]:
+    features, *others = {model.features for model in models.values()}
+    if others:
+        raise ValueError("models can be compared only if they have the same features")
+    return features
 
 
-def _silhouettes(
-    assigned: DataFrame, features: Sequence[str], shapes: Mapping[int, list[dict]]
-) -> dict[int, float]:
+def _silhouettes(grouped: GroupedPoints, fits: Mapping[int, ClusterFit]) -> dict[int, float]:
     """The mean score under each model that has at least two clusters with members."""
-    comparable = {no: clusters for no, clusters in shapes.items() if len(clusters) > 1}
-    if not comparable:
+    fits = {key: fit for key, fit in fits.items() if fit.clusters_used > 1}
+    if not fits:
         return {}
 
     def mean_distance_to(shape: Column) -> Column:
-        mean = [shape["mean"][place] for place in range(len(features))]
-        return squared_distance(features, mean) + shape["variance"]
-
-    to_own, to_others = [], []
-    for place in range(max(map(len, comparable.values()))):
-        shape = F.get("shapes", place)
-        is_own, distance = shape["slot"] == F.col("prediction"), mean_distance_to(shape)
-        # The row itself is one of the members, at distance 0. A row that is alone gets null.
-        others_only = F.try_divide(shape["members"], shape["members"] - 1)
-        to_own.append(F.when(is_own, distance * others_only))
-        to_others.append(F.when(~is_own, distance))
+        mean = [shape["mean"][axis] for axis in range(len(grouped.features))]
+        return squared_distance(grouped.features, mean) + shape["variance"]
+
+    shapes = {key: [_shape(fit, no) for no in fit.model.centres] for key, fit in fits.items()}
+    place = F.col("place")
+    members = F.col("shapes")[place]["members"]
+    # The row itself is one of the members, at distance 0. A row that is alone gets null.
+    own = F.col("distances")[place] * F.try_divide(members, members - 1)
+    other = F.array_min(F.filter("distances", lambda _, other_place: other_place != place))
     score = F.try_divide(F.col("other") - F.col("own"), F.greatest("own", "other"))
     scores = (
-        assigned.where(F.col("model_no").isin(*comparable))
-        .withColumn("shapes", lookup_table(comparable, _SHAPES_TYPE)[F.col("model_no")])
-        .select("model_no", F.coalesce(*to_own).alias("own"), F.least(*to_others).alias("other"))
-        .groupBy("model_no")
-        .agg(F.avg(F.coalesce(score, F.lit(0.0))))
+        grouped.assigned({key: fit.model for key, fit in fits.items()})
+        .withColumn("shapes", constant_map(shapes, _SHAPES_TYPE)[F.col(grouped.key)])
+        .withColumn("distances", F.transform("shapes", mean_distance_to))
+        .withColumns({"own": own, "other": other})
+        .groupBy(grouped.key)
+        .agg(F.sum(F.coalesce(score, F.lit(0.0)) * F.col(WEIGHT)) / F.sum(WEIGHT))
     )
     return dict(scores.collect())
+
+
+def _shape(fit: ClusterFit, no: int) -> dict | None:
+    cluster = fit.totals[no]
+    if not cluster.members:
+        return None
+    return {"members": cluster.members, "mean": cluster.mean, "variance": fit.variance(no)}

@@ -10,10 +10,10 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.labels import default_label, selection_label
+from shelfscope.functions.labels import default_label, selection_label, value_texts
 from shelfscope.functions.numbers import is_finite, stored_value
 from shelfscope.operators.skew import broadcast_if_small, first_per_key, lookup_join
-from shelfscope.schema import CATALOG_COLUMNS, IDENTITY
+from shelfscope.schema import IDENTITY
 
 # A place on any plot: which two features it shows, and their values in stored units. The features
 # go in their listed order whichever way the plot is turned, which nearly halves the places.
@@ -49,23 +49,24 @@ def hover_index(sample: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def point_details(
-    sample: DataFrame, catalog: DataFrame, columns: Sequence[str], sample_rows: int
+    sample: DataFrame, catalog: DataFrame, details: Column, sample_rows: int
 ) -> DataFrame:
-    """Add ``details`` to plotted games: the ``columns`` of their appid's first catalog row.
+    """Add ``details`` to plotted games: an expression over their appid's first catalog row.
 
     A game without an appid gets those of its own row. ``sample_rows`` bounds the sample, so that
-    it can be sent to the catalog, and the catalog's wide rows need no shuffle.
+    it can be sent to the catalog, and the catalog's wide rows need no shuffle. The sample is read
+    twice and should be stored.
     """
-    key = {
-        "has_appid": F.col("appid").isNotNull(),
-        "game_key": F.coalesce("appid", "row_no"),
-    }
-    candidates = catalog.withColumns(key).select(
-        *key, F.col("row_no").alias("details_row"), F.struct(*columns).alias("details")
+    firsts = (
+        catalog.join(broadcast_if_small(sample, sample_rows), "appid", "semi")
+        .groupBy("appid")
+        .agg(F.min("row_no").alias("source_row"))
     )
-    plotted = broadcast_if_small(sample.withColumns(key), sample_rows)
-    matched = candidates.join(plotted, list(key)).drop(*key)
-    return first_per_key(matched, ["row_no"], ["details_row"]).drop("details_row")
+    sourced = sample.join(broadcast_if_small(firsts, sample_rows), "appid", "left").withColumn(
+        "source_row", F.coalesce("source_row", "row_no")
+    )
+    rows = catalog.select(F.col("row_no").alias("source_row"), details.alias("details"))
+    return rows.join(broadcast_if_small(sourced, sample_rows), "source_row").drop("source_row")
 
 
 def describe_points(
@@ -79,19 +80,14 @@ def describe_points(
 
     ``sample`` holds the plotted games, at most ``sample_rows``. A miss gives nulls.
     """
-    detailed = point_details(sample, catalog, CATALOG_COLUMNS, sample_rows)
-    index = hover_index(detailed, features).select(
-        *PLACE,
-        "row_no",
-        default_label(F.col("appid"), F.col("name")).alias("default_label"),
-        "details.*",
-    )
+    detailed = point_details(sample, catalog, value_texts(), sample_rows)
+    index = hover_index(detailed, features).select(*PLACE, *IDENTITY, "details")
     places = hovered_places(hovers, features, "selection").distinct()
     index_rows = sample_rows * places_per_game(features)
-    label = selection_label(F.col("selection"), F.col("default_label"))
-    return lookup_join(places, index, PLACE, "event_id", index_rows).select(
-        "event_id", "row_no", "appid", F.when(F.col("row_no").isNotNull(), label).alias("label")
-    )
+    answered = lookup_join(places, index, PLACE, "event_id", index_rows)
+    default = default_label(F.col("appid"), F.col("name"))
+    label = selection_label(F.col("selection"), F.col("details"), default)
+    return answered.select("event_id", "row_no", "appid", label.alias("label"))
 
 
 def count_games_at_hovers(
@@ -102,13 +98,13 @@ def count_games_at_hovers(
     Games are counted per place before they meet the hovers, so a crowded place that is hovered
     often costs one row per hover and not one per pair.
     """
+    points = catalog.groupBy(*features).agg(
+        F.count("*").alias("games"), F.min(F.struct(*IDENTITY)).alias("first")
+    )
     crowds = (
-        _at_places(catalog, features, IDENTITY)
+        _at_places(points, features, ["games", "first"])
         .groupBy(*PLACE)
-        .agg(
-            F.count("*").alias("games_at_point"),
-            F.min_by(F.struct(*IDENTITY), "row_no").alias("first"),
-        )
+        .agg(F.sum("games").alias("games_at_point"), F.min("first").alias("first"))
     )
     places = hovered_places(hovers, features).distinct()
     answered = lookup_join(places, crowds, PLACE, "event_id")

@@ -11,7 +11,7 @@ _POINTS_PER_LEAF = 128
 
 
 class KdTree:
-    """Boxes that cover all of space, each with at most ``leaf_size`` points unless they coincide."""
+    """Boxes that cover all space, each with at most ``leaf_size`` points unless those coincide."""
 
     def __init__(self, points: np.ndarray, leaf_size: int) -> None:
         nodes, pending = [], [points]

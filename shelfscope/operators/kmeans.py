@@ -1,9 +1,4 @@
-"""K-means with MLlib.
-
-Catalog rows crowd on few points: every free game without reviews is on the same one. A fit
-therefore reduces the rows to distinct points with weights, once, and iterates over those. The
-objective is the same as over all rows, and no point is heavy for the task that holds it.
-"""
+"""K-means with MLlib, over the weighted distinct points of the rows."""
 
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -17,16 +12,13 @@ from pyspark.sql import functions as F
 from shelfscope.functions.features import feature_array, feature_vector
 from shelfscope.functions.numbers import random_fraction
 from shelfscope.model import ClusterFit, ClusterModel
-from shelfscope.operators.centres import measure_fit
 from shelfscope.operators.features import check_features, usable_arrays, usable_rows
-from shelfscope.workspace import checkpoint
+from shelfscope.operators.weighted import WEIGHT, distinct_points, measure_fit
 
 SEED = 1
 MAX_ITERATIONS = 20
 MIN_K = 2
 
-WEIGHT = "weight"
-
 # How many fits of a batch share the cluster at a time.
 _PARALLEL_FITS = 8
 
@@ -44,19 +36,6 @@ def check_k(k: int) -> None:
         raise ValueError(f"k must be a whole number of at least {MIN_K}, not {k!r}")
 
 
-def distinct_points(
-    rows: DataFrame, columns: Sequence[str], *extras: Column, weight: Column | None = None
-) -> DataFrame:
-    """The different combinations of ``columns``, each with the ``weight`` of its rows.
-
-    They are sorted and checkpointed: a lost executor costs no new scan of the input, and sampling
-    with a fixed seed meets the points in a fixed order.
-    """
-    total = F.count("*") if weight is None else F.sum(weight)
-    points = rows.groupBy(*columns).agg(total.alias(WEIGHT), *extras)
-    return checkpoint(points.sortWithinPartitions(*columns))
-
-
 def fit_kmeans(rows: DataFrame, features: Sequence[str], k: int, seed: int = SEED) -> ClusterModel:
     """Fit ``k`` centres to the usable rows, or one per point if there are fewer points.
 
@@ -86,7 +65,7 @@ def fit_many(
         usable = usable_rows(all_points, features)
         if len(features) == len(columns):
             return usable
-        return distinct_points(usable, features, weight=F.col(WEIGHT))
+        return distinct_points(usable, features, weight=WEIGHT)
 
     def fit(setting: Setting, points: DataFrame) -> ClusterFit:
         return measure_fit(points, _fit_points(points, setting, seed), WEIGHT)

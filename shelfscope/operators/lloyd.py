@@ -1,23 +1,22 @@
 """K-means from a known start: repeatable fits, warm starts, and one fit per group.
 
-MLlib offers none of these, so this is Lloyd's algorithm (1982) as one aggregation per iteration,
-with the farthest-first start of Gonzalez (1985). All groups advance in the same pass, and only
-their centres and totals leave the executors.
+MLlib's DataFrame API offers none of these, so this is Lloyd's algorithm (1982) as one aggregation
+per iteration, with the farthest-first start of Gonzalez (1985). All groups advance in the same
+pass, and only their centres and totals leave the executors.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from shelfscope.model import ClusterFit, ClusterModel, ClusterTotals
-from shelfscope.operators.centres import CENTRES, centre_lists, nearest_slot, total_aggregates
+from shelfscope.model import ClusterFit, ClusterModel, Point
 from shelfscope.operators.features import usable_rows
-from shelfscope.operators.kmeans import MAX_ITERATIONS, WEIGHT, check_k, distinct_points
+from shelfscope.operators.kmeans import MAX_ITERATIONS, check_k
+from shelfscope.operators.weighted import WEIGHT, GroupedPoints, Models, distinct_points
 from shelfscope.sources.small import collect_at_most
 from shelfscope.workspace import cached
 
@@ -27,15 +26,13 @@ MAX_GROUPS = 1_000
 _GROUP = "_group"
 _ONLY_GROUP = 0
 
-Models = Mapping[int, ClusterModel]
-
 
 def fit_kmeans_stable(
     rows: DataFrame, features: Sequence[str], k: int, iterations: int = MAX_ITERATIONS
 ) -> ClusterModel:
     """Fit up to ``k`` centres, with a result that depends on the rows' values alone.
 
-    The start favours outliers, so the cost is often higher than that of a random start.
+    The start favours outliers, so small clusters of extreme games are likely.
     """
     fits = fit_per_group(rows, F.lit(_ONLY_GROUP), features, k, iterations)
     return fits[_ONLY_GROUP].model if fits else ClusterModel(tuple(features), {})
@@ -54,68 +51,53 @@ def fit_per_group(
     from those chosen, the lowest ``row_no`` among equals, as long as one is any distance away.
     """
     check_k(k)
-    first_row = F.min("row_no").alias("row_no")
-    with _grouped_points(rows, group, features, first_row) as points:
-        start = _farthest_first(points, tuple(features), k)
-        return next(islice(_iterate(points, features, start), iterations, None)) if start else {}
+    with _grouped_points(rows, group, features, k, F.min("row_no").alias("row_no")) as grouped:
+        steps = _iterate(grouped, _farthest_first(grouped, k))
+        return next(islice(steps, iterations, None))
 
 
 def refine(rows: DataFrame, model: ClusterModel, iterations: int) -> Iterator[ClusterFit]:
     """Improve a model step by step, yielding each iteration's fit before its centres move."""
     if not model.centres or iterations < 1:
         return
-    with _grouped_points(rows, F.lit(_ONLY_GROUP), model.features) as points:
-        for fits in islice(_iterate(points, model.features, {_ONLY_GROUP: model}), iterations):
+    with _grouped_points(rows, F.lit(_ONLY_GROUP), model.features, model.k) as grouped:
+        for fits in islice(_iterate(grouped, {_ONLY_GROUP: model}), iterations):
             yield fits[_ONLY_GROUP]
 
 
+@contextmanager
 def _grouped_points(
-    rows: DataFrame, group: Column, features: Sequence[str], *extras: Column
-) -> AbstractContextManager[DataFrame]:
+    rows: DataFrame, group: Column, features: Sequence[str], k: int, *extras: Column
+) -> Iterator[GroupedPoints]:
     grouped = usable_rows(rows, features).withColumn(_GROUP, group).dropna(subset=[_GROUP])
-    return cached(distinct_points(grouped, [_GROUP, *features], *extras))
-
+    with cached(distinct_points(grouped, [_GROUP, *features], *extras)) as points:
+        yield GroupedPoints(points, _GROUP, features, k, _exact_sum_type(points, features))
 
-def _with_centres_of(points: DataFrame, models: Models) -> DataFrame:
-    """The points of the groups in ``models``, each with its group's centres."""
-    with_centres = points.withColumn(CENTRES, centre_lists(models)[F.col(_GROUP)])
-    return with_centres.where(F.col(CENTRES).isNotNull())
 
+def _farthest_first(grouped: GroupedPoints, k: int) -> Models:
+    features = grouped.features
 
-def _farthest_first(points: DataFrame, features: tuple[str, ...], k: int) -> Models:
-    def pick(candidates: DataFrame, order: Column) -> dict[int, tuple]:
+    def pick(candidates: DataFrame, order: Column) -> dict[int, Point]:
         picked = candidates.groupBy(_GROUP).agg(F.min_by(F.struct(*features), order))
         found = collect_at_most(picked, MAX_GROUPS, "groups to cluster")
         return {key: tuple(map(float, point)) for key, point in found}
 
-    firsts = pick(points, F.col("row_no"))
+    firsts = pick(grouped.points, F.col("row_no"))
     models = {key: ClusterModel(features, {0: point}) for key, point in firsts.items()}
-    assign = nearest_slot(features, k)
     farthest_then_first = F.struct(-F.col("squared_distance"), "row_no")
     for no in range(1, k):
-        measured = _with_centres_of(points, models).transform(assign)
-        for key, point in pick(measured, farthest_then_first).items():
+        for key, point in pick(grouped.assigned(models), farthest_then_first).items():
             if point not in models[key].centres.values():
                 models[key] = ClusterModel(features, {**models[key].centres, no: point})
     return models
 
 
-def _iterate(
-    points: DataFrame, features: Sequence[str], start: Models
-) -> Iterator[dict[int, ClusterFit]]:
+def _iterate(grouped: GroupedPoints, start: Models) -> Iterator[dict[int, ClusterFit]]:
     """Yield every group's fit, then move the centres, without end. Settled groups cost nothing."""
-    assign = nearest_slot(features, max(model.k for model in start.values()))
-    aggregates = total_aggregates(features, F.col(WEIGHT), _exact_sum_type(points, features))
-    fits, moving = {}, dict(start)
+    fits, moving = {}, start
     while True:
         if moving:
-            assigned = _with_centres_of(points, moving).transform(assign)
-            clusters = assigned.groupBy(_GROUP, "prediction").agg(*aggregates)
-            totals = defaultdict(dict)
-            for key, slot, members, cost, *sums in clusters.collect():
-                centre_no = list(moving[key].centres)[slot]
-                totals[key][centre_no] = ClusterTotals(members, cost, tuple(sums))
-            fits = fits | {key: ClusterFit(model, totals[key]) for key, model in moving.items()}
+            fits = fits | grouped.measure(moving)
             moving = {key: fit.moved() for key, fit in fits.items() if fit.moved() != fit.model}
         yield fits
 

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.labels import default_label, selection_label
+from shelfscope.functions.labels import default_label, selection_label, value_texts
 from shelfscope.functions.numbers import parse_app_key
+from shelfscope.functions.planning import computed_once
 from shelfscope.operators.browse import resolve_selection
-from shelfscope.operators.skew import first_per_key, last_per_key, lookup_join
+from shelfscope.operators.skew import first_per_key, last_per_key, lookup_join, prefilter
 from shelfscope.operators.timelines import Timelines
 from shelfscope.schema import WILDCARD
 
@@ -35,8 +36,9 @@ def lookup_many(lookups: DataFrame, catalog: DataFrame, selection: Sequence[str]
     Lookups have a unique ``lookup_id`` and a text ``app_key``. The game's columns are null when
     the key names no game.
     """
-    games = first_per_app(catalog, resolve_selection(catalog, selection))
-    asked = lookups.withColumn("appid", parse_app_key(F.col("app_key")))
+    columns = resolve_selection(catalog, selection)
+    asked = lookups.withColumn("appid", computed_once(parse_app_key(F.col("app_key"))))
+    games = first_per_app(prefilter(catalog, asked, "appid"), columns)
     found = F.col("row_no").isNotNull()
     return lookup_join(asked, games, ["appid"], "lookup_id").withColumns(
         {"found": found, "appid": F.when(found, F.col("appid"))}
@@ -45,9 +47,10 @@ def lookup_many(lookups: DataFrame, catalog: DataFrame, selection: Sequence[str]
 
 def label_lookups(lookups: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each lookup's ``label`` under its own ``selection``; null when no game is found."""
-    label = selection_label(F.col("selection"), default_label(F.col("appid"), F.col("name")))
-    return lookup_many(lookups, catalog, [WILDCARD]).select(
-        "lookup_id", F.when(F.col("found"), label).alias("label")
+    answered = lookup_many(lookups, catalog, [WILDCARD])
+    default = default_label(F.col("appid"), F.col("name"))
+    return answered.withColumn("texts", F.when(F.col("found"), value_texts())).select(
+        "lookup_id", selection_label(F.col("selection"), F.col("texts"), default).alias("label")
     )
 
 
@@ -61,6 +64,12 @@ def lookup_at_time(
     Lookups are not joined to updates, which would pair a busy app's every lookup with its every
     update. They are laid on one timeline with the app's states, and take the last one before them.
     """
+    asked = lookups.select(
+        computed_once(parse_app_key(F.col("app_key"))).alias("appid"),
+        F.col("asked_at").alias("at"),
+        "lookup_id",
+    )
+    catalog, updates = (prefilter(table, asked, "appid") for table in (catalog, updates))
     # A catalog row has no time, which sorts before every update.
     initial = first_per_app(catalog, columns).select(
         "appid", F.lit("catalog").alias("source"), *columns
@@ -75,11 +84,8 @@ def lookup_at_time(
     states = changed.unionByName(initial, allowMissingColumns=True).select(
         "appid", "at", F.struct("at", "source", *columns).alias("state")
     )
-    # A state has no lookup_id, which sorts it before a lookup made at the same instant.
-    asked = lookups.select(
-        parse_app_key(F.col("app_key")).alias("appid"), F.col("asked_at").alias("at"), "lookup_id"
-    )
     events = asked.unionByName(states, allowMissingColumns=True)
+    # A state has no lookup_id, which sorts it before a lookup made at the same instant.
     timelines = Timelines.of(events, "appid", ["at", "lookup_id"])
     answered = timelines.with_max_before("then", F.col("state")).events
     return answered.where(F.col("lookup_id").isNotNull()).select(

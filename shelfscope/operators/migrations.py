@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.labels import cluster_label
 from shelfscope.model import ClusterModel
-from shelfscope.operators.centres import with_cluster_if_usable
-from shelfscope.operators.changes import CHANGE_ORDER
-from shelfscope.operators.features import usable_rows
+from shelfscope.operators.centres import is_assignable, nearest_centre
+from shelfscope.operators.changes import latest_updates
+from shelfscope.operators.lookups import first_per_app
 from shelfscope.operators.skew import last_per_key
 from shelfscope.operators.timelines import Timelines
 
@@ -21,7 +21,7 @@ _STANDING = ("appid", *_ACCEPTANCE_ORDER, "prediction")
 
 def usable_updates(updates: DataFrame, model: ClusterModel, *columns: str) -> DataFrame:
     """``update_id``, ``columns`` and the features of the updates that the model can place."""
-    placeable = usable_rows(updates.where(~F.col("removed")), model.features)
+    placeable = updates.where(~F.col("removed") & is_assignable(updates, model))
     return placeable.select("update_id", *columns, *model.features)
 
 
@@ -30,27 +30,23 @@ def count_migrations(catalog: DataFrame, updates: DataFrame, model: ClusterModel
 
     A state is a cluster's label, ``unusable`` for a missing feature, or ``absent``.
     """
-
-    def state(prediction: Column) -> Column:
-        return F.coalesce(cluster_label(prediction), F.lit(UNUSABLE))
-
-    before = (
-        with_cluster_if_usable(catalog.where(F.col("appid").isNotNull()), model)
-        .groupBy("appid")
-        .agg(state(F.min_by("prediction", "row_no")).alias("before"))
+    usable, (prediction, _) = is_assignable(catalog, model), nearest_centre(model)
+    old = first_per_app(catalog, model.features).select(
+        "appid", usable.alias("old_usable"), prediction.alias("old_prediction")
     )
-    updated_state = F.when(F.col("removed"), ABSENT).otherwise(state(F.col("prediction")))
-    after = (
-        with_cluster_if_usable(updates, model)
-        .groupBy("appid")
-        .agg(F.max_by(updated_state, F.struct(*CHANGE_ORDER)).alias("after"))
+    new = latest_updates(updates, model.features).select(
+        "appid", "removed", usable.alias("new_usable"), prediction.alias("new_prediction")
     )
+
+    def state(side: str) -> Column:
+        is_usable, label = F.col(f"{side}_usable"), cluster_label(F.col(f"{side}_prediction"))
+        return F.when(is_usable, label).when(~is_usable, UNUSABLE)
+
+    from_state = F.coalesce(state("old"), F.lit(ABSENT))
+    to_state = F.when(F.col("removed"), ABSENT).otherwise(F.coalesce(state("new"), from_state))
     return (
-        before.join(after, "appid", "full")
-        .groupBy(
-            F.coalesce("before", F.lit(ABSENT)).alias("from_state"),
-            F.coalesce("after", "before").alias("to_state"),
-        )
+        old.join(new, "appid", "full")
+        .groupBy(from_state.alias("from_state"), to_state.alias("to_state"))
         .agg(F.count("*").alias("apps"))
     )
 

@@ -8,7 +8,7 @@
 5. The answers are joined back to all rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -43,19 +43,26 @@ def nearest_neighbours(
     """
     if n < 1:
         raise ValueError("ask for at least one neighbour")
-    located = usable_rows(rows, features).select("row_no", *features)
-    point = feature_array(features).alias("point")
-    offered = top_per_group(located, features, ["row_no"], n + 1)
-    offered = checkpoint(offered.select("row_no", point, (F.col("position") == 1).alias("asks")))
-    answers = _nearest_to_points(offered, len(features), n + 1, region_points)
+    as_doubles = [F.col(name).cast("double") for name in features]
+    located = usable_rows(rows, features).select("row_no", *as_doubles)
+    offered = top_per_group(located, features, ["row_no"], n + 1).select(
+        "row_no", feature_array(features).alias("point"), (F.col("position") == 1).alias("asks")
+    )
+    answers = _nearest_to_points(checkpoint(offered), len(features), n + 1, region_points).select(
+        *[F.col("point")[axis].alias(name) for axis, name in enumerate(features)], "found"
+    )
 
-    others = F.filter("found", lambda neighbour: neighbour["row_no"] != F.col("row_no"))
+    # A row takes its point's n + 1 answers without itself, or else without the last.
+    skipped = F.array_position("found.row_no", F.col("row_no"))
+    place = F.col("place") + 1
     return (
-        lookup_join(located.select("row_no", point), answers, ["point"], "row_no")
-        .select("row_no", F.posexplode(F.slice(others, 1, n)).alias("place", "neighbour"))
+        lookup_join(located, answers, features, "row_no")
+        .withColumn("skipped", F.when(skipped > 0, skipped).otherwise(n + 1))
+        .select("row_no", "skipped", F.posexplode("found").alias("place", "neighbour"))
+        .where(place != F.col("skipped"))
         .select(
             "row_no",
-            (F.col("place") + 1).alias("position"),
+            F.when(place < F.col("skipped"), place).otherwise(place - 1).alias("position"),
             F.col("neighbour.row_no").alias("neighbour_row_no"),
             "neighbour.distance",
         )
@@ -68,17 +75,25 @@ def _nearest_to_points(offered: DataFrame, width: int, n: int, region_points: in
     home = regions_within("point", F.lit(0.0))[0]
     residents = offered.withColumn("region", home)
 
-    at_home = checkpoint(_search(residents.where("asks"), residents, width, n))
-    farthest = F.array_max("found.distance")
-    reach = F.when(F.size("found") == n, farthest).otherwise(float("inf"))
-    other_regions = F.array_remove(regions_within("point", reach), home)
-    away = _search(at_home.withColumn("region", F.explode(other_regions)), residents, width, n)
-
-    nearest_first = F.sort_array(F.flatten(F.collect_list("found")))
-    return at_home.union(away).groupBy("point").agg(F.slice(nearest_first, 1, n).alias("found"))
+    reach = F.when(F.size("found") == n, F.array_max("found.distance")).otherwise(float("inf"))
+    at_home = checkpoint(
+        _search(residents.where("asks"), residents, width, n).withColumn(
+            "other_regions", F.array_remove(regions_within("point", reach), home)
+        )
+    )
+    visits = at_home.withColumn("region", F.explode("other_regions"))
+    is_settled = F.size("other_regions") == 0
+    merged = (
+        _search(visits, residents, width, n)
+        .union(at_home.where(~is_settled).select("point", "found"))
+        .groupBy("point")
+        .agg(F.flatten(F.collect_list("found")))
+    )
+    answers = at_home.where(is_settled).select("point", "found").union(merged)
+    return answers.withColumn("found", F.slice(F.sort_array("found"), 1, n))
 
 
-def _cut_regions(offered: DataFrame, width: int, region_points: int):
+def _cut_regions(offered: DataFrame, width: int, region_points: int) -> Callable[..., Column]:
     """A Spark function that lists the regions within some reach of a point."""
     population = max(offered.count(), 1)
     fraction = min(_SAMPLES_PER_REGION / region_points, _MAX_SAMPLES / population)

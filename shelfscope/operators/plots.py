@@ -92,6 +92,6 @@ def density_grid(assigned: DataFrame, cell_dollars: int = 5) -> DataFrame:
     y_from = power_of_two_floor(F.col("positive_reviews"))
     return (
         assigned.groupBy(x_from.alias("x_from"), y_from.alias("y_from"), "prediction")
-        .agg(F.count("*").alias("members"), F.min_by(F.struct(*IDENTITY), "row_no").alias("first"))
+        .agg(F.count("*").alias("members"), F.min(F.struct(*IDENTITY)).alias("first"))
         .select("x_from", "y_from", "prediction", "members", "first.*")
     )

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.model import ClusterFit
 from shelfscope.operators.kmeans import MIN_K, Setting, fit_many
 from shelfscope.operators.skew import broadcast_if_small
 from shelfscope.schema import FEATURES
@@ -53,7 +52,7 @@ def fit_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
         for k, features in collect_at_most(wanted, _MAX_SETTINGS, "different settings")
     ]
     fits = [
-        (features, k, fit.rows, fit.model.k, _spread(fit), fit.cost, [*fit.model.centres.values()])
+        (features, k, fit.rows, fit.model.k, fit.spread, fit.cost, [*fit.model.centres.values()])
         for (features, k), fit in fit_many(catalog, settings).items()
     ]
     fitted = broadcast_if_small(small_frame(requests.sparkSession, fits, _FIT_SCHEMA), len(fits))
@@ -72,17 +71,3 @@ def fit_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 def _known_features() -> Column:
     """The request's features that can be clustered on, each once and in the standard order."""
     return F.array_intersect(F.lit(list(FEATURES)), "features")
-
-
-def _spread(fit: ClusterFit) -> float:
-    """The rows' squared distances to their overall mean, from the clusters' totals alone."""
-    if not fit.rows:
-        return 0.0
-    spread = fit.cost
-    for place in range(len(fit.model.features)):
-        mean = sum(cluster.sums[place] for cluster in fit.totals.values()) / fit.rows
-        for no, cluster in fit.totals.items():
-            if cluster.members:
-                own_mean, centre = cluster.mean[place], fit.model.centres[no][place]
-                spread += cluster.members * ((own_mean - mean) ** 2 - (own_mean - centre) ** 2)
-    return spread

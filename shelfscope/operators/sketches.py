@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches. Each takes one scan and shuffles sketches, not rows."""
+"""Answers from mergeable sketches, which are shuffled in place of the rows."""
 
 import math
 from collections.abc import Sequence
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.text import folded_name
+from shelfscope.operators.skew import broadcast_if_small
 
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
@@ -59,7 +60,21 @@ def yearly_distinct(dated: DataFrame) -> DataFrame:
 
 
 def crowded_points(rows: DataFrame, x: str, y: str, share: float) -> DataFrame:
-    """The points that hold at least ``share`` of the rows, with their ``games_at_point``."""
-    placed = rows.select(x, y).dropna()
-    counts = placed.groupBy(x, y).agg(F.count("*").alias("games_at_point"))
-    return counts.where(F.col("games_at_point") >= share * placed.groupBy().count().scalar())
+    """The points that hold at least ``share`` of the rows, with their ``games_at_point``.
+
+    A frequent-items sketch names at most 1/share candidates and misses no such point. A second
+    scan counts just those, which makes the answer exact without a shuffle of all points.
+    """
+    points = rows.dropna(subset=[x, y]).select(F.struct(x, y).alias("point"))
+    sketch = points.freqItems(["point"], share)
+    candidates = sketch.select(F.explode("point_freqItems").alias("candidate"))
+    is_candidate = F.col("point") == F.col("candidate")
+    return (
+        points.join(broadcast_if_small(candidates, math.ceil(1 / share)), is_candidate, "left")
+        .groupBy("candidate")
+        .agg(F.count("*").alias("games_at_point"))
+        .withColumn("all_games", F.sum("games_at_point").over(Window.partitionBy()))
+        .where(F.col("games_at_point") / F.col("all_games") >= share)
+        .dropna(subset=["candidate"])
+        .select("candidate.*", "games_at_point")
+    )

@@ -5,20 +5,23 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The most rows that the library asks Spark to broadcast.
+# The most table rows that the library asks Spark to broadcast.
 BROADCAST_ROWS = 100_000
 
+# The most integers that a key filter broadcasts.
+FILTER_BUCKETS = 2**21
+
 _SALT = "_salt"
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The first row of each key, whole. Each task passes on one row per key."""
-    return _one_per_key(rows, keys, order_by, F.min_by)
+    return _one_per_key(rows, keys, order_by, F.min)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The last row of each key, whole. Each task passes on one row per key."""
-    return _one_per_key(rows, keys, order_by, F.max_by)
+    return _one_per_key(rows, keys, order_by, F.max)
 
 
 def top_per_group(
@@ -45,6 +48,18 @@ def broadcast_if_small(table: DataFrame, rows_at_most: int) -> DataFrame:
     return F.broadcast(table) if rows_at_most <= BROADCAST_ROWS else table
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop rows whose key is surely not in ``wanted``, before a shuffle has to move them.
+
+    Like a Bloom filter, this keeps all wanted rows and some others. What is broadcast is the set
+    of hash buckets that the wanted keys fall into, so its size is bounded however many they are.
+    The more buckets they fill, the less is dropped.
+    """
+    bucket = F.pmod(F.hash(F.col(key).cast(rows.schema[key].dataType)), F.lit(FILTER_BUCKETS))
+    buckets = wanted.select(bucket.alias("_bucket")).distinct()
+    return rows.join(F.broadcast(buckets), bucket == F.col("_bucket"), "semi")
+
+
 def lookup_join(
     requests: DataFrame,
     table: DataFrame,
@@ -66,14 +81,11 @@ def lookup_join(
 
 
 def _one_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    pick: Callable[[Column, Column], Column],
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick: Callable[[Column], Column]
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    picked = pick(F.struct(*others), F.struct(*order_by)).alias("_picked")
-    return rows.groupBy(*keys).agg(picked).select(*keys, "_picked.*")
+    others = [name for name in rows.columns if name not in (*keys, *order_by)]
+    picked = rows.groupBy(*keys).agg(pick(F.struct(*order_by, *others)).alias("_picked"))
+    return picked.select(*keys, "_picked.*").select(*rows.columns)
 
 
 def _salt(rows: DataFrame, columns: Sequence[str]) -> Column:

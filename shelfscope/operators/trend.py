@@ -8,6 +8,7 @@ from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from shelfscope.functions.dates import PLAUSIBLE_YEARS, release_day
 from shelfscope.functions.labels import year_label
+from shelfscope.functions.planning import computed_once
 from shelfscope.operators.series import fill_gaps, fit_line, line_points, with_line
 from shelfscope.operators.skew import lookup_join
 
@@ -32,9 +33,7 @@ def trend_input(
         day = F.to_date(date_col)
     else:
         day = release_day(F.col(date_col).cast("string"), formats)
-    # Spark copies a computed column into every filter on it, but not a generated one. This way
-    # each date is parsed once.
-    dated = catalog.withColumn("release_day", F.explode(F.array(day)))
+    dated = catalog.withColumn("release_day", computed_once(day))
     return dated.where(F.col("release_day").isNotNull()).withColumn("year", F.year("release_day"))
 
 

@@ -38,7 +38,7 @@ def approx_crowded_points(spark: SparkSession, data_dir: str, share: float = 0.0
 
 
 def approx_similar_games(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """Give every game the games nearest to it in price and reviews, to step from one to the next."""
+    """Give every game those nearest to it in price and reviews, to step from one to the next."""
     return nearest_neighbours(read_table(spark, data_dir, "games"), FEATURES, n)
 
 
@@ -51,5 +51,6 @@ def cluster_random_sample(
 ) -> DataFrame:
     """Draw games at random from each cluster, for a plot that does not favour the first rows."""
     model, assigned = preset_clustering(spark, data_dir, model_name)
-    drawn = join_per_cluster(random_cluster_sample(assigned, n, seed), cluster_sizes(assigned), model)
-    return drawn.select(*IDENTITY, "prediction", "members")
+    drawn = random_cluster_sample(assigned, n, seed)
+    sized = join_per_cluster(drawn, cluster_sizes(assigned), model)
+    return sized.select(*IDENTITY, "prediction", "members")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.model import ClusterFit, ClusterTotals
-from shelfscope.operators.centres import assign_clusters, centre_columns, measure_fit, with_centres
+from shelfscope.operators.centres import assign_clusters, centre_fields, with_centres
 from shelfscope.operators.clustering import DEFAULT_K, cluster_games
 from shelfscope.operators.features import cluster_input, feature_values, short_name, standardize
 from shelfscope.operators.kmeans import (
@@ -21,14 +21,14 @@ from shelfscope.operators.lloyd import fit_per_group, refine
 from shelfscope.operators.migrations import usable_updates
 from shelfscope.operators.requests import ALLOWED_K, OK, fit_requests
 from shelfscope.operators.trend import plausible_releases
+from shelfscope.operators.weighted import measure_fit
 from shelfscope.schema import FEATURES
 from shelfscope.sources.models import load_model, preset_model, save_model
 from shelfscope.sources.results import ResultStore
 from shelfscope.sources.small import small_frame
 from shelfscope.sources.tables import read_table
 
-_CENTRE_FIELDS = ", ".join(f"{name} double" for name in centre_columns(FEATURES))
-_CLUSTER_FIELDS = f"members bigint, cost double, {_CENTRE_FIELDS}"
+_CLUSTER_FIELDS = f"members bigint, cost double, {centre_fields(FEATURES)}"
 
 
 def cluster_features(
@@ -57,7 +57,8 @@ def cluster_catalog_scaled(spark: SparkSession, data_dir: str, k: int = DEFAULT_
 
     The ``z_`` columns and the centres are in standard deviations from the mean.
     """
-    model, assigned = cluster_games(standardize(read_table(spark, data_dir, "games"), FEATURES), k=k)
+    scaled = standardize(read_table(spark, data_dir, "games"), FEATURES)
+    model, assigned = cluster_games(scaled, k=k)
     z_names = {name: f"z_{short_name(name)}" for name in FEATURES}
     return with_centres(assigned, model).drop("appid", "name").withColumnsRenamed(z_names)
 
@@ -68,8 +69,8 @@ def kmeans_fit_on_sample(
     """Save work by fitting to a random share of the games, then assign all of them."""
     games = cluster_input(read_table(spark, data_dir, "games"))
     model, drawn = fit_on_sample(games, FEATURES, k, fraction)
-    assigned = assign_clusters(games, model).select("row_no", drawn.alias("in_sample"), "prediction")
-    return with_centres(assigned, model)
+    assigned = assign_clusters(games, model).withColumn("in_sample", drawn)
+    return with_centres(assigned.select("row_no", "in_sample", "prediction"), model)
 
 
 def cluster_feature_arrays(
@@ -172,7 +173,7 @@ def score_updates_with_saved_model(
         old, new = on_catalog.totals[no], on_updates.totals[no]
         rows.append((no, *centre, old.members, new.members, _mean_cost(old), _mean_cost(new)))
     figures = "catalog_rows bigint, update_rows bigint, catalog_cost double, update_cost double"
-    return small_frame(spark, rows, f"prediction int, {_CENTRE_FIELDS}, {figures}")
+    return small_frame(spark, rows, f"prediction int, {centre_fields(FEATURES)}, {figures}")
 
 
 def _clusters(fit: ClusterFit) -> Iterator[tuple]:

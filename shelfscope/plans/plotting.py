@@ -114,7 +114,7 @@ def describe_cluster_points(
     model, assigned = preset_clustering(spark, data_dir, model_name)
     return describe_points(
         read_table(spark, data_dir, "hover_events"),
-        plots.cluster_sample(assigned.select(*IDENTITY, *model.features, "prediction")),
+        checkpoint(plots.cluster_sample(assigned.select(*IDENTITY, *model.features, "prediction"))),
         read_table(spark, data_dir, "games"),
         model.features,
         _sample_rows(model.k),

@@ -64,7 +64,8 @@ def cluster_release_trends(
 ) -> DataFrame:
     """Fit a trend to each cluster of a preset model, to see which kinds of game are growing."""
     model = preset_model(spark, data_dir, model_name)
-    return trends_over_shared_years(assign_clusters(_releases(spark, data_dir), model), "prediction")
+    assigned = assign_clusters(_releases(spark, data_dir), model)
+    return trends_over_shared_years(assigned, "prediction")
 
 
 def publisher_release_trends(spark: SparkSession, data_dir: str) -> DataFrame:

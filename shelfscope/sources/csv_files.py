@@ -6,12 +6,15 @@ from pyspark.sql.types import StructType
 
 from shelfscope.schema import CATALOG_SCHEMA
 
-# Comma-separated UTF-8 with a header. Inner quotes are doubled, backslashes are ordinary and
-# white space is kept.
+# Inner quotes are doubled and backslashes are ordinary. Unless it is told otherwise, the parser
+# also takes NUL for an escape character and drops it from quoted text.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+# Comma-separated UTF-8 with a header. White space is kept.
 _DIALECT = {
+    **QUOTING,
     "header": True,
     "encoding": "UTF-8",
-    "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -1,7 +1,7 @@
 """Raw CSV exports that arrive as a table or a stream with one record per row.
 
-Spark's own CSV parser repairs broken quoting without saying so. An import has to tell sound
-records from damaged ones, so the format is spelled out here as a pattern.
+Spark's CSV parser repairs broken quoting without saying so. An import has to tell sound records
+from damaged ones, so a pattern checks each record, and only sound ones reach the parser.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,14 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType
 
 from shelfscope.functions.numbers import parse_fraction, parse_integer
+from shelfscope.functions.planning import computed_once
+from shelfscope.functions.text import matches
 from shelfscope.schema import CATALOG_COLUMNS, CATALOG_SCHEMA
+from shelfscope.sources.csv_files import QUOTING
 
 LOADED, MALFORMED, HEADER = "loaded", "malformed", "header"
 
 # A field is quoted, with inner quotes doubled, or holds no quote, comma or line break. Nothing
-# backtracks, so a field of any length takes linear time and no stack. \G starts each field where
-# the last one ended, which makes the search stop at the first damaged spot.
-_NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+),'
+# backtracks, so a field of any length takes linear time and no stack.
+_FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+_RECORD = f"{_FIELD}(?:,{_FIELD}){{{len(CATALOG_COLUMNS) - 1}}}"
+_HEADER_START = r'(?i)\A(?:appid|"appid"),'
+
+_FIELDS_AS_TEXT = ", ".join(f"{name} string" for name in CATALOG_COLUMNS)
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -26,24 +32,21 @@ def parse_records(records: DataFrame) -> DataFrame:
     number is null too, and does not make the record malformed. ``record_text`` is kept for
     malformed records only, for whoever repairs them.
     """
-    split = _split_records(records)
-    fields = split.select(
+    fields = F.col("fields")
+    return _with_fields(records).select(
         "record_id",
         "file_name",
         "status",
         F.when(F.col("status") == MALFORMED, F.col("record_text")).alias("record_text"),
-        *[_field_text(name).alias(name) for name in CATALOG_COLUMNS],
-    )
-    return fields.withColumns(
-        {field.name: _typed(F.col(field.name), field.dataType) for field in CATALOG_SCHEMA}
+        *[_typed(fields[field.name], field.dataType).alias(field.name) for field in CATALOG_SCHEMA],
     )
 
 
 def audit_files(records: DataFrame) -> DataFrame:
     """Count each file's records by what an import does with them."""
-    status, price = F.col("status"), _field_text("price")
+    status, price = F.col("status"), F.col("fields.price")
     return (
-        _split_records(records)
+        _with_fields(records)
         .groupBy("file_name")
         .agg(
             F.count("*").alias("records"),
@@ -56,28 +59,17 @@ def audit_files(records: DataFrame) -> DataFrame:
     )
 
 
-def _split_records(records: DataFrame) -> DataFrame:
-    """Add ``status`` and, for loaded records, the still quoted ``fields``."""
-    text, found = F.col("record_text"), F.col("found")
-    complete = (F.size(found) == len(CATALOG_COLUMNS)) & (F.array_join(found, ",") == text)
-    names_columns = F.get(found, 0).rlike(r'(?i)\A"?appid"?\z')
-    status = F.when(complete, F.when(names_columns, HEADER).otherwise(LOADED)).otherwise(MALFORMED)
-    return (
-        records.withColumn(
-            "found", F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_NEXT_FIELD))
-        )
-        # A filter on a generated column stays above it, so the record is not split twice.
-        .withColumn("status", F.explode(F.array(status)))
-        .withColumn("fields", F.when(F.col("status") == LOADED, found))
+def _with_fields(records: DataFrame) -> DataFrame:
+    """Add ``status`` and, for loaded records, the unquoted ``fields``."""
+    text = F.col("record_text")
+    sound_status = F.when(text.rlike(_HEADER_START), HEADER).otherwise(LOADED)
+    status = F.when(matches(text, _RECORD), sound_status).otherwise(MALFORMED)
+    fields = F.from_csv(text, _FIELDS_AS_TEXT, QUOTING)
+    return records.withColumn("status", computed_once(status)).withColumn(
+        "fields", F.when(F.col("status") == LOADED, fields)
     )
 
 
-def _field_text(name: str) -> Column:
-    raw = F.get("fields", CATALOG_COLUMNS.index(name))
-    unquoted = F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    return F.when(raw.isin("", '""'), None).when(raw.startswith('"'), unquoted).otherwise(raw)
-
-
 def _typed(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, IntegralType):
         return parse_integer(text, data_type)

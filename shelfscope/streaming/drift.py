@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfscope.functions.dates import utc_date
+from shelfscope.functions.dates import month_number, utc_date
 from shelfscope.model import ClusterFit, ClusterModel
-from shelfscope.operators.centres import centre_columns, measure_fit
-from shelfscope.operators.kmeans import WEIGHT, distinct_points
+from shelfscope.operators.centres import centre_fields
 from shelfscope.operators.migrations import usable_updates
+from shelfscope.operators.weighted import GroupedPoints, distinct_points
 from shelfscope.sources.models import DEFAULT_MODEL, preset_model
 from shelfscope.sources.results import ResultStore
 from shelfscope.sources.small import collect_at_most, small_frame
@@ -35,11 +35,12 @@ class Progress:
 
     ``fit`` has the centres that the open ``month`` began with, and the totals of all updates so
     far. Keeping those centres lets a month that spans several batches count as one step.
+    ``applied`` is the last batch number and month that were taken in.
     """
 
     fit: ClusterFit
-    month: str = ""
-    applied: tuple[int, str] = (-1, "")
+    month: int = 0
+    applied: tuple[int, int] = (-1, 0)
 
     @classmethod
     def load(cls, store: ResultStore, start: ClusterModel) -> Progress:
@@ -52,13 +53,13 @@ class Progress:
 
     def save(self, store: ResultStore) -> None:
         """Save the progress, and the centres as they now stand as the store's model."""
-        model = self.fit.moved().to_dict()
-        store.save_notes(fit=self.fit.to_dict(), month=self.month, applied=self.applied, model=model)
+        fit, model = self.fit.to_dict(), self.fit.moved().to_dict()
+        store.save_notes(fit=fit, month=self.month, applied=self.applied, model=model)
 
-    def advance(self, points: DataFrame, batch_id: int, month: str) -> Progress:
+    def advance(self, by_month: GroupedPoints, batch_id: int, month: int) -> Progress:
         """Take in one batch's points of one month. Those of a closed month join the open one."""
         model = self.fit.moved() if month > self.month else self.fit.model
-        added = measure_fit(points, model, WEIGHT).totals
+        added = by_month.measure({month: model})[month].totals
         totals = {no: cluster + added[no] for no, cluster in self.fit.totals.items()}
         return Progress(ClusterFit(model, totals), max(month, self.month), (batch_id, month))
 
@@ -76,14 +77,15 @@ def start_drifting_centres(
 
     def take_steps(batch: DataFrame, batch_id: int) -> None:
         points = distinct_points(batch, ["month", *start.features])
+        by_month = GroupedPoints(points, "month", start.features, start.k)
         progress = Progress.load(store, start)
         for (month,) in collect_at_most(points.select("month").distinct(), _MAX_MONTHS, "months"):
             if (batch_id, month) > progress.applied:
-                progress = progress.advance(points.where(F.col("month") == month), batch_id, month)
+                progress = progress.advance(by_month, batch_id, month)
                 progress.save(store)
 
     fresh = once_per_id(usable_updates(updates, start, "received_at"), "update_id")
-    month = F.trunc(utc_date(F.col("received_at")), "month").cast("string")
+    month = month_number(utc_date(F.col("received_at")))
     return for_each_batch(fresh.withColumn("month", month), take_steps, folder, trigger)
 
 
@@ -102,5 +104,5 @@ def stream_kmeans(
 
     fit = Progress.load(stream_store(spark, folder), start).fit
     rows = [(no, fit.totals[no].members, *centre) for no, centre in fit.moved().centres.items()]
-    centre_fields = ", ".join(f"{name} double" for name in centre_columns(start.features))
-    return small_frame(spark, rows, f"centre_no int, members bigint, {centre_fields}")
+    schema = f"centre_no int, members bigint, {centre_fields(start.features)}"
+    return small_frame(spark, rows, schema)

@@ -41,7 +41,7 @@ def once_per_id(stream: DataFrame, id_col: str) -> DataFrame:
 def append_to_table(
     rows: DataFrame, folder: str, trigger: Trigger, partition_by: Sequence[str] = ()
 ) -> StreamingQuery:
-    """Append a stream to the Parquet table in the folder. Spark's file sink adds each batch once."""
+    """Append a stream to the folder's Parquet table. Spark's file sink adds each batch once."""
     writer = rows.writeStream.format("parquet").option("path", f"{folder}/table")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -88,7 +88,7 @@ def _start(
     spark: SparkSession, writer: DataStreamWriter, folder: str, trigger: Trigger
 ) -> StreamingQuery:
     with _state_on_disk(spark):
-        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
 
 
 @contextmanager
