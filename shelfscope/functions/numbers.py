@@ -57,6 +57,16 @@ def stored_value(axis: Column, plotted: Column) -> Column:
     return F.when(axis == PRICE, dollars_to_cents(plotted)).otherwise(plotted)
 
 
+def signed_log(number: Column) -> Column:
+    """The logarithm of one more than the number's size, with its sign. Defined for 0 and below."""
+    return F.signum(number) * F.log1p(F.abs(number.cast("double")))
+
+
+def signed_exp(log: Column) -> Column:
+    """The inverse of :func:`signed_log`."""
+    return F.signum(log) * F.expm1(F.abs(log))
+
+
 def floor_divide(integer: Column, divisor: int) -> Column:
     """Integer division that rounds down, also below zero, and is exact for all 64 bits."""
     return F.call_function("div", integer, F.lit(divisor)) - (integer % divisor < 0).cast("int")

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope.functions.labels import default_label, row_label
 from shelfscope.functions.text import text_cell
-from shelfscope.schema import WILDCARD
+from shelfscope.schema import COLUMN_TITLES, WILDCARD
 
 PREVIEW_ROWS = 20
 
@@ -30,6 +31,16 @@ def select_columns(catalog: DataFrame, selection: Sequence[str]) -> DataFrame:
     return catalog.select(*resolve_selection(catalog, selection))
 
 
+def label_rows(catalog: DataFrame, selection: Sequence[str]) -> DataFrame:
+    """``row_no``, ``appid`` and the ``label`` of every row, all under the same selection."""
+    if selection:
+        titles = COLUMN_TITLES if WILDCARD in selection else None
+        label = row_label(resolve_selection(catalog, selection), titles)
+    else:
+        label = default_label(F.col("appid"), F.col("name"))
+    return catalog.select("row_no", "appid", label.alias("label"))
+
+
 def first_rows(rows: DataFrame, n: int, order_by: str = "row_no") -> DataFrame:
     """The ``n`` rows with the lowest non-null ``order_by``, with their ``position`` from 1.
 

@@ -90,6 +90,16 @@ def describe_points(
     return answered.select("event_id", "row_no", "appid", label.alias("label"))
 
 
+def count_hovers(
+    hovers: DataFrame, sample: DataFrame, features: Sequence[str], sample_rows: int
+) -> DataFrame:
+    """The number of ``hovers`` that showed each plotted game, for the games that had any."""
+    index = hover_index(sample, features)
+    index = broadcast_if_small(index, sample_rows * places_per_game(features))
+    hits = hovered_places(hovers, features).join(index, list(PLACE))
+    return hits.groupBy("prediction", *IDENTITY).agg(F.count_distinct("event_id").alias("hovers"))
+
+
 def count_games_at_hovers(
     hovers: DataFrame, catalog: DataFrame, features: Sequence[str]
 ) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
-from shelfscope.functions.features import feature_array
-from shelfscope.functions.numbers import is_finite, plotted_value
+from shelfscope.functions.features import feature_array, feature_at, feature_vector
+from shelfscope.functions.numbers import is_finite, plotted_value, signed_log
 from shelfscope.schema import FEATURES, IDENTITY
 
 
@@ -62,18 +62,25 @@ def usable_arrays(rows: DataFrame, array_col: str, width: int) -> DataFrame:
 
 
 def feature_values(catalog: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One row per usable game and feature: the ``value`` clustered on and the one ``plotted``."""
-    assembled = usable_rows(catalog, features).withColumn("features", feature_array(features))
+    """One row per usable game and feature: the ``value`` clustered on and the one ``plotted``.
+
+    The values are read back by name from the same vector that a fit would be given.
+    """
+    assembled = cluster_input(catalog, features).withColumn(
+        "vector", feature_vector(feature_array(features))
+    )
+    values = F.array(*[feature_at(F.col("vector"), features, name) for name in features])
     entries = [
         F.struct(
             F.lit(position).alias("position"),
             F.lit(name).alias("feature"),
-            F.col("features")[position].alias("value"),
-            plotted_value(name, F.col("features")[position]).alias("plotted"),
+            F.col("values")[position].alias("value"),
+            plotted_value(name, F.col("values")[position]).alias("plotted"),
         )
         for position, name in enumerate(features)
     ]
-    return assembled.select("row_no", "appid", F.inline(F.array(*entries)))
+    read_back = assembled.withColumn("values", values)
+    return read_back.select("row_no", "appid", F.inline(F.array(*entries)))
 
 
 def standardize(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -96,6 +103,12 @@ def standardize(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
+def log_scale(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The usable rows with each feature as a :func:`signed_log`, so that distances are ratios."""
+    logs = {name: signed_log(F.col(name)) for name in features}
+    return usable_rows(rows, features).withColumns(logs)
+
+
 def fit_feature_pairs(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The least-squares line and the correlation for each ordered pair of features.
 

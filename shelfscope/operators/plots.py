@@ -14,7 +14,9 @@ from shelfscope.functions.numbers import (
     random_fraction,
 )
 from shelfscope.functions.text import text_cell
-from shelfscope.operators.features import check_axes
+from shelfscope.model import ClusterModel
+from shelfscope.operators.centres import assign_clusters
+from shelfscope.operators.features import check_axes, cluster_input
 from shelfscope.operators.skew import top_per_group
 from shelfscope.schema import IDENTITY
 
@@ -33,6 +35,17 @@ def cluster_sample(
     return top_per_group(assigned, ["prediction"], [order_by], n)
 
 
+def plotted_games(catalog: DataFrame, model: ClusterModel) -> DataFrame:
+    """The games on a model's plot, with their features, ``prediction`` and ``position``."""
+    assigned = assign_clusters(cluster_input(catalog, model.features), model)
+    return cluster_sample(assigned.drop("squared_distance"))
+
+
+def plotted_at_most(model: ClusterModel) -> int:
+    """The most games that a model's plot can have."""
+    return model.k * GAMES_PER_CLUSTER
+
+
 def random_cluster_sample(assigned: DataFrame, n: int, seed: int) -> DataFrame:
     """``n`` games of each cluster, each equally likely. The same rows give the same draw."""
     lot = random_fraction(F.col("row_no"), seed)

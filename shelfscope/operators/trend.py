@@ -116,6 +116,36 @@ def backtest_trend(series: DataFrame) -> DataFrame:
     )
 
 
+def forecast_trend(series: DataFrame, years_ahead: int) -> DataFrame:
+    """Extend the line past the series, with the ``standard_error`` of each year's ``forecast``.
+
+    The error is that of a new observation under least squares, and needs three years of data.
+    """
+    if years_ahead < 1:
+        raise ValueError("forecast at least one year")
+    count, year, years = F.col("published_games"), F.col("year"), F.col("years")
+    fit = series.agg(
+        F.regr_slope(count, year).alias("slope"),
+        F.regr_intercept(count, year).alias("intercept"),
+        (F.regr_syy(count, year) * (1 - F.regr_r2(count, year))).alias("squared_residuals"),
+        F.regr_sxx(count, year).alias("year_spread"),
+        F.avg(year).alias("middle_year"),
+        F.count("*").alias("years"),
+        F.sequence(F.max(year) + 1, F.max(year) + years_ahead).alias("coming"),
+    )
+    noise = F.try_divide(F.greatest("squared_residuals", F.lit(0.0)), years - 2)
+    leverage = 1 / years + F.pow(year - F.col("middle_year"), 2) / F.col("year_spread")
+    return (
+        fit.where(years > 1)
+        .withColumn("year", F.explode("coming"))
+        .select(
+            year,
+            (F.col("slope") * year + F.col("intercept")).alias("forecast"),
+            F.sqrt(noise * (1 + leverage)).alias("standard_error"),
+        )
+    )
+
+
 def describe_years(hovers: DataFrame, series: DataFrame) -> DataFrame:
     """The year, count and label behind each hover on the trend plot; null on a miss."""
     on_trend = hovers.where(F.col("x_axis") == "year").select("event_id", "x")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators.audits import audit_dates, profile_columns, repeated_keys
-from shelfscope.operators.browse import browse, preview, select_columns
+from shelfscope.operators.browse import browse, label_rows, preview, select_columns
 from shelfscope.operators.lookups import label_lookups, lookup_at_time, lookup_many
 from shelfscope.schema import CATALOG_COLUMNS, FEATURES, WILDCARD
 from shelfscope.sources.tables import read_table
@@ -32,6 +32,13 @@ def select_all_columns(
     return select_columns(read_table(spark, data_dir, "games"), selection)
 
 
+def catalog_labels(
+    spark: SparkSession, data_dir: str, selection: Sequence[str] = OVERVIEW_COLUMNS
+) -> DataFrame:
+    """Build every game's tooltip for one selection ahead of time, so that a hover needs no job."""
+    return label_rows(read_table(spark, data_dir, "games"), selection)
+
+
 def lookup_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each lookup with the game that its typed key names, or say that there is none."""
     shown = ["appid", "name", "developer", "price", "release_date"]

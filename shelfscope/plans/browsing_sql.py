@@ -56,6 +56,12 @@ FIRST_ROWS_BY_VALUE = " UNION ALL ".join(
 
 ALL_CATALOG_COLUMNS = "SELECT * EXCLUDE (row_no) FROM games"
 
+LABELS_OF_ALL_GAMES = f"""
+SELECT row_no, appid, {selected_label("g", short_label("g"))} AS label
+FROM (SELECT *, ['name', 'appid', 'price', 'release_date', 'short_description'] AS selection
+      FROM games) g
+"""
+
 GAMES_BY_KEY = f"""
 SELECT lookup_id, row_no IS NOT NULL AS found, row_no, appid, name, developer, price, release_date
 FROM ({KEYED_LOOKUPS}) LEFT JOIN ({FIRST_GAMES}) ON appid = wanted

@@ -6,10 +6,22 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.functions.numbers import signed_exp
 from shelfscope.model import ClusterFit, ClusterTotals
-from shelfscope.operators.centres import assign_clusters, centre_fields, with_centres
+from shelfscope.operators.centres import (
+    assign_clusters,
+    centre_columns,
+    centre_fields,
+    with_centres,
+)
 from shelfscope.operators.clustering import DEFAULT_K, cluster_games
-from shelfscope.operators.features import cluster_input, feature_values, short_name, standardize
+from shelfscope.operators.features import (
+    cluster_input,
+    feature_values,
+    log_scale,
+    short_name,
+    standardize,
+)
 from shelfscope.operators.kmeans import (
     MAX_ITERATIONS,
     Setting,
@@ -63,6 +75,17 @@ def cluster_catalog_scaled(spark: SparkSession, data_dir: str, k: int = DEFAULT_
     return with_centres(assigned, model).drop("appid", "name").withColumnsRenamed(z_names)
 
 
+def cluster_catalog_log_scaled(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Cluster on orders of magnitude, so that a few hits do not claim most of the clusters.
+
+    The centres are converted back to cents and review counts.
+    """
+    scaled = log_scale(read_table(spark, data_dir, "games"), FEATURES)
+    model, assigned = cluster_games(scaled, k=k)
+    unscaled = {name: signed_exp(F.col(name)) for name in centre_columns(FEATURES)}
+    return with_centres(assigned, model).drop(*FEATURES).withColumns(unscaled)
+
+
 def kmeans_fit_on_sample(
     spark: SparkSession, data_dir: str, k: int = DEFAULT_K, fraction: float = 0.1
 ) -> DataFrame:

@@ -7,7 +7,13 @@ from shelfscope.functions.dates import release_year
 from shelfscope.operators.audits import with_key_fault
 from shelfscope.schema import CATALOG_COLUMNS
 from shelfscope.sources.csv_files import read_catalog, write_catalog
-from shelfscope.sources.csv_records import HEADER, LOADED, audit_files, parse_records
+from shelfscope.sources.csv_records import (
+    HEADER,
+    LOADED,
+    audit_files,
+    diagnose_records,
+    parse_records,
+)
 from shelfscope.sources.results import ResultStore
 from shelfscope.sources.tables import read_table
 from shelfscope.workspace import job_folder
@@ -37,6 +43,11 @@ def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_files(read_table(spark, data_dir, "export_records"))
 
 
+def malformed_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say what is wrong with each record that cannot be loaded, and where, to get it repaired."""
+    return diagnose_records(read_table(spark, data_dir, "export_records"))
+
+
 def catalog_csv_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

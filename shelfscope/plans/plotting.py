@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.operators import plots
-from shelfscope.operators.centres import assign_clusters, centre_columns, with_centres
+from shelfscope.operators.centres import centre_columns, with_centres
 from shelfscope.operators.clustering import DEFAULT_K, cluster_games
-from shelfscope.operators.drill_down import count_games_at_hovers, describe_points
+from shelfscope.operators.drill_down import count_games_at_hovers, count_hovers, describe_points
 from shelfscope.operators.features import check_axes
 from shelfscope.plans.segments import preset_clustering
 from shelfscope.schema import FEATURES, IDENTITY
@@ -71,7 +71,7 @@ def cluster_and_drill_down(
         ),
         "scatter": plots.scatter_table(sample, features, x, y),
         "point_index": plots.all_at_point(plots.point_index(sample, x, y)),
-        "hover": describe_points(hovers, sample, games, features, _sample_rows(model.k)),
+        "hover": describe_points(hovers, sample, games, features, plots.plotted_at_most(model)),
     }
     labelled = [rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items()]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
@@ -95,7 +95,7 @@ def point_index_one_feature(
 ) -> DataFrame:
     """Name the game behind each dot when clustering on one feature, which is then on both axes."""
     model = preset_model(spark, data_dir, model_name).project([feature])
-    sample = plots.cluster_sample(assign_clusters(read_table(spark, data_dir, "games"), model))
+    sample = plots.plotted_games(read_table(spark, data_dir, "games"), model)
     firsts = plots.first_at_point(plots.point_index(sample, feature, feature))
     return firsts.select("x", "y", "prediction", "games_at_point", *IDENTITY)
 
@@ -111,14 +111,19 @@ def describe_cluster_points(
     spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL
 ) -> DataFrame:
     """Answer each hover on a preset model's plot with the game under it and its tooltip text."""
-    model, assigned = preset_clustering(spark, data_dir, model_name)
-    return describe_points(
-        read_table(spark, data_dir, "hover_events"),
-        checkpoint(plots.cluster_sample(assigned.select(*IDENTITY, *model.features, "prediction"))),
-        read_table(spark, data_dir, "games"),
-        model.features,
-        _sample_rows(model.k),
-    )
+    games, model = read_table(spark, data_dir, "games"), preset_model(spark, data_dir, model_name)
+    sample = checkpoint(plots.plotted_games(games, model))
+    hovers = read_table(spark, data_dir, "hover_events")
+    return describe_points(hovers, sample, games, model.features, plots.plotted_at_most(model))
+
+
+def hover_hotspots(
+    spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL
+) -> DataFrame:
+    """Count how often each plotted game was hovered over, to see what draws attention."""
+    games, model = read_table(spark, data_dir, "games"), preset_model(spark, data_dir, model_name)
+    hovers, sample = read_table(spark, data_dir, "hover_events"), plots.plotted_games(games, model)
+    return count_hovers(hovers, sample, model.features, plots.plotted_at_most(model))
 
 
 def games_at_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +131,3 @@ def games_at_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_games_at_hovers(
         read_table(spark, data_dir, "hover_events"), read_table(spark, data_dir, "games"), FEATURES
     )
-
-
-def _sample_rows(k: int) -> int:
-    return k * plots.GAMES_PER_CLUSTER

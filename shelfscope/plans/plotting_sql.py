@@ -39,7 +39,7 @@ QUALIFY row_no = min(row_no) OVER cell
 """
 
 HOVERED_PLOTTED_GAMES = f"""
-SELECT event_id, selection, row_no, appid, name
+SELECT event_id, selection, prediction, row_no, appid, name
 FROM ({FEATURE_HOVERS}) LEFT JOIN ({on_every_plot(PLOTTED_GAMES)}) USING (x_axis, y_axis, x, y)
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY prediction, row_no) = 1
 """
@@ -52,6 +52,11 @@ LEFT JOIN ({FIRST_GAMES}) f ON f.appid = h.appid
 LEFT JOIN games g ON g.row_no = coalesce(f.row_no, h.row_no)
 """
 
+HOVERS_PER_PLOTTED_GAME = f"""
+SELECT prediction, row_no, appid, name, count(*) AS hovers
+FROM ({HOVERED_PLOTTED_GAMES}) WHERE row_no IS NOT NULL GROUP BY ALL
+"""
+
 CATALOG_GAMES_PER_HOVER = f"""
 SELECT event_id, coalesce(crowd, 0) AS games_at_point, row_no, appid, name
 FROM ({FEATURE_HOVERS})

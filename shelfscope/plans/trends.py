@@ -18,10 +18,12 @@ from shelfscope.operators.trend import (
     catalog_trend,
     describe_years,
     fit_trend,
+    forecast_trend,
     plausible_releases,
     trend_input,
     trend_line,
     with_goodness_of_fit,
+    year_bounds,
     yearly_series,
 )
 from shelfscope.sources.models import DEFAULT_MODEL, preset_model
@@ -42,6 +44,11 @@ def release_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend_line(fit_trend(_whole_series(spark, data_dir)))
 
 
+def release_year_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the earliest and the latest release year, which set the range of the trend plot."""
+    return year_bounds(trend_input(read_table(spark, data_dir, "games")))
+
+
 def describe_trend_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each hover on the trend plot with the year under it, its releases and a label."""
     hovers = read_table(spark, data_dir, "hover_events")
@@ -59,6 +66,11 @@ def release_trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_trend(yearly_series(_releases(spark, data_dir)))
 
 
+def release_forecast(spark: SparkSession, data_dir: str, years_ahead: int = 3) -> DataFrame:
+    """Carry the trend of the plausible years into the coming ones, and say how unsure that is."""
+    return forecast_trend(yearly_series(_releases(spark, data_dir)), years_ahead)
+
+
 def cluster_release_trends(
     spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL
 ) -> DataFrame:

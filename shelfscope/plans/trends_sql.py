@@ -4,6 +4,7 @@ from itertools import permutations
 
 from shelfscope.plans.shared_sql import (
     ALL_YEARS_SERIES,
+    DATED_GAMES,
     HAS_FEATURES,
     PLAUSIBLE_GAMES,
     PLAUSIBLE_SERIES,
@@ -26,6 +27,8 @@ FROM (SELECT *, unnest(range(100))::INT AS i
       FROM (SELECT * FROM ({YEARLY_TREND}) WHERE slope IS NOT NULL LIMIT 1))
 """
 
+YEAR_BOUNDS = f"SELECT min(year) AS min_year, max(year) AS max_year FROM ({DATED_GAMES})"
+
 HOVERED_YEARS = f"""
 SELECT event_id, year, published_games,
        'Year: ' || year || chr(10) || 'Games Published: ' || published_games AS label

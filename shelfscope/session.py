@@ -8,7 +8,10 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs generate more classes than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -18,7 +18,8 @@ LOADED, MALFORMED, HEADER = "loaded", "malformed", "header"
 
 # A field is quoted, with inner quotes doubled, or holds no quote, comma or line break. Nothing
 # backtracks, so a field of any length takes linear time and no stack.
-_FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+_OPEN_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?>{_OPEN_QUOTED}"|[^",\r\n]*+)'
 _RECORD = f"{_FIELD}(?:,{_FIELD}){{{len(CATALOG_COLUMNS) - 1}}}"
 _HEADER_START = r'(?i)\A(?:appid|"appid"),'
 
@@ -59,6 +60,33 @@ def audit_files(records: DataFrame) -> DataFrame:
     )
 
 
+def diagnose_records(records: DataFrame) -> DataFrame:
+    """The malformed records, each with its ``fault`` and the ``field_no`` where reading ends.
+
+    The fault is ``empty``, ``field_count``, ``unclosed_quote``, or ``stray_character`` for a quote
+    or line break outside quotes, or text after them.
+    """
+    text, last_field = F.col("record_text"), F.col("last_field")
+    # \G ties each match to the end of the one before, so matching stops at the first damaged field.
+    sound_field = F.lit(rf"\G{_FIELD},")
+    fault = (
+        F.when(text == "", "empty")
+        .when(matches(last_field, _FIELD), "field_count")
+        .when(matches(last_field, _OPEN_QUOTED), "unclosed_quote")
+        .otherwise("stray_character")
+    )
+    return (
+        records.where(~matches(text, _RECORD))
+        .withColumn("last_field", F.regexp_replace(text, sound_field, ""))
+        .select(
+            "record_id",
+            "file_name",
+            fault.alias("fault"),
+            (F.regexp_count(text, sound_field) + 1).alias("field_no"),
+        )
+    )
+
+
 def _with_fields(records: DataFrame) -> DataFrame:
     """Add ``status`` and, for loaded records, the unquoted ``fields``."""
     text = F.col("record_text")

@@ -21,9 +21,13 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._files.exists(self._location)
+
     def names(self) -> list[str]:
         """The names of the folder's entries."""
-        if not self._files.exists(self._location):
+        if not self.exists():
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._location)]
 

@@ -83,6 +83,7 @@ class ResultStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._known_numbers: list[int] = []
 
     @classmethod
     def for_job(cls, spark: SparkSession, job: str, output_dir: str | None) -> ResultStore:
@@ -105,7 +106,7 @@ class ResultStore:
 
     def versions(self) -> Iterator[Version]:
         """The finished versions, newest first."""
-        for number in sorted(self._numbers(), reverse=True):
+        for number in reversed(self._numbers()):
             folder = self._version_folder(number)
             if manifest := folder.read_text(_MANIFEST):
                 yield Version(folder, **json.loads(manifest))
@@ -138,8 +139,14 @@ class ResultStore:
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
     def _numbers(self) -> list[int]:
-        names = map(_VERSION_NAME.fullmatch, self.folder.names())
-        return [int(name[1]) for name in names if name]
+        """The numbers in use, rising. A stream asks in each batch, so they are listed once."""
+        numbers = self._known_numbers
+        if not numbers or not self._version_folder(numbers[-1]).exists():
+            names = map(_VERSION_NAME.fullmatch, self.folder.names())
+            numbers[:] = sorted(int(name[1]) for name in names if name)
+        while numbers and self._version_folder(numbers[-1] + 1).exists():
+            numbers.append(numbers[-1] + 1)
+        return numbers
 
     def _version_folder(self, number: int) -> Folder:
         return self.folder / f"v{number:08d}"

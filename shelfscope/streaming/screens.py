@@ -9,8 +9,8 @@ from shelfscope.model import ClusterModel
 from shelfscope.operators.centres import assign_clusters
 from shelfscope.operators.cluster_stats import cluster_sizes, join_per_cluster
 from shelfscope.operators.drill_down import PLACE, hover_index, hovered_places, places_per_game
-from shelfscope.operators.features import check_axes, cluster_input
-from shelfscope.operators.plots import GAMES_PER_CLUSTER, cluster_sample, scatter_table
+from shelfscope.operators.features import check_axes
+from shelfscope.operators.plots import cluster_sample, plotted_at_most, plotted_games, scatter_table
 from shelfscope.operators.skew import broadcast_if_small
 from shelfscope.operators.trend import count_by_year, fill_years, plausible_releases, with_trend
 from shelfscope.schema import IDENTITY
@@ -124,12 +124,12 @@ def start_hover_answers(
     """
     store = stream_store(hovers.sparkSession, folder)
     if store.latest() is None:
-        sample = cluster_sample(assign_clusters(cluster_input(catalog, model.features), model))
+        sample = plotted_games(catalog, model)
         label = default_label(F.col("appid"), F.col("name")).alias("label")
         index = hover_index(sample, model.features).select(*PLACE, "row_no", label)
         with store.new_version() as version:
             version.write("index", index)
-    index_rows = model.k * GAMES_PER_CLUSTER * places_per_game(model.features)
+    index_rows = plotted_at_most(model) * places_per_game(model.features)
     answers = once_per_id(hovered_places(hovers, model.features), "event_id").join(
         broadcast_if_small(store.read("index"), index_rows), list(PLACE), "left"
     )

@@ -3,8 +3,8 @@
 import pytest
 
 from shelfscope.operators.audits import repeated_keys
-from shelfscope.operators.browse import browse, preview, select_columns
-from shelfscope.operators.lookups import lookup
+from shelfscope.operators.browse import browse, label_rows, preview, select_columns
+from shelfscope.operators.lookups import label_lookups, lookup
 from shelfscope.schema import CATALOG_COLUMNS
 from tests.support.compare import rows_of
 from tests.support.tables import HANDFUL, frame
@@ -44,6 +44,13 @@ def test_a_lookup_gives_the_first_row_of_the_key(spark, key, expected):
     assert rows_of(lookup(games, key, ["name"])) == expected
 
 
+def test_labels_of_all_rows_equal_those_of_lookups(spark, games):
+    for selection in ([], ["*", "name"], ["price", "name"]):
+        asked = [{"lookup_id": no, "app_key": str(no), "selection": selection} for no in range(13)]
+        by_lookup = rows_of(label_lookups(frame(spark, "game_lookups", asked), games))
+        assert by_lookup == [(0, None), *rows_of(label_rows(games, selection), "appid", "label")]
+
+
 def test_versions_of_a_key_differ_by_value_and_not_by_spelling_of_zero(spark):
     pairs = [
         ({"discount": 0.0}, {"discount": -0.0}),

@@ -7,13 +7,13 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from shelfscope.plans.ingest import load_catalog
+from shelfscope.plans.ingest import load_catalog, malformed_export_records
 from shelfscope.schema import CATALOG_COLUMNS
 from shelfscope.sources.csv_files import read_catalog, with_row_numbers, write_catalog
 from shelfscope.sources.csv_records import parse_records
 from shelfscope.sources.results import ResultStore
 from tests.support.compare import rows_of
-from tests.support.tables import frame, write_tables
+from tests.support.tables import frame, read_rows, write_tables
 
 HEADER = ",".join(["appID", *CATALOG_COLUMNS[1:]])
 
@@ -87,3 +87,33 @@ def test_malformed_records_are_set_aside_with_their_text(spark, tmp_path):
     store = ResultStore(spark, output)
     assert rows_of(store.read("catalog"), "record_id", "appid", "price") == [(1, 1, None)]
     assert rows_of(store.read("malformed")) == [(no, "a.csv", t) for no, t in enumerate(damaged, 2)]
+
+
+def fault_of(text: str) -> tuple[str, int] | None:
+    """A record's fault and the field where reading ends, found one character at a time."""
+    state, field_no = "start", 1
+    for char in text:
+        if state == "quoted":
+            state = "closed" if char == '"' else state
+        elif char == ",":
+            state, field_no = "start", field_no + 1
+        elif char == '"' and state in ("start", "closed"):
+            state = "quoted"
+        elif char in '"\r\n' or state == "closed":
+            return "stray_character", field_no
+        else:
+            state = "plain"
+    if state == "quoted":
+        return "unclosed_quote", field_no
+    if field_no == len(CATALOG_COLUMNS):
+        return None
+    return "field_count" if text else "empty", field_no
+
+
+def test_every_malformed_record_is_diagnosed(spark, data_dir):
+    expected = [
+        (row["record_id"], row["file_name"], *fault)
+        for row in read_rows(data_dir, "export_records")
+        if (fault := fault_of(row["record_text"]))
+    ]
+    assert rows_of(malformed_export_records(spark, data_dir)) == sorted(expected)

@@ -28,6 +28,7 @@ STATEMENTS = {
     browsing.browse_catalog: browsing_sql.FIRST_ROWS_AS_CELLS,
     browsing.preview_vertical: browsing_sql.FIRST_ROWS_BY_VALUE,
     browsing.select_all_columns: browsing_sql.ALL_CATALOG_COLUMNS,
+    browsing.catalog_labels: browsing_sql.LABELS_OF_ALL_GAMES,
     browsing.lookup_games: browsing_sql.GAMES_BY_KEY,
     browsing.lookup_labels: browsing_sql.LABELS_BY_KEY,
     browsing.lookup_as_of: browsing_sql.GAMES_WHEN_ASKED,
@@ -39,6 +40,7 @@ STATEMENTS = {
     upkeep.price_history: upkeep_sql.PRICE_PERIODS,
     trends.release_trend: trends_sql.YEARLY_TREND,
     trends.release_trend_line: trends_sql.TREND_LINE_POINTS,
+    trends.release_year_bounds: trends_sql.YEAR_BOUNDS,
     trends.describe_trend_points: trends_sql.HOVERED_YEARS,
     trends.release_trend_windowed: trends_sql.TREND_WITH_RESIDUALS,
     trends.release_trend_backtest: trends_sql.YEARLY_FORECASTS,
@@ -65,6 +67,7 @@ STATEMENTS = {
     plotting.point_index_one_feature: plotting_sql.FIRST_GAME_PER_PLOTTED_PRICE,
     plotting.scatter_density: plotting_sql.GAMES_PER_GRID_CELL,
     plotting.describe_cluster_points: plotting_sql.HOVER_LABELS,
+    plotting.hover_hotspots: plotting_sql.HOVERS_PER_PLOTTED_GAME,
     plotting.games_at_points: plotting_sql.CATALOG_GAMES_PER_HOVER,
 }
 

@@ -183,6 +183,16 @@ def test_a_feature_with_one_value_is_scaled_to_zero(spark, tmp_path):
     assert set(rows_of(scaled, "z_price", "z_negative")) == {(0.0, 0.0)}
 
 
+def test_cluster_catalog_log_scaled(spark, data_dir):
+    def logs(values):
+        return np.sign(values) * np.log1p(np.abs(values))
+
+    points = logs(matrix(usable_games(data_dir)))
+    rows = sorted(fitting.cluster_catalog_log_scaled(spark, data_dir).collect())
+    assert_good_fit(points, logs(centres_of(rows)), 5)
+    assert_assigned_to_nearest(rows, points, logs(centres_of(rows)))
+
+
 def test_kmeans_fit_on_sample(spark, data_dir):
     points = matrix(usable_games(data_dir))
     rows = sorted(fitting.kmeans_fit_on_sample(spark, data_dir).collect())

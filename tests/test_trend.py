@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 
 from shelfscope.operators import trend
-from shelfscope.plans.trends import release_trend, release_trend_line
+from shelfscope.plans.shared_sql import PLAUSIBLE_SERIES
+from shelfscope.plans.trends import release_forecast, release_trend, release_trend_line
 from shelfscope.sources.small import small_frame
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of, sql_rows
 from tests.support.tables import HANDFUL, frame, games_released
 
 
@@ -59,3 +60,25 @@ def test_equal_counts_have_no_r_squared(spark):
 def test_the_date_column_can_have_any_name_and_several_types(spark, column_type, value):
     rows = small_frame(spark, [(value,), (None,)], f"launched {column_type}")
     assert rows_of(trend.trend_input(rows, "launched"), "year") == [(2020,)]
+
+
+def test_the_forecast_and_its_error_agree_with_numpy(spark, data_dir):
+    series, expected = sql_rows(data_dir, PLAUSIBLE_SERIES), []
+    if series:
+        years, counts = np.array(series).T
+        ahead = years - years.max()
+        line, covariance = np.polyfit(ahead, counts, deg=1, cov=True)
+        noise = ((counts - np.polyval(line, ahead)) ** 2).sum() / (len(years) - 2)
+        expected = [
+            (years.max() + x, np.polyval(line, x), np.sqrt(noise + [x, 1] @ covariance @ [x, 1]))
+            for x in (1, 2, 3)
+        ]
+    assert_same_rows(rows_of(release_forecast(spark, data_dir)), expected)
+
+
+def test_a_forecast_needs_two_years_and_its_error_three(spark):
+    def forecast(*dates):
+        return rows_of(trend.forecast_trend(series_of(spark, games_released(dates)), 1))
+
+    assert forecast("2020") == []
+    assert forecast("2020", "2021", "2021") == [(2022, 3.0, None)]
