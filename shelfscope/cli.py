@@ -98,6 +98,10 @@ def _analyze(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return analyze_catalog(spark, *paths, arguments.features, arguments.k, sep=arguments.delimiter)
 
 
+def _import(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return ingest.import_csv(spark, arguments.csv_path, arguments.output_dir).groupBy().count()
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     job = jobs()[arguments.job]
     if not arguments.output_dir:
@@ -143,6 +147,10 @@ def _parser() -> argparse.ArgumentParser:
     command = add("analyze", _analyze, "cluster, fit the trend and save it all", source, fit)
     command.add_argument("output_dir")
 
+    command = add("import", _import, "load CSV files of any size into a table, and count its rows")
+    command.add_argument("csv_path")
+    command.add_argument("output_dir")
+
     command = add("run", _run, "run a job over a folder of Parquet tables")
     command.add_argument("job", choices=jobs(), metavar="job")
     command.add_argument("data_dir")

@@ -39,8 +39,9 @@ def nearest_point(
 
     A tie goes to the earlier point, and a point with null coordinates is passed over.
     """
-    distances = [squared_distance(features, point) for point in points]
-    least = F.least(*distances, F.lit(float("inf")))
+    infinity = F.lit(float("inf"))
+    distances = [squared_distance(features, point) for point in points] or [infinity]
+    least = F.least(*distances, infinity)
     # A place that cannot be null spares joins on it a filter, which would compute it again.
     place = F.greatest(F.array_position(F.array(*distances), least) - 1, F.lit(0))
     return place.cast("int"), least

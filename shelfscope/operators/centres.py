@@ -25,10 +25,8 @@ def assign_clusters(rows: DataFrame, model: ClusterModel) -> DataFrame:
 
 def nearest_centre(model: ClusterModel) -> tuple[Column, Column]:
     """The number of an assignable row's nearest centre, and the squared distance to it."""
-    # A model without centres assigns no rows, but its result still needs the columns.
-    centres = model.centres or {0: (0.0,) * len(model.features)}
-    place, squared_distance = nearest_point(model.features, list(centres.values()))
-    numbers = list(centres)
+    place, squared_distance = nearest_point(model.features, list(model.centres.values()))
+    numbers = list(model.centres)
     if numbers == list(range(len(numbers))):
         return place, squared_distance
     return F.lit(numbers)[place], squared_distance

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.dates import release_year
 from shelfscope.operators.lookups import first_per_app
-from shelfscope.operators.skew import last_per_key
+from shelfscope.operators.skew import last_per_key, prefilter, split_by_keys
 from shelfscope.operators.timelines import Timelines
 from shelfscope.schema import FEATURES
 
@@ -50,10 +50,12 @@ def merge_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
         name: F.when(_update_is_newer(), F.col("update")[name]).otherwise(F.col(name))
         for name in (*values, *CHANGE_ORDER, "removed")
     }
+    touched, untouched = split_by_keys(stored, updates, "appid")
     return (
-        stored.join(_nested_latest(updates, values), "appid", "full")
+        touched.join(_nested_latest(updates, values), "appid", "full")
         .withColumns({**replaced, "inserted": F.coalesce("inserted", F.lit(True))})
         .select(*stored.columns)
+        .union(untouched)
     )
 
 
@@ -76,7 +78,7 @@ def year_gains_and_losses(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
     moves = (
         _nested_latest(updates, ["release_date"])
-        .join(stored, "appid", "left")
+        .join(prefilter(stored, updates, "appid"), "appid", "left")
         .where(_update_is_newer())
         .select(year_of("").alias("old"), year_of("update.").alias("new"))
     )

@@ -122,11 +122,11 @@ def _fit_vectors(vectors: DataFrame, k: int, seed: int, wanted: int) -> KMeansMo
 
     Each step of MLlib's start draws points by their distance from those drawn so far. A few
     extreme outliers can use up its two default steps and leave too few centres, in which case the
-    fit starts again with more steps.
+    fit starts again with more steps. The solver is named because the other one, which MLlib
+    picks for wide vectors, crashes on too few centres.
     """
-    estimator = KMeans(
-        k=k, seed=seed, maxIter=MAX_ITERATIONS, featuresCol="_vector", weightCol=WEIGHT
-    )
+    estimator = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, solver="row")
+    estimator.setFeaturesCol("_vector").setWeightCol(WEIGHT)
     for start_steps in (2, k + 1, 2 * k + 1, 4 * k + 1):
         model = estimator.setInitSteps(start_steps).fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) >= wanted:

@@ -48,16 +48,22 @@ def broadcast_if_small(table: DataFrame, rows_at_most: int) -> DataFrame:
     return F.broadcast(table) if rows_at_most <= BROADCAST_ROWS else table
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop rows whose key is surely not in ``wanted``, before a shuffle has to move them.
+def split_by_keys(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle: the rows whose key may be in ``wanted``, and those whose key is not.
 
-    Like a Bloom filter, this keeps all wanted rows and some others. What is broadcast is the set
-    of hash buckets that the wanted keys fall into, so its size is bounded however many they are.
-    The more buckets they fill, the less is dropped.
+    Like a Bloom filter, this puts all wanted rows and some others in the first part. What is
+    broadcast is the set of hash buckets that the wanted keys fall into, so its size is bounded
+    however many they are. The more buckets they fill, the smaller the second part.
     """
     bucket = F.pmod(F.hash(F.col(key).cast(rows.schema[key].dataType)), F.lit(FILTER_BUCKETS))
-    buckets = wanted.select(bucket.alias("_bucket")).distinct()
-    return rows.join(F.broadcast(buckets), bucket == F.col("_bucket"), "semi")
+    buckets = F.broadcast(wanted.select(bucket.alias("_bucket")).distinct())
+    in_bucket = bucket == F.col("_bucket")
+    return rows.join(buckets, in_bucket, "semi"), rows.join(buckets, in_bucket, "anti")
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop rows whose key is surely not in ``wanted``, before a shuffle has to move them."""
+    return split_by_keys(rows, wanted, key)[0]
 
 
 def lookup_join(

@@ -1,6 +1,7 @@
 """What the jobs in :mod:`browsing` return, in DuckDB SQL."""
 
 from shelfscope.plans.shared_sql import (
+    COUNTED_UPDATES,
     FIRST_GAMES,
     KEYED_LOOKUPS,
     RELEASE_YEAR,
@@ -80,8 +81,7 @@ SELECT lookup_id,
        {", ".join(map(_value_then, ("name", *FEATURES)))}
 FROM ({KEYED_LOOKUPS})
 LEFT JOIN ({FIRST_GAMES}) g ON g.appid = wanted
-LEFT JOIN game_updates u ON u.appid = wanted AND u.changed_at <= asked_at
-QUALIFY row_number() OVER (PARTITION BY lookup_id ORDER BY changed_at DESC, update_id DESC) = 1
+ASOF LEFT JOIN ({COUNTED_UPDATES}) u ON u.appid = wanted AND u.changed_at <= asked_at
 """
 
 COLUMN_PROFILES = " UNION ALL ".join(map(_column_profile, CATALOG_COLUMNS))

@@ -7,6 +7,7 @@ from shelfscope.functions.dates import release_year
 from shelfscope.operators.audits import with_key_fault
 from shelfscope.schema import CATALOG_COLUMNS
 from shelfscope.sources.csv_files import read_catalog, write_catalog
+from shelfscope.sources.csv_lines import read_records
 from shelfscope.sources.csv_records import (
     HEADER,
     LOADED,
@@ -25,17 +26,14 @@ def load_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = No
     Saves ``catalog`` and, for repair, the ``malformed`` records with their file name and text.
     Headers are dropped. A number that cannot be read becomes null and its row stays.
     """
-    parsed = parse_records(read_table(spark, data_dir, "export_records"))
-    with ResultStore.for_job(spark, "load_catalog", output_dir).new_version() as version:
-        version.write_routed(
-            parsed.where(F.col("status") != HEADER),
-            route=F.when(F.col("status") == LOADED, "catalog").otherwise("malformed"),
-            tables={
-                "catalog": ["record_id", *CATALOG_COLUMNS],
-                "malformed": ["record_id", "file_name", "record_text"],
-            },
-        )
-    return version.read("catalog")
+    records = read_table(spark, data_dir, "export_records")
+    return _load_records(records, ResultStore.for_job(spark, "load_catalog", output_dir))
+
+
+def import_csv(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
+    """Do what :func:`load_catalog` does for a CSV file or folder, however large one file is."""
+    records = read_records(spark, csv_path)
+    return _load_records(records, ResultStore.for_job(spark, "import_csv", output_dir))
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +78,16 @@ def publish_catalog_by_year(
         )
     main_columns = ["appid", "row_no", "name", "publisher", "price", "release_date", "year"]
     return version.read("catalog").select(*main_columns)
+
+
+def _load_records(records: DataFrame, store: ResultStore) -> DataFrame:
+    with store.new_version() as version:
+        version.write_routed(
+            parse_records(records).where(F.col("status") != HEADER),
+            route=F.when(F.col("status") == LOADED, "catalog").otherwise("malformed"),
+            tables={
+                "catalog": ["record_id", *CATALOG_COLUMNS],
+                "malformed": ["record_id", "file_name", "record_text"],
+            },
+        )
+    return version.read("catalog")

@@ -41,6 +41,11 @@ SELECT * FROM game_updates
 QUALIFY row_number() OVER (PARTITION BY appid ORDER BY changed_at DESC, update_id DESC) = 1
 """
 
+COUNTED_UPDATES = """
+SELECT * FROM game_updates
+QUALIFY row_number() OVER (PARTITION BY appid, changed_at ORDER BY update_id DESC) = 1
+"""
+
 USABLE_UPDATES = f"SELECT DISTINCT * FROM game_updates WHERE NOT removed AND {HAS_FEATURES}"
 
 KEYED_LOOKUPS = """

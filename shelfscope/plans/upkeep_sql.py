@@ -1,6 +1,6 @@
 """What the jobs in :mod:`upkeep` return, in DuckDB SQL."""
 
-from shelfscope.plans.shared_sql import FIRST_GAMES, LATEST_UPDATES, RELEASE_YEAR
+from shelfscope.plans.shared_sql import COUNTED_UPDATES, FIRST_GAMES, LATEST_UPDATES, RELEASE_YEAR
 from shelfscope.schema import FEATURES
 
 _NEWEST_VALUES = ", ".join(
@@ -37,10 +37,8 @@ FROM (SELECT *, unnest(list_distinct([old_year, new_year])) AS year FROM apps)
 WHERE year IS NOT NULL GROUP BY year
 """
 
-PRICE_PERIODS = """
-WITH counted AS (
-    SELECT * FROM game_updates
-    QUALIFY row_number() OVER (PARTITION BY appid, changed_at ORDER BY update_id DESC) = 1),
+PRICE_PERIODS = f"""
+WITH counted AS ({COUNTED_UPDATES}),
 marked AS (
     SELECT *, lead(changed_at) OVER timeline AS next_at,
            removed OR lag(removed, 1, true) OVER timeline

@@ -19,6 +19,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A file of this many games is still small enough for the one task that reads it.
+_ROWS_PER_FILE = 250_000
+
 
 def read_catalog(
     spark: SparkSession, path: str, schema: StructType = CATALOG_SCHEMA, **options: object
@@ -28,8 +31,9 @@ def read_catalog(
     An empty field or an unreadable number becomes null, and its row stays. A file whose header
     does not name the schema's columns in order, in any case, fails the job that reads it.
 
-    ``options`` are Spark's CSV options. Quoted line breaks make each file one task; where the
-    text has none, ``multiLine=False`` lets Spark split large files.
+    ``options`` are Spark's CSV options. Each file is one task, which suits a folder of files of
+    moderate size. For a huge file use :func:`csv_lines.read_records`, or pass ``multiLine=False``
+    if its text has no line breaks.
     """
     if not path:
         raise ValueError("the path of a CSV file or folder is required")
@@ -42,7 +46,8 @@ def write_catalog(catalog: DataFrame, path: str, **options: object) -> None:
 
     The one exception is an empty string, which CSV cannot tell from null.
     """
-    catalog.write.options(**{**_DIALECT, "emptyValue": "", **options}).csv(path)
+    defaults = {**_DIALECT, "emptyValue": "", "maxRecordsPerFile": _ROWS_PER_FILE}
+    catalog.write.options(**{**defaults, **options}).csv(path)
 
 
 def with_row_numbers(catalog: DataFrame) -> DataFrame:

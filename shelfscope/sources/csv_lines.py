@@ -1,0 +1,78 @@
+"""Cutting CSV files of any size into records, with many tasks per file.
+
+Spark reads a CSV file that may have line breaks inside quotes in a single task, because a task
+that starts in the middle cannot know whether it is inside quotes. That depends only on whether
+the quotes before it are even in number. So the files are read as plain lines, which Spark does
+split into blocks, the quotes of each block are counted, and lines are joined where needed.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+_BLOCK = ("file_name", "block")
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a CSV file or folder: ``record_id``, ``file_name`` and ``record_text``.
+
+    Ids are unique and rise within a file. Quotes may occur only in quoted fields: a stray one
+    joins the lines after it into one malformed record.
+    """
+    pieces = _pieces_of_blocks(_read_lines(spark, path))
+    is_whole = F.col("record_id").isNotNull() & F.col("ends")
+
+    # A block has at most two loose pieces: one at its start and one at its end.
+    in_file_order = Window.partitionBy("file_name").orderBy("block", "record_id")
+    stitched = (
+        pieces.where(~is_whole)
+        .withColumn("record_id", F.last("record_id", ignorenulls=True).over(in_file_order))
+        .groupBy("record_id", "file_name")
+        .agg(_joined_in_order("block"))
+    )
+    records = pieces.where(is_whole).select(*stitched.columns).union(stitched)
+    without_line_end = F.regexp_replace("text", r"\r\z", "")
+    return records.select("record_id", "file_name", without_line_end.alias("record_text"))
+
+
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    text = F.col("value")
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_no"),
+        text.alias("text"),
+        (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))).alias("quotes"),
+    )
+
+
+def _pieces_of_blocks(lines: DataFrame) -> DataFrame:
+    """The part of each record that lies in each block, and whether the record ``ends`` there.
+
+    The ``record_id`` is null if the record began in an earlier block.
+    """
+    earlier_blocks = (
+        Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    blocks = (
+        lines.groupBy(*_BLOCK)
+        .agg(F.sum("quotes").alias("quotes"))
+        .select(*_BLOCK, F.sum("quotes").over(earlier_blocks).alias("quotes_before_block"))
+    )
+    so_far = Window.partitionBy(*_BLOCK).orderBy("line_no")
+    quotes_through_line = F.coalesce("quotes_before_block", F.lit(0)) + F.sum("quotes").over(so_far)
+    starts = (F.col("quotes_through_line") - F.col("quotes")) % 2 == 0
+    return (
+        lines.join(blocks, list(_BLOCK))
+        .withColumn("quotes_through_line", quotes_through_line)
+        .withColumn("record_id", F.max(F.when(starts, F.col("line_no"))).over(so_far))
+        .groupBy(*_BLOCK, "record_id")
+        .agg(
+            _joined_in_order("line_no"),
+            F.bool_or(F.col("quotes_through_line") % 2 == 0).alias("ends"),
+        )
+    )
+
+
+def _joined_in_order(order: str) -> Column:
+    parts = F.sort_array(F.collect_list(F.struct(order, "text")))
+    return F.array_join(parts["text"], "\n").alias("text")

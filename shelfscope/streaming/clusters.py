@@ -12,6 +12,7 @@ from shelfscope.model import ClusterModel
 from shelfscope.operators.centres import assign_clusters
 from shelfscope.operators.cluster_stats import with_distance
 from shelfscope.operators.migrations import cluster_moves, standings, usable_updates
+from shelfscope.operators.skew import prefilter
 from shelfscope.sources.models import DEFAULT_MODEL, preset_model
 from shelfscope.sources.small import small_frame
 from shelfscope.sources.tables import stream_table
@@ -131,7 +132,7 @@ def start_move_notices(
             known = known.unionByName(stored.read(table))
         with store.new_version(batch_id=batch_id) as version:
             latest = version.write("standings", standings(batch))
-            version.write("moves", cluster_moves(batch, known.join(latest, "appid", "semi")))
+            version.write("moves", cluster_moves(batch, prefilter(known, latest, "appid")))
             if (batch_id + 1) % rewrite_every == 0:
                 version.write("all_standings", standings(known.unionByName(latest)))
 

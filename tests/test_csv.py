@@ -2,24 +2,29 @@
 
 import csv
 import io
+import random
 
+import hypothesis
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, given
 from hypothesis import strategies as st
 
-from shelfscope.plans.ingest import load_catalog, malformed_export_records
+from shelfscope.plans.ingest import import_csv, load_catalog, malformed_export_records
+from shelfscope.plans.ingest_sql import CATALOG_AFTER_CSV
 from shelfscope.schema import CATALOG_COLUMNS
 from shelfscope.sources.csv_files import read_catalog, with_row_numbers, write_catalog
+from shelfscope.sources.csv_lines import read_records
 from shelfscope.sources.csv_records import parse_records
 from shelfscope.sources.results import ResultStore
-from tests.support.compare import rows_of
+from shelfscope.sources.tables import read_table
+from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.tables import frame, read_rows, write_tables
 
 HEADER = ",".join(["appID", *CATALOG_COLUMNS[1:]])
 
 tricky_text = st.text(st.sampled_from('",\r\n\\ \t#\0\ufeff') | st.characters(codec="utf-8"))
 text_pairs = st.lists(st.tuples(tricky_text, tricky_text), min_size=40, max_size=60)
-few_examples = settings(
+few_examples = hypothesis.settings(
     max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
 )
 
@@ -54,6 +59,37 @@ def test_any_text_is_read_back_from_its_record(spark, pairs):
     assert rows_of(parsed, "record_id", "status", "name", "header_image") == expected
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("block_bytes", [700, 10**7])
+def test_files_are_cut_into_their_records_wherever_the_blocks_end(
+    spark, settings, tmp_path, block_bytes, line_end
+):
+    settings({"spark.sql.files.maxPartitionBytes": block_bytes})
+    draw = random.Random(2)
+    names = ["".join(draw.choices('ab",\r\n\n🎲', k=draw.randrange(60))) for _ in range(200)]
+    names[50], names[150] = 'spans "many" blocks\n' * 200, "one long line " * 200
+    files = {
+        "a.csv": [HEADER, *(record(name=name) for name in names[:100]), "", record()],
+        "b.csv": [*(record(header_image=name) for name in names[100:]), '1,"cut\noff'],
+    }
+    for name, texts in files.items():
+        (tmp_path / name).write_bytes(line_end.join(texts).encode())
+
+    records = rows_of(read_records(spark, str(tmp_path)))
+    assert len({record_id for record_id, _, _ in records}) == len(records)
+    for name, texts in files.items():
+        assert [text for _, file, text in records if file.endswith(name)] == texts
+
+
+def test_one_file_is_imported_by_many_tasks_without_loss(spark, settings, sample_dir, tmp_path):
+    games = read_table(spark, sample_dir, "games").drop("row_no")
+    write_catalog(games.coalesce(1), str(tmp_path / "csv"))
+    settings({"spark.sql.files.maxPartitionBytes": 50_000})
+    imported = import_csv(spark, str(tmp_path / "csv")).drop("record_id")
+    finite = "SELECT * REPLACE (CASE WHEN isfinite(discount) THEN discount END AS discount)"
+    assert_matches_sql(imported, sample_dir, f"{finite} FROM ({CATALOG_AFTER_CSV})")
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_file_keeps_its_order_and_its_rows_with_unreadable_numbers(spark, tmp_path, line_end):
     lines = [HEADER, record(appid="9", name='a, "b"', price="free"), record(appid="3", price="99")]

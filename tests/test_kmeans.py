@@ -288,3 +288,14 @@ def test_cluster_feature_arrays(spark, data_dir):
         means = np.array([points[clusters == no].mean(axis=0) for no in range(7)])
         assert (nearest(points, means) == clusters).mean() >= 0.95
         assert len({(*p, c) for p, c in zip(points, clusters)}) == len({tuple(p) for p in points})
+
+
+@pytest.mark.parametrize(
+    ("sizes", "clusters"),
+    [([1.0] * 9, 1), ([1.0, 2.0, 2.0, 3.0], 3), ([100.0**power for power in range(9)], 7)],
+    ids=["one array", "three arrays", "each outlier dwarfs the next"],
+)
+def test_wide_arrays_get_k_clusters_unless_there_are_fewer_arrays(spark, tmp_path, sizes, clusters):
+    arrays = [{"vec_id": no, "embedding": [size] * 64} for no, size in enumerate(sizes)]
+    result = fitting.cluster_feature_arrays(spark, write_tables(tmp_path, embeddings=arrays))
+    assert set(rows_of(result, "prediction")) == {(no,) for no in range(clusters)}

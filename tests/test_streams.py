@@ -176,3 +176,8 @@ def test_a_stream_leaves_the_session_as_it_was(spark, empty_dir):
     before = dict(spark.conf.getAll)
     clusters.stream_assign_clusters(spark, empty_dir)
     assert spark.conf.getAll == before and not spark.streams.active
+
+
+@for_each(IN_TIME_ORDER)
+def test_a_missing_model_gives_no_rows(spark, awkward_dir, stream):
+    assert stream.job(spark, awkward_dir, model_name="missing").isEmpty()
