@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.functions.dates import PLAUSIBLE_YEARS
@@ -45,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         result = arguments.handler(open_session(), arguments)
-    except ValueError as refusal:
+    except (ValueError, FileNotFoundError, AnalysisException) as refusal:
         raise SystemExit(f"shelfscope: {refusal}") from refusal
     if arguments.save:
         result.write.parquet(arguments.save)

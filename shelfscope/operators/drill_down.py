@@ -22,18 +22,24 @@ PLACE = ("plane", "first_value", "second_value")
 
 def hovered_places(hovers: DataFrame, features: Sequence[str], *extras: str) -> DataFrame:
     """``event_id``, the place and ``extras`` of each hover whose axes are both features."""
-    x_no, y_no = (F.array_position(F.lit(list(features)), F.col(f"{a}_axis")) - 1 for a in "xy")
-    x, y = (F.when(is_finite(F.col(a)), stored_value(F.col(f"{a}_axis"), F.col(a))) for a in "xy")
-    on_features = hovers.where(F.col("x_axis").isin(*features) & F.col("y_axis").isin(*features))
-    located = on_features.withColumns({"x_no": x_no, "y_no": y_no, "x": x, "y": y})
-    upright = F.col("x_no") <= F.col("y_no")
-    plane = F.least("x_no", "y_no") * len(features) + F.greatest("x_no", "y_no")
-    return located.select(
-        "event_id",
-        plane.cast("int").alias("plane"),
-        F.when(upright, F.col("x")).otherwise(F.col("y")).alias("first_value"),
-        F.when(upright, F.col("y")).otherwise(F.col("x")).alias("second_value"),
-        *extras,
+
+    def along(axis: str, coordinate: str) -> Column:
+        feature_no = F.array_position(F.lit(list(features)), F.col(axis)).cast("int") - 1
+        value = stored_value(F.col(axis), F.col(coordinate))
+        finite = F.when(is_finite(F.col(coordinate)), value)
+        return F.struct(feature_no.alias("feature_no"), finite.alias("value"))
+
+    first, second = F.least("x", "y"), F.greatest("x", "y")
+    return (
+        hovers.where(F.col("x_axis").isin(*features) & F.col("y_axis").isin(*features))
+        .withColumns({"x": along("x_axis", "x"), "y": along("y_axis", "y")})
+        .select(
+            "event_id",
+            (first["feature_no"] * len(features) + second["feature_no"]).alias("plane"),
+            first["value"].alias("first_value"),
+            second["value"].alias("second_value"),
+            *extras,
+        )
     )
 
 
@@ -94,9 +100,9 @@ def count_hovers(
     hovers: DataFrame, sample: DataFrame, features: Sequence[str], sample_rows: int
 ) -> DataFrame:
     """The number of ``hovers`` that showed each plotted game, for the games that had any."""
-    index = hover_index(sample, features)
-    index = broadcast_if_small(index, sample_rows * places_per_game(features))
-    hits = hovered_places(hovers, features).join(index, list(PLACE))
+    places, index = hovered_places(hovers, features), hover_index(sample, features)
+    index_rows = sample_rows * places_per_game(features)
+    hits = lookup_join(places, index, PLACE, "event_id", index_rows).dropna(subset=["row_no"])
     return hits.groupBy("prediction", *IDENTITY).agg(F.count_distinct("event_id").alias("hovers"))
 
 

@@ -109,6 +109,7 @@ def cluster_arrays(
 
 
 def _fit_points(points: DataFrame, setting: Setting, seed: int) -> ClusterModel:
+    """Fit weighted points. If there are no more than k, each is a centre and there is no fit."""
     features, k = setting
     centres = points.select(*features).take(k + 1)
     if len(centres) > k:

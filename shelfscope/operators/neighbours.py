@@ -98,8 +98,8 @@ def _cut_regions(offered: DataFrame, width: int, region_points: int) -> Callable
     population = max(offered.count(), 1)
     fraction = min(_SAMPLES_PER_REGION / region_points, _MAX_SAMPLES / population)
     sample = offered.where(random_fraction(F.col("row_no"), 0) < fraction).select("point").toArrow()
-    corners = sample["point"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-    tree = kdtree.KdTree(corners, _SAMPLES_PER_REGION)
+    sampled = sample["point"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+    tree = kdtree.KdTree(sampled, _SAMPLES_PER_REGION)
 
     @F.arrow_udf("array<bigint>")
     def regions_within(point: pa.Array, reach: pa.Array) -> pa.Array:

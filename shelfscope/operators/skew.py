@@ -89,6 +89,7 @@ def lookup_join(
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick: Callable[[Column], Column]
 ) -> DataFrame:
+    # One struct is faster than min_by with two. It only asks that no column is a map.
     others = [name for name in rows.columns if name not in (*keys, *order_by)]
     picked = rows.groupBy(*keys).agg(pick(F.struct(*order_by, *others)).alias("_picked"))
     return picked.select(*keys, "_picked.*").select(*rows.columns)

@@ -51,11 +51,12 @@ class Timelines:
             .rowsBetween(Window.unboundedPreceding, -1)
         )
         carried = broadcast_if_small(self._carried_into_slices(value), self.slices)
+        opens_slice = F.col(self.key).eqNullSafe(F.col("_first_key"))
         sliced = (
             self.sliced.withColumn(name, F.max(value).over(earlier))
-            .join(carried, [self.key, _SLICE], "left")
+            .join(carried, opens_slice & (F.col(_SLICE) == F.col("_into")), "left")
             .withColumn(name, F.greatest(name, "_carried"))
-            .drop("_carried")
+            .drop(*carried.columns)
         )
         return replace(self, sliced=sliced)
 
@@ -77,4 +78,5 @@ class Timelines:
             .withColumn("_carried", F.max("value").over(earlier_slices))
             .where("opens")
             .select(self.key, _SLICE, "_carried")
+            .toDF("_first_key", "_into", "_carried")
         )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shelfscope.schema import CATALOG_SCHEMA
+from shelfscope.sources.folders import Folder
 
 TABLE_SCHEMAS = {
     "games": StructType([StructField("row_no", LongType()), *CATALOG_SCHEMA]),
@@ -42,6 +43,8 @@ def stream_table(
     ``batch_bytes`` cuts a backlog into batches, so that a stop loses little work. With ``None``
     each batch takes every file that has arrived.
     """
+    if not Folder(spark, f"{data_dir}/{name}.parquet").exists():
+        raise FileNotFoundError(f"there is no table {name}.parquet in {data_dir}")
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)

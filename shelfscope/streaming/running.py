@@ -75,7 +75,10 @@ def for_each_batch(
 def is_replay(store: ResultStore, batch_id: int) -> bool:
     """Whether the store already holds this batch: the stream stopped just after saving it."""
     latest = store.latest()
-    return latest is not None and latest.notes.get("batch_id", -1) >= batch_id
+    saved_id = latest.notes.get("batch_id", -1) if latest else -1
+    if saved_id > batch_id:
+        raise RuntimeError(f"{store.folder.path} is ahead of its checkpoint; restore or drop both")
+    return saved_id == batch_id
 
 
 def stored_or_empty(store: ResultStore, table: str, schema: str) -> DataFrame:

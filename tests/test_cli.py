@@ -36,6 +36,11 @@ def test_analyze_saves_its_results(spark, csv_path, tmp_path):
     assert ResultStore(spark, str(tmp_path)).read("centres").count() == 3
 
 
+def test_import_saves_the_catalog(spark, csv_path, tmp_path):
+    main(["import", csv_path, str(tmp_path)])
+    assert ResultStore(spark, str(tmp_path)).read("catalog").count() == len(HANDFUL)
+
+
 def test_jobs_are_listed_and_run_by_name(spark, sample_dir, tmp_path, capsys):
     main(["jobs"])
     listed = capsys.readouterr().out.splitlines()
@@ -50,5 +55,8 @@ def test_mistakes_end_in_a_message(csv_path, sample_dir, capsys):
     assert "csv_path" in capsys.readouterr().err
     with pytest.raises(SystemExit, match="unknown columns"):
         main(["browse", csv_path, "--columns", "nope"])
+    for job in ("release_trend", "stream_release_trend"):
+        with pytest.raises(SystemExit, match="games.parquet"):
+            main(["run", job, csv_path])
     with pytest.raises(SystemExit, match="stores nothing"):
         main(["run", "release_trend", sample_dir, "--output-dir", "unused"])

@@ -60,7 +60,7 @@ def test_a_hot_key_is_looked_back_on_by_many_tasks_even_within_one_instant(skewe
     assert busiest_task_share(events) < 0.2
 
 
-def test_a_value_is_carried_over_slices_that_have_none(spark):
+def test_a_value_is_carried_over_slices_that_have_none_also_for_the_null_key(spark):
     draw = random.Random(5)
     rows = sorted(
         (draw.choice([1, 2, 2, 2, 3, no]), no, draw.randrange(99) if draw.random() < 0.02 else None)
@@ -72,8 +72,9 @@ def test_a_value_is_carried_over_slices_that_have_none(spark):
         for event in events:
             expected.append((*event, max(seen, default=None)))
             seen += [] if event[2] is None else [event[2]]
-    timelines = Timelines.of(small_frame(spark, rows, "key int, at int, value int"), "key", ["at"])
-    assert_same_rows(rows_of(timelines.with_max_before("before", F.col("value")).events), expected)
+    events = small_frame(spark, rows, "key int, at int, value int").replace(2, None, "key")
+    found = Timelines.of(events, "key", ["at"]).with_max_before("before", F.col("value")).events
+    assert_same_rows(rows_of(found.fillna(2, "key")), expected)
 
 
 def test_a_top_too_long_for_spark_to_push_down_is_still_right(skewed):

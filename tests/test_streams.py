@@ -181,3 +181,9 @@ def test_a_stream_leaves_the_session_as_it_was(spark, empty_dir):
 @for_each(IN_TIME_ORDER)
 def test_a_missing_model_gives_no_rows(spark, awkward_dir, stream):
     assert stream.job(spark, awkward_dir, model_name="missing").isEmpty()
+
+
+def test_results_that_are_ahead_of_the_checkpoint_stop_the_stream(spark, awkward_dir, tmp_path):
+    stream_store(spark, str(tmp_path)).save_notes(batch_id=3)
+    with pytest.raises(Exception, match="ahead of its checkpoint"):
+        screens.stream_cluster_sample(spark, awkward_dir, str(tmp_path))
