@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 100_000
 
 # The most integers that a key filter broadcasts.
-FILTER_BUCKETS = 2**21
+FILTER_BUCKETS = 2**20
 
 _SALT = "_salt"
 

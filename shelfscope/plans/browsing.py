@@ -16,31 +16,48 @@ OVERVIEW_COLUMNS = ("name", "appid", "price", "release_date", "short_description
 def browse_catalog(
     spark: SparkSession, data_dir: str, selection: Sequence[str] = OVERVIEW_COLUMNS
 ) -> DataFrame:
-    """Show the selected columns of the first 20 games, in cells short enough for a screen."""
+    """Show the selected columns of the first 20 games, in cells short enough for a screen.
+
+    ``position`` follows ``row_no``. Every value is text of at most 20 code points, and null stays
+    null.
+    """
     return browse(read_table(spark, data_dir, "games"), selection)
 
 
 def preview_vertical(spark: SparkSession, data_dir: str, width: int = 30) -> DataFrame:
-    """Show every column of the first 20 games, one value per row, as 22 do not fit side by side."""
+    """Show every column of the first 20 games, one value per row, as 22 do not fit side by side.
+
+    ``position`` numbers the game and ``column_no`` the column. A ``cell`` is cut to ``width``.
+    """
     return preview(read_table(spark, data_dir, "games"), truncate=width, vertical=True)
 
 
 def select_all_columns(
     spark: SparkSession, data_dir: str, selection: Sequence[str] = ("name", WILDCARD)
 ) -> DataFrame:
-    """Return the whole catalog under a selection. With the wildcard, each column comes once."""
+    """Return the whole catalog under a selection. With the wildcard, each column comes once.
+
+    No row is dropped and no value is changed.
+    """
     return select_columns(read_table(spark, data_dir, "games"), selection)
 
 
 def catalog_labels(
     spark: SparkSession, data_dir: str, selection: Sequence[str] = OVERVIEW_COLUMNS
 ) -> DataFrame:
-    """Build every game's tooltip for one selection ahead of time, so that a hover needs no job."""
+    """Build every game's tooltip for one selection ahead of time, so that a hover needs no job.
+
+    One row per catalog row. The ``label`` has a ``column: value`` line for each selected column.
+    """
     return label_rows(read_table(spark, data_dir, "games"), selection)
 
 
 def lookup_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each lookup with the game that its typed key names, or say that there is none."""
+    """Answer each lookup with the game that its typed key names, or say that there is none.
+
+    One row per lookup. A key may be padded with spaces or zeros; one that is not a whole number is
+    not ``found``. The values are those of the appid's first row.
+    """
     shown = ["appid", "name", "developer", "price", "release_date"]
     answered = lookup_many(
         read_table(spark, data_dir, "game_lookups"), read_table(spark, data_dir, "games"), shown
@@ -49,14 +66,23 @@ def lookup_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each lookup with the text to display, made of the columns that it selected."""
+    """Answer each lookup with the text to display, made of the columns that it selected.
+
+    One row per lookup. With no usable selection the ``label`` shows id and name, with the wildcard
+    every column under its title. It is null when no game is found.
+    """
     return label_lookups(
         read_table(spark, data_dir, "game_lookups"), read_table(spark, data_dir, "games")
     )
 
 
 def lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconstruct what each lookup would have shown at the moment it was made."""
+    """Reconstruct what each lookup would have shown at the moment it was made.
+
+    One row per lookup. The values are those of the last update that had happened by then, whenever
+    it was received, and otherwise those of the catalog. ``source`` says which, or that the app was
+    ``removed``, or that there was ``none``.
+    """
     return lookup_at_time(
         read_table(spark, data_dir, "game_lookups"),
         read_table(spark, data_dir, "games"),
@@ -66,15 +92,27 @@ def lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every catalog column, to see which are filled well enough to show or cluster on."""
+    """Profile every catalog column, to see which are filled well enough to show or cluster on.
+
+    One row per column, with exact counts of null, unusable and different values. Numeric columns
+    also get their bounds, and text columns their greatest length.
+    """
     return profile_columns(read_table(spark, data_dir, "games"), CATALOG_COLUMNS)
 
 
 def release_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the ways release dates are written, and the rows a trend would miss or misplace."""
+    """Count the ways release dates are written, and the rows a trend would miss or misplace.
+
+    One row per ``date_form`` that occurs. The ``missing`` and ``unreadable`` ones give no year, and
+    ``stray_rows`` have a year that is not plausible.
+    """
     return audit_dates(read_table(spark, data_dir, "games"))
 
 
 def repeated_app_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the appids that have several rows, of which a lookup shows only the first."""
+    """List the appids that have several rows, of which a lookup shows only the first.
+
+    One row per such appid. ``versions`` is 1 where its rows are mere copies, and more where they
+    disagree.
+    """
     return repeated_keys(read_table(spark, data_dir, "games"))

@@ -1,4 +1,4 @@
-"""Jobs whose answer may be an estimate or a draw, because an exact one would cost far more."""
+"""Jobs for which an estimate or a random draw is good enough."""
 
 from collections.abc import Sequence
 
@@ -22,23 +22,39 @@ def approx_feature_quantiles(
     model_name: str = DEFAULT_MODEL,
     percents: Sequence[int] = (1, 25, 50, 75, 99),
 ) -> DataFrame:
-    """Estimate each feature's quantiles per cluster, for axis ranges that outliers cannot skew."""
+    """Estimate each feature's quantiles per cluster, for axis ranges that outliers cannot skew.
+
+    One row per cluster, feature and percent. The ``value`` occurs in the cluster, and its rank is
+    off by about a ten-thousandth of the ``members`` at most.
+    """
     model, assigned = preset_clustering(spark, data_dir, model_name)
     return feature_quantiles(assigned, model.features, percents)
 
 
 def approx_yearly_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the apps and developers of each plausible year, to see how the field widens."""
+    """Estimate the apps and developers of each plausible year, to see how the field widens.
+
+    One row per year with releases. ``published_games`` is exact; the other figures have a standard
+    error of 0.8%.
+    """
     return yearly_distinct(plausible_releases(read_table(spark, data_dir, "games")))
 
 
 def approx_crowded_points(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
-    """Find the dots of the price and reviews plot that each hide a large share of the games."""
+    """Find the dots of the price and reviews plot that each hide a large share of the games.
+
+    One row per point with at least ``share`` of the games that have both values. A sketch finds the
+    candidates, and their counts are exact.
+    """
     return crowded_points(read_table(spark, data_dir, "games"), "price", "positive_reviews", share)
 
 
 def approx_similar_games(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """Give every game those nearest to it in price and reviews, to step from one to the next."""
+    """Give every game those nearest to it in price and reviews, to step from one to the next.
+
+    ``n`` rows per usable game, nearest first. Near neighbours would do, but in three dimensions the
+    true ones cost little more, so the search is exact.
+    """
     return nearest_neighbours(read_table(spark, data_dir, "games"), FEATURES, n)
 
 
@@ -49,7 +65,11 @@ def cluster_random_sample(
     n: int = GAMES_PER_CLUSTER,
     seed: int = SEED,
 ) -> DataFrame:
-    """Draw games at random from each cluster, for a plot that does not favour the first rows."""
+    """Draw games at random from each cluster, for a plot that does not favour the first rows.
+
+    Up to ``n`` rows per cluster, each with the cluster's full size. The same games and seed give
+    the same draw.
+    """
     model, assigned = preset_clustering(spark, data_dir, model_name)
     drawn = random_cluster_sample(assigned, n, seed)
     sized = join_per_cluster(drawn, cluster_sizes(assigned), model)

@@ -46,20 +46,30 @@ _CLUSTER_FIELDS = f"members bigint, cost double, {centre_fields(FEATURES)}"
 def cluster_features(
     spark: SparkSession, data_dir: str, features: Sequence[str] = ("discount", "price", "ccu")
 ) -> DataFrame:
-    """List the numbers that a fit on any numeric columns would see, and how they are plotted."""
+    """List the numbers that a fit on any numeric columns would see, and how they are plotted.
+
+    One row per usable game and feature. ``position`` is the feature's place from 0.
+    """
     return feature_values(read_table(spark, data_dir, "games"), features)
 
 
 def cluster_catalog(
     spark: SparkSession, data_dir: str, features: Sequence[str] = FEATURES, k: int = DEFAULT_K
 ) -> DataFrame:
-    """Group games of similar price and reviews, and give each game its cluster and centre."""
+    """Group games of similar price and reviews, and give each game its cluster and centre.
+
+    One row per usable game. Cluster numbers run from 0 and mean nothing by themselves.
+    """
     model, assigned = cluster_games(read_table(spark, data_dir, "games"), features, k)
     return with_centres(assigned, model)
 
 
 def cluster_catalog_stable(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
-    """Cluster the games so that every run on the same rows agrees, as audits and diffs need."""
+    """Cluster the games so that every run on the same rows agrees, as audits and diffs need.
+
+    One row per usable game. :func:`lloyd.fit_per_group` describes the start, which also fixes the
+    cluster numbers.
+    """
     model, assigned = cluster_games(read_table(spark, data_dir, "games"), k=k, method="stable")
     return with_centres(assigned, model).drop(*FEATURES)
 
@@ -89,7 +99,10 @@ def cluster_catalog_log_scaled(spark: SparkSession, data_dir: str, k: int = DEFA
 def kmeans_fit_on_sample(
     spark: SparkSession, data_dir: str, k: int = DEFAULT_K, fraction: float = 0.1
 ) -> DataFrame:
-    """Save work by fitting to a random share of the games, then assign all of them."""
+    """Save work by fitting to a random share of the games, then assign all of them.
+
+    One row per usable game. ``in_sample`` marks those that the centres were fitted to.
+    """
     games = cluster_input(read_table(spark, data_dir, "games"))
     model, drawn = fit_on_sample(games, FEATURES, k, fraction)
     assigned = assign_clusters(games, model).withColumn("in_sample", drawn)
@@ -99,20 +112,30 @@ def kmeans_fit_on_sample(
 def cluster_feature_arrays(
     spark: SparkSession, data_dir: str, width: int = 64, k: int = 7
 ) -> DataFrame:
-    """Cluster embeddings, whose features come as one wide array in place of named columns."""
+    """Cluster embeddings, whose features come as one wide array in place of named columns.
+
+    One row per embedding that has ``width`` finite elements.
+    """
     embeddings = read_table(spark, data_dir, "embeddings")
     return cluster_arrays(embeddings, "embedding", width, k).select("vec_id", "prediction")
 
 
 def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit every allowed number of clusters, to pick the one at which the cost stops falling."""
+    """Fit every allowed number of clusters, to pick the one at which the cost stops falling.
+
+    One row per k and cluster. ``cost`` sums the members' squared distances to the centre.
+    """
     fits = fit_many(read_table(spark, data_dir, "games"), [Setting(FEATURES, k) for k in ALLOWED_K])
     rows = [(setting.k, *cluster) for setting, fit in fits.items() for cluster in _clusters(fit)]
     return small_frame(spark, rows, f"k int, prediction int, {_CLUSTER_FIELDS}")
 
 
 def kmeans_feature_subsets(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """Fit every choice of features, to see how much each feature shapes the clusters."""
+    """Fit every choice of features, to see how much each feature shapes the clusters.
+
+    One row per choice and cluster. A choice uses every game that has its own features, and its
+    centres are null in the others.
+    """
     sizes = range(1, len(FEATURES) + 1)
     settings = [Setting(subset, k) for size in sizes for subset in combinations(FEATURES, size)]
     rows = [
@@ -125,7 +148,11 @@ def kmeans_feature_subsets(spark: SparkSession, data_dir: str, k: int = 3) -> Da
 
 
 def kmeans_per_release_year(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """Cluster each plausible release year by itself, to follow how the tiers of games shift."""
+    """Cluster each plausible release year by itself, to follow how the tiers of games shift.
+
+    One row per year and cluster. The fits are stable ones, so they do not depend on how the data is
+    stored.
+    """
     releases = plausible_releases(read_table(spark, data_dir, "games"))
     fits = fit_per_group(releases, F.col("year"), FEATURES, k)
     rows = [(year, *cluster) for year in sorted(fits) for cluster in _clusters(fits[year])]
@@ -166,7 +193,9 @@ def run_cluster_requests(
 ) -> DataFrame:
     """Work off the saved clustering settings: name the fault of each bad one and fit the rest.
 
-    Saves ``models``, with the features and centres of every valid request.
+    One row per request. A valid one gets the ``cost`` of its fit and, to compare that with, the
+    ``spread`` that a single cluster would cost. Saves ``models``, with the features and centres of
+    every valid request.
     """
     answered = fit_requests(
         read_table(spark, data_dir, "cluster_requests"), read_table(spark, data_dir, "games")

@@ -37,19 +37,30 @@ def import_csv(spark: SparkSession, csv_path: str, output_dir: str | None = None
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each export file what loading it would keep and lose, to find damaged exports."""
+    """Show for each export file what loading it would keep and lose, to find damaged exports.
+
+    One row per file. Its ``records`` divide into ``malformed``, ``headers`` and ``loaded``.
+    ``unreadable_prices`` counts the loaded ones whose price field holds something other than whole
+    cents.
+    """
     return audit_files(read_table(spark, data_dir, "export_records"))
 
 
 def malformed_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say what is wrong with each record that cannot be loaded, and where, to get it repaired."""
+    """Say what is wrong with each record that cannot be loaded, and where, to get it repaired.
+
+    One row per malformed record, with its ``fault`` and the ``field_no`` where reading ends.
+    """
     return diagnose_records(read_table(spark, data_dir, "export_records"))
 
 
 def catalog_csv_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the catalog to a new folder of CSV files, and return what loading them gives."""
+    """Export the catalog to a new folder of CSV files, and return what loading them gives.
+
+    Every row and value comes back, except that empty text becomes null. ``row_no`` is not exported.
+    """
     folder = job_folder(spark, "catalog_csv", output_dir)
     write_catalog(read_table(spark, data_dir, "games").select(*CATALOG_COLUMNS), folder)
     return read_catalog(spark, folder)

@@ -23,7 +23,10 @@ X_AXIS, Y_AXIS = "price", "positive_reviews"
 def cluster_report(
     spark: SparkSession, data_dir: str, features: Sequence[str] = FEATURES, k: int = DEFAULT_K
 ) -> DataFrame:
-    """Cluster the catalog and list the first 20 games of each cluster, for a check by eye."""
+    """Cluster the catalog and list the first 20 games of each cluster, for a check by eye.
+
+    Rows come in cluster order, then by ``position``. Ids and names are cut to short text cells.
+    """
     model, assigned = cluster_games(read_table(spark, data_dir, "games"), features, k)
     return plots.report_table(with_centres(plots.cluster_sample(assigned), model))
 
@@ -36,7 +39,10 @@ def cluster_scatter(
     x: str = X_AXIS,
     y: str = Y_AXIS,
 ) -> DataFrame:
-    """Cluster the catalog and give the points to plot: 20 games per cluster, price in dollars."""
+    """Cluster the catalog and give the points to plot: 20 games per cluster, price in dollars.
+
+    ``x`` and ``y`` name features and may name the same one. Distances and centres stay in cents.
+    """
     check_axes(features, x, y)
     model, assigned = cluster_games(read_table(spark, data_dir, "games"), features, k)
     points = plots.scatter_table(plots.cluster_sample(assigned), features, x, y)
@@ -84,7 +90,11 @@ def point_index(
     x: str = X_AXIS,
     y: str = Y_AXIS,
 ) -> DataFrame:
-    """List the plotted games by point, since several can hide behind one dot. Price is in cents."""
+    """List the plotted games by point, since several can hide behind one dot. Price is in cents.
+
+    One row per plotted game. ``position`` counts within the point, and 1 is the game that a hover
+    shows.
+    """
     model, assigned = preset_clustering(spark, data_dir, model_name)
     check_axes(model.features, x, y)
     return plots.all_at_point(plots.point_index(plots.cluster_sample(assigned), x, y))
@@ -93,7 +103,11 @@ def point_index(
 def point_index_one_feature(
     spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL, feature: str = "price"
 ) -> DataFrame:
-    """Name the game behind each dot when clustering on one feature, which is then on both axes."""
+    """Name the game behind each dot when clustering on one feature, which is then on both axes.
+
+    One row per plotted value. Games need only that feature, and the preset centres are compared in
+    it alone.
+    """
     model = preset_model(spark, data_dir, model_name).project([feature])
     sample = plots.plotted_games(read_table(spark, data_dir, "games"), model)
     firsts = plots.first_at_point(plots.point_index(sample, feature, feature))
@@ -103,14 +117,22 @@ def point_index_one_feature(
 def scatter_density(
     spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL
 ) -> DataFrame:
-    """Count all games on a grid, for a heat map where 20 dots per cluster would mislead."""
+    """Count all games on a grid, for a heat map where 20 dots per cluster would mislead.
+
+    One row per cell and cluster, with its first game to drill into. A cell is five dollars wide
+    from ``x_from``, and reaches from ``y_from`` positive reviews to twice that.
+    """
     return plots.density_grid(preset_clustering(spark, data_dir, model_name).assigned)
 
 
 def describe_cluster_points(
     spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL
 ) -> DataFrame:
-    """Answer each hover on a preset model's plot with the game under it and its tooltip text."""
+    """Answer each hover on a preset model's plot with the game under it and its tooltip text.
+
+    One row per hover whose axes are features, however often it was delivered. Only the plotted
+    games can be hit, and a miss gets nulls.
+    """
     games, model = read_table(spark, data_dir, "games"), preset_model(spark, data_dir, model_name)
     sample = checkpoint(plots.plotted_games(games, model))
     hovers = read_table(spark, data_dir, "hover_events")
@@ -120,14 +142,21 @@ def describe_cluster_points(
 def hover_hotspots(
     spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL
 ) -> DataFrame:
-    """Count how often each plotted game was hovered over, to see what draws attention."""
+    """Count how often each plotted game was hovered over, to see what draws attention.
+
+    One row per game that at least one hover showed, on any axes.
+    """
     games, model = read_table(spark, data_dir, "games"), preset_model(spark, data_dir, model_name)
     hovers, sample = read_table(spark, data_dir, "hover_events"), plots.plotted_games(games, model)
     return count_hovers(hovers, sample, model.features, plots.plotted_at_most(model))
 
 
 def games_at_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each hover from the whole catalog: how many games are there, and which is first."""
+    """Answer each hover from the whole catalog: how many games are there, and which is first.
+
+    One row per hover whose axes are features. A price coordinate is in dollars, so 99.0 finds 9900
+    cents. A miss has 0 ``games_at_point``.
+    """
     return count_games_at_hovers(
         read_table(spark, data_dir, "hover_events"), read_table(spark, data_dir, "games"), FEATURES
     )

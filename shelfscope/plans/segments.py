@@ -24,7 +24,11 @@ def preset_clustering(spark: SparkSession, data_dir: str, model_name: str) -> Cl
 def assign_clusters(
     spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL
 ) -> DataFrame:
-    """Put every game into a cluster of a preset model, without fitting anything."""
+    """Put every game into a cluster of a preset model, without fitting anything.
+
+    One row per game that has all features, with its Euclidean ``distance`` to the centre. A game
+    midway between two centres goes to the lower number.
+    """
     _, assigned = preset_clustering(spark, data_dir, model_name)
     label = cluster_label(F.col("prediction")).alias("cluster_label")
     return cluster_stats.with_distance(assigned).select(*IDENTITY, "prediction", label, "distance")
@@ -51,7 +55,11 @@ def cluster_members(
 def cluster_profiles(
     spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL
 ) -> DataFrame:
-    """Summarize each cluster's size, prices and reviews, so that it can be given a name."""
+    """Summarize each cluster's size, prices and reviews, so that it can be given a name.
+
+    One row per centre; one without games has 0 ``members`` and nulls. Prices are in cents, and
+    ``positive_share`` is the part of the cluster's reviews that is positive.
+    """
     model, assigned = preset_clustering(spark, data_dir, model_name)
     profiles = cluster_stats.profile_clusters(assigned, model)
     return profiles.select(*profiles.drop("positive_share").columns, "positive_share")
@@ -60,7 +68,10 @@ def cluster_profiles(
 def cluster_representatives(
     spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL, n: int = 20
 ) -> DataFrame:
-    """List the games nearest to each centre, as examples of what the cluster stands for."""
+    """List the games nearest to each centre, as examples of what the cluster stands for.
+
+    Up to ``n`` rows per cluster, nearest first by ``position``.
+    """
     _, assigned = preset_clustering(spark, data_dir, model_name)
     typical = cluster_stats.representatives(assigned, n)
     return typical.select("prediction", "position", *IDENTITY, "distance")
@@ -69,7 +80,11 @@ def cluster_representatives(
 def cluster_outliers(
     spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL, radii: float = 3.0
 ) -> DataFrame:
-    """List the games that their cluster describes badly: hits, flops and data errors."""
+    """List the games that their cluster describes badly: hits, flops and data errors.
+
+    One row per game that is more than ``radii`` times its cluster's ``radius`` from the centre. The
+    radius is the root of the members' mean squared distance.
+    """
     model, assigned = preset_clustering(spark, data_dir, model_name)
     far = cluster_stats.outliers(assigned, model, radii)
     return far.select(*IDENTITY, "prediction", "distance", "radius")
@@ -78,7 +93,11 @@ def cluster_outliers(
 def cluster_top_tags(
     spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL, n: int = 10
 ) -> DataFrame:
-    """List each cluster's most common tags, and how much more common they are than elsewhere."""
+    """List each cluster's most common tags, and how much more common they are than elsewhere.
+
+    Up to ``n`` rows per cluster, with tags in lower case. ``tagged`` counts games and not votes. A
+    ``lift`` of 2 means twice the tag's share of the whole catalog.
+    """
     model, assigned = preset_clustering(spark, data_dir, model_name)
     return cluster_stats.top_tags(assigned, model, n)
 
@@ -86,7 +105,11 @@ def cluster_top_tags(
 def publisher_cluster_mix(
     spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL
 ) -> DataFrame:
-    """Show which clusters each publisher's games fall into, and which is its main one."""
+    """Show which clusters each publisher's games fall into, and which is its main one.
+
+    One row per publisher and cluster that it has games in. Names are compared in lower case without
+    outer spaces, and games without a publisher are left out.
+    """
     _, assigned = preset_clustering(spark, data_dir, model_name)
     return cluster_stats.cluster_mix(cluster_stats.with_folded_publisher(assigned), "publisher")
 
@@ -94,7 +117,11 @@ def publisher_cluster_mix(
 def cluster_migrations(
     spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL
 ) -> DataFrame:
-    """Count the apps that stay in, enter, leave or change a cluster once the updates apply."""
+    """Count the apps that stay in, enter, leave or change a cluster once the updates apply.
+
+    One row per pair of states before and after. A state is a cluster's label, ``unusable`` or
+    ``absent``, and every appid counts in exactly one pair.
+    """
     return count_migrations(
         read_table(spark, data_dir, "games"),
         read_table(spark, data_dir, "game_updates"),
@@ -103,12 +130,20 @@ def cluster_migrations(
 
 
 def cluster_model_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the clusters of each preset model map onto those of the others."""
+    """Show how the clusters of each preset model map onto those of the others.
+
+    One row per pair of models and pair of their clusters that share games. ``share_of_a`` is the
+    part of the first model's cluster that those games make up.
+    """
     models = models_from_table(read_table(spark, data_dir, "preset_centres"))
     return model_overlap(read_table(spark, data_dir, "games"), models)
 
 
 def cluster_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the preset models by how tight and how well apart their clusters are, to pick one."""
+    """Score the preset models by how tight and how well apart their clusters are, to pick one.
+
+    One row per model. A lower ``cost`` means tighter clusters. The ``silhouette`` runs from -1 to
+    1, higher being better, and needs two clusters with games.
+    """
     models = models_from_table(read_table(spark, data_dir, "preset_centres"))
     return model_quality(read_table(spark, data_dir, "games"), models)

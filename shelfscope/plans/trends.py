@@ -33,75 +33,120 @@ from shelfscope.sources.tables import read_table
 def release_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the releases of each year and fit a straight line, to show how the store has grown.
 
-    Empty years count as 0. Every readable year is used, so a mistyped one stretches the series;
+    One row per year from the first to the last, empty years counting as 0. The line is null for a
+    single year. Every readable year is used, so a mistyped one stretches the series;
     :func:`release_trend_windowed` leaves those out.
     """
     return catalog_trend(read_table(spark, data_dir, "games"))
 
 
 def release_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the 100 points that draw the line of :func:`release_trend` from 1997 to 2023."""
+    """Give the 100 points that draw the line of :func:`release_trend` from 1997 to 2023.
+
+    There are no rows if the catalog has fewer than two different years.
+    """
     return trend_line(fit_trend(_whole_series(spark, data_dir)))
 
 
 def release_year_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the earliest and the latest release year, which set the range of the trend plot."""
+    """Give the earliest and the latest release year, which set the range of the trend plot.
+
+    One row, with nulls if no date is readable. Stray years count.
+    """
     return year_bounds(trend_input(read_table(spark, data_dir, "games")))
 
 
 def describe_trend_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each hover on the trend plot with the year under it, its releases and a label."""
+    """Answer each hover on the trend plot with the year under it, its releases and a label.
+
+    One row per hover whose x axis is ``year``, however often it was delivered. A hover that is not
+    exactly on a year of the series gets nulls.
+    """
     hovers = read_table(spark, data_dir, "hover_events")
     return describe_years(hovers, _whole_series(spark, data_dir))
 
 
 def release_trend_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the trend to plausible years only, and show how far each year is off the line."""
+    """Fit the trend to plausible years only, and show how far each year is off the line.
+
+    One row per year, as in :func:`release_trend`, plus its ``residual`` and the line's
+    ``r_squared``.
+    """
     games = read_table(spark, data_dir, "games")
     return with_goodness_of_fit(catalog_trend(games, fit_window=PLAUSIBLE_YEARS))
 
 
 def release_trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each plausible year from those before it, to see if the line can be relied on."""
+    """Predict each plausible year from those before it, to see if the line can be relied on.
+
+    One row per year from the third on. A positive ``error`` means more releases than were forecast.
+    """
     return backtest_trend(yearly_series(_releases(spark, data_dir)))
 
 
 def release_forecast(spark: SparkSession, data_dir: str, years_ahead: int = 3) -> DataFrame:
-    """Carry the trend of the plausible years into the coming ones, and say how unsure that is."""
+    """Carry the trend of the plausible years into the coming ones, and say how unsure that is.
+
+    One row for each of the ``years_ahead`` years after the last one with releases.
+    """
     return forecast_trend(yearly_series(_releases(spark, data_dir)), years_ahead)
 
 
 def cluster_release_trends(
     spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL
 ) -> DataFrame:
-    """Fit a trend to each cluster of a preset model, to see which kinds of game are growing."""
+    """Fit a trend to each cluster of a preset model, to see which kinds of game are growing.
+
+    One row per cluster that has releases and per year. All clusters span the same plausible years,
+    with 0 where one has none.
+    """
     model = preset_model(spark, data_dir, model_name)
     assigned = assign_clusters(_releases(spark, data_dir), model)
     return trends_over_shared_years(assigned, "prediction")
 
 
 def publisher_release_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a trend to each publisher's own years, to see whose output rises or falls."""
+    """Fit a trend to each publisher's own years, to see whose output rises or falls.
+
+    One row per publisher, whatever the case and outer spaces of its name. The line runs from its
+    first plausible year to its last, and is null if those are the same.
+    """
     return trends_over_own_years(with_folded_publisher(_releases(spark, data_dir)), "publisher")
 
 
 def genre_yearly_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each genre through the years, to see which gain or lose share."""
+    """Follow each genre through the years, to see which gain or lose share.
+
+    One row per genre and plausible year. A game counts once for each of its genres, so a year's
+    shares can add up to more than 1.
+    """
     return genre_series(_releases(spark, data_dir))
 
 
 def monthly_release_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count releases by month, with the figures that tell the season from the trend."""
+    """Count releases by month, with the figures that tell the season from the trend.
+
+    One row per month of the plausible years, from the first with releases to the last.
+    ``trailing_mean`` and ``year_before`` are null until enough months have passed.
+    """
     return monthly_series(_releases(spark, data_dir))
 
 
 def yearly_price_and_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare release years by what their games cost and how much they are reviewed."""
+    """Compare release years by what their games cost and how much they are reviewed.
+
+    One row per plausible year, empty ones between included. Mean and exact median are in dollars
+    and leave out unknown prices.
+    """
     return yearly_figures(_releases(spark, data_dir))
 
 
 def feature_pair_fits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a line to every choice of two plot axes, to see which features move together."""
+    """Fit a line to every choice of two plot axes, to see which features move together.
+
+    One row per ordered pair of features, over the games that have both. The line is null if x never
+    varies, and the ``correlation`` if either does not.
+    """
     return fit_feature_pairs(read_table(spark, data_dir, "games"))
 
 

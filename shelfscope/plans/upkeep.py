@@ -62,5 +62,9 @@ def refresh_yearly_counts(
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the periods in which each app kept one price, to tell what it cost at any time."""
+    """List the periods in which each app kept one price, to tell what it cost at any time.
+
+    One row per period. It lasts from ``valid_from`` until another price or a removal, and
+    ``valid_to`` is null while it is open. An app that comes back opens a new period.
+    """
     return price_periods(read_table(spark, data_dir, "game_updates"))

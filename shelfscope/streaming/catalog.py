@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shelfscope.operators.changes import (
     UPDATED_COLUMNS,
@@ -11,7 +12,8 @@ from shelfscope.operators.changes import (
     merge_updates,
     starting_catalog,
 )
-from shelfscope.sources.csv_records import HEADER, parse_records
+from shelfscope.schema import CATALOG_COLUMNS, CATALOG_SCHEMA
+from shelfscope.sources.csv_records import HEADER, LOADED, MALFORMED, parse_records
 from shelfscope.sources.results import ResultStore
 from shelfscope.sources.tables import read_table, stream_table
 from shelfscope.streaming.running import (
@@ -25,31 +27,51 @@ from shelfscope.streaming.running import (
 )
 from shelfscope.workspace import job_folder
 
-_RECORDS_SCHEMA = (
-    "record_id bigint, file_name string, status string, appid bigint, name string, price bigint,"
-    " release_date string"
+_RECORDS_SCHEMA = StructType(
+    [
+        StructField("record_id", LongType()),
+        *[StructField(name, StringType()) for name in ("file_name", "status", "record_text")],
+        *CATALOG_SCHEMA,
+    ]
 )
 
 
 def start_loading(
     records: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Parse arriving CSV records and append them, each kind to a folder of its own.
+    """Parse arriving CSV records, and append them to the catalog or to the malformed records.
 
-    ``status=loaded`` gets the typed rows with all catalog columns, and ``status=malformed`` the
-    text of damaged records. One sink writes both, so they never disagree after a stop.
+    The two are partitions of one sink, so they never disagree after a stop. Read them with
+    :func:`loaded_catalog` and :func:`malformed_records`.
     """
     parsed = parse_records(records).where(F.col("status") != HEADER)
     return append_to_table(parsed, folder, trigger, partition_by=["status"])
 
 
+def loaded_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that :func:`start_loading` has loaded: ``record_id`` and all catalog columns."""
+    loaded = appended_table(spark, folder, _RECORDS_SCHEMA).where(F.col("status") == LOADED)
+    return loaded.select("record_id", *CATALOG_COLUMNS)
+
+
+def malformed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that :func:`start_loading` has set aside, as they came."""
+    malformed = appended_table(spark, folder, _RECORDS_SCHEMA).where(F.col("status") == MALFORMED)
+    return malformed.select("record_id", "file_name", "record_text")
+
+
 def stream_load_catalog(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the exports that have arrived, and list what became of each record so far."""
+    """Load the exports that have arrived, and list what became of each record so far.
+
+    One row per record that is not a header, with the ``status`` ``loaded`` or ``malformed``.
+    """
     folder = job_folder(spark, "stream_load_catalog", output_dir)
     start_loading(stream_table(spark, data_dir, "export_records"), folder).awaitTermination()
-    return appended_table(spark, folder, _RECORDS_SCHEMA)
+    return appended_table(spark, folder, _RECORDS_SCHEMA).select(
+        "record_id", "file_name", "status", "appid", "name", "price", "release_date"
+    )
 
 
 def start_upserts(
@@ -91,7 +113,11 @@ def upserted_catalog(store: ResultStore) -> DataFrame:
 def stream_upsert_catalog(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply the updates that have arrived, and return the catalog as it now stands."""
+    """Apply the updates that have arrived, and return the catalog as it now stands.
+
+    One row per app that is not removed. ``update_id`` and ``changed_at`` are null for an app that
+    has had no update. An older update never overrides a newer one, whichever arrives first.
+    """
     folder = job_folder(spark, "stream_upsert_catalog", output_dir)
     updates = stream_table(spark, data_dir, "game_updates")
     start_upserts(updates, read_table(spark, data_dir, "games"), folder).awaitTermination()

@@ -57,7 +57,10 @@ def stream_assign_clusters(
     output_dir: str | None = None,
     model_name: str = DEFAULT_MODEL,
 ) -> DataFrame:
-    """Place the updates that have arrived in a preset model, and return all assignments."""
+    """Place the updates that have arrived in a preset model, and return all assignments.
+
+    One row per usable update, however late or often it was delivered.
+    """
     folder = job_folder(spark, "stream_assign_clusters", output_dir)
     model = preset_model(spark, data_dir, model_name)
     updates = stream_table(spark, data_dir, "game_updates")
@@ -76,7 +79,7 @@ def start_daily_activity(
 
     def save_activity(activity: DataFrame, batch_id: int) -> None:
         with store.new_version(batch_id=batch_id) as version:
-            version.write("activity", activity.hint("rebalance"))
+            version.write("activity", activity)
 
     fresh = once_per_id(usable_updates(updates, model, "changed_at", "received_at"), "update_id")
     delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
@@ -98,7 +101,11 @@ def stream_daily_cluster_activity(
     output_dir: str | None = None,
     model_name: str = DEFAULT_MODEL,
 ) -> DataFrame:
-    """Show how busy each cluster was on each day, and how much of that was reported late."""
+    """Show how busy each cluster was on each day, and how much of that was reported late.
+
+    One row per UTC day of change and cluster. An update is late if it was received more than 24
+    hours after it happened.
+    """
     folder = job_folder(spark, "stream_daily_cluster_activity", output_dir)
     model = preset_model(spark, data_dir, model_name)
     updates = stream_table(spark, data_dir, "game_updates")
@@ -146,7 +153,11 @@ def stream_cluster_moves(
     output_dir: str | None = None,
     model_name: str = DEFAULT_MODEL,
 ) -> DataFrame:
-    """Report each time an app changes cluster, as when a discount or a wave of reviews hits it."""
+    """Report each time an app changes cluster, as when a discount or a wave of reviews hits it.
+
+    One row per update that moved its app. Updates count in the order they were received, and one
+    that happened before the last counted one is ignored. An app's first update moves nothing.
+    """
     folder = job_folder(spark, "stream_cluster_moves", output_dir)
     model = preset_model(spark, data_dir, model_name)
     # The files of a backlog are in no order of time, so they have to be ordered in one batch.

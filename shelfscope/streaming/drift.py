@@ -95,7 +95,10 @@ def stream_kmeans(
     output_dir: str | None = None,
     model_name: str = DEFAULT_MODEL,
 ) -> DataFrame:
-    """Let a preset model follow the updates that have arrived, which spares a full refit."""
+    """Let a preset model follow the updates that have arrived, which spares a full refit.
+
+    One row per centre, with the number of updates that it has taken in.
+    """
     folder = job_folder(spark, "stream_kmeans", output_dir)
     start = preset_model(spark, data_dir, model_name)
     # The files of a backlog are in no order of time, so they have to be ordered in one batch.

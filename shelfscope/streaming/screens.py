@@ -57,7 +57,10 @@ def start_trend(
 def stream_release_trend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add the games that have arrived to the release trend, without counting the old ones again."""
+    """Add the games that have arrived to the release trend, without counting the old ones again.
+
+    One row per plausible year from the first with releases to the last, with the current line.
+    """
     folder = job_folder(spark, "stream_release_trend", output_dir)
     start_trend(stream_table(spark, data_dir, "games"), folder).awaitTermination()
     return stored_or_empty(stream_store(spark, folder), "trend", _TREND_SCHEMA)
@@ -103,7 +106,11 @@ def stream_cluster_sample(
     output_dir: str | None = None,
     model_name: str = DEFAULT_MODEL,
 ) -> DataFrame:
-    """Add the games that have arrived to a preset model's plot, and return the plot's table."""
+    """Add the games that have arrived to a preset model's plot, and return the plot's table.
+
+    Up to 20 rows per cluster. A game that arrives late still takes its place if its ``row_no`` is
+    low enough.
+    """
     folder = job_folder(spark, "stream_cluster_sample", output_dir)
     model = preset_model(spark, data_dir, model_name)
     start_cluster_plot(stream_table(spark, data_dir, "games"), model, folder).awaitTermination()
@@ -142,7 +149,11 @@ def stream_describe_points(
     output_dir: str | None = None,
     model_name: str = DEFAULT_MODEL,
 ) -> DataFrame:
-    """Answer the hovers that have arrived on a preset model's plot, and return all answers."""
+    """Answer the hovers that have arrived on a preset model's plot, and return all answers.
+
+    One row per hover whose axes are features, with the game's id and name as ``label``, or nulls on
+    a miss.
+    """
     folder = job_folder(spark, "stream_describe_points", output_dir)
     start_hover_answers(
         stream_table(spark, data_dir, "hover_events"),

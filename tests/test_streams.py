@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 
 from shelfscope.operators.changes import live_apps
-from shelfscope.plans.ingest_sql import LOADED_CATALOG
-from shelfscope.schema import CATALOG_COLUMNS, FEATURES
+from shelfscope.plans.ingest_sql import LOADED_CATALOG, PARSED_RECORDS
+from shelfscope.schema import FEATURES
 from shelfscope.sources.models import preset_model
 from shelfscope.sources.tables import read_table, stream_table
 from shelfscope.streaming import catalog, clusters, drift, results_sql, screens
@@ -164,12 +164,10 @@ def test_running_streams_fold_their_batches_into_full_tables(spark, awkward_dir,
 
 def test_loading_keeps_all_columns_and_the_text_of_malformed_records(spark, awkward_dir, tmp_path):
     catalog.stream_load_catalog(spark, awkward_dir, str(tmp_path))
-    table = spark.read.parquet(str(tmp_path / "table"))
-    loaded = table.where("status = 'loaded'").select("record_id", *CATALOG_COLUMNS)
-    assert_matches_sql(loaded, awkward_dir, LOADED_CATALOG)
-    records = read_table(spark, awkward_dir, "export_records")
-    malformed = rows_of(table.where("status = 'malformed'"), *records.columns)
-    assert malformed and set(malformed) < set(rows_of(records))
+    assert_matches_sql(catalog.loaded_catalog(spark, str(tmp_path)), awkward_dir, LOADED_CATALOG)
+    malformed_ids = f"SELECT record_id FROM ({PARSED_RECORDS}) WHERE status = 'malformed'"
+    statement = f"FROM export_records WHERE record_id IN ({malformed_ids})"
+    assert_matches_sql(catalog.malformed_records(spark, str(tmp_path)), awkward_dir, statement)
 
 
 def test_a_stream_leaves_the_session_as_it_was(spark, empty_dir):
