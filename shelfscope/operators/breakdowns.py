@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.dates import is_year_only, month_number, month_start
 from shelfscope.functions.numbers import cents_to_dollars
 from shelfscope.functions.text import genre_names
-from shelfscope.operators.medians import aggregate_with_median
+from shelfscope.operators.quantiles import median, with_running_counts
 from shelfscope.operators.series import fill_gaps, span_of, with_line
 from shelfscope.operators.skew import broadcast_if_small
 from shelfscope.operators.trend import MAX_SERIES_YEARS, count_by_year
@@ -99,14 +99,12 @@ def yearly_figures(dated: DataFrame) -> DataFrame:
     reviews = [F.sum(name).alias(name) for name in ("positive_reviews", "negative_reviews")]
     by_price = dated.groupBy("year", "price").agg(F.count("*").alias("games"), *reviews)
     priced_games = F.sum(F.when(price.isNotNull(), games))
-    figures = aggregate_with_median(
-        by_price,
-        "year",
-        "price",
-        "games",
+    ranked = with_running_counts(by_price, ["year"], "price", "games")
+    figures = ranked.groupBy("year").agg(
         F.sum(games).alias("published_games"),
         F.sum(F.when(price == 0, games)).alias("free_games"),
         (F.sum(price.cast("double") * games) / priced_games).alias("mean"),
+        median("price").alias("median"),
         *reviews,
     )
     return fill_gaps(figures, "year", ["published_games", "free_games"]).select(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.text import folded_name, tag_names
 from shelfscope.model import ClusterModel
-from shelfscope.operators.medians import aggregate_with_median
+from shelfscope.operators.quantiles import median, with_running_counts
 from shelfscope.operators.skew import broadcast_if_small, top_per_group
 from shelfscope.sources.small import small_frame
 
@@ -41,19 +41,18 @@ def profile_clusters(assigned: DataFrame, model: ClusterModel) -> DataFrame:
         return F.try_divide(F.sum(total), F.sum(games))
 
     reviews = F.sum("positive") + F.sum("negative")
-    return aggregate_with_median(
-        by_price.unionByName(every_centre, allowMissingColumns=True),
-        "prediction",
-        "price",
-        "games",
+    ranked = with_running_counts(by_price, ["prediction"], "price", "games")
+    per_centre = ranked.unionByName(every_centre, allowMissingColumns=True).groupBy("prediction")
+    return per_centre.agg(
         F.sum(games).alias("members"),
         mean_of(price.cast("double") * games).alias("mean_price"),
         mean_of(F.col("positive")).alias("mean_positive"),
         mean_of(F.col("negative")).alias("mean_negative"),
         F.min(price).alias("min_price"),
         F.max(price).alias("max_price"),
+        median("price").alias("median_price"),
         F.try_divide(F.sum("positive"), reviews).alias("positive_share"),
-    ).withColumnRenamed("median", "median_price")
+    )
 
 
 def representatives(assigned: DataFrame, n: int) -> DataFrame:

@@ -1,7 +1,10 @@
-"""Answers from mergeable sketches, which are shuffled in place of the rows."""
+"""Answers from mergeable sketches, which are shuffled in place of the rows.
+
+Left alone, Spark merges a group's sketches from all tasks in one task. Here the tasks are first
+divided into parts, so that no task merges more than a small share of the sketches.
+"""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,33 +12,14 @@ from pyspark.sql import functions as F
 from shelfscope.functions.text import folded_name
 from shelfscope.operators.skew import broadcast_if_small
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
-
 # Distinct counts use 2^14 registers, for a standard error of 0.8%.
 _REGISTER_BITS = 14
 
+# A frequent-items sketch with m counters miscounts by less than 3/m of the rows. With this many
+# for each point that can be crowded, the error is under a tenth of the share asked for.
+_COUNTERS_PER_POINT = 30
 
-def feature_quantiles(
-    assigned: DataFrame, features: Sequence[str], percents: Sequence[int]
-) -> DataFrame:
-    """One row per cluster, feature and percent, with a ``value`` that the feature takes there."""
-    fractions = [percent / 100 for percent in percents]
-    sketches = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.percentile_approx(name, fractions, QUANTILE_ACCURACY).alias("values"),
-        )
-        for name in features
-    ]
-    by_percent = F.map_from_arrays(F.lit(list(percents)), "values")
-    return (
-        assigned.groupBy("prediction")
-        .agg(F.count("*").alias("members"), F.array(*sketches).alias("features"))
-        .select("prediction", "members", F.inline("features"))
-        .select("*", F.explode(by_percent).alias("percent", "value"))
-        .select("prediction", "feature", "percent", "members", "value")
-    )
+_MERGE_PARTS = 128
 
 
 def yearly_distinct(dated: DataFrame) -> DataFrame:
@@ -43,11 +27,20 @@ def yearly_distinct(dated: DataFrame) -> DataFrame:
 
     The running figure merges the sketches of the years, so a developer counts once in it.
     """
-    developer = folded_name(F.col("developer"))
-    sketched = dated.groupBy("year").agg(
-        F.count("*").alias("published_games"),
-        F.hll_sketch_agg("appid", _REGISTER_BITS).alias("app_sketch"),
-        F.hll_sketch_agg(developer, _REGISTER_BITS).alias("developer_sketch"),
+    sketched = (
+        _with_merge_part(dated)
+        .groupBy("year", "part")
+        .agg(
+            F.count("*").alias("published_games"),
+            F.hll_sketch_agg("appid", _REGISTER_BITS).alias("apps"),
+            F.hll_sketch_agg(folded_name(F.col("developer")), _REGISTER_BITS).alias("developers"),
+        )
+        .groupBy("year")
+        .agg(
+            F.sum("published_games").alias("published_games"),
+            F.hll_union_agg("apps").alias("app_sketch"),
+            F.hll_union_agg("developers").alias("developer_sketch"),
+        )
     )
     so_far = F.hll_union_agg("developer_sketch").over(Window.orderBy("year"))
     return sketched.select(
@@ -62,19 +55,31 @@ def yearly_distinct(dated: DataFrame) -> DataFrame:
 def crowded_points(rows: DataFrame, x: str, y: str, share: float) -> DataFrame:
     """The points that hold at least ``share`` of the rows, with their ``games_at_point``.
 
-    A frequent-items sketch names at most 1/share candidates and misses no such point. A second
-    scan counts just those, which makes the answer exact without a shuffle of all points.
+    Such a point holds that share in at least one part of the rows. A frequent-items sketch of each
+    part names twice as many candidates as it can have, which more than covers the sketch's error.
+    A second scan counts just those, so the answer is exact without a shuffle of all points.
     """
-    points = rows.dropna(subset=[x, y]).select(F.struct(x, y).alias("point"))
-    sketch = points.freqItems(["point"], share)
-    candidates = sketch.select(F.explode("point_freqItems").alias("candidate"))
-    is_candidate = F.col("point") == F.col("candidate")
+    most_crowded = math.ceil(1 / share)
+    counters, per_part = _COUNTERS_PER_POINT * most_crowded, 2 * most_crowded
+    points = rows.select(x, y).dropna().withColumn("item", F.xxhash64(x, y))
+    candidates = (
+        _with_merge_part(points)
+        .groupBy("part")
+        .agg(F.call_function("approx_top_k_accumulate", "item", F.lit(counters)).alias("sketch"))
+        .select(F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(per_part))))
+        .select("item", F.lit(True).alias("is_candidate"))
+        .distinct()
+    )
     return (
-        points.join(broadcast_if_small(candidates, math.ceil(1 / share)), is_candidate, "left")
-        .groupBy("candidate")
+        points.join(broadcast_if_small(candidates, per_part * _MERGE_PARTS), "item", "left")
+        .groupBy(*[F.when(F.col("is_candidate"), F.col(axis)).alias(axis) for axis in (x, y)])
         .agg(F.count("*").alias("games_at_point"))
         .withColumn("all_games", F.sum("games_at_point").over(Window.partitionBy()))
-        .where(F.col("games_at_point") / F.col("all_games") >= share)
-        .dropna(subset=["candidate"])
-        .select("candidate.*", "games_at_point")
+        .where(F.col(x).isNotNull() & (F.col("games_at_point") / F.col("all_games") >= share))
+        .drop("all_games")
     )
+
+
+def _with_merge_part(rows: DataFrame) -> DataFrame:
+    """All rows of a task get the same ``part``, so that it still builds one sketch per group."""
+    return rows.withColumn("part", F.spark_partition_id() % _MERGE_PARTS)

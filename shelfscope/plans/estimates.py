@@ -8,7 +8,8 @@ from shelfscope.operators.cluster_stats import cluster_sizes, join_per_cluster
 from shelfscope.operators.kmeans import SEED
 from shelfscope.operators.neighbours import nearest_neighbours
 from shelfscope.operators.plots import GAMES_PER_CLUSTER, random_cluster_sample
-from shelfscope.operators.sketches import crowded_points, feature_quantiles, yearly_distinct
+from shelfscope.operators.quantiles import feature_quantiles
+from shelfscope.operators.sketches import crowded_points, yearly_distinct
 from shelfscope.operators.trend import plausible_releases
 from shelfscope.plans.segments import preset_clustering
 from shelfscope.schema import FEATURES, IDENTITY
@@ -22,10 +23,10 @@ def approx_feature_quantiles(
     model_name: str = DEFAULT_MODEL,
     percents: Sequence[int] = (1, 25, 50, 75, 99),
 ) -> DataFrame:
-    """Estimate each feature's quantiles per cluster, for axis ranges that outliers cannot skew.
+    """Give each feature's quantiles per cluster, for axis ranges that outliers cannot skew.
 
-    One row per cluster, feature and percent. The ``value`` occurs in the cluster, and its rank is
-    off by about a ten-thousandth of the ``members`` at most.
+    One row per cluster, feature and percent. An estimate would do, but counting values is cheaper
+    here than a sketch, so the ``value`` is exact.
     """
     model, assigned = preset_clustering(spark, data_dir, model_name)
     return feature_quantiles(assigned, model.features, percents)

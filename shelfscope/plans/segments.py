@@ -61,8 +61,7 @@ def cluster_profiles(
     ``positive_share`` is the part of the cluster's reviews that is positive.
     """
     model, assigned = preset_clustering(spark, data_dir, model_name)
-    profiles = cluster_stats.profile_clusters(assigned, model)
-    return profiles.select(*profiles.drop("positive_share").columns, "positive_share")
+    return cluster_stats.profile_clusters(assigned, model)
 
 
 def cluster_representatives(

@@ -1,6 +1,6 @@
 """Estimates, draws and neighbours, against exact answers found by brute force."""
 
-from bisect import bisect_left, bisect_right
+import math
 from collections import Counter, defaultdict
 from itertools import product
 
@@ -28,16 +28,14 @@ def members_by_cluster(data_dir: str) -> dict[int, list[dict]]:
     return members
 
 
-def test_quantiles_are_real_values_at_nearly_the_right_rank(spark, data_dir):
+def test_quantiles_are_the_values_at_their_ranks(spark, data_dir):
     clusters = members_by_cluster(data_dir)
     rows = rows_of(estimates.approx_feature_quantiles(spark, data_dir))
     assert [row[:3] for row in rows] == sorted(product(clusters, FEATURES, (1, 25, 50, 75, 99)))
     for prediction, feature, percent, members, value in rows:
         values = sorted(game[feature] for game in clusters[prediction])
-        first, last = bisect_left(values, value) + 1, bisect_right(values, value)
-        slack = 1 + members / 1000
-        assert members == len(values) and first <= last
-        assert first - slack <= members * percent / 100 <= last + slack
+        assert members == len(values)
+        assert value == values[math.ceil(members * percent / 100) - 1]
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):

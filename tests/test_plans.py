@@ -5,7 +5,16 @@ import re
 import pytest
 
 from shelfscope.operators.lookups import lookup
-from shelfscope.plans import browsing, estimates, ingest, plotting, segments, trends, upkeep
+from shelfscope.plans import (
+    browsing,
+    estimates,
+    fitting,
+    ingest,
+    plotting,
+    segments,
+    trends,
+    upkeep,
+)
 from shelfscope.schema import FEATURES, IDENTITY
 from shelfscope.sources.csv_records import parse_records
 from shelfscope.sources.tables import read_table
@@ -26,6 +35,24 @@ def plan_of(capsys, settings):
     return explain
 
 
+@pytest.fixture
+def all_plans_of(spark, monkeypatch, plan_of):
+    """The plans of everything that a job checkpoints, and then that of its result."""
+    plans, frame_class = [], type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+
+    def record_and_checkpoint(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    def explain(job, data_dir: str) -> str:
+        result = job(spark, data_dir)
+        return "".join(plans) + plan_of(result)
+
+    monkeypatch.setattr(frame_class, "checkpoint", record_and_checkpoint)
+    return explain
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -62,11 +89,15 @@ def test_jobs_run_as_compiled_code_with_equi_joins_only(spark, sample_dir, plan_
         (trends.yearly_price_and_reviews, {*FEATURES, "release_date"}),
         (segments.cluster_profiles, {*FEATURES}),
         (segments.cluster_model_overlap, {*FEATURES}),
+        (segments.cluster_model_quality, {*FEATURES}),
+        (fitting.kmeans_k_sweep, {*FEATURES}),
+        (estimates.approx_feature_quantiles, {*FEATURES}),
+        (estimates.approx_yearly_distinct, {"appid", "developer", "release_date"}),
         (plotting.point_index, {*IDENTITY, *FEATURES}),
     ],
 )
-def test_one_scan_reads_only_the_columns_needed(spark, sample_dir, plan_of, job, columns):
-    (scanned,) = re.findall("ReadSchema: struct<(.*)>", plan_of(job(spark, sample_dir)))
+def test_one_scan_reads_only_the_columns_needed(sample_dir, all_plans_of, job, columns):
+    (scanned,) = re.findall("ReadSchema: struct<(.*)>", all_plans_of(job, sample_dir))
     assert set(re.findall(r"(\w+):", scanned)) == columns
 
 
