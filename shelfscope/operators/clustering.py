@@ -10,7 +10,7 @@ from shelfscope.operators.centres import assign_clusters
 from shelfscope.operators.features import cluster_input
 from shelfscope.operators.kmeans import fit_kmeans
 from shelfscope.operators.lloyd import fit_kmeans_stable
-from shelfscope.schema import FEATURES
+from shelfscope.schema import FEATURES, IDENTITY
 
 DEFAULT_K = 5
 
@@ -29,14 +29,16 @@ def cluster_games(
     features: Sequence[str] = FEATURES,
     k: int = DEFAULT_K,
     method: Literal["mllib", "stable"] = "mllib",
+    identity: Sequence[str] = IDENTITY,
 ) -> Clustering:
     """Fit k-means to all usable games and assign each of them.
 
     Features are not scaled, so the one with the widest range weighs most. ``stable`` gives the
-    same clusters however the data is split, while ``mllib`` usually finds tighter ones.
+    same clusters however the data is split, and needs ``row_no`` for that. The ``identity``
+    columns are carried along, so any table with numeric columns can be clustered.
     """
     if method not in METHODS:
         raise ValueError(f"unknown method {method!r}; choose from {list(METHODS)}")
-    games = cluster_input(catalog, features)
-    model = METHODS[method](games, features, k)
+    games = cluster_input(catalog, features, identity)
+    model = METHODS[method](catalog, features, k)
     return Clustering(model, assign_clusters(games, model).drop("squared_distance"))

@@ -47,9 +47,11 @@ def usable_rows(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFram
     return rows.where(has_usable(rows, features))
 
 
-def cluster_input(catalog: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """The usable rows of a catalog, with only the game's identity and the features."""
-    return usable_rows(catalog, features).select(*dict.fromkeys([*IDENTITY, *features]))
+def cluster_input(
+    catalog: DataFrame, features: Sequence[str] = FEATURES, identity: Sequence[str] = IDENTITY
+) -> DataFrame:
+    """The usable rows of a catalog, with only the ``identity`` columns and the features."""
+    return usable_rows(catalog, features).select(*dict.fromkeys([*identity, *features]))
 
 
 def usable_arrays(rows: DataFrame, array_col: str, width: int) -> DataFrame:

@@ -20,13 +20,16 @@ from shelfscope.functions.features import feature_array
 from shelfscope.functions.numbers import random_fraction
 from shelfscope.operators import kdtree
 from shelfscope.operators.features import usable_rows
-from shelfscope.operators.skew import lookup_join, top_per_group
+from shelfscope.operators.skew import keys_for_even_load, lookup_join, top_per_group
 from shelfscope.workspace import checkpoint
 
 # The tree's code travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(kdtree)
 
+# A region is searched in one task's memory. Smaller regions keep more tasks busy, but below some
+# size too many points lie near a border.
 REGION_POINTS = 50_000
+_SMALLEST_USEFUL_REGION = 4_000
 
 _SAMPLES_PER_REGION = 32
 _MAX_SAMPLES = 2_000_000
@@ -40,6 +43,7 @@ def nearest_neighbours(
     """For each usable row, the ``n`` nearest other rows, or all others if there are fewer.
 
     Columns: ``row_no``, ``position`` from 1, ``neighbour_row_no`` and the Euclidean ``distance``.
+    ``region_points`` is about the most points that a region may hold.
     """
     if n < 1:
         raise ValueError("ask for at least one neighbour")
@@ -96,6 +100,8 @@ def _nearest_to_points(offered: DataFrame, width: int, n: int, region_points: in
 def _cut_regions(offered: DataFrame, width: int, region_points: int) -> Callable[..., Column]:
     """A Spark function that lists the regions within some reach of a point."""
     population = max(offered.count(), 1)
+    even_share = population / keys_for_even_load(offered)
+    region_points = min(region_points, max(even_share, _SMALLEST_USEFUL_REGION))
     fraction = min(_SAMPLES_PER_REGION / region_points, _MAX_SAMPLES / population)
     sample = offered.where(random_fraction(F.col("row_no"), 0) < fraction).select("point").toArrow()
     sampled = sample["point"].combine_chunks().flatten().to_numpy().reshape(-1, width)

@@ -86,6 +86,11 @@ def lookup_join(
     return salted.join(copies, [*on, _SALT], "left").drop(_SALT)
 
 
+def keys_for_even_load(rows: DataFrame) -> int:
+    """How many keys keep all tasks of a shuffle busy. Keys are hashed, so each needs several."""
+    return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick: Callable[[Column], Column]
 ) -> DataFrame:
@@ -96,6 +101,4 @@ def _one_per_key(
 
 
 def _salt(rows: DataFrame, columns: Sequence[str]) -> Column:
-    # Salts are hashed to tasks, so it takes several per task to load the tasks evenly.
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(*columns), F.lit(salts))
+    return F.pmod(F.xxhash64(*columns), F.lit(keys_for_even_load(rows)))

@@ -18,7 +18,7 @@ from shelfscope.model import ClusterFit, ClusterModel, ClusterTotals
 from shelfscope.operators.centres import assign_clusters
 from shelfscope.workspace import checkpoint
 
-WEIGHT = "weight"
+WEIGHT = "_weight"
 
 Models = Mapping[int, ClusterModel]
 

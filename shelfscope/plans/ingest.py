@@ -75,15 +75,17 @@ def publish_catalog_by_year(
     publishes a whole new version. Returns the main columns of what was published.
     """
     games = read_table(spark, data_dir, "games")
-    checked = with_key_fault(games).withColumn("year", release_year(F.col("release_date")))
+    is_kept = F.col("key_fault").isNull()
+    year = F.when(is_kept, release_year(F.col("release_date")))
+    # Ranges give a small year one file, and split a large year over as many tasks as it needs.
+    arranged = with_key_fault(games).withColumn("year", year).repartitionByRange("year", "row_no")
     with ResultStore.for_job(spark, "published_catalog", output_dir).new_version() as version:
         version.write_routed(
-            # Rebalancing gives a small year one file, and splits a large year over many tasks.
-            checked.hint("rebalance", "year"),
-            route=F.when(F.col("key_fault").isNull(), "catalog").otherwise("set_aside"),
+            arranged,
+            route=F.when(is_kept, "catalog").otherwise("set_aside"),
             tables={
                 "catalog": [*games.columns, "year"],
-                "set_aside": [*games.columns, "year", "key_fault"],
+                "set_aside": [*games.columns, "key_fault"],
             },
             partition_by=["year"],
         )

@@ -4,4 +4,7 @@ Each comes in two forms. A ``start_`` function takes any streaming DataFrame, a
 trigger, and returns the running query. A ``stream_`` job works off what has arrived in a data
 folder and returns the stored result; run again with the same ``output_dir``, it takes up only
 the files that are new.
+
+The folder holds a stream's checkpoint together with its results. To change the model of a stream,
+start it in a new folder.
 """

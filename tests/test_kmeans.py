@@ -11,6 +11,7 @@ from shelfscope.plans import fitting, plotting
 from shelfscope.schema import FEATURES, IDENTITY
 from shelfscope.sources.models import load_model
 from shelfscope.sources.results import ResultStore
+from shelfscope.sources.small import small_frame
 from tests.support.compare import rows_of
 from tests.support.kmeans_laws import (
     CENTRE_COLUMNS,
@@ -69,6 +70,14 @@ def test_there_are_k_clusters_unless_there_are_fewer_points(spark, method, point
     assert_good_fit(np.array(points, float), np.array(list(model.centres.values())), 7)
 
 
+def test_any_table_with_numeric_columns_can_be_clustered(spark):
+    parts = [("a", 1.0), ("b", 1.5), ("c", 90.0), ("d", float("inf")), ("e", None)]
+    table = small_frame(spark, parts, "part string, size double")
+    model, assigned = cluster_games(table, ["size"], k=2, identity=["part"])
+    centres = [(part, *model.centres[no]) for part, no in rows_of(assigned, "part", "prediction")]
+    assert centres == [("a", 1.25), ("b", 1.25), ("c", 90.0)]
+
+
 @pytest.mark.parametrize(
     "bad",
     [
