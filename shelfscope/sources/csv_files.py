@@ -38,7 +38,7 @@ def read_catalog(
     if not path:
         raise ValueError("the path of a CSV file or folder is required")
     defaults = {**_DIALECT, "multiLine": True, "enforceSchema": False, "columnPruning": False}
-    return spark.read.schema(schema).options(**{**defaults, **options}).csv(path)
+    return spark.read.schema(schema).options(**{**defaults, **options}).csv(str(path))
 
 
 def write_catalog(catalog: DataFrame, path: str, **options: object) -> None:
@@ -47,7 +47,7 @@ def write_catalog(catalog: DataFrame, path: str, **options: object) -> None:
     The one exception is an empty string, which CSV cannot tell from null.
     """
     defaults = {**_DIALECT, "emptyValue": "", "maxRecordsPerFile": _ROWS_PER_FILE}
-    catalog.write.options(**{**defaults, **options}).csv(path)
+    catalog.write.options(**{**defaults, **options}).csv(str(path))
 
 
 def with_row_numbers(catalog: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     text = F.col("value")
-    return spark.read.text(path, lineSep="\n").select(
+    return spark.read.text(str(path), lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_no"),

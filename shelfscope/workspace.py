@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def job_folder(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
     """Where a job writes: ``output_dir`` if given, otherwise a new folder in the shared one."""
-    return output_dir or f"{shared_folder(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
+    return str(output_dir or f"{shared_folder(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
