@@ -56,11 +56,7 @@ def cluster_input(
 
 def usable_arrays(rows: DataFrame, array_col: str, width: int) -> DataFrame:
     """The rows whose array has ``width`` elements, none of them null, NaN or infinite."""
-    array = F.col(array_col)
-    # NaN sorts above infinity, and a search that finds nothing gives null if it met a null.
-    no_nulls_or_nan = ~F.array_contains(array, float("nan"))
-    finite = is_finite(F.array_min(array)) & is_finite(F.array_max(array))
-    return rows.where((F.size(array) == width) & no_nulls_or_nan & finite)
+    return rows.where((F.size(array_col) == width) & F.forall(array_col, is_finite))
 
 
 def feature_values(catalog: DataFrame, features: Sequence[str]) -> DataFrame:

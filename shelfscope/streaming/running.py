@@ -66,10 +66,17 @@ def for_each_batch(
     folder: str,
     trigger: Trigger,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Call ``handle`` with each batch and its number. After a stop, the last one can come again."""
+    """Call ``handle`` with each batch and its number. After a stop, the last one can come again.
+
+    Every state partition is opened and saved in every batch, so a state that is known to be tiny
+    should name few ``state_partitions``. By default there is one per shuffle partition.
+    """
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle)
-    return _start(rows.sparkSession, writer, folder, trigger)
+    partitions = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+    with _session_settings(rows.sparkSession, partitions):
+        return _start(rows.sparkSession, writer, folder, trigger)
 
 
 def is_replay(store: ResultStore, batch_id: int) -> bool:
@@ -90,18 +97,23 @@ def stored_or_empty(store: ResultStore, table: str, schema: str) -> DataFrame:
 def _start(
     spark: SparkSession, writer: DataStreamWriter, folder: str, trigger: Trigger
 ) -> StreamingQuery:
-    with _state_on_disk(spark):
+    """Start a query with its state in RocksDB, unless the session has chosen a store."""
+    state_store = spark.conf.get(_STATE_STORE_SETTING, _STATE_ON_DISK)
+    with _session_settings(spark, {_STATE_STORE_SETTING: state_store}):
         return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have a query that starts now keep its state in RocksDB, unless the session chose a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _STATE_ON_DISK)
+def _session_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change settings for a block. A query copies them when it starts, and keeps its copy."""
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

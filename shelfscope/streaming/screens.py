@@ -51,7 +51,7 @@ def start_trend(
             version.write("trend", with_trend(fill_years(counts)))
 
     counts = count_by_year(plausible_releases(games))
-    return for_each_batch(counts, save_trend, folder, trigger, output_mode="complete")
+    return for_each_batch(counts, save_trend, folder, trigger, "complete", state_partitions=1)
 
 
 def stream_release_trend(

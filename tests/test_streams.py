@@ -170,10 +170,13 @@ def test_loading_keeps_all_columns_and_the_text_of_malformed_records(spark, awkw
     assert_matches_sql(catalog.malformed_records(spark, str(tmp_path)), awkward_dir, statement)
 
 
-def test_a_stream_leaves_the_session_as_it_was(spark, empty_dir):
+def test_a_stream_sizes_its_own_state_and_leaves_the_session_as_it_was(spark, sample_dir, tmp_path):
     before = dict(spark.conf.getAll)
-    clusters.stream_assign_clusters(spark, empty_dir)
-    assert spark.conf.getAll == before and not spark.streams.active
+    query = screens.start_trend(stream_table(spark, sample_dir, "games"), str(tmp_path))
+    assert spark.conf.getAll == before
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 1 and "rocksdbGetCount" in state.customMetrics
 
 
 @for_each(IN_TIME_ORDER)
