@@ -28,7 +28,7 @@ from shelfscope.plans import (
 from shelfscope.plans.analysis import analyze_catalog
 from shelfscope.schema import FEATURES, WILDCARD
 from shelfscope.session import open_session
-from shelfscope.sources.csv_files import read_catalog, with_row_numbers
+from shelfscope.sources.csv_files import read_games
 from shelfscope.streaming import catalog, clusters, drift, screens
 
 _JOB_MODULES = (
@@ -69,7 +69,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    return with_row_numbers(read_catalog(spark, arguments.csv_path, sep=arguments.delimiter))
+    return read_games(spark, arguments.csv_path, **_csv_options(arguments))
+
+
+def _csv_options(arguments: argparse.Namespace) -> dict[str, str]:
+    return {} if arguments.delimiter == "," else {"sep": arguments.delimiter}
 
 
 def _browse(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -95,8 +99,8 @@ def _trend(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _analyze(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    paths = arguments.csv_path, arguments.output_dir
-    return analyze_catalog(spark, *paths, arguments.features, arguments.k, sep=arguments.delimiter)
+    paths, options = (arguments.csv_path, arguments.output_dir), _csv_options(arguments)
+    return analyze_catalog(spark, *paths, arguments.features, arguments.k, **options)
 
 
 def _import(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -148,7 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add("analyze", _analyze, "cluster, fit the trend and save it all", source, fit)
     command.add_argument("output_dir")
 
-    command = add("import", _import, "load CSV files of any size into a table, and count its rows")
+    command = add("import", _import, "check every record, save the sound ones and count them")
     command.add_argument("csv_path")
     command.add_argument("output_dir")
 

@@ -12,7 +12,7 @@ from shelfscope.operators.kmeans import MIN_K, check_k
 from shelfscope.operators.plots import cluster_sample, report_table
 from shelfscope.operators.trend import catalog_trend, fit_trend, trend_line
 from shelfscope.schema import FEATURES
-from shelfscope.sources.csv_files import read_catalog, with_row_numbers
+from shelfscope.sources.csv_files import read_games
 from shelfscope.sources.results import ResultStore, Version
 
 
@@ -30,12 +30,12 @@ def analyze_catalog(
     per cluster, the ``yearly_series`` and the ``trend_line``. They become visible together, so a
     run that was stopped can simply be repeated.
     """
-    loaded = read_catalog(spark, csv_path, **csv_options)
-    check_features(loaded, features)
     check_k(k)
+    loaded = read_games(spark, csv_path, **csv_options)
+    check_features(loaded, features)
     with ResultStore.for_job(spark, "analysis", output_dir).new_version() as version:
         # The text is parsed once. Every later step reads a few columns of the saved table.
-        catalog = version.write("catalog", with_row_numbers(loaded))
+        catalog = version.write("catalog", loaded)
 
         model, assigned = cluster_games(catalog, features, k)
         version.notes["model"] = model.to_dict()

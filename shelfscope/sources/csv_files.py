@@ -4,20 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfscope.schema import CATALOG_SCHEMA
+from shelfscope.functions.planning import computed_once
+from shelfscope.functions.text import matches
+from shelfscope.schema import CATALOG_COLUMNS, CATALOG_SCHEMA
+from shelfscope.sources.csv_format import DIALECT, FIELD, QUOTING
+from shelfscope.sources.csv_lines import read_records
 
-# Inner quotes are doubled and backslashes are ordinary. Unless it is told otherwise, the parser
-# also takes NUL for an escape character and drops it from quoted text.
-QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-
-# Comma-separated UTF-8 with a header. White space is kept.
-_DIALECT = {
-    **QUOTING,
-    "header": True,
-    "encoding": "UTF-8",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+# Splitting files takes about ten times the processor time, so it starts only at this size.
+LARGE_FILE_BYTES = 2 * 2**30
 
 # A file of this many games is still small enough for the one task that reads it.
 _ROWS_PER_FILE = 250_000
@@ -26,30 +20,62 @@ _ROWS_PER_FILE = 250_000
 def read_catalog(
     spark: SparkSession, path: str, schema: StructType = CATALOG_SCHEMA, **options: object
 ) -> DataFrame:
-    """Load a CSV file or folder under a declared schema.
+    """Load a CSV file or folder under a declared schema, with one task per file.
 
     An empty field or an unreadable number becomes null, and its row stays. A file whose header
     does not name the schema's columns in order, in any case, fails the job that reads it.
-
-    ``options`` are Spark's CSV options. Each file is one task, which suits a folder of files of
-    moderate size. For a huge file use :func:`csv_lines.read_records`, or pass ``multiLine=False``
-    if its text has no line breaks.
+    ``options`` are Spark's CSV options.
     """
     if not path:
         raise ValueError("the path of a CSV file or folder is required")
-    defaults = {**_DIALECT, "multiLine": True, "enforceSchema": False, "columnPruning": False}
+    defaults = {**DIALECT, "multiLine": True, "enforceSchema": False, "columnPruning": False}
     return spark.read.schema(schema).options(**{**defaults, **options}).csv(str(path))
 
 
+def read_games(
+    spark: SparkSession, path: str, split_above: int = LARGE_FILE_BYTES, **options: object
+) -> DataFrame:
+    """:func:`read_catalog` plus a ``row_no`` that is unique and rises within each file.
+
+    If a ``.csv`` file has more than ``split_above`` bytes, files are split over many tasks. That
+    is possible for the standard format only, so not with ``options``.
+    """
+    catalog = read_catalog(spark, path, **options)
+    if not options and _largest_file(spark, path) > split_above:
+        return _read_split(spark, path)
+    return catalog.select(F.monotonically_increasing_id().alias("row_no"), "*")
+
+
 def write_catalog(catalog: DataFrame, path: str, **options: object) -> None:
     """Write a new folder of CSV files that :func:`read_catalog` loads without loss.
 
     The one exception is an empty string, which CSV cannot tell from null.
     """
-    defaults = {**_DIALECT, "emptyValue": "", "maxRecordsPerFile": _ROWS_PER_FILE}
+    defaults = {**DIALECT, "emptyValue": "", "maxRecordsPerFile": _ROWS_PER_FILE}
     catalog.write.options(**{**defaults, **options}).csv(str(path))
 
 
-def with_row_numbers(catalog: DataFrame) -> DataFrame:
-    """Give freshly read rows a ``row_no``: unique, with gaps, and rising within each file."""
-    return catalog.select(F.monotonically_increasing_id().alias("row_no"), "*")
+def _largest_file(spark: SparkSession, path: str) -> int:
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(str(path))
+    return files.agg(F.max("length")).first()[0] or 0
+
+
+def _read_split(spark: SparkSession, path: str) -> DataFrame:
+    text, is_header = F.col("record_text"), F.col("opens_file")
+    names_columns = F.lower(F.replace(text, F.lit('"'))) == ",".join(CATALOG_COLUMNS)
+    # Lines that a stray quote has joined would otherwise pass for one row.
+    joined_wrongly = text.contains("\n") & ~matches(text, f"{FIELD}(?:,{FIELD})*+")
+    fault = F.when(is_header & ~names_columns, "the header does not match the schema").when(
+        joined_wrongly, "a quote is out of place"
+    )
+    refusal = F.raise_error(F.concat_ws(": ", "file_name", fault))
+    is_row = F.when(fault.isNotNull(), refusal).otherwise(~is_header & (text != ""))
+    parsed = F.from_csv(text, CATALOG_SCHEMA.simpleString(), QUOTING)
+    return (
+        read_records(spark, path)
+        # A plain filter would be pushed down, where it could meet pieces of records.
+        .withColumn("is_row", computed_once(is_row))
+        .where("is_row")
+        .select(F.col("record_id").alias("row_no"), parsed.alias("game"))
+        .select("row_no", "game.*")
+    )

@@ -15,8 +15,8 @@ _BLOCK = ("file_name", "block")
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of a CSV file or folder: ``record_id``, ``file_name`` and ``record_text``.
 
-    Ids are unique and rise within a file. Quotes may occur only in quoted fields: a stray one
-    joins the lines after it into one malformed record.
+    Ids are unique and rise within a file, and ``opens_file`` marks its first record. Quotes may
+    occur only in quoted fields: a stray one joins the lines after it into one malformed record.
     """
     pieces = _pieces_of_blocks(_read_lines(spark, path))
     is_whole = F.col("record_id").isNotNull() & F.col("ends")
@@ -27,11 +27,11 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         pieces.where(~is_whole)
         .withColumn("record_id", F.last("record_id", ignorenulls=True).over(in_file_order))
         .groupBy("record_id", "file_name")
-        .agg(_joined_in_order("block"))
+        .agg(*_put_together("block"))
     )
     records = pieces.where(is_whole).select(*stitched.columns).union(stitched)
     without_line_end = F.regexp_replace("text", r"\r\z", "")
-    return records.select("record_id", "file_name", without_line_end.alias("record_text"))
+    return records.withColumn("record_text", without_line_end).drop("text")
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -65,14 +65,17 @@ def _pieces_of_blocks(lines: DataFrame) -> DataFrame:
         lines.join(blocks, list(_BLOCK))
         .withColumn("quotes_through_line", quotes_through_line)
         .withColumn("record_id", F.max(F.when(starts, F.col("line_no"))).over(so_far))
+        .withColumn("opens_file", (F.col("block") == 0) & (F.row_number().over(so_far) == 1))
         .groupBy(*_BLOCK, "record_id")
         .agg(
-            _joined_in_order("line_no"),
+            *_put_together("line_no"),
             F.bool_or(F.col("quotes_through_line") % 2 == 0).alias("ends"),
         )
     )
 
 
-def _joined_in_order(order: str) -> Column:
+def _put_together(order: str) -> list[Column]:
+    """Aggregates that join the parts of one record."""
     parts = F.sort_array(F.collect_list(F.struct(order, "text")))
-    return F.array_join(parts["text"], "\n").alias("text")
+    text = F.array_join(parts["text"], "\n")
+    return [text.alias("text"), F.bool_or("opens_file").alias("opens_file")]

@@ -12,15 +12,11 @@ from shelfscope.functions.numbers import parse_fraction, parse_integer
 from shelfscope.functions.planning import computed_once
 from shelfscope.functions.text import matches
 from shelfscope.schema import CATALOG_COLUMNS, CATALOG_SCHEMA
-from shelfscope.sources.csv_files import QUOTING
+from shelfscope.sources.csv_format import FIELD, QUOTING, UNCLOSED_FIELD
 
 LOADED, MALFORMED, HEADER = "loaded", "malformed", "header"
 
-# A field is quoted, with inner quotes doubled, or holds no quote, comma or line break. Nothing
-# backtracks, so a field of any length takes linear time and no stack.
-_OPEN_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?>{_OPEN_QUOTED}"|[^",\r\n]*+)'
-_RECORD = f"{_FIELD}(?:,{_FIELD}){{{len(CATALOG_COLUMNS) - 1}}}"
+_RECORD = f"{FIELD}(?:,{FIELD}){{{len(CATALOG_COLUMNS) - 1}}}"
 _HEADER_START = r'(?i)\A(?:appid|"appid"),'
 
 _FIELDS_AS_TEXT = ", ".join(f"{name} string" for name in CATALOG_COLUMNS)
@@ -68,11 +64,11 @@ def diagnose_records(records: DataFrame) -> DataFrame:
     """
     text, last_field = F.col("record_text"), F.col("last_field")
     # \G ties each match to the end of the one before, so matching stops at the first damaged field.
-    sound_field = F.lit(rf"\G{_FIELD},")
+    sound_field = F.lit(rf"\G{FIELD},")
     fault = (
         F.when(text == "", "empty")
-        .when(matches(last_field, _FIELD), "field_count")
-        .when(matches(last_field, _OPEN_QUOTED), "unclosed_quote")
+        .when(matches(last_field, FIELD), "field_count")
+        .when(matches(last_field, UNCLOSED_FIELD), "unclosed_quote")
         .otherwise("stray_character")
     )
     return (

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from shelfscope.plans.ingest import import_csv, load_catalog, malformed_export_records
 from shelfscope.plans.ingest_sql import CATALOG_AFTER_CSV
 from shelfscope.schema import CATALOG_COLUMNS
-from shelfscope.sources.csv_files import read_catalog, with_row_numbers, write_catalog
+from shelfscope.sources.csv_files import LARGE_FILE_BYTES, read_catalog, read_games, write_catalog
 from shelfscope.sources.csv_lines import read_records
 from shelfscope.sources.csv_records import parse_records
 from shelfscope.sources.results import ResultStore
@@ -22,6 +22,10 @@ from tests.support.tables import frame, read_rows, write_tables
 
 HEADER = ",".join(["appID", *CATALOG_COLUMNS[1:]])
 
+whole_and_split = pytest.mark.parametrize(
+    "split_above", [LARGE_FILE_BYTES, 0], ids=["whole", "split"]
+)
+
 tricky_text = st.text(st.sampled_from('",\r\n\\ \t#\0\ufeff') | st.characters(codec="utf-8"))
 text_pairs = st.lists(st.tuples(tricky_text, tricky_text), min_size=40, max_size=60)
 few_examples = hypothesis.settings(
@@ -75,7 +79,7 @@ def test_files_are_cut_into_their_records_wherever_the_blocks_end(
     for name, texts in files.items():
         (tmp_path / name).write_bytes(line_end.join(texts).encode())
 
-    records = rows_of(read_records(spark, str(tmp_path)))
+    records = rows_of(read_records(spark, str(tmp_path)), "record_id", "file_name", "record_text")
     assert len({record_id for record_id, _, _ in records}) == len(records)
     for name, texts in files.items():
         assert [text for _, file, text in records if file.endswith(name)] == texts
@@ -90,28 +94,52 @@ def test_one_file_is_imported_by_many_tasks_without_loss(spark, settings, sample
     assert_matches_sql(imported, sample_dir, f"{finite} FROM ({CATALOG_AFTER_CSV})")
 
 
+def test_split_and_whole_reading_give_the_same_rows_in_order(spark, settings, data_dir, tmp_path):
+    path = str(tmp_path / "csv")
+    write_catalog(read_table(spark, data_dir, "games").drop("row_no").coalesce(1), path)
+    settings({"spark.sql.files.maxPartitionBytes": 20_000})
+    whole, split = (read_games(spark, path, above).orderBy("row_no") for above in (2**60, 0))
+    assert repr(split.drop("row_no").collect()) == repr(whole.drop("row_no").collect())
+
+
+@whole_and_split
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_file_keeps_its_order_and_its_rows_with_unreadable_numbers(spark, tmp_path, line_end):
-    lines = [HEADER, record(appid="9", name='a, "b"', price="free"), record(appid="3", price="99")]
-    (tmp_path / "a.csv").write_bytes(line_end.join(lines).encode())
-    loaded = with_row_numbers(read_catalog(spark, str(tmp_path))).orderBy("row_no")
+def test_rows_with_unreadable_numbers_stay_in_their_place(spark, tmp_path, line_end, split_above):
+    first, second = record(appid="9", name='a, "b"', price="free"), record(appid="3", price="99")
+    (tmp_path / "a.csv").write_bytes(line_end.join([HEADER, first, "", second]).encode("utf-8-sig"))
+    loaded = read_games(spark, str(tmp_path), split_above).orderBy("row_no")
     assert loaded.select("appid", "name", "price").collect() == [(9, 'a, "b"', None), (3, None, 99)]
 
 
+def test_split_reading_does_not_take_part_of_a_record_for_damage(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": 700})
+    name = "spans many blocks\n" * 200
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n{record(name=name)}")
+    assert rows_of(read_games(spark, str(tmp_path), split_above=0), "name") == [(name,)]
+
+
+def test_split_reading_refuses_a_stray_quote_that_would_swallow_rows(spark, tmp_path):
+    lines = [HEADER, record(name="5 disk").replace("5", '5"'), record(name="next")]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    with pytest.raises(Exception, match="a.csv: a quote is out of place"):
+        read_games(spark, str(tmp_path), split_above=0).count()
+
+
 def test_options_override_the_dialect(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{HEADER}\n{record(appid='1', name='A')}".replace(",", ";"))
     loaded = read_catalog(spark, str(tmp_path), sep=";", multiLine=False)
     assert rows_of(loaded, "appid", "name") == [(1, "A")]
 
 
+@whole_and_split
 @pytest.mark.parametrize(
     "header", [HEADER.replace("price,initial_price", "initial_price,price"), HEADER + ",extra"]
 )
-def test_a_file_with_another_header_is_refused_whatever_is_selected(spark, tmp_path, header):
+def test_a_file_with_another_header_is_refused(spark, tmp_path, header, split_above):
     (tmp_path / "good.csv").write_text(f"{HEADER}\n{record(appid='1')}")
     (tmp_path / "bad.csv").write_text(f"{header}\n{record(appid='2')}")
     with pytest.raises(Exception, match="bad.csv"):
-        read_catalog(spark, str(tmp_path)).select("name").collect()
+        read_games(spark, str(tmp_path), split_above).select("name").collect()
 
 
 def test_malformed_records_are_set_aside_with_their_text(spark, tmp_path):
