@@ -21,7 +21,7 @@ UPDATED_COLUMNS = ("name", *FEATURES, "release_date")
 CHANGE_ORDER = ("changed_at", "update_id")
 
 
-def latest_updates(updates: DataFrame, columns: Sequence[str] = UPDATED_COLUMNS) -> DataFrame:
+def latest_updates(updates: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each app's latest update, with the given value columns."""
     wanted = updates.select("appid", *CHANGE_ORDER, "removed", *columns)
     return last_per_key(wanted, ["appid"], CHANGE_ORDER)

@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from shelfscope.operators.changes import (
     apply_gains_and_losses,
     live_apps,
-    merge_updates,
     price_periods,
-    starting_catalog,
     year_gains_and_losses,
 )
 from shelfscope.operators.trend import trend_input
+from shelfscope.plans.stored_catalog import StoredCatalog
 from shelfscope.schema import FEATURES
 from shelfscope.sources.results import ResultStore
 from shelfscope.sources.tables import read_table
@@ -28,14 +27,13 @@ def merge_catalog_updates(
     from what is stored, and updates that were merged before change nothing.
     """
     store = ResultStore.for_job(spark, "merged_catalog", output_dir)
+    stored = StoredCatalog(store, rewrite_every=1)
     if store.latest() is None:
-        games = read_table(spark, data_dir, "games")
         with store.new_version() as version:
-            version.write("catalog", starting_catalog(games, STORED_COLUMNS))
-    merged = merge_updates(store.read("catalog"), read_table(spark, data_dir, "game_updates"))
+            stored.start(version, read_table(spark, data_dir, "games"), STORED_COLUMNS)
     with store.new_version() as version:
-        stored = version.write("catalog", merged)
-    return live_apps(stored).select("appid", *STORED_COLUMNS, "update_id", "outcome")
+        stored.apply(version, read_table(spark, data_dir, "game_updates"))
+    return live_apps(stored.current()).select("appid", *STORED_COLUMNS, "update_id", "outcome")
 
 
 def refresh_yearly_counts(
@@ -43,22 +41,23 @@ def refresh_yearly_counts(
 ) -> DataFrame:
     """Adjust the stored number of apps per release year by what the updates add, move or remove.
 
-    Next to the ``counts``, ``apps`` records the date under which each app is counted. Both are
-    saved in one version, so an update moves an app once, however often it is applied.
+    One row per year, with its apps before and after and those ``gained`` and ``lost``. Beside the
+    ``counts``, a narrow stored catalog records the date under which each app is counted. Both
+    change in one version, so an update moves an app once, however often it is applied.
     """
     store = ResultStore.for_job(spark, "yearly_counts", output_dir)
+    counted = StoredCatalog(store)
     if store.latest() is None:
-        games = read_table(spark, data_dir, "games")
         with store.new_version() as version:
-            apps = version.write("apps", starting_catalog(games, ["release_date"]))
+            apps = counted.start(version, read_table(spark, data_dir, "games"), ["release_date"])
             counts = trend_input(apps).groupBy("year").agg(F.count("*").alias("apps_after"))
             version.write("counts", counts)
-    stored, updates = store.latest(), read_table(spark, data_dir, "game_updates")
-    changes = year_gains_and_losses(stored.read("apps"), updates)
+    updates = read_table(spark, data_dir, "game_updates")
+    changes = year_gains_and_losses(counted.current(), updates)
     with store.new_version() as version:
-        version.write("apps", merge_updates(stored.read("apps"), updates))
-        counts = version.write("counts", apply_gains_and_losses(stored.read("counts"), changes))
-    return counts
+        counted.apply(version, updates)
+        version.write("counts", apply_gains_and_losses(store.read("counts"), changes))
+    return version.read("counts")
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,16 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from shelfscope.operators.changes import (
-    UPDATED_COLUMNS,
-    latest_updates,
-    live_apps,
-    merge_updates,
-    starting_catalog,
-)
+from shelfscope.operators.changes import UPDATED_COLUMNS, live_apps
+from shelfscope.plans.stored_catalog import REWRITE_EVERY, StoredCatalog
 from shelfscope.schema import CATALOG_COLUMNS, CATALOG_SCHEMA
 from shelfscope.sources.csv_records import HEADER, LOADED, MALFORMED, parse_records
-from shelfscope.sources.results import ResultStore
 from shelfscope.sources.tables import read_table, stream_table
 from shelfscope.streaming.running import (
     UNTIL_CAUGHT_UP,
@@ -79,37 +73,26 @@ def start_upserts(
     catalog: DataFrame,
     folder: str,
     trigger: Trigger = UNTIL_CAUGHT_UP,
-    rewrite_every: int = 16,
+    rewrite_every: int = REWRITE_EVERY,
 ) -> StreamingQuery:
     """Store the catalog unless that has been done, and apply arriving updates to it.
 
-    A batch saves only the latest update of each app in it, so its cost follows its own size and
-    not the catalog's; :func:`upserted_catalog` merges those in when it reads. Every
-    ``rewrite_every`` batches the merged table is saved in full, which keeps reading cheap.
+    Read it as a :class:`StoredCatalog` of the folder's :func:`stream_store`.
     """
     store = stream_store(updates.sparkSession, folder)
+    stored = StoredCatalog(store, rewrite_every)
     if store.latest() is None:
         with store.new_version() as version:
-            version.write("catalog", starting_catalog(catalog, UPDATED_COLUMNS))
+            stored.start(version, catalog, UPDATED_COLUMNS)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if is_replay(store, batch_id):
-            return
-        with store.new_version(batch_id=batch_id) as version:
-            latest = version.write("updates", latest_updates(batch))
-            if (batch_id + 1) % rewrite_every == 0:
-                version.write("catalog", merge_updates(upserted_catalog(store), latest))
+        if not is_replay(store, batch_id):
+            with store.new_version(batch_id=batch_id) as version:
+                stored.apply(version, batch)
 
     return for_each_batch(updates, apply_batch, folder, trigger)
 
 
-def upserted_catalog(store: ResultStore) -> DataFrame:
-    """The stored catalog after all batches so far, removed apps included."""
-    *pending, rewritten = store.versions_since("catalog")
-    catalog = rewritten.read("catalog")
-    return merge_updates(catalog, store.read_appended("updates", pending)) if pending else catalog
-
-
 def stream_upsert_catalog(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -121,5 +104,5 @@ def stream_upsert_catalog(
     folder = job_folder(spark, "stream_upsert_catalog", output_dir)
     updates = stream_table(spark, data_dir, "game_updates")
     start_upserts(updates, read_table(spark, data_dir, "games"), folder).awaitTermination()
-    current = live_apps(upserted_catalog(stream_store(spark, folder)))
+    current = live_apps(StoredCatalog(stream_store(spark, folder)).current())
     return current.select("appid", *UPDATED_COLUMNS, "update_id", "changed_at")

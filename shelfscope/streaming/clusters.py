@@ -13,6 +13,7 @@ from shelfscope.operators.centres import assign_clusters
 from shelfscope.operators.cluster_stats import with_distance
 from shelfscope.operators.migrations import cluster_moves, standings, usable_updates
 from shelfscope.operators.skew import prefilter
+from shelfscope.plans.stored_catalog import REWRITE_EVERY
 from shelfscope.sources.models import DEFAULT_MODEL, preset_model
 from shelfscope.sources.small import small_frame
 from shelfscope.sources.tables import stream_table
@@ -118,7 +119,7 @@ def start_move_notices(
     model: ClusterModel,
     folder: str,
     trigger: Trigger = UNTIL_CAUGHT_UP,
-    rewrite_every: int = 16,
+    rewrite_every: int = REWRITE_EVERY,
 ) -> StreamingQuery:
     """Append to ``moves`` whenever an update takes an app to another cluster.
 

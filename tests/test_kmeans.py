@@ -91,12 +91,11 @@ def test_any_table_with_numeric_columns_can_be_clustered(spark):
     ],
     ids=str,
 )
-def test_bad_settings_are_refused_before_any_work(spark, sample_dir, bad):
-    jobs_so_far = spark.sparkContext.statusTracker().getJobIdsForGroup
-    last_job = max(jobs_so_far(), default=None)
+def test_bad_settings_are_refused_before_any_data_is_read(spark, tmp_path, bad):
+    # The file is damaged on purpose: reading it would fail with another kind of error.
+    (tmp_path / "games.parquet").write_text("not a Parquet file")
     with pytest.raises(ValueError):
-        plotting.cluster_scatter(spark, sample_dir, **bad)
-    assert max(jobs_so_far(), default=None) == last_job
+        plotting.cluster_scatter(spark, str(tmp_path), **bad)
 
 
 @pytest.mark.parametrize("features", [FEATURES, ("discount", "initial_price"), ("initial_price",)])

@@ -11,6 +11,7 @@ import pytest
 
 from shelfscope.operators.changes import live_apps
 from shelfscope.plans.ingest_sql import LOADED_CATALOG, PARSED_RECORDS
+from shelfscope.plans.stored_catalog import StoredCatalog
 from shelfscope.schema import FEATURES
 from shelfscope.sources.models import preset_model
 from shelfscope.sources.tables import read_table, stream_table
@@ -157,7 +158,7 @@ def test_running_streams_fold_their_batches_into_full_tables(spark, awkward_dir,
     assert len(upserts.versions_since("catalog")) == 2
     assert len(notices.versions_since("all_standings")) == 2
     columns = run_sql(awkward_dir, results_sql.UPSERTED_CATALOG).column_names
-    current = live_apps(catalog.upserted_catalog(upserts)).select(*columns)
+    current = live_apps(StoredCatalog(upserts).current()).select(*columns)
     assert_matches_sql(current, awkward_dir, results_sql.UPSERTED_CATALOG)
     assert_matches_sql(notices.read_appended("moves"), awkward_dir, results_sql.CLUSTER_MOVES)
 
