@@ -71,7 +71,7 @@ class GroupedPoints:
         totals = defaultdict(dict)
         for key, place, members, cost, *sums in clusters.collect():
             centre_no = list(models[key].centres)[place]
-            totals[key][centre_no] = ClusterTotals(members, cost, tuple(sums))
+            totals[key][centre_no] = ClusterTotals(members, cost, tuple(map(float, sums)))
         return {key: ClusterFit(model, totals[key]) for key, model in models.items()}
 
 

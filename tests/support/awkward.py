@@ -169,7 +169,7 @@ def _hovers(draw: random.Random, games: list[dict]) -> list[dict]:
             return draw.choice([None, NAN, INF, -0.0, 99.0, 1e308])
         if axis == "price":
             return game[axis] / 100 + draw.choice([0, 0, 0, 1e-7, -1e-7, 0.003])
-        return game[axis]
+        return float(game[axis])
 
     axes = [*FEATURES * 4, "year", "year", "Price", "ccu", None]
     rows = []
