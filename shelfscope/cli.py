@@ -2,6 +2,8 @@
 
 import argparse
 import inspect
+import json
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -44,6 +46,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in jobs().items():
             print(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}")
         return
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("shelfscope").setLevel(logging.INFO)
     try:
         result = arguments.handler(open_session(), arguments)
     except (ValueError, FileNotFoundError, AnalysisException) as refusal:
@@ -108,12 +112,22 @@ def _import(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    job = jobs()[arguments.job]
-    if not arguments.output_dir:
-        return job(spark, arguments.data_dir)
-    if "output_dir" not in inspect.signature(job).parameters:
-        raise ValueError(f"{arguments.job} stores nothing; use --save to keep its result")
-    return job(spark, arguments.data_dir, output_dir=arguments.output_dir)
+    job, values = jobs()[arguments.job], dict(arguments.set)
+    if arguments.output_dir:
+        values["output_dir"] = arguments.output_dir
+    _, _, *accepted = inspect.signature(job).parameters
+    if unknown := [name for name in values if name not in accepted]:
+        raise ValueError(f"{arguments.job} does not take {unknown}; it takes {accepted}")
+    return job(spark, arguments.data_dir, **values)
+
+
+def _job_parameter(assignment: str) -> tuple[str, object]:
+    """``NAME=VALUE``, where the value is JSON or else plain text."""
+    name, value = assignment.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -160,6 +174,14 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("job", choices=jobs(), metavar="job")
     command.add_argument("data_dir")
     command.add_argument("--output-dir", help="where the job keeps its tables and progress")
+    command.add_argument(
+        "--set",
+        type=_job_parameter,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a parameter of the job, such as k=4",
+    )
 
     commands.add_parser("jobs", help="list the jobs")
     return parser

@@ -15,6 +15,7 @@ One job at a time may write to a store.
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -29,6 +30,8 @@ from shelfscope.workspace import job_folder
 _MANIFEST = "_manifest.json"
 _VERSION_NAME = re.compile(r"v([0-9]{8,})")
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass
 class Version:
@@ -98,6 +101,7 @@ class ResultStore:
         yield version
         manifest = {"notes": version.notes, "tables": version.tables}
         version.folder.write_text(_MANIFEST, json.dumps(manifest))
+        _log.info("saved %s in %s", ", ".join(version.tables or version.notes), version.folder.path)
 
     def save_notes(self, **notes: object) -> None:
         """Save a version that has notes and no tables."""

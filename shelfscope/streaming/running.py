@@ -1,5 +1,6 @@
 """What all streams share: starting them, dropping repeated deliveries and writing exactly once."""
 
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from types import MappingProxyType
@@ -22,6 +23,8 @@ UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_log = logging.getLogger(__name__)
+
 
 def once_per_id(stream: DataFrame, id_col: str) -> DataFrame:
     """Drop repeated deliveries of a non-null id, however late they come.
@@ -98,6 +101,7 @@ def _start(
     spark: SparkSession, writer: DataStreamWriter, folder: str, trigger: Trigger
 ) -> StreamingQuery:
     """Start a query with its state in RocksDB, unless the session has chosen a store."""
+    _log.info("starting a stream in %s", folder)
     state_store = spark.conf.get(_STATE_STORE_SETTING, _STATE_ON_DISK)
     with _session_settings(spark, {_STATE_STORE_SETTING: state_store}):
         return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")

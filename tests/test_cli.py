@@ -49,6 +49,12 @@ def test_jobs_are_listed_and_run_by_name(spark, sample_dir, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "line")).count() == 100
 
 
+def test_a_job_takes_parameters(spark, sample_dir, tmp_path):
+    parameters = ["--set", "model_name=k2", "--set", "n=3", "--save", str(tmp_path / "out")]
+    main(["run", "cluster_representatives", sample_dir, *parameters])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 2 * 3
+
+
 def test_mistakes_end_in_a_message(csv_path, sample_dir, capsys):
     with pytest.raises(SystemExit):
         main(["analyze"])
@@ -58,5 +64,5 @@ def test_mistakes_end_in_a_message(csv_path, sample_dir, capsys):
     for job in ("release_trend", "stream_release_trend"):
         with pytest.raises(SystemExit, match="games.parquet"):
             main(["run", job, csv_path])
-    with pytest.raises(SystemExit, match="stores nothing"):
+    with pytest.raises(SystemExit, match="does not take"):
         main(["run", "release_trend", sample_dir, "--output-dir", "unused"])
