@@ -21,6 +21,7 @@ from shelfscope.streaming.running import (
     UNTIL_CAUGHT_UP,
     Trigger,
     for_each_batch,
+    is_replay,
     once_per_id,
     stream_store,
 )
@@ -35,12 +36,13 @@ class Progress:
 
     ``fit`` has the centres that the open ``month`` began with, and the totals of all updates so
     far. Keeping those centres lets a month that spans several batches count as one step.
-    ``applied`` is the last batch number and month that were taken in.
+    ``batch_id`` is the last batch begun, and ``done_through`` its last month that was taken in.
     """
 
     fit: ClusterFit
     month: int = 0
-    applied: tuple[int, int] = (-1, 0)
+    batch_id: int = -1
+    done_through: int = 0
 
     @classmethod
     def load(cls, store: ResultStore, start: ClusterModel) -> Progress:
@@ -48,20 +50,25 @@ class Progress:
         saved = store.latest()
         if saved is None:
             return cls(ClusterFit(start, {}))
-        notes = saved.notes
-        return cls(ClusterFit.from_dict(notes["fit"]), notes["month"], tuple(notes["applied"]))
+        fit, notes = ClusterFit.from_dict(saved.notes["fit"]), saved.notes
+        return cls(fit, notes["month"], notes["batch_id"], notes["done_through"])
 
     def save(self, store: ResultStore) -> None:
         """Save the progress, and the centres as they now stand as the store's model."""
-        fit, model = self.fit.to_dict(), self.fit.moved().to_dict()
-        store.save_notes(fit=fit, month=self.month, applied=self.applied, model=model)
+        store.save_notes(
+            fit=self.fit.to_dict(),
+            model=self.fit.moved().to_dict(),
+            month=self.month,
+            batch_id=self.batch_id,
+            done_through=self.done_through,
+        )
 
     def advance(self, by_month: GroupedPoints, batch_id: int, month: int) -> Progress:
         """Take in one batch's points of one month. Those of a closed month join the open one."""
         model = self.fit.moved() if month > self.month else self.fit.model
         added = by_month.measure({month: model})[month].totals
         totals = {no: cluster + added[no] for no, cluster in self.fit.totals.items()}
-        return Progress(ClusterFit(model, totals), max(month, self.month), (batch_id, month))
+        return Progress(ClusterFit(model, totals), max(month, self.month), batch_id, month)
 
 
 def start_drifting_centres(
@@ -79,8 +86,9 @@ def start_drifting_centres(
         points = distinct_points(batch, ["month", *start.features])
         by_month = GroupedPoints(points, "month", start.features, start.k)
         progress = Progress.load(store, start)
+        done_through = progress.done_through if is_replay(store, batch_id) else 0
         for (month,) in collect_at_most(points.select("month").distinct(), _MAX_MONTHS, "months"):
-            if (batch_id, month) > progress.applied:
+            if month > done_through:
                 progress = progress.advance(by_month, batch_id, month)
                 progress.save(store)
 

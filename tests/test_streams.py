@@ -185,7 +185,21 @@ def test_a_missing_model_gives_no_rows(spark, awkward_dir, stream):
     assert stream.job(spark, awkward_dir, model_name="missing").isEmpty()
 
 
-def test_results_that_are_ahead_of_the_checkpoint_stop_the_stream(spark, awkward_dir, tmp_path):
-    stream_store(spark, str(tmp_path)).save_notes(batch_id=3)
+@for_each(IN_TIME_ORDER)
+def test_results_that_are_ahead_of_the_checkpoint_stop_the_stream(
+    spark, awkward_dir, tmp_path, stream
+):
+    stream.job(spark, awkward_dir, str(tmp_path / "a"))
+    notes = stream_store(spark, str(tmp_path / "a")).latest().notes
+    stream_store(spark, str(tmp_path / "b")).save_notes(**notes | {"batch_id": 3})
     with pytest.raises(Exception, match="ahead of its checkpoint"):
-        screens.stream_cluster_sample(spark, awkward_dir, str(tmp_path))
+        stream.job(spark, awkward_dir, str(tmp_path / "b"))
+
+
+def test_a_large_backlog_is_cut_into_batches(spark, awkward_dir, tmp_path):
+    games = stream_table(spark, awkward_dir, "games", batch_bytes=1)
+    model = preset_model(spark, awkward_dir)
+    screens.start_cluster_plot(games, model, str(tmp_path)).awaitTermination()
+    assert len(list(stream_store(spark, str(tmp_path)).versions())) == 3
+    plot = screens.stream_cluster_sample(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(plot, awkward_dir, results_sql.CURRENT_PLOT)
