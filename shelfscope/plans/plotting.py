@@ -63,7 +63,7 @@ def cluster_and_drill_down(
 
     ``section`` tells the parts apart: the ``centre`` of each cluster, the ``report``, the
     ``scatter`` points, the ``point_index`` and the answer to each ``hover``. A column that a part
-    does not have is null.
+    does not have is null. Price is in dollars among the scatter points, and in cents elsewhere.
     """
     check_axes(features, x, y)
     games = read_table(spark, data_dir, "games")

@@ -63,7 +63,7 @@ def _largest_file(spark: SparkSession, path: str) -> int:
 def _read_split(spark: SparkSession, path: str) -> DataFrame:
     text, is_header = F.col("record_text"), F.col("opens_file")
     names_columns = F.lower(F.replace(text, F.lit('"'))) == ",".join(CATALOG_COLUMNS)
-    # Lines that a stray quote has joined would otherwise pass for one row.
+    # Lines that an unclosed quote has joined would otherwise pass for one row.
     joined_wrongly = text.contains("\n") & ~matches(text, f"{FIELD}(?:,{FIELD})*+")
     fault = F.when(is_header & ~names_columns, "the header does not match the schema").when(
         joined_wrongly, "a quote is out of place"

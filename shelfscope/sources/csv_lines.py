@@ -1,37 +1,37 @@
 """Cutting CSV files of any size into records, with many tasks per file.
 
 Spark reads a CSV file that may have line breaks inside quotes in a single task, because a task
-that starts in the middle cannot know whether it is inside quotes. That depends only on whether
-the quotes before it are even in number. So the files are read as plain lines, which Spark does
-split into blocks, the quotes of each block are counted, and lines are joined where needed.
+that starts in the middle cannot know whether it is inside quotes. Here the files are read as plain
+lines, which Spark does split into blocks, and every line answers for both cases: does it leave a
+quote open if it starts outside quotes, and does it if it starts inside? The answers are chained
+within each block and then over the blocks of a file, which settles the case for every line.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfscope.functions.text import matches
+from shelfscope.sources.csv_format import FIELD, UNCLOSED_FIELD
+
+# A longer record can only come from a quote that is never closed. It is refused, as one task would
+# have to hold it.
+MAX_RECORD_BYTES = 256 * 2**20
+
 _BLOCK = ("file_name", "block")
+_LEAVES_QUOTE_OPEN = f"(?:{FIELD},)*+{UNCLOSED_FIELD}"
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of a CSV file or folder: ``record_id``, ``file_name`` and ``record_text``.
 
-    Ids are unique and rise within a file, and ``opens_file`` marks its first record. Quotes may
-    occur only in quoted fields: a stray one joins the lines after it into one malformed record.
+    Ids are unique and rise within a file, and ``opens_file`` marks its first record. A damaged
+    record ends with the line on which the damage shows, so the records after it are not affected.
     """
     pieces = _pieces_of_blocks(_read_lines(spark, path))
     is_whole = F.col("record_id").isNotNull() & F.col("ends")
-
-    # A block has at most two loose pieces: one at its start and one at its end.
-    in_file_order = Window.partitionBy("file_name").orderBy("block", "record_id")
-    stitched = (
-        pieces.where(~is_whole)
-        .withColumn("record_id", F.last("record_id", ignorenulls=True).over(in_file_order))
-        .groupBy("record_id", "file_name")
-        .agg(*_put_together("block"))
-    )
+    stitched = _stitch(pieces.where(~is_whole))
     records = pieces.where(is_whole).select(*stitched.columns).union(stitched)
-    without_line_end = F.regexp_replace("text", r"\r\z", "")
-    return records.withColumn("record_text", without_line_end).drop("text")
+    return records.withColumn("record_text", F.regexp_replace("text", r"\r\z", "")).drop("text")
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -41,7 +41,27 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_no"),
         text.alias("text"),
-        (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))).alias("quotes"),
+        matches(text, _LEAVES_QUOTE_OPEN).alias("if_outside"),
+        matches(F.concat(F.lit('"'), text), _LEAVES_QUOTE_OPEN).alias("if_inside"),
+    )
+
+
+def _chained(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
+    """Make ``if_outside`` and ``if_inside`` answer for all steps so far, not just their own.
+
+    A step passes the state on, swaps it, or settles it whatever it was. The state is therefore the
+    last settled one, or else the first, swapped as often as there have been swaps since.
+    """
+    if_outside, if_inside, swaps = F.col("if_outside"), F.col("if_inside"), F.col("swaps")
+    settled = F.when(if_outside == if_inside, if_outside.cast("int") - swaps)
+
+    def is_open(at_first: int) -> Column:
+        return (F.coalesce("settled", F.lit(at_first)) + swaps) % 2 == 1
+
+    return (
+        steps.withColumn("swaps", F.count_if(if_outside & ~if_inside).over(so_far))
+        .withColumn("settled", F.last(settled, ignorenulls=True).over(so_far))
+        .withColumns({"if_outside": is_open(0), "if_inside": is_open(1)})
     )
 
 
@@ -50,27 +70,37 @@ def _pieces_of_blocks(lines: DataFrame) -> DataFrame:
 
     The ``record_id`` is null if the record began in an earlier block.
     """
-    earlier_blocks = (
-        Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    in_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
+    in_file = Window.partitionBy("file_name").orderBy("block")
+    lines = _chained(lines, in_block)
+    at_block_end = [F.max_by(case, "line_no").alias(case) for case in ("if_outside", "if_inside")]
+    blocks = _chained(lines.groupBy(*_BLOCK).agg(*at_block_end), in_file).select(
+        *_BLOCK, F.lag("if_outside", default=False).over(in_file).alias("starts_inside")
     )
-    blocks = (
-        lines.groupBy(*_BLOCK)
-        .agg(F.sum("quotes").alias("quotes"))
-        .select(*_BLOCK, F.sum("quotes").over(earlier_blocks).alias("quotes_before_block"))
-    )
-    so_far = Window.partitionBy(*_BLOCK).orderBy("line_no")
-    quotes_through_line = F.coalesce("quotes_before_block", F.lit(0)) + F.sum("quotes").over(so_far)
-    starts = (F.col("quotes_through_line") - F.col("quotes")) % 2 == 0
+
+    open_after = F.when(F.col("starts_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
+    open_before = F.coalesce(F.lag("open_after").over(in_block), "starts_inside")
     return (
         lines.join(blocks, list(_BLOCK))
-        .withColumn("quotes_through_line", quotes_through_line)
-        .withColumn("record_id", F.max(F.when(starts, F.col("line_no"))).over(so_far))
-        .withColumn("opens_file", (F.col("block") == 0) & (F.row_number().over(so_far) == 1))
+        .withColumn("open_after", open_after)
+        .withColumn("new_id", F.when(~open_before, F.col("line_no")))
+        .withColumn("record_id", F.max("new_id").over(in_block))
+        .withColumn("opens_file", (F.col("block") == 0) & (F.row_number().over(in_block) == 1))
         .groupBy(*_BLOCK, "record_id")
-        .agg(
-            *_put_together("line_no"),
-            F.bool_or(F.col("quotes_through_line") % 2 == 0).alias("ends"),
-        )
+        .agg(*_put_together("line_no"), F.bool_or(~F.col("open_after")).alias("ends"))
+    )
+
+
+def _stitch(loose: DataFrame) -> DataFrame:
+    """Join the pieces of records that cross blocks. A block has at most two, one at each end."""
+    in_file = Window.partitionBy("file_name").orderBy("block", "record_id")
+    size = F.sum(F.octet_length("text")).over(Window.partitionBy("file_name", "record_id"))
+    refusal = F.raise_error(F.concat("file_name", F.lit(": a quote is never closed")))
+    return (
+        loose.withColumn("record_id", F.last("record_id", ignorenulls=True).over(in_file))
+        .withColumn("text", F.when(size > MAX_RECORD_BYTES, refusal).otherwise(F.col("text")))
+        .groupBy("record_id", "file_name")
+        .agg(*_put_together("block"))
     )
 
 

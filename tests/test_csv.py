@@ -118,8 +118,8 @@ def test_split_reading_does_not_take_part_of_a_record_for_damage(spark, settings
     assert rows_of(read_games(spark, str(tmp_path), split_above=0), "name") == [(name,)]
 
 
-def test_split_reading_refuses_a_stray_quote_that_would_swallow_rows(spark, tmp_path):
-    lines = [HEADER, record(name="5 disk").replace("5", '5"'), record(name="next")]
+def test_split_reading_refuses_an_unclosed_quote_that_would_swallow_rows(spark, tmp_path):
+    lines = [HEADER, record(name="open").replace("open", '"open'), record(name="next")]
     (tmp_path / "a.csv").write_text("\n".join(lines))
     with pytest.raises(Exception, match="a.csv: a quote is out of place"):
         read_games(spark, str(tmp_path), split_above=0).count()
@@ -181,3 +181,29 @@ def test_every_malformed_record_is_diagnosed(spark, data_dir):
         if (fault := fault_of(row["record_text"]))
     ]
     assert rows_of(malformed_export_records(spark, data_dir)) == sorted(expected)
+
+
+@pytest.mark.parametrize("block_bytes", [97, 10**7])
+def test_damage_in_a_file_ends_with_the_line_that_shows_it(spark, settings, tmp_path, block_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": block_bytes})
+    content = "".join(random.Random(4).choices('aa"",,\n', k=6000)) + "a"
+    (tmp_path / "a.csv").write_text(content)
+    expected, is_open = [], False
+    for line in content.split("\n"):
+        expected.append(f"{expected.pop()}\n{line}" if is_open else line)
+        is_open = "unclosed_quote" in (fault_of(expected[-1]) or ())
+    records = rows_of(read_records(spark, str(tmp_path)), "record_id", "record_text")
+    assert [text for _, text in records] == expected
+
+
+def test_a_stray_quote_costs_an_import_one_record(spark, tmp_path):
+    lines = [record(appid=str(no), name=f"{no} disk") for no in range(1, 4)]
+    (tmp_path / "a.csv").write_text("\n".join(lines).replace("2 disk", '2" disk'))
+    assert rows_of(import_csv(spark, str(tmp_path)), "appid") == [(1,), (3,)]
+
+
+def test_a_quote_that_takes_in_the_rest_of_a_file_is_refused(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("shelfscope.sources.csv_lines.MAX_RECORD_BYTES", 1000)
+    (tmp_path / "a.csv").write_text('1,"open\n' + "2,next\n" * 200)
+    with pytest.raises(Exception, match="a.csv: a quote is never closed"):
+        read_records(spark, str(tmp_path)).collect()
