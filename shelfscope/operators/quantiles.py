@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from shelfscope.workspace import checkpoint
 
-_RANGE_WIDTH = 4096
-
 
 def with_running_counts(
     histogram: DataFrame, groups: Sequence[str], value: str, count: str
@@ -21,9 +19,12 @@ def with_running_counts(
 
     It has one row per group and value, and ``count`` says how many rows hold that value. Counts
     are summed within ranges of values and then across ranges, so no task sorts a whole group.
+    Ranges follow the square root of the value. Both their number and their width then grow only
+    with the root of the largest value.
     """
     counted = F.when(F.col(value).isNotNull(), F.col(count))
-    value_range = F.coalesce(F.floor(F.col(value) / _RANGE_WIDTH), F.lit(0))
+    root = F.signum(value) * F.sqrt(F.abs(F.col(value).cast("double")))
+    value_range = F.coalesce(F.floor(root), F.lit(0))
     ranged = checkpoint(histogram.withColumn("_range", value_range))
 
     in_range, whole_group = F.sum(counted), Window.partitionBy(*groups)

@@ -19,15 +19,16 @@ STORED_COLUMNS = ("name", "publisher", *FEATURES, "release_date")
 
 
 def merge_catalog_updates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rewrite_every: int = 1
 ) -> DataFrame:
     """Merge the updates into the stored catalog, and return its apps with what became of each.
 
     The first run stores the starting ``catalog``. Later runs with the same ``output_dir`` go on
-    from what is stored, and updates that were merged before change nothing.
+    from what is stored, and updates that were merged before change nothing. For frequent small
+    merges, raise ``rewrite_every``: the runs in between then save only their changes.
     """
     store = ResultStore.for_job(spark, "merged_catalog", output_dir)
-    stored = StoredCatalog(store, rewrite_every=1)
+    stored = StoredCatalog(store, rewrite_every)
     if store.latest() is None:
         with store.new_version() as version:
             stored.start(version, read_table(spark, data_dir, "games"), STORED_COLUMNS)
