@@ -28,6 +28,7 @@ from shelfscope.streaming.running import (
 from shelfscope.workspace import job_folder
 
 _MAX_MONTHS = 12 * 9_999
+_POINTS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -84,6 +85,8 @@ def start_drifting_centres(
 
     def take_steps(batch: DataFrame, batch_id: int) -> None:
         points = distinct_points(batch, ["month", *start.features])
+        # A stateful stream runs without adaptive execution, so nothing merges tiny partitions.
+        points = points.coalesce(1 + points.count() // _POINTS_PER_TASK)
         by_month = GroupedPoints(points, "month", start.features, start.k)
         progress = Progress.load(store, start)
         done_through = progress.done_through if is_replay(store, batch_id) else 0
