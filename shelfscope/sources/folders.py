@@ -5,6 +5,10 @@ PySpark has no file API, so this module alone talks to Hadoop's through the sess
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -31,10 +35,24 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._location)]
 
+    def size(self) -> int:
+        """The bytes of all files in the folder and below it."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def create(self) -> None:
         """Make the folder unless it exists."""
         self._files.mkdirs(self._location)
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[Folder]:
+        """A new folder inside this one, which is removed again when the block ends."""
+        made = self / f"{prefix}-{uuid.uuid4().hex}"
+        made.create()
+        try:
+            yield made
+        finally:
+            self._files.delete(made._location, True)
+
     def read_text(self, name: str) -> str | None:
         """The content of a small file, or ``None`` if there is no such file."""
         file = self._hadoop_path(self._location, name)
