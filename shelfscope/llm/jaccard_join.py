@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.components import connected_components
 from shelfscope.llm.corpus import one_row_per_id, whole_text
-from shelfscope.llm.scratch import Scratch, scratch_space
+from shelfscope.llm.scratch import Scratch, scratch_space, store
 from shelfscope.llm.texts import Texts, chain_hashes, ngram_hashes, slices, sorted_set
 
 # Each side of a tile has about so many shingles at most.
@@ -89,7 +89,7 @@ def link_similar(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> DataFra
 def drop_near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> DataFrame:
     """Of each class of ``link_similar`` the document with the lowest id, with all its columns."""
     docs = one_row_per_id(docs)
-    later = _link(docs, paths).where("doc_id != class_id").select("doc_id")
+    later = store(_link(docs, paths).where("doc_id != class_id").select("doc_id"), "later-copies")
     return docs.join(later, "doc_id", "anti").select(docs["*"])
 
 

@@ -47,7 +47,8 @@ def remove_common_blocks(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS
     docs = one_row_per_id(docs).drop("n_removed_lines")
     numbers = F.flatten(F.collect_list(F.sequence("first_line", "last_line"))).cast("array<int>")
     cuts = _blocks(docs, min_block_chars).groupBy("doc_id")
-    cuts = cuts.agg(F.array_distinct(numbers).alias("removed"))
+    # The cuts grow with the corpus, and are far larger than the blocks that Spark sizes them by.
+    cuts = cuts.agg(F.array_distinct(numbers).alias("removed")).hint("merge")
     removed = cuts["removed"]
 
     def without_removed(lines: Column) -> Column:
