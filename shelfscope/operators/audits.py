@@ -8,19 +8,29 @@ from pyspark.sql.types import FractionalType, IntegralType, StructField
 
 from shelfscope.functions.dates import PLAUSIBLE_YEARS, date_form, release_year
 from shelfscope.functions.numbers import is_finite
-from shelfscope.operators.skew import prefilter
+
+_DIGEST_BYTES = 32
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column, with its nulls, unusable values, exact distinct count and range.
 
     Blank text, NaN and infinity are unusable. The values of all columns are counted in one scan
-    and one shuffle, which is keyed by value and so spreads every column over all tasks.
+    and one shuffle, which is keyed by value and so spreads every column over all tasks. Long text
+    crosses it as its length and SHA-256 digest.
     """
     cells = [_typed_cell(no, rows.schema[name]) for no, name in enumerate(columns)]
+    text = F.col("text")
+    is_long = F.octet_length(text) >= _DIGEST_BYTES
+    described = {
+        "length": F.length(text),
+        "filled": F.trim(text) != "",
+        "text": F.when(is_long, F.unhex(F.sha2(text, 256))).otherwise(text.cast("binary")),
+    }
     values = (
         rows.select(F.inline(F.array(*cells)))
-        .groupBy("column_no", "text", "integer", "fraction")
+        .withColumns(described)
+        .groupBy("column_no", *described, "integer", "fraction")
         .count()
     )
     # Without these zero counts a table with no rows would have no profile.
@@ -28,8 +38,8 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.col("id").cast("int").alias("column_no"), F.lit(0).alias("count")
     )
 
-    text, number = F.col("text"), F.coalesce(F.col("integer").cast("double"), "fraction")
-    usable = F.coalesce(F.trim(text) != "", is_finite(number))
+    number = F.coalesce(F.col("integer").cast("double"), "fraction")
+    usable = F.coalesce("filled", is_finite(number))
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
@@ -43,7 +53,7 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.count_if(usable).alias("distinct_count"),
             F.min(F.when(usable, number)).alias("min_value"),
             F.max(F.when(usable, number)).alias("max_value"),
-            F.max(F.when(usable, F.length(text))).alias("max_length"),
+            F.max(F.when(usable, F.col("length"))).alias("max_length"),
         )
     )
     column_name = F.get(F.lit(list(columns)), "column_no").alias("column_name")
@@ -72,14 +82,12 @@ def audit_dates(
 def repeated_keys(catalog: DataFrame, key: str = "appid") -> DataFrame:
     """The keys that have several rows, and how many ``versions`` those are, ``row_no`` aside.
 
-    A pass over the key alone rules out most rows. The rest are told apart by a SHA-256 digest of
-    all their values, so no text is shuffled.
+    Rows are told apart by a SHA-256 digest of all their values, so no text is shuffled.
     """
-    keyed = catalog.where(F.col(key).isNotNull())
-    suspects = prefilter(keyed, keyed.groupBy(key).count().where(F.col("count") > 1), key)
     values = [field for field in catalog.schema if field.name != "row_no"]
     versions = (
-        suspects.groupBy(key, _digest(values))
+        catalog.where(F.col(key).isNotNull())
+        .groupBy(key, _digest(values))
         .agg(
             F.count("*").alias("copies"),
             F.min("row_no").alias("first_row_no"),
@@ -98,16 +106,21 @@ def repeated_keys(catalog: DataFrame, key: str = "appid") -> DataFrame:
     )
 
 
-def with_key_fault(catalog: DataFrame, key: str = "appid") -> DataFrame:
+def repeated_rows(catalog: DataFrame, key: str = "appid") -> DataFrame:
+    """The ``row_no`` of each row whose key an earlier row has. Only those two columns are read."""
+    keyed = catalog.select(key, "row_no").dropna(subset=key)
+    firsts = keyed.groupBy(key).agg(F.min("row_no").alias("row_no"))
+    return keyed.join(firsts, "row_no", "anti").select("row_no")
+
+
+def with_key_fault(catalog: DataFrame, repeated: DataFrame, key: str = "appid") -> DataFrame:
     """Add ``key_fault``: null for the first row of each key, otherwise missing or repeated.
 
-    The first rows are found from two narrow columns and matched by the unique ``row_no``, so the
-    wide rows are never grouped by a key that may be hot.
+    ``repeated`` is :func:`repeated_rows`. If it is stored, Spark knows whether it is small enough
+    to spare the wide rows a shuffle. They are never grouped by a key that may be hot.
     """
-    firsts = catalog.groupBy(key).agg(F.min("row_no").alias("row_no"))
-    fault = F.when(F.col(key).isNull(), "missing").when(F.col("_first").isNull(), "repeated")
-    # Hashing the narrow side spares the wide side a sort.
-    marks = firsts.select("row_no", F.lit(True).alias("_first")).hint("shuffle_hash")
+    fault = F.when(F.col(key).isNull(), "missing").when(F.col("_repeated"), "repeated")
+    marks = repeated.withColumn("_repeated", F.lit(True))
     return catalog.join(marks, "row_no", "left").select(*catalog.columns, fault.alias("key_fault"))
 
 

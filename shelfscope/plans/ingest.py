@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.dates import release_year
-from shelfscope.operators.audits import with_key_fault
+from shelfscope.operators.audits import repeated_rows, with_key_fault
 from shelfscope.schema import CATALOG_COLUMNS
-from shelfscope.sources.csv_files import read_catalog, write_catalog
-from shelfscope.sources.csv_lines import read_records
+from shelfscope.sources.csv_files import load_csv, read_catalog, write_catalog
 from shelfscope.sources.csv_records import (
     HEADER,
     LOADED,
@@ -15,6 +14,7 @@ from shelfscope.sources.csv_records import (
     diagnose_records,
     parse_records,
 )
+from shelfscope.sources.folders import Folder
 from shelfscope.sources.results import ResultStore
 from shelfscope.sources.tables import read_table
 from shelfscope.workspace import job_folder
@@ -27,13 +27,30 @@ def load_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = No
     Headers are dropped. A number that cannot be read becomes null and its row stays.
     """
     records = read_table(spark, data_dir, "export_records")
-    return _load_records(records, ResultStore.for_job(spark, "load_catalog", output_dir))
+    with ResultStore.for_job(spark, "load_catalog", output_dir).new_version() as version:
+        version.write_routed(
+            parse_records(records).where(F.col("status") != HEADER),
+            route=F.when(F.col("status") == LOADED, "catalog").otherwise("malformed"),
+            tables={
+                "catalog": ["record_id", *CATALOG_COLUMNS],
+                "malformed": ["record_id", "file_name", "record_text"],
+            },
+        )
+    return version.read("catalog")
+
 
+def import_csv(
+    spark: SparkSession, csv_path: str, output_dir: str | None = None, delimiter: str = ","
+) -> DataFrame:
+    """Load a CSV file or folder that may be damaged, and lose no record silently.
 
-def import_csv(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
-    """Do what :func:`load_catalog` does for a CSV file or folder, however large one file is."""
-    records = read_records(spark, csv_path)
-    return _load_records(records, ResultStore.for_job(spark, "import_csv", output_dir))
+    Saves and returns the ``catalog``, numbered in source order, and saves every other record in
+    ``set_aside`` with its file, fault and text. :mod:`csv_files` gives the rules.
+    """
+    loaded = load_csv(spark, csv_path, delimiter)
+    with ResultStore.for_job(spark, "import_csv", output_dir).new_version() as version:
+        version.write("set_aside", loaded.set_aside)
+        return version.write("catalog", loaded.games)
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +77,11 @@ def catalog_csv_round_trip(
     """Export the catalog to a new folder of CSV files, and return what loading them gives.
 
     Every row and value comes back, except that empty text becomes null. ``row_no`` is not exported.
+    Each run writes the folder ``csv`` of a new version, so a stopped one can be repeated.
     """
-    folder = job_folder(spark, "catalog_csv", output_dir)
-    write_catalog(read_table(spark, data_dir, "games").select(*CATALOG_COLUMNS), folder)
+    with ResultStore.for_job(spark, "catalog_csv", output_dir).new_version() as version:
+        folder = version.notes["csv"] = f"{version.folder.path}/csv"
+        write_catalog(read_table(spark, data_dir, "games").select(*CATALOG_COLUMNS), folder)
     return read_catalog(spark, folder)
 
 
@@ -71,15 +90,19 @@ def publish_catalog_by_year(
 ) -> DataFrame:
     """Publish each app's first row in a folder per release year, for readers who filter by year.
 
-    Saves ``catalog``, and ``set_aside`` with the rows whose appid is missing or repeated. Each run
-    publishes a whole new version. Returns the main columns of what was published.
+    The table is always at ``catalog`` in ``output_dir``, and each run replaces it whole. The store
+    ``_versions`` beside it, which Spark's readers pass over, has the tables that were replaced and
+    ``set_aside`` with the rows whose appid is missing or repeated. Returns the main columns.
     """
     games = read_table(spark, data_dir, "games")
+    output = Folder(spark, job_folder(spark, "published_catalog", output_dir))
+    store = ResultStore(spark, f"{output.path}/_versions")
     is_kept = F.col("key_fault").isNull()
     year = F.when(is_kept, release_year(F.col("release_date")))
-    # Ranges give a small year one file, and split a large year over as many tasks as it needs.
-    arranged = with_key_fault(games).withColumn("year", year).repartitionByRange("year", "row_no")
-    with ResultStore.for_job(spark, "published_catalog", output_dir).new_version() as version:
+    with store.new_version() as version:
+        marked = with_key_fault(games, version.write("repeated_rows", repeated_rows(games)))
+        # Rebalancing gives a small year one file, and splits a large year over many tasks.
+        arranged = marked.withColumn("year", year).hint("rebalance", "year")
         version.write_routed(
             arranged,
             route=F.when(is_kept, "catalog").otherwise("set_aside"),
@@ -90,17 +113,4 @@ def publish_catalog_by_year(
             partition_by=["year"],
         )
     main_columns = ["appid", "row_no", "name", "publisher", "price", "release_date", "year"]
-    return version.read("catalog").select(*main_columns)
-
-
-def _load_records(records: DataFrame, store: ResultStore) -> DataFrame:
-    with store.new_version() as version:
-        version.write_routed(
-            parse_records(records).where(F.col("status") != HEADER),
-            route=F.when(F.col("status") == LOADED, "catalog").otherwise("malformed"),
-            tables={
-                "catalog": ["record_id", *CATALOG_COLUMNS],
-                "malformed": ["record_id", "file_name", "record_text"],
-            },
-        )
-    return version.read("catalog")
+    return store.publish("catalog", output / "catalog").select(*main_columns)

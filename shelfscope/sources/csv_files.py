@@ -1,49 +1,94 @@
-"""The catalog as a CSV file or a folder of them."""
+"""The catalog as a CSV file or a folder of them.
 
-from pyspark.sql import DataFrame, SparkSession
+One reader with one set of rules serves files of every size, and accounts for every record:
+
+* Empty records are skipped, and so are headers wherever they stand.
+* A record that has not exactly 22 fields is set aside.
+* A wrongly quoted record is set aside with all that follows in its file, since from there on
+  nobody can tell where a record ends.
+* A file that does not begin with the header is set aside whole.
+* In any other record, an empty field or an unreadable number is null.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from shelfscope.functions.planning import computed_once
 from shelfscope.functions.text import matches
-from shelfscope.schema import CATALOG_COLUMNS, CATALOG_SCHEMA
-from shelfscope.sources.csv_format import DIALECT, FIELD, QUOTING
-from shelfscope.sources.csv_lines import read_records
+from shelfscope.operators.skew import broadcast_if_small
+from shelfscope.schema import CATALOG_COLUMNS
+from shelfscope.sources.csv_format import DIALECT, field_pattern, literal_pattern
+from shelfscope.sources.csv_records import split_fields, typed_fields
+from shelfscope.sources.csv_scan import RUN, scan_records
+from shelfscope.workspace import checkpoint
 
-# Splitting files takes about ten times the processor time, so it starts only at this size.
-LARGE_FILE_BYTES = 2 * 2**30
+_SOUND, _HEADER = "sound", "header"
+FIELD_COUNT, NO_HEADER = "field_count", "no_header"
+QUOTING, AFTER_QUOTING = "quoting", "after_quoting"
 
-# A file of this many games is still small enough for the one task that reads it.
-_ROWS_PER_FILE = 250_000
+# What Spark writes for a double, which may also be in scientific form or no number at all.
+_DOUBLE = r"-?(?:[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?|Inf(?:inity)?)|NaN"
 
 
-def read_catalog(
-    spark: SparkSession, path: str, schema: StructType = CATALOG_SCHEMA, **options: object
-) -> DataFrame:
-    """Load a CSV file or folder under a declared schema, with one task per file.
+class CsvCatalog(NamedTuple):
+    """What a CSV path holds.
 
-    An empty field or an unreadable number becomes null, and its row stays. A file whose header
-    does not name the schema's columns in order, in any case, fails the job that reads it.
-    ``options`` are Spark's CSV options.
+    ``games`` has ``row_no``, ``file_name`` and the catalog columns. Rows count from 1 without gaps,
+    by file name and then by place in the file. ``set_aside`` has ``file_name``, a ``position`` to
+    sort by, the ``fault`` and the ``record_text``.
     """
+
+    games: DataFrame
+    set_aside: DataFrame
+
+
+def load_csv(spark: SparkSession, path: str, delimiter: str = ",") -> CsvCatalog:
+    """Check and type all records of a CSV file or folder. A damaged file stops no other."""
     if not path:
         raise ValueError("the path of a CSV file or folder is required")
-    defaults = {**DIALECT, "multiLine": True, "enforceSchema": False, "columnPruning": False}
-    return spark.read.schema(schema).options(**{**defaults, **options}).csv(str(path))
+    if len(delimiter) != 1 or delimiter in '"\r\n':
+        raise ValueError(f"{delimiter!r} cannot separate fields")
+    records = scan_records(spark, path, _kind(delimiter)).fillna(QUOTING, "kind")
+    # The records are stored, so each gets the same serial number whenever they are read.
+    sound = records.where(F.col("kind") == _SOUND)
+    sound = sound.withColumn("serial", F.monotonically_increasing_id())
+    runs = checkpoint(_describe_runs(records, sound))
+    runs = broadcast_if_small(runs, runs.count())
+
+    fault = (
+        F.when(~F.col("has_header"), NO_HEADER)
+        .when(F.col("position") > F.col("damaged_at"), AFTER_QUOTING)
+        .when(~F.col("kind").isin(_SOUND, _HEADER), F.col("kind"))
+    )
+    games = (
+        sound.join(runs, list(RUN))
+        .where(fault.isNull())
+        .withColumn("fields", split_fields(F.col("record_text"), delimiter))
+        .select(
+            (F.col("serial") + F.col("to_row_no")).alias("row_no"),
+            "file_name",
+            *typed_fields(F.col("fields"), _parse_double),
+        )
+    )
+    judged = records.join(runs, list(RUN)).withColumn("fault", fault).dropna(subset="fault")
+    return CsvCatalog(games, judged.select("file_name", "position", "fault", "record_text"))
 
 
-def read_games(
-    spark: SparkSession, path: str, split_above: int = LARGE_FILE_BYTES, **options: object
-) -> DataFrame:
-    """:func:`read_catalog` plus a ``row_no`` that is unique and rises within each file.
+def read_games(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
+    """``row_no`` and the catalog columns of a CSV path. It is refused if a record is damaged."""
+    loaded = load_csv(spark, path, delimiter)
+    if first := loaded.set_aside.orderBy("file_name", "position").first():
+        raise ValueError(
+            f"{first.file_name} is damaged ({first.fault}) at {first.record_text[:60]!r};"
+            " import the path to load the sound records and list the others"
+        )
+    return loaded.games.drop("file_name")
 
-    If a ``.csv`` file has more than ``split_above`` bytes, files are split over many tasks. That
-    is possible for the standard format only, so not with ``options``.
-    """
-    catalog = read_catalog(spark, path, **options)
-    if not options and _largest_file(spark, path) > split_above:
-        return _read_split(spark, path)
-    return catalog.select(F.monotonically_increasing_id().alias("row_no"), "*")
+
+def read_catalog(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
+    """:func:`read_games` with just the catalog columns."""
+    return read_games(spark, path, delimiter).drop("row_no")
 
 
 def write_catalog(catalog: DataFrame, path: str, **options: object) -> None:
@@ -51,31 +96,49 @@ def write_catalog(catalog: DataFrame, path: str, **options: object) -> None:
 
     The one exception is an empty string, which CSV cannot tell from null.
     """
-    defaults = {**DIALECT, "emptyValue": "", "maxRecordsPerFile": _ROWS_PER_FILE}
-    catalog.write.options(**{**defaults, **options}).csv(str(path))
+    catalog.write.options(**{**DIALECT, "emptyValue": "", **options}).csv(str(path))
 
 
-def _largest_file(spark: SparkSession, path: str) -> int:
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(str(path))
-    return files.agg(F.max("length")).first()[0] or 0
+def _kind(delimiter: str) -> Column:
+    text, field, gap = F.col("record_text"), field_pattern(delimiter), literal_pattern(delimiter)
+    header = gap.join(f'(?:{name}|"{name}")' for name in CATALOG_COLUMNS)
+    return (
+        F.when(matches(text, f"(?i){header}"), _HEADER)
+        .when(matches(text, f"{field}(?:{gap}{field}){{{len(CATALOG_COLUMNS) - 1}}}"), _SOUND)
+        .when(matches(text, f"{field}(?:{gap}{field})*+"), FIELD_COUNT)
+    )
 
 
-def _read_split(spark: SparkSession, path: str) -> DataFrame:
-    text, is_header = F.col("record_text"), F.col("opens_file")
-    names_columns = F.lower(F.replace(text, F.lit('"'))) == ",".join(CATALOG_COLUMNS)
-    # Lines that an unclosed quote has joined would otherwise pass for one row.
-    joined_wrongly = text.contains("\n") & ~matches(text, f"{FIELD}(?:,{FIELD})*+")
-    fault = F.when(is_header & ~names_columns, "the header does not match the schema").when(
-        joined_wrongly, "a quote is out of place"
+def _describe_runs(records: DataFrame, sound: DataFrame) -> DataFrame:
+    """For each run of records, the state of its file and what turns a serial into a ``row_no``."""
+    is_misquoted = F.col("kind") == QUOTING
+    marks = records.groupBy(*RUN).agg(
+        F.min(F.struct("position", "kind")).alias("first"),
+        F.min(F.when(is_misquoted, F.col("position"))).alias("damaged_at"),
     )
-    refusal = F.raise_error(F.concat_ws(": ", "file_name", fault))
-    is_row = F.when(fault.isNotNull(), refusal).otherwise(~is_header & (text != ""))
-    parsed = F.from_csv(text, CATALOG_SCHEMA.simpleString(), QUOTING)
+    in_file = Window.partitionBy("file_path")
+    marks = checkpoint(
+        marks.select(
+            *RUN,
+            (F.min("first").over(in_file)["kind"] == _HEADER).alias("has_header"),
+            F.min("damaged_at").over(in_file).alias("damaged_at"),
+        )
+    )
+    counts = (
+        sound.join(broadcast_if_small(marks, marks.count()), list(RUN))
+        .where("has_header AND (damaged_at IS NULL OR position < damaged_at)")
+        .groupBy(*RUN)
+        .agg(F.count("*").alias("rows"), F.max("serial").alias("last_serial"))
+    )
+    name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
+    last_row_no = F.sum("rows").over(Window.orderBy("file_name", *RUN))
     return (
-        read_records(spark, path)
-        # A plain filter would be pushed down, where it could meet pieces of records.
-        .withColumn("is_row", computed_once(is_row))
-        .where("is_row")
-        .select(F.col("record_id").alias("row_no"), parsed.alias("game"))
-        .select("row_no", "game.*")
+        marks.join(counts, list(RUN), "left")
+        .withColumn("file_name", F.url_decode(name))
+        .withColumn("to_row_no", last_row_no - F.col("last_serial"))
+        .drop("rows", "last_serial")
     )
+
+
+def _parse_double(text: Column) -> Column:
+    return F.when(matches(text, _DOUBLE), text.try_cast("double"))

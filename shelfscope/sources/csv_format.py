@@ -13,7 +13,20 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A field is quoted, or holds no quote, comma or line break. Nothing backtracks, so a field of any
-# length takes linear time and no stack.
 UNCLOSED_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
-FIELD = rf'(?>{UNCLOSED_FIELD}"|[^",\r\n]*+)'
+
+
+def literal_pattern(character: str) -> str:
+    """A pattern for one character, whatever it means in patterns."""
+    return rf"\x{{{ord(character):x}}}"
+
+
+def field_pattern(delimiter: str) -> str:
+    """A field is quoted, or holds no quote, delimiter or line break.
+
+    Nothing backtracks, so a field of any length takes linear time and no stack.
+    """
+    return rf'(?>{UNCLOSED_FIELD}"|[^"{literal_pattern(delimiter)}\r\n]*+)'
+
+
+FIELD = field_pattern(",")

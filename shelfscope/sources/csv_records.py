@@ -4,6 +4,8 @@ Spark's CSV parser repairs broken quoting without saying so. An import has to te
 from damaged ones, so a pattern checks each record, and only sound ones reach the parser.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType
@@ -29,13 +31,12 @@ def parse_records(records: DataFrame) -> DataFrame:
     number is null too, and does not make the record malformed. ``record_text`` is kept for
     malformed records only, for whoever repairs them.
     """
-    fields = F.col("fields")
     return _with_fields(records).select(
         "record_id",
         "file_name",
         "status",
         F.when(F.col("status") == MALFORMED, F.col("record_text")).alias("record_text"),
-        *[_typed(fields[field.name], field.dataType).alias(field.name) for field in CATALOG_SCHEMA],
+        *typed_fields(F.col("fields")),
     )
 
 
@@ -83,18 +84,29 @@ def diagnose_records(records: DataFrame) -> DataFrame:
     )
 
 
+def split_fields(record: Column, delimiter: str = ",") -> Column:
+    """The unquoted fields of a sound record, as a struct of text."""
+    return F.from_csv(record, _FIELDS_AS_TEXT, {**QUOTING, "sep": delimiter})
+
+
+def typed_fields(
+    fields: Column, parse_double: Callable[[Column], Column] = parse_fraction
+) -> list[Column]:
+    """The catalog columns from their text. A number that cannot be read is null."""
+
+    def typed(text: Column, data_type: DataType) -> Column:
+        if isinstance(data_type, IntegralType):
+            return parse_integer(text, data_type)
+        return parse_double(text) if isinstance(data_type, DoubleType) else text
+
+    return [typed(fields[field.name], field.dataType).alias(field.name) for field in CATALOG_SCHEMA]
+
+
 def _with_fields(records: DataFrame) -> DataFrame:
     """Add ``status`` and, for loaded records, the unquoted ``fields``."""
     text = F.col("record_text")
     sound_status = F.when(text.rlike(_HEADER_START), HEADER).otherwise(LOADED)
     status = F.when(matches(text, _RECORD), sound_status).otherwise(MALFORMED)
-    fields = F.from_csv(text, _FIELDS_AS_TEXT, QUOTING)
     return records.withColumn("status", computed_once(status)).withColumn(
-        "fields", F.when(F.col("status") == LOADED, fields)
+        "fields", F.when(F.col("status") == LOADED, split_fields(text))
     )
-
-
-def _typed(text: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, IntegralType):
-        return parse_integer(text, data_type)
-    return parse_fraction(text) if isinstance(data_type, DoubleType) else text

@@ -25,6 +25,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._location.getName()
+
     def exists(self) -> bool:
         """Whether the folder is there."""
         return self._files.exists(self._location)
@@ -43,6 +48,11 @@ class Folder:
         """Make the folder unless it exists."""
         self._files.mkdirs(self._location)
 
+    def move_to(self, target: Folder) -> None:
+        """Give the folder another path, at which there must be nothing yet."""
+        if target.exists() or not self._files.rename(self._location, target._location):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     @contextmanager
     def temporary(self, prefix: str) -> Iterator[Folder]:
         """A new folder inside this one, which is removed again when the block ends."""

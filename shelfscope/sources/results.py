@@ -28,6 +28,7 @@ from shelfscope.sources.folders import Folder
 from shelfscope.workspace import job_folder
 
 _MANIFEST = "_manifest.json"
+_ORIGIN = "_origin"
 _VERSION_NAME = re.compile(r"v([0-9]{8,})")
 
 _log = logging.getLogger(__name__)
@@ -142,6 +143,24 @@ class ResultStore:
         paths = [version.path(table) for version in parts]
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
+    def publish(self, table: str, address: Folder) -> DataFrame:
+        """Move the newest version's table to a fixed address, where any Parquet reader finds it.
+
+        The table that was there goes back into its own version, so nothing is deleted. A folder
+        that this store did not publish is refused. Between the two moves the address is empty.
+        """
+        version = self.latest()
+        if address.exists():
+            origin = address.read_text(_ORIGIN)
+            if origin is None:
+                raise FileExistsError(f"{address.path} is in the way and was not published here")
+            (self.folder / origin.rpartition("/")[0]).create()
+            address.move_to(self.folder / origin)
+        saved = Folder(self.spark, version.path(table))
+        saved.write_text(_ORIGIN, saved.path.removeprefix(f"{self.folder.path}/"))
+        saved.move_to(address)
+        return self.spark.read.schema(version.schema(table)).parquet(address.path)
+
     def _numbers(self) -> list[int]:
         """The numbers in use, rising. A stream asks in each batch, so they are listed once."""
         numbers = self._known_numbers

@@ -12,20 +12,16 @@ from hypothesis import strategies as st
 from shelfscope.plans.ingest import import_csv, load_catalog, malformed_export_records
 from shelfscope.plans.ingest_sql import CATALOG_AFTER_CSV
 from shelfscope.schema import CATALOG_COLUMNS
-from shelfscope.sources.csv_files import LARGE_FILE_BYTES, read_catalog, read_games, write_catalog
-from shelfscope.sources.csv_lines import read_records
+from shelfscope.sources.csv_files import load_csv, read_catalog, read_games, write_catalog
 from shelfscope.sources.csv_records import parse_records
 from shelfscope.sources.results import ResultStore
 from shelfscope.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.csv_rules import numbered_games
 from tests.support.tables import frame, read_rows, write_tables
 
 HEADER = ",".join(["appID", *CATALOG_COLUMNS[1:]])
 
-whole_and_split = pytest.mark.parametrize(
-    "split_above", [LARGE_FILE_BYTES, 0], ids=["whole", "split"]
-)
-
 tricky_text = st.text(st.sampled_from('",\r\n\\ \t#\0\ufeff') | st.characters(codec="utf-8"))
 text_pairs = st.lists(st.tuples(tricky_text, tricky_text), min_size=40, max_size=60)
 few_examples = hypothesis.settings(
@@ -40,6 +36,17 @@ def record(**values: str) -> str:
     return line.getvalue().removesuffix("\r\n")
 
 
+@pytest.fixture(params=[150, 10**7], ids=["many blocks", "one block"])
+def any_block_size(request, settings):
+    settings({"spark.sql.files.maxPartitionBytes": request.param})
+
+
+def write_files(folder, files: dict[str, str]) -> str:
+    for name, content in files.items():
+        (folder / name).write_bytes(content.encode())
+    return str(folder)
+
+
 def as_records(texts: list[str]) -> list[dict]:
     return [{"record_id": no, "file_name": "a.csv", "record_text": t} for no, t in enumerate(texts)]
 
@@ -63,83 +70,87 @@ def test_any_text_is_read_back_from_its_record(spark, pairs):
     assert rows_of(parsed, "record_id", "status", "name", "header_image") == expected
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("block_bytes", [700, 10**7])
-def test_files_are_cut_into_their_records_wherever_the_blocks_end(
-    spark, settings, tmp_path, block_bytes, line_end
+def test_records_are_found_and_numbered_wherever_the_blocks_end(
+    spark, settings, tmp_path, block_bytes
 ):
     settings({"spark.sql.files.maxPartitionBytes": block_bytes})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
     draw = random.Random(2)
-    names = ["".join(draw.choices('ab",\r\n\n🎲', k=draw.randrange(60))) for _ in range(200)]
+    names = ["".join(draw.choices('ab",\r\n\n🎲', k=draw.randrange(60))) for _ in range(210)]
     names[50], names[150] = 'spans "many" blocks\n' * 200, "one long line " * 200
+    records = [record(name=name, header_image=name[:5]) for name in names]
     files = {
-        "a.csv": [HEADER, *(record(name=name) for name in names[:100]), "", record()],
-        "b.csv": [*(record(header_image=name) for name in names[100:]), '1,"cut\noff'],
+        "b+ é.csv": "\r\n".join([HEADER, *records[30:180], '1,"cut\noff']),
+        "a.csv": "\n".join(["", HEADER, *records[:30], "", record()]),
+        "B.csv": "\r".join([HEADER.upper(), *records[180:200], 'stray"', *records[200:]]),
     }
-    for name, texts in files.items():
-        (tmp_path / name).write_bytes(line_end.join(texts).encode())
+    games = load_csv(spark, write_files(tmp_path, files)).games
+    expected = numbered_games(files)
+    assert rows_of(games, "row_no", "file_name", "name", "header_image") == expected
+    assert len(expected) == 201
 
-    records = rows_of(read_records(spark, str(tmp_path)), "record_id", "file_name", "record_text")
-    assert len({record_id for record_id, _, _ in records}) == len(records)
-    for name, texts in files.items():
-        assert [text for _, file, text in records if file.endswith(name)] == texts
 
-
-def test_one_file_is_imported_by_many_tasks_without_loss(spark, settings, sample_dir, tmp_path):
-    games = read_table(spark, sample_dir, "games").drop("row_no")
+def test_one_file_is_imported_by_many_tasks_without_loss(spark, settings, data_dir, tmp_path):
+    games = read_table(spark, data_dir, "games").drop("row_no")
     write_catalog(games.coalesce(1), str(tmp_path / "csv"))
     settings({"spark.sql.files.maxPartitionBytes": 50_000})
-    imported = import_csv(spark, str(tmp_path / "csv")).drop("record_id")
-    finite = "SELECT * REPLACE (CASE WHEN isfinite(discount) THEN discount END AS discount)"
-    assert_matches_sql(imported, sample_dir, f"{finite} FROM ({CATALOG_AFTER_CSV})")
+    imported = import_csv(spark, str(tmp_path / "csv"))
+    assert_matches_sql(imported.drop("row_no", "file_name"), data_dir, CATALOG_AFTER_CSV)
+    assert rows_of(imported, "row_no") == [(no + 1,) for no in range(games.count())]
 
 
-def test_split_and_whole_reading_give_the_same_rows_in_order(spark, settings, data_dir, tmp_path):
-    path = str(tmp_path / "csv")
-    write_catalog(read_table(spark, data_dir, "games").drop("row_no").coalesce(1), path)
-    settings({"spark.sql.files.maxPartitionBytes": 20_000})
-    whole, split = (read_games(spark, path, above).orderBy("row_no") for above in (2**60, 0))
-    assert repr(split.drop("row_no").collect()) == repr(whole.drop("row_no").collect())
+def test_every_record_is_loaded_or_set_aside(spark, any_block_size, tmp_path):
+    one, two, three = (record(appid=str(no), name=f"{no} disk") for no in (1, 2, 3))
+    unclosed, stray = two.replace("2 disk", '"2 disk'), two.replace("2 disk", '2" or 3" disk')
+    files = {
+        "a.csv": ["", HEADER, one, "export failed", two[:-1], HEADER, two + ",", three],
+        "b.csv": [HEADER, one, unclosed, three],
+        "c.csv": [HEADER, one, stray, three],
+        "d.csv": [one, HEADER, two],
+        "e.csv": [],
+    }
+    (tmp_path / "in").mkdir()
+    path = write_files(tmp_path / "in", {name: "\n".join(lines) for name, lines in files.items()})
+    games = import_csv(spark, path, str(tmp_path / "out"))
+    expected = [(1, "a.csv", 1), (2, "a.csv", 3), (3, "b.csv", 1), (4, "c.csv", 1)]
+    assert rows_of(games, "row_no", "file_name", "appid") == expected
+    set_aside = ResultStore(spark, str(tmp_path / "out")).read("set_aside")
+    assert set_aside.orderBy("file_name", "position").drop("position").collect() == [
+        *[("a.csv", "field_count", text) for text in ("export failed", two[:-1], two + ",")],
+        ("b.csv", "quoting", f"{unclosed}\n{three}\n"),
+        ("c.csv", "quoting", stray),
+        ("c.csv", "after_quoting", three),
+        *[("d.csv", "no_header", text) for text in files["d.csv"]],
+    ]
 
 
-@whole_and_split
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_rows_with_unreadable_numbers_stay_in_their_place(spark, tmp_path, line_end, split_above):
+def test_rows_with_unreadable_numbers_stay_in_their_place(spark, any_block_size, tmp_path):
     first, second = record(appid="9", name='a, "b"', price="free"), record(appid="3", price="99")
-    (tmp_path / "a.csv").write_bytes(line_end.join([HEADER, first, "", second]).encode("utf-8-sig"))
-    loaded = read_games(spark, str(tmp_path), split_above).orderBy("row_no")
+    (tmp_path / "a.csv").write_bytes("\r\n".join([HEADER, first, "", second]).encode("utf-8-sig"))
+    loaded = read_games(spark, str(tmp_path)).orderBy("row_no")
     assert loaded.select("appid", "name", "price").collect() == [(9, 'a, "b"', None), (3, None, 99)]
 
 
-def test_split_reading_does_not_take_part_of_a_record_for_damage(spark, settings, tmp_path):
-    settings({"spark.sql.files.maxPartitionBytes": 700})
-    name = "spans many blocks\n" * 200
-    (tmp_path / "a.csv").write_text(f"{HEADER}\n{record(name=name)}")
-    assert rows_of(read_games(spark, str(tmp_path), split_above=0), "name") == [(name,)]
-
-
-def test_split_reading_refuses_an_unclosed_quote_that_would_swallow_rows(spark, tmp_path):
-    lines = [HEADER, record(name="open").replace("open", '"open'), record(name="next")]
-    (tmp_path / "a.csv").write_text("\n".join(lines))
-    with pytest.raises(Exception, match="a.csv: a quote is out of place"):
-        read_games(spark, str(tmp_path), split_above=0).count()
+def test_an_unclosed_quote_that_would_swallow_rows_is_refused(spark, any_block_size, tmp_path):
+    lines = [HEADER, record(name="open").replace("open", '"open'), *[record(name="next")] * 20]
+    with pytest.raises(ValueError, match=r"a.csv is damaged \(quoting\)"):
+        read_games(spark, write_files(tmp_path, {"a.csv": "\n".join(lines)}))
 
 
-def test_options_override_the_dialect(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(f"{HEADER}\n{record(appid='1', name='A')}".replace(",", ";"))
-    loaded = read_catalog(spark, str(tmp_path), sep=";", multiLine=False)
-    assert rows_of(loaded, "appid", "name") == [(1, "A")]
+def test_another_delimiter(spark, tmp_path):
+    content = f"{HEADER}\n{record(appid='1', name='A')}".replace(",", "|").replace("A", "A, B")
+    loaded = read_catalog(spark, write_files(tmp_path, {"a.txt": content}), delimiter="|")
+    assert rows_of(loaded, "appid", "name") == [(1, "A, B")]
 
 
-@whole_and_split
 @pytest.mark.parametrize(
     "header", [HEADER.replace("price,initial_price", "initial_price,price"), HEADER + ",extra"]
 )
-def test_a_file_with_another_header_is_refused(spark, tmp_path, header, split_above):
-    (tmp_path / "good.csv").write_text(f"{HEADER}\n{record(appid='1')}")
-    (tmp_path / "bad.csv").write_text(f"{header}\n{record(appid='2')}")
-    with pytest.raises(Exception, match="bad.csv"):
-        read_games(spark, str(tmp_path), split_above).select("name").collect()
+def test_a_file_with_another_header_is_refused(spark, any_block_size, tmp_path, header):
+    files = {"good.csv": f"{HEADER}\n{record(appid='1')}", "bad.csv": f"{header}\n{record()}"}
+    with pytest.raises(ValueError, match="bad.csv"):
+        read_games(spark, write_files(tmp_path, files))
 
 
 def test_malformed_records_are_set_aside_with_their_text(spark, tmp_path):
@@ -183,27 +194,12 @@ def test_every_malformed_record_is_diagnosed(spark, data_dir):
     assert rows_of(malformed_export_records(spark, data_dir)) == sorted(expected)
 
 
-@pytest.mark.parametrize("block_bytes", [97, 10**7])
-def test_damage_in_a_file_ends_with_the_line_that_shows_it(spark, settings, tmp_path, block_bytes):
-    settings({"spark.sql.files.maxPartitionBytes": block_bytes})
-    content = "".join(random.Random(4).choices('aa"",,\n', k=6000)) + "a"
-    (tmp_path / "a.csv").write_text(content)
-    expected, is_open = [], False
-    for line in content.split("\n"):
-        expected.append(f"{expected.pop()}\n{line}" if is_open else line)
-        is_open = "unclosed_quote" in (fault_of(expected[-1]) or ())
-    records = rows_of(read_records(spark, str(tmp_path)), "record_id", "record_text")
-    assert [text for _, text in records] == expected
-
-
-def test_a_stray_quote_costs_an_import_one_record(spark, tmp_path):
-    lines = [record(appid=str(no), name=f"{no} disk") for no in range(1, 4)]
-    (tmp_path / "a.csv").write_text("\n".join(lines).replace("2 disk", '2" disk'))
-    assert rows_of(import_csv(spark, str(tmp_path)), "appid") == [(1,), (3,)]
-
-
-def test_a_quote_that_takes_in_the_rest_of_a_file_is_refused(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr("shelfscope.sources.csv_lines.MAX_RECORD_BYTES", 1000)
-    (tmp_path / "a.csv").write_text('1,"open\n' + "2,next\n" * 200)
-    with pytest.raises(Exception, match="a.csv: a quote is never closed"):
-        read_records(spark, str(tmp_path)).collect()
+def test_a_quote_that_takes_in_the_rest_of_a_file_is_set_aside_in_pieces(
+    spark, settings, monkeypatch, tmp_path
+):
+    settings({"spark.sql.files.maxPartitionBytes": 700})
+    monkeypatch.setattr("shelfscope.sources.csv_scan.MAX_RECORD_BYTES", 1000)
+    rest = '1,"open\n' + f"{record(appid='2')}\n" * 200
+    loaded = load_csv(spark, write_files(tmp_path, {"a.csv": f"{HEADER}\n{record()}\n{rest}"}))
+    pieces = [row.record_text for row in loaded.set_aside.orderBy("position").collect()]
+    assert loaded.games.count() == 1 and "".join(pieces) == rest and max(map(len, pieces)) < 1000
