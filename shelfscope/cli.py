@@ -15,8 +15,8 @@ from shelfscope.operators.clustering import METHODS, cluster_games
 from shelfscope.operators.features import check_axes
 from shelfscope.operators.kmeans import MIN_K
 from shelfscope.operators.lookups import lookup
-from shelfscope.operators.plots import cluster_sample, report_table, scatter_table
-from shelfscope.operators.trend import catalog_trend
+from shelfscope.operators.plots import cluster_sample, default_axes, report_table, scatter_table
+from shelfscope.operators.saved_plots import games_under
 from shelfscope.plans import (
     browsing,
     estimates,
@@ -27,10 +27,11 @@ from shelfscope.plans import (
     trends,
     upkeep,
 )
-from shelfscope.plans.analysis import analyze_catalog
+from shelfscope.plans.analysis import analyze_catalog, plot_trend
 from shelfscope.schema import FEATURES, WILDCARD
 from shelfscope.session import open_session
 from shelfscope.sources.csv_files import read_games
+from shelfscope.sources.results import ResultStore
 from shelfscope.streaming import catalog, clusters, drift, screens
 
 _JOB_MODULES = (
@@ -73,11 +74,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    return read_games(spark, arguments.csv_path, **_csv_options(arguments))
-
-
-def _csv_options(arguments: argparse.Namespace) -> dict[str, str]:
-    return {} if arguments.delimiter == "," else {"sep": arguments.delimiter}
+    return read_games(spark, arguments.csv_path, arguments.delimiter)
 
 
 def _browse(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -91,7 +88,7 @@ def _lookup(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _cluster(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     features = arguments.features
-    x, y = arguments.axes or (features[0], features[:2][-1])
+    x, y = arguments.axes or default_axes(features)
     check_axes(features, x, y)
     _, assigned = cluster_games(_load(spark, arguments), features, arguments.k, arguments.method)
     return report_table(scatter_table(cluster_sample(assigned), features, x, y))
@@ -99,16 +96,23 @@ def _cluster(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _trend(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     window = PLAUSIBLE_YEARS if arguments.plausible_years else None
-    return catalog_trend(_load(spark, arguments), fit_window=window)
+    return plot_trend(spark, arguments.csv_path, window, arguments.delimiter)
 
 
 def _analyze(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    paths, options = (arguments.csv_path, arguments.output_dir), _csv_options(arguments)
-    return analyze_catalog(spark, *paths, arguments.features, arguments.k, **options)
+    paths, fit = (arguments.csv_path, arguments.output_dir), (arguments.features, arguments.k)
+    return analyze_catalog(spark, *paths, *fit, arguments.axes, arguments.delimiter)
+
+
+def _hover(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    index = ResultStore(spark, arguments.results_dir).read("point_index")
+    return games_under(index, arguments.x, arguments.y)
 
 
 def _import(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    return ingest.import_csv(spark, arguments.csv_path, arguments.output_dir).groupBy().count()
+    games = ingest.import_csv(spark, arguments.csv_path, arguments.output_dir, arguments.delimiter)
+    faults = ResultStore(spark, arguments.output_dir).read("set_aside").select("fault")
+    return games.selectExpr("'loaded' AS outcome").union(faults).groupBy("outcome").count()
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -139,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     columns.add_argument("--columns", nargs="+", default=[WILDCARD], metavar="COLUMN")
     fit.add_argument("--features", nargs="+", default=list(FEATURES), metavar="COLUMN")
     fit.add_argument("-k", type=int, default=MIN_K, help="the number of clusters")
+    fit.add_argument("--axes", nargs=2, metavar=("X", "Y"), help="the features to plot")
 
     parser = argparse.ArgumentParser(prog="shelfscope", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -157,17 +162,20 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("app_key")
 
     command = add("cluster", _cluster, "cluster and list 20 games per cluster", source, fit)
-    command.add_argument("--axes", nargs=2, metavar=("X", "Y"), help="the features to plot")
     command.add_argument("--method", choices=METHODS, default="mllib")
 
-    command = add("trend", _trend, "count releases per year and fit a line", source)
+    command = add("trend", _trend, "give the releases per year and their fitted line", source)
     command.add_argument("--plausible-years", action="store_true", help="leave out stray years")
 
     command = add("analyze", _analyze, "cluster, fit the trend and save it all", source, fit)
     command.add_argument("output_dir")
 
-    command = add("import", _import, "check every record, save the sound ones and count them")
-    command.add_argument("csv_path")
+    command = add("hover", _hover, "list the games at a point of a saved plot, without a new fit")
+    command.add_argument("results_dir")
+    command.add_argument("x", type=float, help="as plotted, so a price is in dollars")
+    command.add_argument("y", type=float)
+
+    command = add("import", _import, "save the sound records, and set the others aside", source)
     command.add_argument("output_dir")
 
     command = add("run", _run, "run a job over a folder of Parquet tables")

@@ -60,6 +60,11 @@ def report_table(sample: DataFrame) -> DataFrame:
     return sample.withColumns(cells).select(*order, *others).orderBy(*order)
 
 
+def default_axes(features: Sequence[str]) -> tuple[str, str]:
+    """The first two features, or the only one twice."""
+    return features[0], features[:2][-1]
+
+
 def scatter_table(sample: DataFrame, features: Sequence[str], x: str, y: str) -> DataFrame:
     """Add each game's ``cluster_label`` and its plotted ``x`` and ``y``, price in dollars."""
     check_axes(features, x, y)

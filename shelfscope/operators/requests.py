@@ -36,6 +36,29 @@ def with_status(requests: DataFrame) -> DataFrame:
     return requests.withColumn("status", F.coalesce(*faults, F.lit(OK)))
 
 
+def requested_settings(requests: DataFrame) -> tuple[DataFrame, list[Setting]]:
+    """The requests with their ``status``, and the different fits that the valid ones need.
+
+    A valid request names its fit by ``k`` and ``fitted_features``, which is null for the others.
+    """
+    validated = with_status(requests).withColumn(
+        "fitted_features", F.when(F.col("status") == OK, _known_features())
+    )
+    wanted = validated.select("k", "fitted_features").dropna().distinct()
+    found = collect_at_most(wanted, _MAX_SETTINGS, "different settings")
+    return validated, [Setting(tuple(features), k) for k, features in found]
+
+
+def in_request_order(centres: Column) -> Column:
+    """Centres over ``fitted_features``, with their coordinates in the order of ``features``."""
+
+    def reordered(centre: Column) -> Column:
+        by_feature = F.map_from_arrays("fitted_features", centre)
+        return F.transform("features", lambda name: by_feature[name])
+
+    return F.transform(centres, reordered)
+
+
 def fit_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every request with its ``status`` and, if that is ``ok``, its fit.
 
@@ -43,27 +66,15 @@ def fit_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     and ``centres`` in the request's own order of features. Requests for the same features and k
     share one fit, so the work does not grow with their number.
     """
-    validated = with_status(requests).withColumn(
-        "fitted_features", F.when(F.col("status") == OK, _known_features())
-    )
-    wanted = validated.select("k", "fitted_features").dropna().distinct()
-    settings = [
-        Setting(tuple(features), k)
-        for k, features in collect_at_most(wanted, _MAX_SETTINGS, "different settings")
-    ]
+    validated, settings = requested_settings(requests)
     fits = [
         (features, k, fit.rows, fit.model.k, fit.spread, fit.cost, [*fit.model.centres.values()])
         for (features, k), fit in fit_many(catalog, settings).items()
     ]
     fitted = broadcast_if_small(small_frame(requests.sparkSession, fits, _FIT_SCHEMA), len(fits))
-
-    def in_request_order(centre: Column) -> Column:
-        by_feature = F.map_from_arrays("fitted_features", centre)
-        return F.transform("features", lambda name: by_feature[name])
-
     return (
         validated.join(fitted, ["fitted_features", "k"], "left")
-        .withColumn("centres", F.transform("fitted_centres", in_request_order))
+        .withColumn("centres", in_request_order(F.col("fitted_centres")))
         .drop("fitted_features", "fitted_centres")
     )
 

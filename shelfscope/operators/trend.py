@@ -11,6 +11,7 @@ from shelfscope.functions.labels import year_label
 from shelfscope.functions.planning import computed_once
 from shelfscope.operators.series import fill_gaps, fit_line, line_points, with_line
 from shelfscope.operators.skew import lookup_join
+from shelfscope.workspace import checkpoint
 
 Years = tuple[int, int]
 
@@ -101,6 +102,22 @@ def trend_line(fit: DataFrame, years: Years = LINE_YEARS, points: int = LINE_POI
     return line_points(fit, *years, points)
 
 
+def trend_plot(series: DataFrame) -> DataFrame:
+    """All that the trend plot draws: each ``point`` of a yearly series, then its ``line``.
+
+    Columns: ``kind``, ``i`` from 0 within the kind, ``x`` and ``y``. The series is computed once.
+    """
+    series = checkpoint(series)
+    points = series.select(
+        F.lit("point").alias("kind"),
+        (F.col("year") - F.min("year").over(Window.partitionBy())).alias("i"),
+        F.col("year").cast("double").alias("x"),
+        F.col("published_games").cast("double").alias("y"),
+    )
+    line = trend_line(fit_trend(series)).select(F.lit("line"), "i", "x", "fitted")
+    return points.union(line)
+
+
 def backtest_trend(series: DataFrame) -> DataFrame:
     """Forecast each year by the line through the years before it, where there are two or more."""
     earlier = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)

@@ -1,37 +1,52 @@
-"""The whole analysis of a CSV catalog in one job: load, cluster, fit the trend, save."""
+"""Jobs that start from a CSV path: the trend plot, and the whole analysis of the catalog."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.operators.centres import centres_table
+from shelfscope.operators.centres import centre_columns, centres_table, with_centres
 from shelfscope.operators.clustering import cluster_games
-from shelfscope.operators.features import check_features
+from shelfscope.operators.features import check_axes, check_features
 from shelfscope.operators.kmeans import MIN_K, check_k
-from shelfscope.operators.plots import cluster_sample, report_table
-from shelfscope.operators.trend import catalog_trend, fit_trend, trend_line
+from shelfscope.operators.plots import cluster_sample, default_axes, report_table, scatter_table
+from shelfscope.operators.saved_plots import index_plots
+from shelfscope.operators.trend import Years, catalog_trend, fit_trend, trend_line, trend_plot
 from shelfscope.schema import FEATURES
 from shelfscope.sources.csv_files import read_games
 from shelfscope.sources.results import ResultStore, Version
 
 
+def plot_trend(
+    spark: SparkSession, csv_path: str, fit_window: Years | None = None, delimiter: str = ","
+) -> DataFrame:
+    """Give the yearly points and the fitted line of a CSV catalog, without clustering it.
+
+    Rows whose date cannot be read are not counted. A single year has no line.
+    """
+    return trend_plot(catalog_trend(read_games(spark, csv_path, delimiter), fit_window=fit_window))
+
+
 def analyze_catalog(
     spark: SparkSession,
     csv_path: str,
     output_dir: str | None = None,
     features: Sequence[str] = FEATURES,
     k: int = MIN_K,
-    **csv_options: object,
+    axes: Sequence[str] | None = None,
+    delimiter: str = ",",
 ) -> DataFrame:
     """Analyze a CSV file or folder, save the results and return a one-row summary of them.
 
     Saves the ``catalog``, the model's ``centres``, all ``assignments``, the ``report`` of 20 games
-    per cluster, the ``yearly_series`` and the ``trend_line``. They become visible together, so a
-    run that was stopped can simply be repeated.
+    per cluster, their ``scatter`` table and ``point_index`` for later hovers, the ``yearly_series``
+    and the ``trend_line``. They become visible together, so a stopped run can simply be repeated.
+    A path with a damaged record is refused.
     """
     check_k(k)
-    loaded = read_games(spark, csv_path, **csv_options)
+    x, y = axes or default_axes(features)
+    check_axes(features, x, y)
+    loaded = read_games(spark, csv_path, delimiter)
     check_features(loaded, features)
     with ResultStore.for_job(spark, "analysis", output_dir).new_version() as version:
         # The text is parsed once. Every later step reads a few columns of the saved table.
@@ -41,7 +56,13 @@ def analyze_catalog(
         version.notes["model"] = model.to_dict()
         version.write("centres", centres_table(spark, model))
         assigned = version.write("assignments", assigned)
-        version.write("report", report_table(cluster_sample(assigned)))
+        sample = cluster_sample(assigned)
+        plot = {"request_id": F.lit(0).cast("bigint"), "x_axis": F.lit(x), "y_axis": F.lit(y)}
+        plot |= dict.fromkeys(centre_columns(FEATURES), F.lit(None).cast("double"))
+        scatter = with_centres(scatter_table(sample, features, x, y).withColumns(plot), model)
+        scatter = version.write("scatter", scatter)
+        version.write("report", report_table(scatter.select(*sample.columns)))
+        version.write("point_index", index_plots(scatter, features))
 
         series = version.write("yearly_series", catalog_trend(catalog))
         version.write("trend_line", trend_line(fit_trend(series)))

@@ -11,9 +11,11 @@ from shelfscope.operators.centres import centre_columns, with_centres
 from shelfscope.operators.clustering import DEFAULT_K, cluster_games
 from shelfscope.operators.drill_down import count_games_at_hovers, count_hovers, describe_points
 from shelfscope.operators.features import check_axes
+from shelfscope.operators.saved_plots import fit_plots, index_plots, trace_hovers
 from shelfscope.plans.segments import preset_clustering
 from shelfscope.schema import FEATURES, IDENTITY
 from shelfscope.sources.models import DEFAULT_MODEL, preset_model
+from shelfscope.sources.results import ResultStore
 from shelfscope.sources.tables import read_table
 from shelfscope.workspace import checkpoint
 
@@ -83,6 +85,35 @@ def cluster_and_drill_down(
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
 
 
+def drill_down_saved_fit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fit and save the plot of each valid request, then trace the hovers on the saved plots.
+
+    Saves ``models`` with their features and axes, the ``scatter`` table and the ``point_index``.
+    Returns what :func:`hovers_on_saved_plots` finds in them.
+    """
+    store = ResultStore.for_job(spark, "saved_plots", output_dir)
+    models, scatter = fit_plots(
+        read_table(spark, data_dir, "cluster_requests"), read_table(spark, data_dir, "games")
+    )
+    with store.new_version() as version:
+        version.write("models", models)
+        version.write("point_index", index_plots(version.write("scatter", scatter)))
+    return hovers_on_saved_plots(store, read_table(spark, data_dir, "hover_events"))
+
+
+def hovers_on_saved_plots(store: ResultStore, hovers: DataFrame) -> DataFrame:
+    """Answer hovers from saved plots, without the catalog and without a fit.
+
+    One row per plot and plotted game, with its centre and coordinates, the game that is shown at
+    its point, that game's ``label``, and the number of ``hovers`` there.
+    """
+    traced = trace_hovers(store.read("point_index"), hovers)
+    drawn = ["request_id", "row_no", "prediction", *centre_columns(FEATURES), "x", "y"]
+    return store.read("scatter").select(*drawn).join(traced, ["request_id", "row_no"])
+
+
 def point_index(
     spark: SparkSession,
     data_dir: str,

@@ -23,7 +23,8 @@ def csv_path(spark, tmp_path_factory):
         ("lookup", "007 --columns name price", "|Eta|9900|"),
         ("cluster", "-k 3 --method stable", "|Delta|1999|500|50|Cluster3|19.99|500.0|"),
         ("cluster", "--features price", "|4.99|4.99|"),
-        ("trend", "--plausible-years", "|2020|0|0.5|"),
+        ("trend", "--plausible-years", "|point|2|2020.0|0.0|"),
+        ("trend", "", "|line|99|2023.0|3.7"),
     ],
 )
 def test_exploring_a_csv_catalog(csv_path, capsys, command, options, printed):
@@ -31,9 +32,11 @@ def test_exploring_a_csv_catalog(csv_path, capsys, command, options, printed):
     assert printed in capsys.readouterr().out.replace(" ", "")
 
 
-def test_analyze_saves_its_results(spark, csv_path, tmp_path):
+def test_analyze_saves_its_results_for_later_hovers(spark, csv_path, tmp_path, capsys):
     main(["analyze", csv_path, str(tmp_path), "-k", "3"])
     assert ResultStore(spark, str(tmp_path)).read("centres").count() == 3
+    main(["hover", str(tmp_path), "19.99", "520"])
+    assert "Epsilon" in capsys.readouterr().out
 
 
 def test_import_saves_the_catalog(spark, csv_path, tmp_path):
