@@ -1,6 +1,5 @@
 """Saving and loading clustering models."""
 
-import logging
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +16,6 @@ DEFAULT_MODEL = "k5"
 # Centres become constants in query plans, so only so many may be loaded at once.
 MAX_CENTRES = 1_000
 
-_log = logging.getLogger(__name__)
-
 
 def models_from_table(centres: DataFrame) -> dict[str, ClusterModel]:
     """The models in a table with one row per centre, by name in code point order."""
@@ -30,11 +27,14 @@ def models_from_table(centres: DataFrame) -> dict[str, ClusterModel]:
 
 
 def preset_model(spark: SparkSession, data_dir: str, name: str = DEFAULT_MODEL) -> ClusterModel:
-    """One model of the ``preset_centres`` table. An unknown name gives a model without centres."""
-    centres = read_table(spark, data_dir, "preset_centres").where(F.col("model_name") == name)
-    models = models_from_table(centres)
-    if name not in models:
-        _log.warning("preset_centres holds no model named %r, so no row gets a cluster", name)
+    """One model of the ``preset_centres`` table. A name that is not among its models is refused.
+
+    An empty table gives a model without centres, which assigns no rows.
+    """
+    centres = read_table(spark, data_dir, "preset_centres")
+    models = models_from_table(centres.where(F.col("model_name") == name))
+    if not models and not centres.isEmpty():
+        raise ValueError(f"preset_centres holds no model named {name!r}")
     return models.get(name, ClusterModel(FEATURES, {}))
 
 

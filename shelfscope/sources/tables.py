@@ -36,17 +36,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = 256 * 2**30
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 256 * 2**30
 ) -> DataFrame:
     """One input table as a stream of the files that it has now and gains later.
 
-    ``batch_bytes`` cuts a backlog into batches, so that a stop loses little work. With ``None``
-    each batch takes every file that has arrived.
+    ``batch_bytes`` cuts a backlog into batches, so that a stop loses little work.
     """
     if not Folder(spark, f"{data_dir}/{name}.parquet").exists():
         raise FileNotFoundError(f"there is no table {name}.parquet in {data_dir}")
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # A stream refuses the path of a single file, but takes a pattern for a file or a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

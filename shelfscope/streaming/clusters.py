@@ -12,19 +12,20 @@ from shelfscope.model import ClusterModel
 from shelfscope.operators.centres import assign_clusters
 from shelfscope.operators.cluster_stats import with_distance
 from shelfscope.operators.migrations import cluster_moves, standings, usable_updates
-from shelfscope.operators.skew import prefilter
 from shelfscope.plans.stored_catalog import REWRITE_EVERY
 from shelfscope.sources.models import DEFAULT_MODEL, preset_model
-from shelfscope.sources.small import small_frame
+from shelfscope.sources.results import ResultStore
 from shelfscope.sources.tables import stream_table
+from shelfscope.streaming.landing import landed_updates, start_landing
 from shelfscope.streaming.running import (
     UNTIL_CAUGHT_UP,
     Trigger,
     append_to_table,
     appended_table,
+    bind_model,
     for_each_batch,
-    is_replay,
     once_per_id,
+    standing_steps,
     stored_or_empty,
     stream_store,
 )
@@ -41,12 +42,16 @@ _ACTIVITY_SCHEMA = (
 _MOVES_SCHEMA = (
     "update_id bigint, appid bigint, changed_at timestamp, from_prediction int, to_prediction int"
 )
+_STANDINGS_SCHEMA = (
+    "appid bigint, changed_at timestamp, received_at timestamp, update_id bigint, prediction int"
+)
 
 
 def start_assignments(
     updates: DataFrame, model: ClusterModel, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Append each arriving update's cluster and its distance to the centre."""
+    bind_model(updates.sparkSession, folder, model)
     fresh = once_per_id(usable_updates(updates, model, "appid", "changed_at"), "update_id")
     assigned = with_distance(assign_clusters(fresh, model))
     return append_to_table(assigned.drop("squared_distance", *model.features), folder, trigger)
@@ -76,6 +81,7 @@ def start_daily_activity(
 
     No day is ever closed, so an update that is weeks late still counts for its own day.
     """
+    bind_model(updates.sparkSession, folder, model)
     store = stream_store(updates.sparkSession, folder)
 
     def save_activity(activity: DataFrame, batch_id: int) -> None:
@@ -114,38 +120,40 @@ def stream_daily_cluster_activity(
     return stored_or_empty(stream_store(spark, folder), "activity", _ACTIVITY_SCHEMA)
 
 
-def start_move_notices(
-    updates: DataFrame,
-    model: ClusterModel,
-    folder: str,
-    trigger: Trigger = UNTIL_CAUGHT_UP,
-    rewrite_every: int = REWRITE_EVERY,
-) -> StreamingQuery:
-    """Append to ``moves`` whenever an update takes an app to another cluster.
-
-    Batches must follow the order of ``received_at``; within a batch any order will do.
+def notice_moves(
+    spark: SparkSession, model: ClusterModel, folder: str, rewrite_every: int = REWRITE_EVERY
+) -> DataFrame:
+    """Raise the notices for the updates that have landed in a folder, and return all notices.
 
-    What is known of each app is kept in a table, because Spark's keyed state would hand all
-    updates of a busy app to one task. A batch saves the ``standings`` of its own apps in the same
-    version as its moves, and every ``rewrite_every`` batches ``all_standings`` replaces the pile.
+    Each call adds a step that saves its ``moves``, and the ``standings`` of its apps for the steps
+    to come. That is a table, because Spark's keyed state would hand a busy app to one task. If an
+    update lands out of order, the steps that it precedes are redone. Every ``rewrite_every`` steps
+    are folded into one. This can be called while the landing stream runs.
     """
-    store = stream_store(updates.sparkSession, folder)
-
-    def notice_moves(batch: DataFrame, batch_id: int) -> None:
-        if is_replay(store, batch_id):
-            return
-        known = standings(batch).limit(0)
-        for stored in store.versions_since("all_standings"):
-            table = "all_standings" if "all_standings" in stored.tables else "standings"
-            known = known.unionByName(stored.read(table))
-        with store.new_version(batch_id=batch_id) as version:
-            latest = version.write("standings", standings(batch))
-            version.write("moves", cluster_moves(batch, prefilter(known, latest, "appid")))
-            if (batch_id + 1) % rewrite_every == 0:
-                version.write("all_standings", standings(known.unionByName(latest)))
-
-    usable = usable_updates(updates, model, "appid", "changed_at", "received_at")
-    return for_each_batch(assign_clusters(usable, model), notice_moves, folder, trigger)
+    store, landed = stream_store(spark, folder), landed_updates(spark, folder, model)
+    total = landed.count()
+
+    def after(mark: int) -> DataFrame:
+        return landed.where(F.col("received_at") > F.timestamp_micros(F.lit(mark)))
+
+    steps = standing_steps(store, lambda mark: total - after(mark).count())
+    pending = after(steps[-1]["mark"]) if steps else landed
+    (mark,) = pending.agg(F.unix_micros(F.max("received_at"))).first()
+    if mark is not None:
+        pending = assign_clusters(pending, model)
+        known = _from_steps(store, steps, "standings", _STANDINGS_SCHEMA)
+        latest = standings(pending)
+        moves = cluster_moves(pending, known.join(latest, "appid", "semi") if steps else None)
+        if len(steps) + 1 >= rewrite_every:
+            latest = standings(known.unionByName(latest))
+            moves = moves.unionByName(_from_steps(store, steps, "moves", _MOVES_SCHEMA))
+            steps = []
+        with store.new_version() as version:
+            version.write("standings", latest)
+            version.write("moves", moves)
+            steps.append({"mark": mark, "rows": total, "version": version.folder.name})
+            version.notes["steps"] = steps
+    return _from_steps(store, steps, "moves", _MOVES_SCHEMA)
 
 
 def stream_cluster_moves(
@@ -158,11 +166,14 @@ def stream_cluster_moves(
 
     One row per update that moved its app. Updates count in the order they were received, and one
     that happened before the last counted one is ignored. An app's first update moves nothing.
+    Files may arrive in any order.
     """
     folder = job_folder(spark, "stream_cluster_moves", output_dir)
     model = preset_model(spark, data_dir, model_name)
-    # The files of a backlog are in no order of time, so they have to be ordered in one batch.
-    updates = stream_table(spark, data_dir, "game_updates", batch_bytes=None)
-    start_move_notices(updates, model, folder).awaitTermination()
-    store = stream_store(spark, folder)
-    return store.read_appended("moves") if store.latest() else small_frame(spark, [], _MOVES_SCHEMA)
+    start_landing(stream_table(spark, data_dir, "game_updates"), model, folder).awaitTermination()
+    return notice_moves(spark, model, folder)
+
+
+def _from_steps(store: ResultStore, steps: list[dict], table: str, schema: str) -> DataFrame:
+    paths = [f"{store.folder.path}/{step['version']}/{table}" for step in steps]
+    return store.spark.read.schema(schema).parquet(*paths)

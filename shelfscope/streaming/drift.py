@@ -1,103 +1,41 @@
 """Online k-means: centres that follow the stream of updates, one step per calendar month."""
 
-from __future__ import annotations
-
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from shelfscope.functions.dates import month_number, utc_date
 from shelfscope.model import ClusterFit, ClusterModel
 from shelfscope.operators.centres import centre_fields
-from shelfscope.operators.migrations import usable_updates
-from shelfscope.operators.weighted import GroupedPoints, distinct_points
+from shelfscope.operators.weighted import WEIGHT, GroupedPoints
 from shelfscope.sources.models import DEFAULT_MODEL, preset_model
-from shelfscope.sources.results import ResultStore
 from shelfscope.sources.small import collect_at_most, small_frame
 from shelfscope.sources.tables import stream_table
-from shelfscope.streaming.running import (
-    UNTIL_CAUGHT_UP,
-    Trigger,
-    for_each_batch,
-    is_replay,
-    once_per_id,
-    stream_store,
-)
+from shelfscope.streaming.landing import landed_updates, start_landing
+from shelfscope.streaming.running import standing_steps, stream_store
 from shelfscope.workspace import job_folder
 
 _MAX_MONTHS = 12 * 9_999
-_POINTS_PER_TASK = 100_000
 
 
-@dataclass(frozen=True)
-class Progress:
-    """How far the stream has come.
+def take_monthly_steps(spark: SparkSession, start: ClusterModel, folder: str) -> ClusterFit:
+    """Move a model's centres along with the updates that have landed in a folder.
 
-    ``fit`` has the centres that the open ``month`` began with, and the totals of all updates so
-    far. Keeping those centres lets a month that spans several batches count as one step.
-    ``batch_id`` is the last batch begun, and ``done_through`` its last month that was taken in.
+    The updates received in one UTC month go to the nearest centre as it stood when the month began.
+    Each centre then becomes the mean of all updates that it ever got. Every step is saved, with the
+    centres as the store's model, and work starts at the earliest month that has new updates. This
+    can be called while the landing stream runs.
     """
-
-    fit: ClusterFit
-    month: int = 0
-    batch_id: int = -1
-    done_through: int = 0
-
-    @classmethod
-    def load(cls, store: ResultStore, start: ClusterModel) -> Progress:
-        """The saved progress, or that of a stream that has not begun."""
-        saved = store.latest()
-        if saved is None:
-            return cls(ClusterFit(start, {}))
-        fit, notes = ClusterFit.from_dict(saved.notes["fit"]), saved.notes
-        return cls(fit, notes["month"], notes["batch_id"], notes["done_through"])
-
-    def save(self, store: ResultStore) -> None:
-        """Save the progress, and the centres as they now stand as the store's model."""
-        store.save_notes(
-            fit=self.fit.to_dict(),
-            model=self.fit.moved().to_dict(),
-            month=self.month,
-            batch_id=self.batch_id,
-            done_through=self.done_through,
-        )
-
-    def advance(self, by_month: GroupedPoints, batch_id: int, month: int) -> Progress:
-        """Take in one batch's points of one month. Those of a closed month join the open one."""
-        model = self.fit.moved() if month > self.month else self.fit.model
-        added = by_month.measure({month: model})[month].totals
-        totals = {no: cluster + added[no] for no, cluster in self.fit.totals.items()}
-        return Progress(ClusterFit(model, totals), max(month, self.month), batch_id, month)
-
-
-def start_drifting_centres(
-    updates: DataFrame, start: ClusterModel, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP
-) -> StreamingQuery:
-    """Move a model's centres along with the updates, by the UTC month in which they are received.
-
-    A month's updates go to the nearest centre as it stood when the month began. Each centre then
-    becomes the mean of all updates that it ever got. Progress is saved after each month of each
-    batch, so a replayed batch skips the months that are done.
-    """
-    store = stream_store(updates.sparkSession, folder)
-
-    def take_steps(batch: DataFrame, batch_id: int) -> None:
-        points = distinct_points(batch, ["month", *start.features])
-        # A stateful stream runs without adaptive execution, so nothing merges tiny partitions.
-        points = points.coalesce(1 + points.count() // _POINTS_PER_TASK)
-        by_month = GroupedPoints(points, "month", start.features, start.k)
-        progress = Progress.load(store, start)
-        done_through = progress.done_through if is_replay(store, batch_id) else 0
-        for (month,) in collect_at_most(points.select("month").distinct(), _MAX_MONTHS, "months"):
-            if month > done_through:
-                progress = progress.advance(by_month, batch_id, month)
-                progress.save(store)
-
-    fresh = once_per_id(usable_updates(updates, start, "received_at"), "update_id")
-    month = month_number(utc_date(F.col("received_at")))
-    return for_each_batch(fresh.withColumn("month", month), take_steps, folder, trigger)
+    store, landed = stream_store(spark, folder), landed_updates(spark, folder, start)
+    sizes = dict(collect_at_most(landed.groupBy("month").count(), _MAX_MONTHS, "months"))
+    steps = standing_steps(store, lambda mark: sum(sizes[each] for each in sizes if each <= mark))
+    fit = ClusterFit.from_dict(steps[-1]["fit"]) if steps else ClusterFit(start, {})
+    for month in sorted(sizes)[len(steps) :]:
+        model = fit.moved()
+        points = landed.where(F.col("month") == month).withColumn(WEIGHT, F.lit(1))
+        added = GroupedPoints(points, "month", start.features, start.k).measure({month: model})
+        fit = ClusterFit(model, {no: old + added[month].totals[no] for no, old in fit.totals.items()})
+        steps.append({"mark": month, "rows": fit.rows, "fit": fit.to_dict()})
+        store.save_notes(steps=steps, model=fit.moved().to_dict())
+    return fit
 
 
 def stream_kmeans(
@@ -108,15 +46,13 @@ def stream_kmeans(
 ) -> DataFrame:
     """Let a preset model follow the updates that have arrived, which spares a full refit.
 
-    One row per centre, with the number of updates that it has taken in.
+    One row per centre, with the number of updates that it has taken in. Files may arrive in any
+    order.
     """
     folder = job_folder(spark, "stream_kmeans", output_dir)
     start = preset_model(spark, data_dir, model_name)
-    # The files of a backlog are in no order of time, so they have to be ordered in one batch.
-    updates = stream_table(spark, data_dir, "game_updates", batch_bytes=None)
-    start_drifting_centres(updates, start, folder).awaitTermination()
-
-    fit = Progress.load(stream_store(spark, folder), start).fit
+    start_landing(stream_table(spark, data_dir, "game_updates"), start, folder).awaitTermination()
+    fit = take_monthly_steps(spark, start, folder)
     rows = [(no, fit.totals[no].members, *centre) for no, centre in fit.moved().centres.items()]
     schema = f"centre_no int, members bigint, {centre_fields(start.features)}"
     return small_frame(spark, rows, schema)

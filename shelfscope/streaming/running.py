@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from shelfscope.model import ClusterModel
 from shelfscope.sources.folders import Folder
+from shelfscope.sources.models import load_model, save_model
 from shelfscope.sources.results import ResultStore
 from shelfscope.sources.small import small_frame
 
@@ -41,10 +43,27 @@ def once_per_id(stream: DataFrame, id_col: str) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_col])
 
 
+def bind_model(spark: SparkSession, folder: str, model: ClusterModel) -> None:
+    """Tie the stream in a folder to its model, before it reads anything.
+
+    Without centres it would pass over its input for good, and with others it would mix two models.
+    """
+    if not model.centres:
+        raise ValueError("a stream cannot start with a model that has no centres")
+    store = ResultStore(spark, f"{folder}/model")
+    if store.latest() is None:
+        save_model(model, store)
+    elif load_model(store) != model:
+        raise ValueError(f"the stream in {folder} began with other centres")
+
+
 def append_to_table(
     rows: DataFrame, folder: str, trigger: Trigger, partition_by: Sequence[str] = ()
 ) -> StreamingQuery:
     """Append a stream to the folder's Parquet table. Spark's file sink adds each batch once."""
+    home = Folder(rows.sparkSession, folder)
+    if (home / "table/_spark_metadata").names() and not (home / "checkpoint").exists():
+        raise _lost_checkpoint(f"{folder}/table")
     writer = rows.writeStream.format("parquet").option("path", f"{folder}/table")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -87,16 +106,34 @@ def is_replay(store: ResultStore, batch_id: int) -> bool:
     latest = store.latest()
     saved_id = latest.notes.get("batch_id", -1) if latest else -1
     if saved_id > batch_id:
-        raise RuntimeError(f"{store.folder.path} is ahead of its checkpoint; restore or drop both")
+        raise _lost_checkpoint(store.folder.path)
     return saved_id == batch_id
 
 
+def standing_steps(store: ResultStore, rows_through: Callable[[int], int]) -> list[dict]:
+    """Those saved ``steps`` over an appended table that no late row has overtaken.
+
+    A step covers the rows up to its ``mark`` in time, and notes how many ``rows`` that made.
+    ``rows_through`` says how many there are now.
+    """
+    latest = store.latest()
+    steps = latest.notes["steps"] if latest else []
+    while steps and (rows := rows_through(steps[-1]["mark"])) != steps[-1]["rows"]:
+        if rows < steps.pop()["rows"]:
+            raise _lost_checkpoint(store.folder.path)
+    return steps
+
+
 def stored_or_empty(store: ResultStore, table: str, schema: str) -> DataFrame:
     """A stream's stored table in the columns of ``schema``; no rows before the first batch."""
     empty = small_frame(store.spark, [], schema)
     return store.read(table).select(*empty.columns) if store.latest() else empty
 
 
+def _lost_checkpoint(path: str) -> RuntimeError:
+    return RuntimeError(f"{path} is ahead of its checkpoint; restore or drop both")
+
+
 def _start(
     spark: SparkSession, writer: DataStreamWriter, folder: str, trigger: Trigger
 ) -> StreamingQuery:

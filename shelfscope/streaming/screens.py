@@ -21,6 +21,7 @@ from shelfscope.streaming.running import (
     Trigger,
     append_to_table,
     appended_table,
+    bind_model,
     for_each_batch,
     is_replay,
     once_per_id,
@@ -80,6 +81,7 @@ def start_cluster_plot(
     table is all the state there is.
     """
     check_axes(model.features, x, y)
+    bind_model(games.sparkSession, folder, model)
     store = stream_store(games.sparkSession, folder)
 
     def update_plot(batch: DataFrame, batch_id: int) -> None:
@@ -129,6 +131,7 @@ def start_hover_answers(
     The plot's ``index`` is saved at the first start. No batch scans the catalog, and hovers before
     and after a restart are answered from the same plot.
     """
+    bind_model(hovers.sparkSession, folder, model)
     store = stream_store(hovers.sparkSession, folder)
     if store.latest() is None:
         sample = plotted_games(catalog, model)

@@ -1,7 +1,9 @@
 """Streams end in the same result whatever the batches, and wherever they are stopped."""
 
 import random
+import shutil
 from collections.abc import Callable
+from inspect import signature
 from itertools import groupby
 from pathlib import Path
 from typing import NamedTuple
@@ -9,6 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pytest
 
+from shelfscope.model import ClusterModel
 from shelfscope.operators.changes import live_apps
 from shelfscope.plans.ingest_sql import LOADED_CATALOG, PARSED_RECORDS
 from shelfscope.plans.stored_catalog import StoredCatalog
@@ -16,6 +19,7 @@ from shelfscope.schema import FEATURES
 from shelfscope.sources.models import preset_model
 from shelfscope.sources.tables import read_table, stream_table
 from shelfscope.streaming import catalog, clusters, drift, results_sql, screens
+from shelfscope.streaming.landing import start_landing
 from shelfscope.streaming.running import stream_store
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.support.kmeans_laws import matrix, nearest
@@ -36,7 +40,7 @@ APPENDING = [
     Stream(screens.stream_describe_points, "hover_events", results_sql.HOVER_ANSWERS),
     Stream(clusters.stream_assign_clusters, "game_updates", results_sql.UPDATES_WITH_CLUSTER),
 ]
-IN_TIME_ORDER = [
+ORDER_DEPENDENT = [
     Stream(clusters.stream_cluster_moves, "game_updates", results_sql.CLUSTER_MOVES),
     Stream(drift.stream_kmeans, "game_updates", None),
 ]
@@ -45,9 +49,10 @@ VERSIONED = [
     Stream(screens.stream_release_trend, "games", results_sql.CURRENT_TREND),
     Stream(screens.stream_cluster_sample, "games", results_sql.CURRENT_PLOT),
     Stream(clusters.stream_daily_cluster_activity, "game_updates", results_sql.DAILY_ACTIVITY),
-    *IN_TIME_ORDER,
+    *ORDER_DEPENDENT,
 ]
 STREAMS = APPENDING + VERSIONED
+WITH_MODEL = [stream for stream in STREAMS if "model_name" in signature(stream.job).parameters]
 
 
 def for_each(streams):
@@ -86,8 +91,6 @@ def prepare_arrivals(stream: Stream, source_dir: str, data_dir: Path, parts: int
         add_file(data_dir, name, read_rows(source_dir, name))
     rows = read_rows(source_dir, stream.table)
     random.Random(1).shuffle(rows)
-    if stream in IN_TIME_ORDER:
-        rows.sort(key=lambda row: (row["received_at"], row["update_id"]))
     cuts = [len(rows) * no // parts for no in range(parts + 1)]
     arrivals = [rows[start:end][::-1] for start, end in zip(cuts, cuts[1:])]
     if stream.table in ("game_updates", "hover_events"):
@@ -135,32 +138,32 @@ def test_a_stop_in_the_middle_of_a_batch_does_no_harm(spark, awkward_dir, tmp_pa
 
 def test_running_streams_fold_their_batches_into_full_tables(spark, awkward_dir, tmp_path):
     data_dir, upserts, notices = tmp_path / "in", str(tmp_path / "a"), str(tmp_path / "b")
-    arrivals = prepare_arrivals(IN_TIME_ORDER[0], awkward_dir, data_dir, parts=5)
+    arrivals = prepare_arrivals(ORDER_DEPENDENT[0], awkward_dir, data_dir, parts=5)
     add_file(data_dir, "game_updates", arrivals[0])
     updates = stream_table(spark, str(data_dir), "game_updates")
     games, model = read_table(spark, awkward_dir, "games"), preset_model(spark, awkward_dir)
     options = {"trigger": {"processingTime": "0 seconds"}, "rewrite_every": 2}
     queries = [
         catalog.start_upserts(updates, games, upserts, **options),
-        clusters.start_move_notices(updates, model, notices, **options),
+        start_landing(updates, model, notices, options["trigger"]),
     ]
     try:
         for rows in [*arrivals[1:], None]:
             for query in queries:
                 query.processAllAvailable()
+            moves = clusters.notice_moves(spark, model, notices, rewrite_every=2)
             if rows:
                 add_file(data_dir, "game_updates", rows)
     finally:
         for query in queries:
             query.stop()
 
-    upserts, notices = stream_store(spark, upserts), stream_store(spark, notices)
+    upserts = stream_store(spark, upserts)
     assert len(upserts.versions_since("catalog")) == 2
-    assert len(notices.versions_since("all_standings")) == 2
     columns = run_sql(awkward_dir, results_sql.UPSERTED_CATALOG).column_names
     current = live_apps(StoredCatalog(upserts).current()).select(*columns)
     assert_matches_sql(current, awkward_dir, results_sql.UPSERTED_CATALOG)
-    assert_matches_sql(notices.read_appended("moves"), awkward_dir, results_sql.CLUSTER_MOVES)
+    assert_matches_sql(moves, awkward_dir, results_sql.CLUSTER_MOVES)
 
 
 def test_loading_keeps_all_columns_and_the_text_of_malformed_records(spark, awkward_dir, tmp_path):
@@ -180,20 +183,64 @@ def test_a_stream_sizes_its_own_state_and_leaves_the_session_as_it_was(spark, sa
     assert state.numShufflePartitions == 1 and "rocksdbGetCount" in state.customMetrics
 
 
-@for_each(IN_TIME_ORDER)
-def test_a_missing_model_gives_no_rows(spark, awkward_dir, stream):
-    assert stream.job(spark, awkward_dir, model_name="missing").isEmpty()
+def test_updates_in_order_only_add_steps_which_are_folded_in_time(spark, sample_dir, tmp_path):
+    rows = sorted(read_rows(sample_dir, "game_updates"), key=lambda row: row["received_at"])
+    model, folder, steps = preset_model(spark, sample_dir), str(tmp_path / "out"), []
+    for part in np.array_split(rows, 4):
+        add_file(tmp_path, "game_updates", [*part, rows[0]])
+        updates = stream_table(spark, str(tmp_path), "game_updates")
+        start_landing(updates, model, folder).awaitTermination()
+        moves = clusters.notice_moves(spark, model, folder, rewrite_every=3)
+        steps.append(len(stream_store(spark, folder).latest().notes["steps"]))
+    assert steps == [1, 2, 1, 2]
+    assert_matches_sql(moves, sample_dir, results_sql.CLUSTER_MOVES)
 
 
-@for_each(IN_TIME_ORDER)
+@for_each(ORDER_DEPENDENT)
+def test_the_middle_of_the_updates_may_come_last_and_in_several_batches(
+    spark, sample_dir, tmp_path, stream
+):
+    rows = sorted(read_rows(sample_dir, "game_updates"), key=lambda row: row["received_at"])
+    first, middle, last = map(list, np.array_split(rows, 3))
+    data_dir, folder = str(tmp_path / "in"), str(tmp_path / "out")
+    add_file(data_dir, "preset_centres", read_rows(sample_dir, "preset_centres"))
+    for part in (first, last):
+        add_file(data_dir, "game_updates", part)
+        stream.job(spark, data_dir, folder)
+    for part in (middle[::2], middle[1::2]):
+        add_file(data_dir, "game_updates", part)
+    updates = stream_table(spark, data_dir, "game_updates", batch_bytes=1)
+    start_landing(updates, preset_model(spark, data_dir), folder).awaitTermination()
+    assert_final_result(stream, stream.job(spark, data_dir, folder), sample_dir)
+
+
+@for_each(WITH_MODEL)
+def test_a_stream_is_tied_to_its_model(spark, awkward_dir, tmp_path, stream):
+    with pytest.raises(ValueError, match="no model named 'K5'"):
+        stream.job(spark, awkward_dir, str(tmp_path), model_name="K5")
+    assert_final_result(stream, stream.job(spark, awkward_dir, str(tmp_path)), awkward_dir)
+    with pytest.raises(ValueError, match="other centres"):
+        stream.job(spark, awkward_dir, str(tmp_path), model_name="k2")
+
+
+def test_no_stream_starts_without_centres(spark, awkward_dir, tmp_path):
+    updates = stream_table(spark, awkward_dir, "game_updates")
+    with pytest.raises(ValueError, match="no centres"):
+        clusters.start_assignments(updates, ClusterModel(FEATURES, {}), str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
+@for_each(ORDER_DEPENDENT)
 def test_results_that_are_ahead_of_the_checkpoint_stop_the_stream(
-    spark, awkward_dir, tmp_path, stream
+    spark, awkward_dir, empty_dir, tmp_path, stream
 ):
     stream.job(spark, awkward_dir, str(tmp_path / "a"))
     notes = stream_store(spark, str(tmp_path / "a")).latest().notes
-    stream_store(spark, str(tmp_path / "b")).save_notes(**notes | {"batch_id": 3})
-    with pytest.raises(Exception, match="ahead of its checkpoint"):
-        stream.job(spark, awkward_dir, str(tmp_path / "b"))
+    stream_store(spark, str(tmp_path / "b")).save_notes(**notes)
+    shutil.copytree(tmp_path / "a" / "table", tmp_path / "c" / "table")
+    for folder in "bc":
+        with pytest.raises(RuntimeError, match="ahead of its checkpoint"):
+            stream.job(spark, empty_dir, str(tmp_path / folder))
 
 
 def test_a_large_backlog_is_cut_into_batches(spark, awkward_dir, tmp_path):
