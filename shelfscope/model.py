@@ -105,12 +105,12 @@ class ClusterFit:
             return 0.0
         mean = reduce(operator.add, used.values()).mean
         return sum(
-            cluster.members * (self.variance(no) + math.dist(cluster.mean, mean) ** 2)
+            cluster.members * (self._variance(no) + math.dist(cluster.mean, mean) ** 2)
             for no, cluster in used.items()
         )
 
-    def variance(self, no: int) -> float:
-        """The mean squared distance of a cluster's members to their own mean."""
+    def _variance(self, no: int) -> float:
+        """A cluster's variance. This form is accurate for fitted centres, which lie near the mean."""
         cluster = self.totals[no]
         off_centre = math.dist(cluster.mean, self.model.centres[no]) ** 2
         return max(cluster.cost / cluster.members - off_centre, 0.0)

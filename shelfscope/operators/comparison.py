@@ -57,7 +57,7 @@ def model_quality(rows: DataFrame, models: Mapping[str, ClusterModel]) -> DataFr
 
     No two rows are compared. A row's mean squared distance to the members of a cluster equals its
     squared distance to their mean plus their variance, so one pass over the weighted points finds
-    the means and variances, and a second scores the points.
+    the means, a second the variances, and a third scores the points.
     """
     if not models:
         return small_frame(rows.sparkSession, [], _QUALITY_SCHEMA)
@@ -91,7 +91,8 @@ def _silhouettes(grouped: GroupedPoints, fits: Mapping[int, ClusterFit]) -> dict
         mean = [shape["mean"][axis] for axis in range(len(grouped.features))]
         return squared_distance(grouped.features, mean) + shape["variance"]
 
-    shapes = {key: [_shape(fit, no) for no in fit.model.centres] for key, fit in fits.items()}
+    assigned = grouped.assigned({key: fit.model for key, fit in fits.items()})
+    shapes = _shapes(assigned, grouped, fits)
     place = F.col("place")
     members = F.col("shapes")[place]["members"]
     # The row itself is one of the members, at distance 0. A row that is alone gets null.
@@ -99,8 +100,7 @@ def _silhouettes(grouped: GroupedPoints, fits: Mapping[int, ClusterFit]) -> dict
     other = F.array_min(F.filter("distances", lambda _, other_place: other_place != place))
     score = F.try_divide(F.col("other") - F.col("own"), F.greatest("own", "other"))
     scores = (
-        grouped.assigned({key: fit.model for key, fit in fits.items()})
-        .withColumn("shapes", constant_map(shapes, _SHAPES_TYPE)[F.col(grouped.key)])
+        assigned.withColumn("shapes", constant_map(shapes, _SHAPES_TYPE)[F.col(grouped.key)])
         .withColumn("distances", F.transform("shapes", mean_distance_to))
         .withColumns({"own": own, "other": other})
         .groupBy(grouped.key)
@@ -109,8 +109,21 @@ def _silhouettes(grouped: GroupedPoints, fits: Mapping[int, ClusterFit]) -> dict
     return dict(scores.collect())
 
 
-def _shape(fit: ClusterFit, no: int) -> dict | None:
-    cluster = fit.totals[no]
-    if not cluster.members:
-        return None
-    return {"members": cluster.members, "mean": cluster.mean, "variance": fit.variance(no)}
+def _shapes(
+    assigned: DataFrame, grouped: GroupedPoints, fits: Mapping[int, ClusterFit]
+) -> dict[int, list[dict | None]]:
+    """The size, mean and variance of each model's clusters, in order; none for an empty one.
+
+    Variances are measured around the means. Derived from the cost, that of a tight cluster far from
+    its centre would be lost to rounding.
+    """
+    means = {key: list(fit.moved().centres.values()) for key, fit in fits.items()}
+    mean = constant_map(means, "array<array<double>>")[F.col(grouped.key)][F.col("place")]
+    to_mean = squared_distance(grouped.features, [mean[no] for no in range(len(grouped.features))])
+    measured = assigned.groupBy(grouped.key, "place").agg(
+        F.sum(WEIGHT), F.sum(to_mean * F.col(WEIGHT)) / F.sum(WEIGHT)
+    )
+    shapes = {key: [None] * fit.model.k for key, fit in fits.items()}
+    for key, place, members, variance in measured.collect():
+        shapes[key][place] = {"members": members, "mean": means[key][place], "variance": variance}
+    return shapes

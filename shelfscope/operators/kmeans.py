@@ -1,6 +1,5 @@
 """K-means with MLlib, over the weighted distinct points of the rows."""
 
-import logging
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
@@ -23,8 +22,6 @@ MIN_K = 2
 # How many fits of a batch share the cluster at a time.
 _PARALLEL_FITS = 8
 
-_log = logging.getLogger(__name__)
-
 
 class Setting(NamedTuple):
     """What to cluster on, and into how many clusters."""
@@ -135,5 +132,4 @@ def _fit_vectors(vectors: DataFrame, k: int, seed: int, wanted: int) -> KMeansMo
         model = estimator.setInitSteps(start_steps).fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) >= wanted:
             return model
-    _log.warning("no start gave %d clusters with members; keeping the last fit", wanted)
-    return model
+    raise RuntimeError(f"no start gave {wanted} clusters with members; try the stable method")

@@ -8,6 +8,7 @@ pass, and only their centres and totals leave the executors.
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import islice
+from math import frexp
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,7 +72,7 @@ def _grouped_points(
 ) -> Iterator[GroupedPoints]:
     grouped = usable_rows(rows, features).withColumn(_GROUP, group).dropna(subset=[_GROUP])
     with cached(distinct_points(grouped, [_GROUP, *features], *extras)) as points:
-        yield GroupedPoints(points, _GROUP, features, k, _exact_sum_type(points, features))
+        yield GroupedPoints(points, _GROUP, features, k, *_exact_summing(points, features))
 
 
 def _farthest_first(grouped: GroupedPoints, k: int) -> Models:
@@ -89,6 +90,8 @@ def _farthest_first(grouped: GroupedPoints, k: int) -> Models:
         for key, point in pick(grouped.assigned(models), farthest_then_first).items():
             if point not in models[key].centres.values():
                 models[key] = ClusterModel(features, {**models[key].centres, no: point})
+        if all(model.k <= no for model in models.values()):
+            break
     return models
 
 
@@ -102,13 +105,18 @@ def _iterate(grouped: GroupedPoints, start: Models) -> Iterator[dict[int, Cluste
         yield fits
 
 
-def _exact_sum_type(points: DataFrame, features: Sequence[str]) -> str:
-    """A type whose sums do not depend on the order of their terms, as those of doubles do.
+def _exact_summing(points: DataFrame, features: Sequence[str]) -> tuple[str, dict[str, float]]:
+    """A type and scales whose sums do not depend on the order of their terms, as doubles' do.
 
-    That is ``bigint`` where the sums fit, and otherwise a decimal, which is several times slower.
+    The type is ``bigint`` where the sums fit, and otherwise a decimal, which is several times
+    slower. A fractional feature is scaled by a power of two so that its largest value has 62 bits.
     """
-    if not all(isinstance(points.schema[name].dataType, IntegralType) for name in features):
-        return "decimal(28,9)"
-    sizes = [F.sum(F.abs(F.col(name).cast("double")) * F.col(WEIGHT)) for name in features]
-    largest = max(size or 0 for size in points.agg(*sizes).first())
-    return "bigint" if largest < 2**62 else "decimal(19,0)"
+    sizes = [F.abs(F.col(name).cast("double")) for name in features]
+    found = points.agg(*[F.array(F.max(size), F.sum(size * F.col(WEIGHT))) for size in sizes]).first()
+    scales = {
+        name: 2.0 ** min(62 - frexp(largest or 0)[1], 1023)
+        for name, (largest, _) in zip(features, found)
+        if not isinstance(points.schema[name].dataType, IntegralType)
+    }
+    fits = not scales and all((total or 0) < 2**62 for _, total in found)
+    return "bigint" if fits else "decimal(19,0)", scales

@@ -38,7 +38,8 @@ def distinct_points(
 
 def measure_fit(rows: DataFrame, model: ClusterModel, weight: str | None = None) -> ClusterFit:
     """Add up each cluster's members. With ``weight``, a row stands for that many rows."""
-    aggregates = _total_aggregates(model.features, F.col(weight) if weight else F.lit(1), "double")
+    values = [F.col(name) for name in model.features]
+    aggregates = _total_aggregates(values, F.col(weight) if weight else F.lit(1), "double")
     found = assign_clusters(rows, model).groupBy("prediction").agg(*aggregates).collect()
     totals = {no: ClusterTotals(members, cost, tuple(sums)) for no, members, cost, *sums in found}
     return ClusterFit(model, totals)
@@ -48,15 +49,24 @@ class GroupedPoints:
     """Weighted points in groups that each have a model of their own, all served by one pass.
 
     The integer column ``key`` names a point's group. No model may have more than ``k`` centres.
+    Features are summed as ``sum_type``, each after it is multiplied by its entry in ``scales``.
     """
 
     def __init__(
-        self, points: DataFrame, key: str, features: Sequence[str], k: int, sum_type: str = "double"
+        self,
+        points: DataFrame,
+        key: str,
+        features: Sequence[str],
+        k: int,
+        sum_type: str = "double",
+        scales: Mapping[str, float] | None = None,
     ) -> None:
         self.points, self.key, self.features = points, key, tuple(features)
+        self._scales = [(scales or {}).get(name, 1) for name in features]
+        scaled = [F.col(name) * scale for name, scale in zip(features, self._scales)]
         place, distance = nearest_point(features, points_in_array("_centres", k, len(features)))
         self._nearest = {"place": place, "squared_distance": distance}
-        self._totals = _total_aggregates(features, F.col(WEIGHT), sum_type)
+        self._totals = _total_aggregates(scaled, F.col(WEIGHT), sum_type)
 
     def assigned(self, models: Models) -> DataFrame:
         """The points of these groups, with their nearest centre's ``place`` in their model."""
@@ -71,10 +81,11 @@ class GroupedPoints:
         totals = defaultdict(dict)
         for key, place, members, cost, *sums in clusters.collect():
             centre_no = list(models[key].centres)[place]
-            totals[key][centre_no] = ClusterTotals(members, cost, tuple(map(float, sums)))
+            sums = tuple(float(total) / scale for total, scale in zip(sums, self._scales))
+            totals[key][centre_no] = ClusterTotals(members, cost, sums)
         return {key: ClusterFit(model, totals[key]) for key, model in models.items()}
 
 
-def _total_aggregates(features: Sequence[str], weight: Column, sum_type: str) -> list[Column]:
-    sums = [F.sum(F.col(name).cast(sum_type) * weight) for name in features]
+def _total_aggregates(values: Sequence[Column], weight: Column, sum_type: str) -> list[Column]:
+    sums = [F.sum(value.cast(sum_type) * weight) for value in values]
     return [F.sum(weight), F.sum(F.col("squared_distance") * weight), *sums]

@@ -5,13 +5,15 @@ import pytest
 from shelfscope.model import ClusterModel
 from shelfscope.operators.clustering import cluster_games
 from shelfscope.operators.features import fit_feature_pairs
+from shelfscope.operators.kmeans import fit_kmeans
+from shelfscope.operators.lloyd import fit_kmeans_stable
 from shelfscope.operators.neighbours import nearest_neighbours
 from shelfscope.operators.trend import forecast_trend, trend_line
 from shelfscope.plans import fitting, segments
 from shelfscope.schema import FEATURES
 from shelfscope.sources.results import ResultStore
 from tests.support.compare import rows_of
-from tests.support.tables import HANDFUL, frame, write_tables
+from tests.support.tables import HANDFUL, frame, games_at, write_tables
 
 
 @pytest.mark.parametrize(
@@ -57,3 +59,17 @@ def test_a_finished_warm_start_is_not_computed_again(spark, sample_dir, tmp_path
 def test_senseless_arguments_are_refused(spark, message, call):
     with pytest.raises(ValueError, match=message):
         call(frame(spark, "games", HANDFUL))
+
+
+@pytest.mark.parametrize("unit", [1e-10, 1e25])
+def test_the_stable_fit_separates_tiny_and_huge_fractions(spark, unit):
+    rows = spark.range(1, 5).selectExpr("id AS row_no", f"id * {unit}D AS size")
+    centres = fit_kmeans_stable(rows, ["size"], 2).centres
+    assert [at / unit for (at,) in centres.values()] == pytest.approx([1.5, 3.5])
+
+
+def test_a_fit_that_cannot_fill_its_clusters_says_so(spark):
+    # These prices differ as integers, but not as the doubles that are clustered.
+    games = frame(spark, "games", games_at([(2**60 + no,) for no in range(4)]))
+    with pytest.raises(RuntimeError, match="2 clusters with members"):
+        fit_kmeans(games, ["price"], 2)

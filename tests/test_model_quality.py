@@ -9,7 +9,7 @@ from shelfscope.plans.segments import cluster_model_quality
 from shelfscope.sources.tables import read_table
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.kmeans_laws import matrix, nearest, usable_games
-from tests.support.tables import read_rows
+from tests.support.tables import frame, games_at, read_rows
 
 
 def silhouette(points: np.ndarray, clusters: np.ndarray) -> float | None:
@@ -40,3 +40,10 @@ def test_models_on_different_features_are_not_compared(spark, sample_dir):
     models = {name: ClusterModel((name,), {0: (1,)}) for name in ("price", "ccu")}
     with pytest.raises(ValueError, match="same features"):
         model_quality(read_table(spark, sample_dir, "games"), models)
+
+
+def test_a_tight_cluster_far_from_its_centre_keeps_its_variance(spark):
+    middle = 10**9
+    games = frame(spark, "games", games_at([(middle + by,) for by in (-3, -2, -2, 1, 3, 4)]))
+    model = ClusterModel(("price",), {0: (0,), 1: (2 * middle,)})
+    assert model_quality(games, {"far": model}).first().silhouette == pytest.approx(0.857122)
