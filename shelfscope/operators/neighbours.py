@@ -3,12 +3,15 @@
 1. Rows on the same point have the same neighbours, and no row needs more than n others from one
    point. So each point asks once and offers at most n + 1 of its rows, however crowded it is.
 2. A sample cuts space into regions of similar population, small where the games are dense.
+   Regions that turn out too large are cut again, by tasks, until none is.
 3. Each point is searched for in its own region, which bounds the distance to its neighbours.
 4. The few points whose bound reaches into other regions are searched for there too.
 5. The answers are joined back to all rows.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +35,13 @@ REGION_POINTS = 50_000
 _SMALLEST_USEFUL_REGION = 4_000
 
 _SAMPLES_PER_REGION = 32
-_MAX_SAMPLES = 2_000_000
+# The most points that one tree is built from, and how far a region may exceed its planned size.
+_MAX_SAMPLES = 50_000
+_TOLERANCE = 4
 
-_FOUND_SCHEMA = "point array<double>, found array<struct<distance: double, row_no: bigint>>"
+_FOUND_SCHEMA = (
+    "region bigint, point array<double>, found array<struct<distance: double, row_no: bigint>>"
+)
 
 
 def nearest_neighbours(
@@ -43,7 +50,7 @@ def nearest_neighbours(
     """For each usable row, the ``n`` nearest other rows, or all others if there are fewer.
 
     Columns: ``row_no``, ``position`` from 1, ``neighbour_row_no`` and the Euclidean ``distance``.
-    ``region_points`` is about the most points that a region may hold.
+    ``region_points`` is the planned size of a region, and none has over four times as many.
     """
     if n < 1:
         raise ValueError("ask for at least one neighbour")
@@ -76,19 +83,22 @@ def nearest_neighbours(
 def _nearest_to_points(offered: DataFrame, width: int, n: int, region_points: int) -> DataFrame:
     """Each asking ``point``, with the ``n`` nearest offered rows ``found``, nearest first."""
     regions_within = _cut_regions(offered, width, region_points)
-    home = regions_within("point", F.lit(0.0))[0]
-    residents = offered.withColumn("region", home)
+    residents = checkpoint(offered.withColumn("region", regions_within("point", F.lit(0.0))[0]))
+    residents, recuts = _recut_large_regions(residents, width, max(region_points, n))
 
     reach = F.when(F.size("found") == n, F.array_max("found.distance")).otherwise(float("inf"))
-    at_home = checkpoint(
-        _search(residents.where("asks"), residents, width, n).withColumn(
-            "other_regions", F.array_remove(regions_within("point", reach), home)
-        )
+    others = F.array_remove(regions_within("point", reach), F.col("region"))
+    at_home = _search(residents.where("asks"), residents, width, n)
+    at_home = checkpoint(at_home.withColumns({"reach": reach, "other_regions": others}))
+    visits = at_home.select(
+        "point", "reach", F.col("region").alias("home"), F.explode("other_regions").alias("region")
     )
-    visits = at_home.withColumn("region", F.explode("other_regions"))
+    for recut in recuts:
+        visits = recut(visits)
     is_settled = F.size("other_regions") == 0
     merged = (
-        _search(visits, residents, width, n)
+        _search(visits.where("region != home"), residents, width, n)
+        .drop("region")
         .union(at_home.where(~is_settled).select("point", "found"))
         .groupBy("point")
         .agg(F.flatten(F.collect_list("found")))
@@ -116,6 +126,60 @@ def _cut_regions(offered: DataFrame, width: int, region_points: int) -> Callable
     return regions_within
 
 
+def _recut_large_regions(
+    residents: DataFrame, width: int, region_points: int
+) -> tuple[DataFrame, list[Callable[[DataFrame], DataFrame]]]:
+    """The residents in regions of bounded size, and the steps that lead other points to those."""
+    recuts = []
+    for level in count(1):
+        size = F.col("count")
+        large = residents.groupBy("region").count().where(size > _TOLERANCE * region_points)
+        if large.isEmpty():
+            return residents, recuts
+        rate = F.least(F.lit(_SAMPLES_PER_REGION / region_points), _MAX_SAMPLES / size)
+        shares = F.ceil(size / max(region_points, _MAX_SAMPLES)).alias("shares")
+        large = checkpoint(large.select("region", rate.alias("rate"), shares))
+        samples = checkpoint(
+            lookup_join(residents, large, ["region"], "row_no")
+            .where(random_fraction(F.col("row_no"), level) < F.col("rate"))
+            .select("region", "shares", "point")
+        )
+        recuts.append(partial(_recut, large.drop("rate"), samples, width))
+        residents = checkpoint(recuts[-1](residents.withColumn("reach", F.lit(0.0))).drop("reach"))
+
+
+def _recut(large: DataFrame, samples: DataFrame, width: int, points: DataFrame) -> DataFrame:
+    """Send the points of large regions to those of their parts that lie within ``reach``.
+
+    A region's points are shared among many tasks. Each builds the same tree from its sample.
+    """
+
+    def descend(placed: pa.Table, sample: pa.Table) -> pa.Table:
+        own, sampled = (
+            table["point"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+            for table in (placed, sample)
+        )
+        tree = kdtree.KdTree(sampled, _SAMPLES_PER_REGION)
+        rows, parts = tree.leaves_within(own, placed["reach"].to_numpy())
+        return placed.drop_columns("share").take(rows).append_column("part", pa.array(parts))
+
+    marked = lookup_join(points, large, ["region"], "point")
+    share = F.pmod(F.xxhash64("point"), F.col("shares")).alias("share")
+    every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")
+    copies = samples.selectExpr("region AS region", "point AS point", "shares")
+    copies = copies.select("region", "point", every_share)
+    return (
+        marked.dropna(subset="shares")
+        .select(*points.columns, share)
+        .groupBy("region", "share")
+        .cogroup(copies.groupBy("region", "share"))
+        .applyInArrow(descend, points.schema.toNullable().add("part", "long"))
+        .withColumn("region", F.xxhash64("region", "part"))
+        .drop("part")
+        .unionByName(marked.where("shares IS NULL").drop("shares"))
+    )
+
+
 def _search(asking: DataFrame, residents: DataFrame, width: int, n: int) -> DataFrame:
     """For each asking point and region, the ``n`` nearest residents of that region."""
 
@@ -130,9 +194,7 @@ def _search(asking: DataFrame, residents: DataFrame, width: int, n: int) -> Data
             ["distance", "row_no"],
         )
         starts = np.arange(len(queries) + 1) * indexes.shape[1]
-        return pa.table(
-            {"point": asked["point"], "found": pa.ListArray.from_arrays(starts, neighbours)}
-        )
+        return asked.append_column("found", pa.ListArray.from_arrays(starts, neighbours))
 
     # Fresh aliases keep the two sides apart, although they come from the same table.
     asked = asking.select(*[F.col(name).alias(name) for name in ("region", "point")])

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfscope.operators import kdtree
+from shelfscope.operators import kdtree, neighbours
 from shelfscope.operators.neighbours import nearest_neighbours
 from shelfscope.operators.sketches import crowded_points, yearly_distinct
 from shelfscope.plans import estimates
@@ -119,6 +119,20 @@ def test_neighbours_are_found_across_the_borders_of_small_regions(spark, data_di
     assert_exact_neighbours(result, usable_games(data_dir))
 
 
+def test_regions_stay_small_however_small_the_sample(spark, sample_dir, monkeypatch):
+    search, largest = neighbours._search, []
+
+    def measure_and_search(asking, residents, *settings):
+        largest.append(max(size for _, size in residents.groupBy("region").count().collect()))
+        return search(asking, residents, *settings)
+
+    monkeypatch.setattr(neighbours, "_MAX_SAMPLES", 100)
+    monkeypatch.setattr(neighbours, "_search", measure_and_search)
+    result = nearest_neighbours(read_table(spark, sample_dir, "games"), FEATURES, 5, region_points=40)
+    assert_exact_neighbours(result, usable_games(sample_dir))
+    assert max(largest) <= 4 * 40
+
+
 @pytest.mark.parametrize(
     "points",
     [[(1, 1, 1)], [(1, 1, 1), (1, 1, 1), (4, 5, 1)], [(0, 0, 0)] * 300 + [(0, 10**12, 0)]],
