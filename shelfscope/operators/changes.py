@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.dates import release_year
 from shelfscope.operators.lookups import first_per_app
-from shelfscope.operators.skew import last_per_key, prefilter, split_by_keys
+from shelfscope.operators.skew import last_per_key, split_by_keys
 from shelfscope.operators.timelines import Timelines
 from shelfscope.schema import FEATURES
 
@@ -39,23 +39,25 @@ def starting_catalog(catalog: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def merge_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
+def merge_updates(stored: DataFrame, updates: DataFrame, few_keys: bool = False) -> DataFrame:
     """The stored catalog after the updates. An update no newer than the stored row does nothing.
 
     A removed app stays, marked ``removed``, so that an older update that arrives later cannot
-    bring it back. :func:`live_apps` leaves those rows out.
+    bring it back. :func:`live_apps` leaves those rows out. With ``few_keys``, up to about a million
+    updated apps, a further pass over both tables keeps most untouched apps out of the shuffle.
     """
+    if few_keys:
+        touched, untouched = split_by_keys(stored, updates, "appid")
+        return merge_updates(touched, updates).union(untouched)
     values = [name for name in UPDATED_COLUMNS if name in stored.columns]
     replaced = {
         name: F.when(_update_is_newer(), F.col("update")[name]).otherwise(F.col(name))
         for name in (*values, *CHANGE_ORDER, "removed")
     }
-    touched, untouched = split_by_keys(stored, updates, "appid")
     return (
-        touched.join(_nested_latest(updates, values), "appid", "full")
+        stored.join(_nested_latest(updates, values), "appid", "full")
         .withColumns({**replaced, "inserted": F.coalesce("inserted", F.lit(True))})
         .select(*stored.columns)
-        .union(untouched)
     )
 
 
@@ -78,7 +80,7 @@ def year_gains_and_losses(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
     moves = (
         _nested_latest(updates, ["release_date"])
-        .join(prefilter(stored, updates, "appid"), "appid", "left")
+        .join(stored, "appid", "left")
         .where(_update_is_newer())
         .select(year_of("").alias("old"), year_of("update.").alias("new"))
     )

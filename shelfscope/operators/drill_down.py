@@ -112,19 +112,21 @@ def count_games_at_hovers(
     """For each hover, how many of all the catalog's games are at its place, and the first of them.
 
     Games are counted per place before they meet the hovers, so a crowded place that is hovered
-    often costs one row per hover and not one per pair.
+    often costs one row per hover and not one per pair. Names are fetched for the hits only.
     """
     points = catalog.groupBy(*features).agg(
-        F.count("*").alias("games"), F.min(F.struct(*IDENTITY)).alias("first")
+        F.count("*").alias("games"), F.min("row_no").alias("row_no")
     )
     crowds = (
-        _at_places(points, features, ["games", "first"])
+        _at_places(points, features, ["games", "row_no"])
         .groupBy(*PLACE)
-        .agg(F.sum("games").alias("games_at_point"), F.min("first").alias("first"))
+        .agg(F.sum("games").alias("games_at_point"), F.min("row_no").alias("row_no"))
     )
-    places = hovered_places(hovers, features).distinct()
-    answered = lookup_join(places, crowds, PLACE, "event_id")
-    return answered.select("event_id", "games_at_point", "first.*").fillna(0, ["games_at_point"])
+    places = hovered_places(hovers, features)
+    hits = crowds.join(places.select(*PLACE).distinct(), list(PLACE))
+    named = hits.join(catalog.select(*IDENTITY), "row_no")
+    answered = lookup_join(places.distinct(), named, PLACE, "event_id")
+    return answered.select("event_id", "games_at_point", *IDENTITY).fillna(0, ["games_at_point"])
 
 
 def _at_places(games: DataFrame, features: Sequence[str], columns: Iterable[str]) -> DataFrame:

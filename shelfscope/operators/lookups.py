@@ -30,15 +30,18 @@ def lookup(
     return matching.orderBy("row_no").limit(1).select(*columns)
 
 
-def lookup_many(lookups: DataFrame, catalog: DataFrame, selection: Sequence[str]) -> DataFrame:
+def lookup_many(
+    lookups: DataFrame, catalog: DataFrame, selection: Sequence[str], few_keys: bool = False
+) -> DataFrame:
     """Add ``found``, ``row_no``, ``appid`` and the selected columns to every lookup.
 
     Lookups have a unique ``lookup_id`` and a text ``app_key``. The game's columns are null when
-    the key names no game.
+    the key names no game. With ``few_keys``, up to about a million, a further pass over the
+    lookups keeps most of the catalog out of the shuffle.
     """
     columns = resolve_selection(catalog, selection)
     asked = lookups.withColumn("appid", computed_once(parse_app_key(F.col("app_key"))))
-    games = first_per_app(prefilter(catalog, asked, "appid"), columns)
+    games = first_per_app(prefilter(catalog, asked, "appid") if few_keys else catalog, columns)
     found = F.col("row_no").isNotNull()
     return lookup_join(asked, games, ["appid"], "lookup_id").withColumns(
         {"found": found, "appid": F.when(found, F.col("appid"))}
@@ -69,7 +72,6 @@ def lookup_at_time(
         F.col("asked_at").alias("at"),
         "lookup_id",
     )
-    catalog, updates = (prefilter(table, asked, "appid") for table in (catalog, updates))
     # A catalog row has no time, which sorts before every update.
     initial = first_per_app(catalog, columns).select(
         "appid", F.lit("catalog").alias("source"), *columns

@@ -10,7 +10,7 @@ from shelfscope.operators.centres import assign_clusters
 from shelfscope.operators.changes import live_apps, merge_updates, price_periods, starting_catalog
 from shelfscope.operators.cluster_stats import outliers
 from shelfscope.operators.drill_down import count_games_at_hovers
-from shelfscope.operators.lookups import lookup_at_time
+from shelfscope.operators.lookups import lookup_at_time, lookup_many
 from shelfscope.operators.migrations import cluster_moves
 from shelfscope.schema import FEATURES
 from tests.support.compare import rows_of
@@ -100,14 +100,23 @@ def test_a_lookup_sees_an_update_from_its_very_instant_on(spark):
     ]
 
 
-def test_a_late_older_update_does_not_bring_back_a_removed_app(spark):
+@pytest.mark.parametrize("few_keys", [False, True])
+def test_a_key_is_found_with_or_without_the_key_filter(spark, few_keys):
+    asked = [{"lookup_id": no, "app_key": key} for no, key in enumerate([" 03", "99", "x"])]
+    tables = frame(spark, "game_lookups", asked), frame(spark, "games", HANDFUL)
+    found = lookup_many(*tables, ["name"], few_keys)
+    assert rows_of(found, "lookup_id", "name") == [(0, "Gamma"), (1, None), (2, None)]
+
+
+@pytest.mark.parametrize("few_keys", [False, True])
+def test_a_late_older_update_does_not_bring_back_a_removed_app(spark, few_keys):
     stored = starting_catalog(frame(spark, "games", HANDFUL[:2]), ["price"])
     for updates in (
         updates_of(spark, (5, REMOVED)),
         updates_of(spark, (4, 500)),
         updates_of(spark, (1, 700), appid=9),
     ):
-        stored = merge_updates(stored, updates)
+        stored = merge_updates(stored, updates, few_keys)
     live = rows_of(live_apps(stored), "appid", "price", "outcome")
     assert live == [(2, 0, "kept"), (9, 700, "inserted")]
 

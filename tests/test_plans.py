@@ -121,3 +121,14 @@ def test_dates_and_records_are_parsed_once_despite_filters(spark, sample_dir, pl
     parsed = parse_records(read_table(spark, sample_dir, "export_records"))
     plan = plan_of(parsed.where("status != 'header'"))
     assert plan.count("{21}") == plan.count("from_csv") == 1
+
+
+def test_long_text_and_names_stay_out_of_the_wide_aggregations(spark, sample_dir, plan_of):
+    profile = plan_of(browsing.catalog_column_profile(spark, sample_dir))
+    assert profile.rindex("Exchange") < profile.index("sha2")
+    assert "SortAggregate" not in plan_of(plotting.games_at_points(spark, sample_dir))
+
+
+@pytest.mark.parametrize("job", [browsing.lookup_games, browsing.repeated_app_ids])
+def test_no_key_filter_is_built_unless_it_is_asked_for(spark, sample_dir, plan_of, job):
+    assert "_bucket" not in plan_of(job(spark, sample_dir))
