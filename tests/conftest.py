@@ -45,6 +45,8 @@ def settings(spark):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Tables of a few thousand rows."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
