@@ -158,30 +158,37 @@ def _buckets(sets: DataFrame, scratch: Scratch, paths: ChosenPaths) -> DataFrame
 
 def _tiles(buckets: DataFrame, scratch: Scratch) -> DataFrame:
     """Which ``doc_id`` goes to which ``tile``, where it ``resides``, ``probes`` or does both."""
-
-    def share_of(load: str, salt: int) -> Column:
-        return F.pmod(F.xxhash64("doc_id", F.lit(salt)), F.ceil(F.col(load) / _TILE_SHINGLES))
-
-    home = F.max(F.struct("load", "bucket", share_of("load", 0).alias("part")))
-    homes = buckets.groupBy("doc_id").agg(home.alias("home"))
+    homes = buckets.groupBy("doc_id").agg(F.max(F.struct("load", "bucket")).alias("home"))
     seated = scratch.step(buckets.drop("load").join(homes, "doc_id"))
     hosts = scratch.step(seated.select("bucket", F.col("home").alias("host")).distinct())
     stays = scratch.step(
         seated.join(hosts, "bucket")
-        .where("host >= home")
-        .selectExpr("doc_id", "weight", "xxhash64(host) AS host", "host = home AS resides")
+        .where("host > home")
+        .selectExpr("doc_id", "weight", "host.bucket AS host", "false AS at_home")
+        .union(seated.where("bucket = home.bucket").selectExpr("doc_id", "weight", "bucket", "true"))
         .distinct()
     )
-    # A home with many visitors receives them in shifts, each with a copy of the residents.
-    visiting = F.sum(F.when(~F.col("resides"), F.col("weight")))
-    demand = scratch.step(stays.groupBy("host").agg(F.nvl(visiting, F.lit(1)).alias("visiting")))
-    all_shifts = F.sequence(F.lit(0), F.ceil(F.col("visiting") / _TILE_SHINGLES) - 1)
-    shifts = F.when(F.col("resides"), all_shifts).otherwise(F.array(share_of("visiting", 1)))
+
+    def blocks_of(chosen: Column) -> Column:
+        load = F.sum(F.when(chosen, F.col("weight")))
+        return F.nvl(F.ceil(load / _TILE_SHINGLES), F.lit(1))
+
+    # A home's residents and then its visitors form numbered blocks. A tile pairs a block of
+    # residents with a later block, and with the very next one they also probe each other.
+    at_home, own, visiting = F.col("at_home"), F.col("own"), F.col("visiting")
+    sizes = [blocks_of(at_home).alias("own"), blocks_of(~at_home).alias("visiting")]
+    lot = F.xxhash64("doc_id")
+    block = F.when(at_home, F.pmod(lot, own)).otherwise(own + F.pmod(lot, visiting))
+    others = F.sequence(F.lit(0), F.when(at_home, own + visiting).otherwise(own) - 1)
     return (
-        stays.join(demand, "host")
-        .withColumn("shift", F.explode(shifts))
+        stays.join(scratch.step(stays.groupBy("host").agg(*sizes)), "host")
+        .select("doc_id", "host", block.alias("block"), F.explode(others).alias("other"))
+        .where("block != other")
         .selectExpr(
-            "doc_id", "xxhash64(host, shift) AS tile", "resides", "!resides OR shift = 0 AS probes"
+            "doc_id",
+            "xxhash64(host, least(block, other), greatest(block, other)) AS tile",
+            "block < other AS resides",
+            "other <= block + 1 AS probes",
         )
     )
 
