@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.corpus import let, one_row_per_id, whole_text
 from shelfscope.llm.scratch import scratch_space
+from shelfscope.operators.skew import prefilter
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -99,7 +100,9 @@ def _search(
             .groupBy("doc_id")
             .agg(F.collect_list(F.struct("item_id", "shingles")).alias("items"))
         )
-        return scratch.result(_verified(docs.join(suspects, "doc_id"), threshold, width))
+        # Few documents are suspects, so most texts are dropped before the join can shuffle them.
+        with_texts = prefilter(docs, suspects, "doc_id").join(suspects, "doc_id")
+        return scratch.result(_verified(with_texts, threshold, width))
 
 
 def _index(sets: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
