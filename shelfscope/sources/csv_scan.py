@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfscope.operators.skew import broadcast_if_small
+from shelfscope.operators.skew import BROADCAST_ROWS
 from shelfscope.workspace import checkpoint
 
 # A longer record can only come from a quote that is never closed, and is left in pieces.
@@ -32,8 +32,8 @@ _PIECE_SCHEMA = (
 def scan_records(spark: SparkSession, path: str, kind: Column) -> DataFrame:
     """The non-empty records of a CSV file or folder, stored.
 
-    Columns: those of ``RUN``, a ``position`` that rises within a file, ``record_text`` and ``kind``.
-    That is an expression over the text, and null for the pieces of an endless record.
+    Columns: those of ``RUN``, a ``position`` that rises within a file, ``record_text`` and
+    ``kind``. That is an expression over the text, and null for the pieces of an endless record.
     """
 
     def described(records: DataFrame, run: Column) -> DataFrame:
@@ -54,8 +54,8 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, bytes]]:
         for batch in batches:
-            ends = {end for name in _BLOCK for end in pc.run_end_encode(batch[name]).run_ends.tolist()}
-            for start, end in pairwise([0, *sorted(ends)]):
+            ends = np.union1d(*[pc.run_end_encode(batch[name]).run_ends for name in _BLOCK])
+            for start, end in pairwise([0, *ends.tolist()]):
                 lines = batch["line"][start:end].to_numpy(zero_copy_only=False)
                 block = {name: batch[name][start] for name in (*_BLOCK, "inside")}
                 yield block, b"\n".join([*lines, b""])
@@ -100,9 +100,16 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
         .where("inside")
         .drop("quotes")
     )
-    starting_inside = broadcast_if_small(starting_inside, starting_inside.count())
-    placed = lines.drop("quotes").join(starting_inside, list(_BLOCK), "left")
-    return placed.mapInArrow(cut, _PIECE_SCHEMA)
+    return _joined_in_order(lines.drop("quotes"), starting_inside).mapInArrow(cut, _PIECE_SCHEMA)
+
+
+def _joined_in_order(lines: DataFrame, per_block: DataFrame) -> DataFrame:
+    """A left join after which each block's lines still follow each other in one partition."""
+    if per_block.count() <= BROADCAST_ROWS:
+        return lines.join(F.broadcast(per_block), list(_BLOCK), "left")
+    numbered = lines.withColumn("line_no", F.monotonically_increasing_id())
+    joined = numbered.join(per_block, list(_BLOCK), "left").repartition(*_BLOCK)
+    return joined.sortWithinPartitions(*_BLOCK, "line_no")
 
 
 def _stitch(loose: DataFrame) -> DataFrame:

@@ -70,10 +70,11 @@ def test_any_text_is_read_back_from_its_record(spark, pairs):
     assert rows_of(parsed, "record_id", "status", "name", "header_image") == expected
 
 
-@pytest.mark.parametrize("block_bytes", [700, 10**7])
+@pytest.mark.parametrize(("block_bytes", "broadcast_rows"), [(700, 999), (700, 0), (10**7, 999)])
 def test_records_are_found_and_numbered_wherever_the_blocks_end(
-    spark, settings, tmp_path, block_bytes
+    spark, settings, monkeypatch, tmp_path, block_bytes, broadcast_rows
 ):
+    monkeypatch.setattr("shelfscope.sources.csv_scan.BROADCAST_ROWS", broadcast_rows)
     settings({"spark.sql.files.maxPartitionBytes": block_bytes})
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
     draw = random.Random(2)
