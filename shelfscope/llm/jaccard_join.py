@@ -115,8 +115,9 @@ def _link(docs: DataFrame, paths: ChosenPaths) -> DataFrame:
             .mapInArrow(partial(_compare, paths), "doc_id bigint, links bigint, peer bigint")
         )
         classes = connected_components(tallies.select("doc_id", "peer"), scratch)
+        links = tallies.groupBy("doc_id").agg(F.sum("links").alias("links"))
         outcomes = scratch.step(
-            sets.join(tallies.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id", "left")
+            sets.join(links, "doc_id", "left")
             .join(classes.toDF("doc_id", "class_id"), "doc_id", "left")
             .selectExpr(
                 "digest",
@@ -161,11 +162,12 @@ def _tiles(buckets: DataFrame, scratch: Scratch) -> DataFrame:
     homes = buckets.groupBy("doc_id").agg(F.max(F.struct("load", "bucket")).alias("home"))
     seated = scratch.step(buckets.drop("load").join(homes, "doc_id"))
     hosts = scratch.step(seated.select("bucket", F.col("home").alias("host")).distinct())
+    residents = seated.where("bucket = home.bucket")
     stays = scratch.step(
         seated.join(hosts, "bucket")
         .where("host > home")
         .selectExpr("doc_id", "weight", "host.bucket AS host", "false AS at_home")
-        .union(seated.where("bucket = home.bucket").selectExpr("doc_id", "weight", "bucket", "true"))
+        .union(residents.selectExpr("doc_id", "weight", "bucket", "true"))
         .distinct()
     )
 

@@ -96,7 +96,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _ranked_within_length(pieces: DataFrame, parts: int) -> DataFrame:
-    """Each piece as ``row``, with its ``length`` and its ``rank`` from 0 among equally long ones."""
+    """Each piece as ``row``, with its ``length`` and ``rank`` from 0 among equally long ones."""
     part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(parts)).alias("part")
     salted = pieces.select(F.struct("*").alias("row"), "length", part)
     through_part = F.sum("count").over(Window.partitionBy("length").orderBy("part"))

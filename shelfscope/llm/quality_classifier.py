@@ -45,13 +45,14 @@ class NgramHasher:
         cells, counts = np.unique(np.concatenate(cells), return_counts=True)
         owners, buckets = np.divmod(cells, 2**self.bits)
         values = np.sqrt(counts / np.bincount(owners, counts)[owners], dtype=np.float32)
-        entries = pa.StructArray.from_arrays([buckets.astype(np.int32), values], ["bucket", "value"])
+        columns = [buckets.astype(np.int32), values]
+        entries = pa.StructArray.from_arrays(columns, ["bucket", "value"])
         return pa.ListArray.from_arrays(owners.searchsorted(np.arange(len(column) + 1)), entries)
 
 
 @dataclass(frozen=True)
 class Ftrl:
-    """Settings of the learner. A weight's rate is ``alpha / (beta + root of squared gradients)``."""
+    """The learner. A weight's rate is ``alpha / (beta + root of squared gradients)``."""
 
     alpha: float = 3.0
     beta: float = 0.02

@@ -194,7 +194,8 @@ class _SortedWindows:
         starts, ends = suffixes[rising], np.maximum.accumulate((suffixes + lengths)[rising])
         firsts = np.flatnonzero(starts > np.append(0, ends)[:-1])
         places = self._places(starts[firsts])
-        return places | {"end": places["start"] + np.maximum.reduceat(ends, firsts) - starts[firsts]}
+        sizes = np.maximum.reduceat(ends, firsts) - starts[firsts]
+        return places | {"end": places["start"] + sizes}
 
     def _digests(self, suffixes: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """128-bit hashes of substrings, as two columns."""

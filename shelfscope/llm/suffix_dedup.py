@@ -130,7 +130,7 @@ def _findings(docs: DataFrame, scratch: Scratch, search: RepeatSearch) -> DataFr
 
 
 def _repeated_segments(texts: DataFrame, scratch: Scratch, search: RepeatSearch) -> DataFrame:
-    """The segments whose anchor repeats, with its ``shard``, ``parts`` and whether it is diverse."""
+    """The segments whose anchor repeats, with its ``shard``, ``parts`` and ``diverse``."""
     last_window = F.length("raw") - search.min_length
     origins = F.when(last_window >= 0, F.sequence(F.lit(0), last_window, F.lit(search.stride)))
     piece = F.substring("raw", F.col("origin") + 1, search.depth).alias("piece")

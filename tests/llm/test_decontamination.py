@@ -49,7 +49,8 @@ def test_whole_partial_and_edited_items(spark, monkeypatch, threshold, broadcast
 
 def test_clean_documents_stay_with_their_columns(spark):
     rows = [(1, ITEMS[5]), (1, ITEMS[5]), (2, prose(2)), (3, None), (None, ITEMS[5])]
-    docs = with_columns(documents(spark, rows), "containment").select("containment", "text", "doc_id")
+    docs = with_columns(documents(spark, rows), "containment")
+    docs = docs.select("containment", "text", "doc_id")
     kept = drop_contaminated(docs, items_table(spark, enumerate(ITEMS)))
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [2, 3]

@@ -1,6 +1,6 @@
 """The chosen-path join against all pairs."""
 
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -47,7 +47,8 @@ def test_links_and_classes_are_those_of_all_pairs(spark, paths):
 
 def test_pairs_right_at_the_threshold_reach_the_target_recall(spark):
     paths = ChosenPaths(recall=0.9, first_depth=6)
-    texts = [" ".join(f"{pair}_{n}" for n in range(size)) for pair in range(600) for size in (54, 44)]
+    shapes = product(range(600), (54, 44))
+    texts = [" ".join(f"{pair}_{n}" for n in range(size)) for pair, size in shapes]
     found = link_similar(documents(spark, texts), paths).where("n_links = 1").count() / len(texts)
     assert paths.runs == 8 and 0.87 < found < 0.96
 

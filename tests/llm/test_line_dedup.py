@@ -72,7 +72,7 @@ def test_an_empty_table(spark):
 
 
 def test_the_sample_loses_its_copied_paragraphs_and_nothing_else(spark, sample_dir):
-    cleaned = {row.doc_id: row.text for row in texts_without_copied_lines(spark, sample_dir).collect()}
+    cleaned = dict(texts_without_copied_lines(spark, sample_dir).select("doc_id", "text").collect())
     seen, copied, left = set(), 0, 0
     for row in sorted(read_rows(sample_dir, "documents"), key=lambda row: row["doc_id"]):
         before, after = (

@@ -62,7 +62,8 @@ def test_a_tokenizer_that_minds_the_cuts_gets_whole_texts():
     encoder = Encoder(json.dumps(definition))
     expected = Tokenizer.from_str(json.dumps(definition)).encode("a b, c").ids
     assert not encoder.cuts_texts
-    assert np.frombuffer(encoder.encode(pa.array(["a b, c"]))[0].as_py(), "<u4").tolist() == expected
+    (packed,) = encoder.encode(pa.array(["a b, c"])).to_pylist()
+    assert np.frombuffer(packed, "<u4").tolist() == expected
 
 
 def test_the_knapsack_is_optimal():
@@ -119,8 +120,9 @@ def test_sequences_give_back_every_document(spark):
 
 def test_no_pieces_and_impossible_ones(spark):
     assert pack_pieces(cut_pieces(documents(spark, []), VOCABULARY)).isEmpty()
+    pieces = spark.sql("SELECT 1 AS doc_id, 0 AS piece, explode(array(NULL, 5000)) AS length")
     with pytest.raises(ValueError, match="from 1 to 4096"):
-        pack_pieces(spark.sql("SELECT 1 AS doc_id, 0 AS piece, explode(array(NULL, 5000)) AS length"))
+        pack_pieces(pieces)
 
 
 def test_the_sample_is_packed_without_gaps_and_no_worse_than_by_best_fit(spark, sample_dir):

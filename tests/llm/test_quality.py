@@ -91,7 +91,8 @@ def test_flat_arrays_score_as_a_walk_down_each_tree_does():
 
 
 def test_rules_and_trees_on_odd_rows(spark):
-    forest = train_quality_trees(documents(spark, TRAINING), labels_table(spark, LABELS + ODD_LABELS))
+    labels = labels_table(spark, LABELS + ODD_LABELS)
+    forest = train_quality_trees(documents(spark, TRAINING), labels)
     expected = {
         None: (True, False),
         "": (True, False),
@@ -104,7 +105,8 @@ def test_rules_and_trees_on_odd_rows(spark):
     docs = documents(spark, [*expected, (None, prose(300, 50)), (3, prose(300, 50))])
     docs = with_columns(docs, "kept", "n_words", "row")
     judged = judge_quality(docs, forest).collect()
-    assert len(judged) == 9 and {row.text: (row.base_failed, row.kept) for row in judged} == expected
+    assert len(judged) == 9
+    assert {row.text: (row.base_failed, row.kept) for row in judged} == expected
     kept = drop_low_quality(docs, forest)
     assert kept.columns == docs.columns and [row.kept for row in kept.collect()] == ["kept"] * 4
 

@@ -108,7 +108,9 @@ def test_groups_from_crowds_are_true_and_cover_every_repeated_window(spark):
 def test_odd_long_and_much_copied_texts(spark):
     passage, long = prose(1, 120, "south"), prose(2, 30_000, "east")
     texts = [None, "", "x" * 200, "y" * 201, "\0" * 90_000, "la " * 9_000, long, edited(long, 0, 3)]
-    texts += [f"<{prose(3)[:199]}>", f"[{prose(3)[:199]}]", f"é{prose(4)[:199]}", f"©{prose(4)[:199]}"]
+    texts += [f"<{prose(3)[:199]}>", f"[{prose(3)[:199]}]"]
+    # These two letters end in the same byte, so the repeat begins inside them.
+    texts += [f"é{prose(4)[:199]}", f"©{prose(4)[:199]}"]
     texts += [prose(5)[:150], prose(5)[150:300], prose(5)[:300]]
     texts += [passage] * 200 + [edited(passage, seed, 2) for seed in range(300)]
     texts += [f"{prose(seed)} {passage} {prose(seed // 2 + 900)}" for seed in range(10, 300)]

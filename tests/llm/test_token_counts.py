@@ -38,7 +38,8 @@ def recount(rows, vocabulary=WORDS):
     tokenizer, sums = Tokenizer.from_str(vocabulary.definition), defaultdict(int)
     for _, text, source, lang in rows:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
-        sums[vocabulary.version, source, lang] += np.array([1, len((text or "").encode()), len(ids)])
+        size = len((text or "").encode())
+        sums[vocabulary.version, source, lang] += np.array([1, size, len(ids)])
     return {(*key, *measures.tolist()) for key, measures in sums.items()}
 
 
