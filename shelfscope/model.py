@@ -110,7 +110,7 @@ class ClusterFit:
         )
 
     def _variance(self, no: int) -> float:
-        """A cluster's variance. This form is accurate for fitted centres, which lie near the mean."""
+        """A cluster's variance. This is accurate for fitted centres, which lie near the mean."""
         cluster = self.totals[no]
         off_centre = math.dist(cluster.mean, self.model.centres[no]) ** 2
         return max(cluster.cost / cluster.members - off_centre, 0.0)

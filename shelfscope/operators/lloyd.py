@@ -112,7 +112,8 @@ def _exact_summing(points: DataFrame, features: Sequence[str]) -> tuple[str, dic
     slower. A fractional feature is scaled by a power of two so that its largest value has 62 bits.
     """
     sizes = [F.abs(F.col(name).cast("double")) for name in features]
-    found = points.agg(*[F.array(F.max(size), F.sum(size * F.col(WEIGHT))) for size in sizes]).first()
+    extents = [F.array(F.max(size), F.sum(size * F.col(WEIGHT))) for size in sizes]
+    found = points.agg(*extents).first()
     scales = {
         name: 2.0 ** min(62 - frexp(largest or 0)[1], 1023)
         for name, (largest, _) in zip(features, found)

@@ -32,7 +32,8 @@ def take_monthly_steps(spark: SparkSession, start: ClusterModel, folder: str) ->
         model = fit.moved()
         points = landed.where(F.col("month") == month).withColumn(WEIGHT, F.lit(1))
         added = GroupedPoints(points, "month", start.features, start.k).measure({month: model})
-        fit = ClusterFit(model, {no: old + added[month].totals[no] for no, old in fit.totals.items()})
+        totals = {no: old + added[month].totals[no] for no, old in fit.totals.items()}
+        fit = ClusterFit(model, totals)
         steps.append({"mark": month, "rows": fit.rows, "fit": fit.to_dict()})
         store.save_notes(steps=steps, model=fit.moved().to_dict())
     return fit

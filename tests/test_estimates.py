@@ -128,7 +128,8 @@ def test_regions_stay_small_however_small_the_sample(spark, sample_dir, monkeypa
 
     monkeypatch.setattr(neighbours, "_MAX_SAMPLES", 100)
     monkeypatch.setattr(neighbours, "_search", measure_and_search)
-    result = nearest_neighbours(read_table(spark, sample_dir, "games"), FEATURES, 5, region_points=40)
+    games = read_table(spark, sample_dir, "games")
+    result = nearest_neighbours(games, FEATURES, 5, region_points=40)
     assert_exact_neighbours(result, usable_games(sample_dir))
     assert max(largest) <= 4 * 40
 
