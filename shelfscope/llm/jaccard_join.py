@@ -266,6 +266,8 @@ def _compare(paths: ChosenPaths, batches: Iterator[pa.RecordBatch]) -> Iterator[
 def _brute_force(tile: list[_Guest], threshold: float) -> Iterator[tuple[int, int, int | None]]:
     """Measure each probing set against the residents before it. The residents come first."""
     residents = [guest for guest in tile if guest.resides]
+    if not residents:
+        return
     ids, copies, sizes = np.array([(r.doc_id, r.copies, len(r.shingles)) for r in residents]).T
     known, codes = np.unique(np.concatenate([r.shingles for r in residents]), return_inverse=True)
     offsets = np.append(0, sizes.cumsum())

@@ -71,3 +71,9 @@ def test_an_empty_table_and_bad_settings(spark):
 def test_the_sample_matches_all_pairs(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in read_rows(sample_dir, "documents")}
     assert sorted(near_duplicate_classes(spark, sample_dir).collect()) == all_pairs(texts)
+
+
+def test_sets_that_fill_a_block_each_may_leave_a_tile_without_residents(spark):
+    texts = [edited(prose(seed, 200), copy, 1) for seed in range(12) for copy in range(2)]
+    linked = link_similar(documents(spark, texts), ChosenPaths(bucket_size=1))
+    assert sorted(linked.collect()) == all_pairs(dict(enumerate(texts)))
