@@ -8,12 +8,9 @@ The method is that of Christiani, Pagh and Sivertsen (2018).
    and a bucket that is too large is split on the next step.
 3. Runs are repeated until a pair right at the threshold would share a bucket at the greatest depth
    with the target recall. More similar pairs and shallower buckets do far better.
-4. Buckets are compared by brute force. A pair may share many of them, so each set resides in its
-   largest, and is sent once to each larger home of a bucket mate. A pair thus meets at most once.
+4. Buckets are compared by brute force. Near copies stay together on every path, so their buckets
+   remain large; ``bucket_comparison`` counts the links in those without visiting each pair.
 5. Tasks pass on counts and spanning edges instead of pairs, and connected components follow.
-
-Near copies stay together on every path. Their buckets are cut into tiles of bounded size, so no
-task grows with them, but counting their links exactly takes quadratic work in all.
 """
 
 from __future__ import annotations
@@ -21,26 +18,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import chain, groupby, pairwise
 from math import ceil, log, log1p
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.llm.bucket_comparison import BLOCK_SHINGLES, BucketComparison
 from shelfscope.llm.components import connected_components
 from shelfscope.llm.corpus import one_row_per_id, whole_text
 from shelfscope.llm.scratch import Scratch, scratch_space, store
-from shelfscope.llm.texts import Texts, chain_hashes, ngram_hashes, slices, sorted_set
-
-# Each side of a tile has about so many shingles at most.
-_TILE_SHINGLES = 1_000_000
+from shelfscope.llm.texts import chain_hashes, shingle_sets, slices
 
 _PATH_SCHEMA = "doc_id bigint, digest binary, size bigint, roots array<bigint>, turns array<int>"
-_TALLY_SCHEMA = pa.schema(dict.fromkeys(["doc_id", "links", "peer"], pa.int64()))
 
 
 @dataclass(frozen=True)
@@ -106,14 +98,9 @@ def _link(docs: DataFrame, paths: ChosenPaths) -> DataFrame:
                 *[F.first(name).alias(name) for name in ("size", "roots", "turns")],
             )
         )
-        tallies = scratch.step(
-            _tiles(_buckets(sets, scratch, paths), scratch)
-            .join(sets.select("doc_id", "copies"), "doc_id")
-            .join(docs, "doc_id")
-            .repartition("tile")
-            .sortWithinPartitions("tile", F.desc("resides"))
-            .mapInArrow(partial(_compare, paths), "doc_id bigint, links bigint, peer bigint")
-        )
+        buckets = _buckets(sets, scratch, paths)
+        comparison = BucketComparison(docs, sets, scratch, paths.threshold, paths.width)
+        tallies = comparison.tallies(buckets)
         classes = connected_components(tallies.select("doc_id", "peer"), scratch)
         links = tallies.groupBy("doc_id").agg(F.sum("links").alias("links"))
         outcomes = scratch.step(
@@ -136,7 +123,7 @@ def _link(docs: DataFrame, paths: ChosenPaths) -> DataFrame:
 def _buckets(sets: DataFrame, scratch: Scratch, paths: ChosenPaths) -> DataFrame:
     """Each set's ``doc_id`` and ``weight`` with every final ``bucket`` in which it is not alone."""
     spare = paths.max_depth - paths.first_depth
-    weight = F.greatest("size", F.lit(_TILE_SHINGLES // paths.bucket_size)).alias("weight")
+    weight = F.greatest("size", F.lit(BLOCK_SHINGLES // paths.bucket_size)).alias("weight")
     turns = F.slice("turns", F.col("run") * spare + 1, spare).alias("turns")
     nodes = sets.select("*", F.posexplode("roots").alias("run", "bucket"))
     nodes = nodes.select("doc_id", weight, "bucket", turns)
@@ -157,57 +144,6 @@ def _buckets(sets: DataFrame, scratch: Scratch, paths: ChosenPaths) -> DataFrame
     return reduce(DataFrame.union, leaves)
 
 
-def _tiles(buckets: DataFrame, scratch: Scratch) -> DataFrame:
-    """Which ``doc_id`` goes to which ``tile``, where it ``resides``, ``probes`` or does both."""
-    homes = buckets.groupBy("doc_id").agg(F.max(F.struct("load", "bucket")).alias("home"))
-    seated = scratch.step(buckets.drop("load").join(homes, "doc_id"))
-    hosts = scratch.step(seated.select("bucket", F.col("home").alias("host")).distinct())
-    residents = seated.where("bucket = home.bucket")
-    stays = scratch.step(
-        seated.join(hosts, "bucket")
-        .where("host > home")
-        .selectExpr("doc_id", "weight", "host.bucket AS host", "false AS at_home")
-        .union(residents.selectExpr("doc_id", "weight", "bucket", "true"))
-        .distinct()
-    )
-
-    def blocks_of(chosen: Column) -> Column:
-        load = F.sum(F.when(chosen, F.col("weight")))
-        return F.nvl(F.ceil(load / _TILE_SHINGLES), F.lit(1))
-
-    # A home's residents and then its visitors form numbered blocks. A tile pairs a block of
-    # residents with a later block, and with the very next one they also probe each other.
-    at_home, own, visiting = F.col("at_home"), F.col("own"), F.col("visiting")
-    sizes = [blocks_of(at_home).alias("own"), blocks_of(~at_home).alias("visiting")]
-    lot = F.xxhash64("doc_id")
-    block = F.when(at_home, F.pmod(lot, own)).otherwise(own + F.pmod(lot, visiting))
-    others = F.sequence(F.lit(0), F.when(at_home, own + visiting).otherwise(own) - 1)
-    return (
-        stays.join(scratch.step(stays.groupBy("host").agg(*sizes)), "host")
-        .select("doc_id", "host", block.alias("block"), F.explode(others).alias("other"))
-        .where("block != other")
-        .selectExpr(
-            "doc_id",
-            "xxhash64(host, least(block, other), greatest(block, other)) AS tile",
-            "block < other AS resides",
-            "other <= block + 1 AS probes",
-        )
-    )
-
-
-def shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
-    """The distinct shingle hashes of each text, rising."""
-    words = Texts.lower_cased(column).words()
-    hashes = words.hashes()
-    shingles = ngram_hashes(hashes, width)
-    return [
-        sorted_set(shingles[start : end - width + 1])
-        if end - start >= width
-        else ngram_hashes(hashes[start:end], max(end - start, 1))
-        for start, end in pairwise(words.offsets.tolist())
-    ]
-
-
 def _walk(paths: ChosenPaths, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document and run, the bucket at the first depth and the choices that may follow."""
     random = np.random.default_rng(paths.seed)
@@ -234,64 +170,3 @@ def _walk(paths: ChosenPaths, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 def _row_lists(rows: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows[0].size, rows.ravel())
-
-
-class _Guest(NamedTuple):
-    tile: int
-    doc_id: int
-    copies: int
-    resides: bool
-    probes: bool
-    shingles: np.ndarray
-
-
-def _compare(paths: ChosenPaths, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each tile. A set's rows add up to its ``links`` there, and ``peer`` is an edge."""
-
-    def guests(docs: pa.RecordBatch) -> Iterator[_Guest]:
-        columns = [docs[name].to_pylist() for name in _Guest._fields[:-1]]
-        return map(_Guest, *columns, shingle_sets(docs["text"], paths.width))
-
-    parts = (batch[rows] for batch in batches for rows in slices(batch["text"]))
-    tallies = []
-    for _, tile in groupby(chain.from_iterable(map(guests, parts)), lambda guest: guest.tile):
-        tallies += _brute_force(list(tile), paths.threshold)
-        if len(tallies) >= 10_000:
-            yield pa.record_batch(list(map(list, zip(*tallies))), _TALLY_SCHEMA)
-            tallies.clear()
-    if tallies:
-        yield pa.record_batch(list(map(list, zip(*tallies))), _TALLY_SCHEMA)
-
-
-def _brute_force(tile: list[_Guest], threshold: float) -> Iterator[tuple[int, int, int | None]]:
-    """Measure each probing set against the residents before it. The residents come first."""
-    residents = [guest for guest in tile if guest.resides]
-    if not residents:
-        return
-    ids, copies, sizes = np.array([(r.doc_id, r.copies, len(r.shingles)) for r in residents]).T
-    known, codes = np.unique(np.concatenate([r.shingles for r in residents]), return_inverse=True)
-    offsets = np.append(0, sizes.cumsum())
-    links, group = np.zeros(len(residents), np.int64), ids.copy()
-
-    for place, guest in enumerate(tile):
-        before = min(place, len(residents))
-        if not (guest.probes and before):
-            continue
-        nearest = known.searchsorted(guest.shingles).clip(max=len(known) - 1)
-        is_shared = np.zeros(len(known), np.int32)
-        is_shared[nearest[known[nearest] == guest.shingles]] = 1
-        shared = np.add.reduceat(is_shared.take(codes[: offsets[before]]), offsets[:before])
-        similarity = shared / (sizes[:before] + len(guest.shingles) - shared)
-        similar = np.flatnonzero(similarity >= threshold)
-        if not len(similar):
-            continue
-        links[similar] += guest.copies
-        # One edge to each group of residents is enough, and from now on those groups are one.
-        first, *others = set(group[similar].tolist())
-        yield guest.doc_id, int(copies[similar].sum()), first
-        for other in others:
-            yield guest.doc_id, 0, other
-            group[group == other] = first
-        if guest.resides:
-            group[place] = first
-    yield from ((int(ids[place]), int(links[place]), None) for place in np.flatnonzero(links))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -126,6 +127,19 @@ def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     return chain_hashes(hashes[shift : shift + count] for shift in range(n))
 
 
+def shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
+    """The distinct shingle hashes of each text, rising."""
+    words = Texts.lower_cased(column).words()
+    hashes = words.hashes()
+    shingles = ngram_hashes(hashes, width)
+    return [
+        sorted_set(shingles[start : end - width + 1])
+        if end - start >= width
+        else ngram_hashes(hashes[start:end], max(end - start, 1))
+        for start, end in pairwise(words.offsets.tolist())
+    ]
+
+
 def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of rows that hold at most ``size`` bytes of text, or else a single text."""
     offsets, start = Texts.from_arrow(column).offsets, 0

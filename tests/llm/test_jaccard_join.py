@@ -4,6 +4,7 @@ from itertools import combinations, product
 
 import pytest
 
+from shelfscope.llm.bucket_comparison import BucketComparison
 from shelfscope.llm.jaccard_join import ChosenPaths, drop_near_duplicates, link_similar
 from shelfscope.llm.jobs import near_duplicate_classes
 from tests.llm.made_up import documents, edited, prose, read_rows, with_columns, words
@@ -77,3 +78,19 @@ def test_sets_that_fill_a_block_each_may_leave_a_tile_without_residents(spark):
     texts = [edited(prose(seed, 200), copy, 1) for seed in range(12) for copy in range(2)]
     linked = link_similar(documents(spark, texts), ChosenPaths(bucket_size=1))
     assert sorted(linked.collect()) == all_pairs(dict(enumerate(texts)))
+
+
+def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    per_tile, seats_taken = BucketComparison._per_tile, []
+
+    def counting(comparison, seats, *work):
+        seats_taken.append(seats.count())
+        return per_tile(comparison, seats, *work)
+
+    monkeypatch.setattr(BucketComparison, "_per_tile", counting)
+    base = prose(1, 400)
+    texts = [f"{base} {copy // 2}" for copy in range(2000)]
+    linked = link_similar(documents(spark, texts), ChosenPaths(bucket_size=20))
+    assert sorted(linked.collect()) == [(doc_id, 0, 1999) for doc_id in range(2000)]
+    # Tiles of all pairs would seat each of the 1,000 sets 50 times.
+    assert sum(seats_taken) < 3000
