@@ -45,22 +45,52 @@ class _Guest(NamedTuple):
 _TileWork = Callable[[list[_Guest], float], Iterator[tuple]]
 
 
+def tally_links(
+    buckets: DataFrame,
+    sets: DataFrame,
+    docs: DataFrame,
+    scratch: Scratch,
+    threshold: float,
+    width: int,
+) -> DataFrame:
+    """Rows whose ``links`` add up to those of ``doc_id``, and whose ``peer`` spans its class.
+
+    ``buckets`` has each ``doc_id`` and its ``weight`` with every ``bucket`` and its ``load``.
+    ``sets`` says for how many ``copies`` an id stands, and ``docs`` has its ``text``.
+    """
+    stays = _stays(buckets, scratch)
+    # The corpus is joined once. Later steps move only the texts that have something to meet.
+    guests = sets.select("doc_id", "copies").join(stays, "doc_id", "semi")
+    texts = scratch.step(docs.join(guests, "doc_id"))
+    return BucketComparison(texts, scratch, threshold, width).tallies(stays)
+
+
+def _stays(buckets: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``doc_id`` and ``weight`` with every ``host`` where it is ``at_home`` or visits."""
+    homes = buckets.groupBy("doc_id").agg(F.max(F.struct("load", "bucket")).alias("home"))
+    seated = scratch.step(buckets.drop("load").join(homes, "doc_id"))
+    hosts = scratch.step(seated.select("bucket", F.col("home").alias("host")).distinct())
+    residents = seated.where("bucket = home.bucket")
+    return scratch.step(
+        seated.join(hosts, "bucket")
+        .where("host > home")
+        .selectExpr("doc_id", "weight", "host.bucket AS host", "false AS at_home")
+        .union(residents.selectExpr("doc_id", "weight", "bucket", "true"))
+        .distinct()
+    )
+
+
 @dataclass(frozen=True)
 class BucketComparison:
-    """Compares the texts in ``docs``. ``sets`` says for how many ``copies`` a ``doc_id`` stands."""
+    """The work at the hosts, on ``texts`` that have ``doc_id``, ``text`` and ``copies``."""
 
-    docs: DataFrame
-    sets: DataFrame
+    texts: DataFrame
     scratch: Scratch
     threshold: float
     width: int
 
-    def tallies(self, buckets: DataFrame) -> DataFrame:
-        """Rows whose ``links`` add up to those of ``doc_id``, and whose ``peer`` spans its class.
-
-        ``buckets`` has each ``doc_id`` and its ``weight`` with every ``bucket`` and its ``load``.
-        """
-        stays = self._stays(buckets)
+    def tallies(self, stays: DataFrame) -> DataFrame:
+        """``doc_id``, ``links`` and ``peer``: counted within the cores, and compared elsewhere."""
         core = self._core(stays)
         if core is None:
             return self._compared(stays.withColumn("in_core", F.lit(False)))
@@ -68,20 +98,6 @@ class BucketComparison:
         marked = self.scratch.step(marked.withColumn("in_core", F.col("copies").isNotNull()))
         return self._compared(marked).union(self._counted(marked.where("in_core")))
 
-    def _stays(self, buckets: DataFrame) -> DataFrame:
-        """Each ``doc_id`` and ``weight`` with every ``host`` where it is ``at_home`` or visits."""
-        homes = buckets.groupBy("doc_id").agg(F.max(F.struct("load", "bucket")).alias("home"))
-        seated = self.scratch.step(buckets.drop("load").join(homes, "doc_id"))
-        hosts = self.scratch.step(seated.select("bucket", F.col("home").alias("host")).distinct())
-        residents = seated.where("bucket = home.bucket")
-        return self.scratch.step(
-            seated.join(hosts, "bucket")
-            .where("host > home")
-            .selectExpr("doc_id", "weight", "host.bucket AS host", "false AS at_home")
-            .union(residents.selectExpr("doc_id", "weight", "bucket", "true"))
-            .distinct()
-        )
-
     def _core(self, stays: DataFrame) -> DataFrame | None:
         """``host``, ``doc_id`` and ``copies`` of the sets near a centre, if any host is crowded."""
         crowded = self.scratch.step(
@@ -159,8 +175,7 @@ class BucketComparison:
         """Bring the texts of each tile together, residents first, and store what ``work`` finds."""
         visit = partial(_visit_tiles, work, columns, self.threshold, self.width)
         return self.scratch.step(
-            seats.join(self.sets.select("doc_id", "copies"), "doc_id")
-            .join(self.docs, "doc_id")
+            seats.join(self.texts, "doc_id")
             .repartition("host", "tile")
             .sortWithinPartitions("host", "tile", F.desc("resides"))
             .mapInArrow(visit, ", ".join(f"{name} bigint" for name in columns))

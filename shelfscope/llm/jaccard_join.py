@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.bucket_comparison import BLOCK_SHINGLES, BucketComparison
+from shelfscope.llm.bucket_comparison import BLOCK_SHINGLES, tally_links
 from shelfscope.llm.components import connected_components
 from shelfscope.llm.corpus import one_row_per_id, whole_text
 from shelfscope.llm.scratch import Scratch, scratch_space, store
@@ -99,8 +99,7 @@ def _link(docs: DataFrame, paths: ChosenPaths) -> DataFrame:
             )
         )
         buckets = _buckets(sets, scratch, paths)
-        comparison = BucketComparison(docs, sets, scratch, paths.threshold, paths.width)
-        tallies = comparison.tallies(buckets)
+        tallies = tally_links(buckets, sets, docs, scratch, paths.threshold, paths.width)
         classes = connected_components(tallies.select("doc_id", "peer"), scratch)
         links = tallies.groupBy("doc_id").agg(F.sum("links").alias("links"))
         outcomes = scratch.step(
