@@ -1,10 +1,14 @@
 """Getting the catalog in and out: CSV exports, CSV folders and the published table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.dates import release_year
+from shelfscope.functions.planning import constant_map
 from shelfscope.operators.audits import repeated_rows, with_key_fault
+from shelfscope.operators.skew import keys_for_even_load
 from shelfscope.schema import CATALOG_COLUMNS
 from shelfscope.sources.csv_files import load_csv, read_catalog, write_catalog
 from shelfscope.sources.csv_records import (
@@ -101,8 +105,8 @@ def publish_catalog_by_year(
     year = F.when(is_kept, release_year(F.col("release_date")))
     with store.new_version() as version:
         marked = with_key_fault(games, version.write("repeated_rows", repeated_rows(games)))
-        # Rebalancing gives a small year one file, and splits a large year over many tasks.
-        arranged = marked.withColumn("year", year).hint("rebalance", "year")
+        dated = marked.withColumn("year", year).withColumn("part", _part_of_year(games))
+        arranged = dated.hint("rebalance", "year", "part").drop("part")
         version.write_routed(
             arranged,
             route=F.when(is_kept, "catalog").otherwise("set_aside"),
@@ -114,3 +118,16 @@ def publish_catalog_by_year(
         )
     main_columns = ["appid", "row_no", "name", "publisher", "price", "release_date", "year"]
     return store.publish("catalog", output / "catalog").select(*main_columns)
+
+
+def _part_of_year(games: DataFrame) -> Column:
+    """Cuts each ``year`` by its share of the rows: a small one stays one file, a hot one spreads.
+
+    Rows without a year, those set aside among them, may be any share and always spread.
+    """
+    # A year has at most four digits, which bounds what is collected.
+    counts = dict(games.groupBy(release_year(F.col("release_date"))).count().collect())
+    keys, total = keys_for_even_load(games), sum(counts.values())
+    parts = {year: ceil(keys * rows / total) for year, rows in counts.items() if year is not None}
+    own_parts = F.try_element_at(constant_map(parts, "int"), F.col("year").cast("long"))
+    return F.pmod(F.xxhash64("row_no"), F.coalesce(own_parts, F.lit(keys)))
