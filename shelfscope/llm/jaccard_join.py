@@ -9,7 +9,7 @@ The method is that of Christiani, Pagh and Sivertsen (2018).
 3. Runs are repeated until a pair right at the threshold would share a bucket at the greatest depth
    with the target recall. More similar pairs and shallower buckets do far better.
 4. Buckets are compared by brute force. Near copies stay together on every path, so their buckets
-   remain large; ``bucket_comparison`` counts the links in those without visiting each pair.
+   remain large; ``bucket_comparison`` counts the links among the closest of them in linear work.
 5. Tasks pass on counts and spanning edges instead of pairs, and connected components follow.
 """
 

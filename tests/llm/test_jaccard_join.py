@@ -94,3 +94,15 @@ def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch
     assert sorted(linked.collect()) == [(doc_id, 0, 1999) for doc_id in range(2000)]
     # Tiles of all pairs would seat each of the 1,000 sets 50 times.
     assert sum(seats_taken) < 3000
+
+
+def test_overlapping_groups_of_tight_loose_and_exact_copies(spark):
+    first = prose(1, 300)
+    texts = [
+        edited(base, seed, 1 + seed % 7)
+        for base in (first, edited(first, 999, 4))
+        for seed in range(140)
+        for _ in range(1 + seed % 3)
+    ]
+    linked = link_similar(documents(spark, texts), ChosenPaths(bucket_size=16, recall=1 - 1e-7))
+    assert sorted(linked.collect()) == all_pairs(dict(enumerate(texts)))
