@@ -43,7 +43,7 @@ def merge_updates(stored: DataFrame, updates: DataFrame, few_keys: bool = False)
     """The stored catalog after the updates. An update no newer than the stored row does nothing.
 
     A removed app stays, marked ``removed``, so that an older update that arrives later cannot
-    bring it back. :func:`live_apps` leaves those rows out. With ``few_keys``, up to about a million
+    bring it back. :func:`live_apps` leaves those rows out. With ``few_keys``, up to some millions
     updated apps, a further pass over both tables keeps most untouched apps out of the shuffle.
     """
     if few_keys:

@@ -36,7 +36,7 @@ def lookup_many(
     """Add ``found``, ``row_no``, ``appid`` and the selected columns to every lookup.
 
     Lookups have a unique ``lookup_id`` and a text ``app_key``. The game's columns are null when
-    the key names no game. With ``few_keys``, up to about a million, a further pass over the
+    the key names no game. With ``few_keys``, up to some millions, a further pass over the
     lookups keeps most of the catalog out of the shuffle.
     """
     columns = resolve_selection(catalog, selection)

@@ -1,6 +1,7 @@
 """Grouping, ranking and joining that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,9 +9,12 @@ from pyspark.sql import functions as F
 # The most table rows that the library asks Spark to broadcast.
 BROADCAST_ROWS = 100_000
 
-# The most integers that a key filter broadcasts.
+# The most masks of 64 bits that a key filter broadcasts.
 FILTER_BUCKETS = 2**20
 
+# Where in a key's hash the numbers of its bits begin. Its low end picks the bucket.
+_BIT_FIELDS = (40, 46, 52, 58)
+
 _SALT = "_salt"
 
 
@@ -51,14 +55,18 @@ def broadcast_if_small(table: DataFrame, rows_at_most: int) -> DataFrame:
 def split_by_keys(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Without a shuffle: the rows whose key may be in ``wanted``, and those whose key is not.
 
-    Like a Bloom filter, this puts all wanted rows and some others in the first part. What is
-    broadcast is the set of hash buckets that the wanted keys fall into, so its size is bounded
-    however many they are. The more buckets they fill, the smaller the second part.
+    This is a blocked Bloom filter: each wanted key sets four bits in the mask of its hash bucket.
+    Only the masks are broadcast, so their size is bounded however many keys there are. Of the
+    other rows, the first part gets about 0.02% with a million keys and 6% with ten million.
     """
-    bucket = F.pmod(F.hash(F.col(key).cast(rows.schema[key].dataType)), F.lit(FILTER_BUCKETS))
-    buckets = F.broadcast(wanted.select(bucket.alias("_bucket")).distinct())
-    in_bucket = bucket == F.col("_bucket")
-    return rows.join(buckets, in_bucket, "semi"), rows.join(buckets, in_bucket, "anti")
+    digest = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
+    bucket, one = F.pmod(digest, F.lit(FILTER_BUCKETS)), F.lit(1).cast("long")
+    places = [F.shiftright(digest, field).bitwiseAND(63).cast("int") for field in _BIT_FIELDS]
+    bits = [F.call_function("shiftleft", one, place) for place in places]
+    mark = reduce(lambda a, b: a.bitwiseOR(b), bits)
+    masks = F.broadcast(wanted.groupBy(bucket.alias("_bucket")).agg(F.bit_or(mark).alias("_mask")))
+    is_marked = (bucket == F.col("_bucket")) & (F.col("_mask").bitwiseAND(mark) == mark)
+    return rows.join(masks, is_marked, "semi"), rows.join(masks, is_marked, "anti")
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

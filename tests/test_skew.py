@@ -90,6 +90,18 @@ def test_the_prefilter_keeps_all_wanted_rows_even_when_full(spark, monkeypatch,
     assert kept[:100] == list(range(100)) and len(kept) <= most_kept
 
 
+@pytest.mark.parametrize(("keys_per_bucket", "most_passed"), [(1, 0.001), (10, 0.08)])
+def test_the_key_filter_still_splits_with_many_keys_per_bucket(
+    spark, monkeypatch, keys_per_bucket, most_passed
+):
+    monkeypatch.setattr(skew, "FILTER_BUCKETS", 256)
+    wanted = 256 * keys_per_bucket
+    parts = skew.split_by_keys(spark.range(wanted + 50_000), spark.range(wanted), "id")
+    maybe, surely_not = ({row.id for row in part.collect()} for part in parts)
+    assert maybe >= set(range(wanted)) and maybe ^ surely_not == set(range(wanted + 50_000))
+    assert len(maybe) - wanted <= most_passed * 50_000
+
+
 def test_nothing_is_broadcast_beyond_the_bound(spark, skewed, capsys):
     table = spark.range(9).toDF("key")
     for bound, expected in ((skew.BROADCAST_ROWS, True), (skew.BROADCAST_ROWS + 1, False)):
