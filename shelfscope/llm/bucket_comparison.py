@@ -6,13 +6,14 @@ home of a bucket mate. A pair thus meets at one host at most.
 A crowded host is a group of near copies. A few residents vote on its centre: the shingles that most
 of them have. The Jaccard distance is a metric, so any two sets within half the allowed distance of
 the centre are linked. Those form the core, whose links follow from its size. The vote decides only
-how much work that saves: every pair with a set outside the core is compared, in tiles.
+how much work that saves: every pair with a set outside the core is compared, in tiles. There a pair
+costs only as much as the differences from the others that its two sets share.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, groupby, islice
+from itertools import accumulate, chain, groupby, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.llm.overlaps import OverlapIndex
 from shelfscope.llm.scratch import Scratch
 from shelfscope.llm.texts import shingle_sets, slices
 from shelfscope.operators.skew import top_per_group
@@ -27,6 +29,10 @@ from shelfscope.operators.skew import top_per_group
 # Each side of a tile is a block of about so many shingles at most.
 BLOCK_SHINGLES = 1_000_000
 
+# A set is copied to a tile for each block that it meets. Small blocks keep more tasks busy, so they
+# grow only once the sets outside a core would fill more than so many.
+_LOOSE_BLOCKS = 8
+
 _VOTERS = 9
 _ROUNDING = 1e-9
 _BATCH_ROWS = 10_000
@@ -52,17 +58,19 @@ def tally_links(
     scratch: Scratch,
     threshold: float,
     width: int,
+    bucket_size: int,
 ) -> DataFrame:
     """Rows whose ``links`` add up to those of ``doc_id``, and whose ``peer`` spans its class.
 
     ``buckets`` has each ``doc_id`` and its ``weight`` with every ``bucket`` and its ``load``.
-    ``sets`` says for how many ``copies`` an id stands, and ``docs`` has its ``text``.
+    ``sets`` says for how many ``copies`` an id stands, and ``docs`` has its ``text``. A host with
+    more than ``bucket_size`` sets is spread over several tiles.
     """
     stays = _stays(buckets, scratch)
     # The corpus is joined once. Later steps move only the texts that have something to meet.
     guests = sets.select("doc_id", "copies").join(stays, "doc_id", "semi")
     texts = scratch.step(docs.join(guests, "doc_id"))
-    return BucketComparison(texts, scratch, threshold, width).tallies(stays)
+    return BucketComparison(texts, scratch, threshold, width, bucket_size).tallies(stays)
 
 
 def _stays(buckets: DataFrame, scratch: Scratch) -> DataFrame:
@@ -88,6 +96,7 @@ class BucketComparison:
     scratch: Scratch
     threshold: float
     width: int
+    bucket_size: int
 
     def tallies(self, stays: DataFrame) -> DataFrame:
         """``doc_id``, ``links`` and ``peer``: counted within the cores, and compared elsewhere."""
@@ -100,9 +109,10 @@ class BucketComparison:
 
     def _core(self, stays: DataFrame) -> DataFrame | None:
         """``host``, ``doc_id`` and ``copies`` of the sets near a centre, if any host is crowded."""
+        all_blocks = _blocks(F.lit(True), F.lit(self.bucket_size))
         crowded = self.scratch.step(
             stays.groupBy("host")
-            .agg(_blocks(F.lit(True)).alias("blocks"), F.count_if("at_home").alias("residents"))
+            .agg(all_blocks.alias("blocks"), F.count_if("at_home").alias("residents"))
             .where((F.col("blocks") > 1) & (F.col("residents") > _VOTERS))
         )
         if crowded.isEmpty():
@@ -137,7 +147,8 @@ class BucketComparison:
         # A host's blocks are numbered in this order of kinds, and kind k ends before ends[k].
         at_home, in_core = F.col("at_home"), F.col("in_core")
         kinds = [at_home & ~in_core, at_home & in_core, ~at_home & in_core, ~at_home & ~in_core]
-        ends = F.array(*[sum(map(_blocks, kinds[: k + 1])) for k in range(len(kinds))])
+        sets_per_block = F.greatest(F.lit(self.bucket_size), F.count_if(~in_core) / _LOOSE_BLOCKS)
+        ends = F.array(*accumulate(_blocks(kind, sets_per_block) for kind in kinds))
         layout = self.scratch.step(stays.groupBy("host").agg(ends.alias("ends")))
         bounds = [F.lit(0), *(F.col("ends")[k] for k in range(len(kinds)))]
         first, core_start, visitors_start, core_end, end = bounds
@@ -182,9 +193,10 @@ class BucketComparison:
         )
 
 
-def _blocks(chosen: Column) -> Column:
-    """How many blocks the chosen stays of a group fill."""
-    return F.ceil(F.sum(F.when(chosen, F.col("weight")).otherwise(0)) / BLOCK_SHINGLES)
+def _blocks(chosen: Column, sets_per_block: Column) -> Column:
+    """How many blocks the chosen stays of a group fill, by their weight or by their number."""
+    by_weight = F.sum(F.when(chosen, F.col("weight")).otherwise(0)) / BLOCK_SHINGLES
+    return F.ceil(F.greatest(by_weight, F.count_if(chosen) / sets_per_block))
 
 
 def _numbers(start: Column, stop: Column) -> Column:
@@ -228,27 +240,24 @@ def _brute_force(tile: list[_Guest], threshold: float) -> Iterator[tuple[int, in
     if not residents:
         return
     ids, copies, sizes = np.array([(r.doc_id, r.copies, len(r.shingles)) for r in residents]).T
-    known, codes = np.unique(np.concatenate([r.shingles for r in residents]), return_inverse=True)
-    offsets = np.append(0, sizes.cumsum())
+    index = OverlapIndex([resident.shingles for resident in residents])
     links, group = np.zeros(len(residents), np.int64), ids.copy()
 
     for place, guest in enumerate(tile):
         before = min(place, len(residents))
         if not (guest.probes and before):
             continue
-        nearest = known.searchsorted(guest.shingles).clip(max=len(known) - 1)
-        is_shared = np.zeros(len(known), np.int32)
-        is_shared[nearest[known[nearest] == guest.shingles]] = 1
-        shared = np.add.reduceat(is_shared.take(codes[: offsets[before]]), offsets[:before])
+        shared = index.overlaps(guest.shingles)[:before]
         similarity = shared / (sizes[:before] + len(guest.shingles) - shared)
         similar = np.flatnonzero(similarity >= threshold)
         if not len(similar):
             continue
         links[similar] += guest.copies
         # One edge to each group of residents is enough, and from now on those groups are one.
-        first, *others = set(group[similar].tolist())
+        reached = group[similar]
+        first = int(reached[0])
         yield guest.doc_id, int(copies[similar].sum()), first
-        for other in others:
+        for other in set(reached[reached != first].tolist()):
             yield guest.doc_id, 0, other
             group[group == other] = first
         if guest.resides:

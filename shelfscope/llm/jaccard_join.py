@@ -42,6 +42,7 @@ class ChosenPaths:
     Sets of ``width``-word shingles are linked from a similarity of ``threshold``. All paths take
     ``first_depth`` steps at once, as any corpus is crowded near the root. Buckets of more than
     ``bucket_size`` sets are then split, down to ``max_depth``. Low thresholds call for less depth.
+    A bucket that stays large is compared in blocks of about ``block_size`` sets at most.
     """
 
     threshold: float = 0.8
@@ -51,12 +52,15 @@ class ChosenPaths:
     first_depth: int = 4
     max_depth: int = 6
     seed: int = 0
+    block_size: int = 2_048
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError("need 0 < threshold <= 1 and 0 < recall < 1")
-        if min(self.width, self.bucket_size) < 1 or not 1 <= self.first_depth <= self.max_depth:
-            raise ValueError("need width, bucket_size >= 1 and 1 <= first_depth <= max_depth")
+        if min(self.width, self.bucket_size, self.block_size) < 1:
+            raise ValueError("need width, bucket_size and block_size >= 1")
+        if not 1 <= self.first_depth <= self.max_depth:
+            raise ValueError("need 1 <= first_depth <= max_depth")
 
     @property
     def runs(self) -> int:
@@ -99,7 +103,9 @@ def _link(docs: DataFrame, paths: ChosenPaths) -> DataFrame:
             )
         )
         buckets = _buckets(sets, scratch, paths)
-        tallies = tally_links(buckets, sets, docs, scratch, paths.threshold, paths.width)
+        tallies = tally_links(
+            buckets, sets, docs, scratch, paths.threshold, paths.width, paths.bucket_size
+        )
         classes = connected_components(tallies.select("doc_id", "peer"), scratch)
         links = tallies.groupBy("doc_id").agg(F.sum("links").alias("links"))
         outcomes = scratch.step(
@@ -122,7 +128,7 @@ def _link(docs: DataFrame, paths: ChosenPaths) -> DataFrame:
 def _buckets(sets: DataFrame, scratch: Scratch, paths: ChosenPaths) -> DataFrame:
     """Each set's ``doc_id`` and ``weight`` with every final ``bucket`` in which it is not alone."""
     spare = paths.max_depth - paths.first_depth
-    weight = F.greatest("size", F.lit(BLOCK_SHINGLES // paths.bucket_size)).alias("weight")
+    weight = F.greatest("size", F.lit(BLOCK_SHINGLES // paths.block_size)).alias("weight")
     turns = F.slice("turns", F.col("run") * spare + 1, spare).alias("turns")
     nodes = sets.select("*", F.posexplode("roots").alias("run", "bucket"))
     nodes = nodes.select("doc_id", weight, "bucket", turns)

@@ -2,11 +2,15 @@
 
 from itertools import combinations, product
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from shelfscope.llm.bucket_comparison import BucketComparison
 from shelfscope.llm.jaccard_join import ChosenPaths, drop_near_duplicates, link_similar
 from shelfscope.llm.jobs import near_duplicate_classes
+from shelfscope.llm.overlaps import OverlapIndex
 from tests.llm.made_up import documents, edited, prose, read_rows, with_columns, words
 from tests.llm.oracle import least_reachable
 
@@ -39,7 +43,16 @@ def odd_corpus() -> list:
     return texts + ["ha " * size for size in range(3, 9)]
 
 
-@pytest.mark.parametrize("paths", [ChosenPaths(), ChosenPaths(bucket_size=12, recall=1 - 1e-7)])
+@given(st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=1), st.sets(st.integers(-1, 11)))
+def test_the_index_counts_every_overlap(sets, probe):
+    index = OverlapIndex([np.array(list(tokens)) for tokens in sets])
+    found = index.overlaps(np.array(list(probe), np.int64))
+    assert found.tolist() == [len(tokens & probe) for tokens in sets]
+
+
+@pytest.mark.parametrize(
+    "paths", [ChosenPaths(), ChosenPaths(bucket_size=12, block_size=12, recall=1 - 1e-7)]
+)
 def test_links_and_classes_are_those_of_all_pairs(spark, paths):
     texts = odd_corpus()
     docs = with_columns(documents(spark, texts), "digest", "tile", "class_id", "copies")
@@ -76,21 +89,35 @@ def test_the_sample_matches_all_pairs(spark, sample_dir):
 
 def test_sets_that_fill_a_block_each_may_leave_a_tile_without_residents(spark):
     texts = [edited(prose(seed, 200), copy, 1) for seed in range(12) for copy in range(2)]
-    linked = link_similar(documents(spark, texts), ChosenPaths(bucket_size=1))
+    linked = link_similar(documents(spark, texts), ChosenPaths(bucket_size=1, block_size=1))
     assert sorted(linked.collect()) == all_pairs(dict(enumerate(texts)))
 
 
-def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch):
-    per_tile, seats_taken = BucketComparison._per_tile, []
+@pytest.fixture
+def seats_taken(monkeypatch):
+    """How many texts each pass of the comparison sends to tiles."""
+    per_tile, taken = BucketComparison._per_tile, []
 
     def counting(comparison, seats, *work):
-        seats_taken.append(seats.count())
+        taken.append(seats.count())
         return per_tile(comparison, seats, *work)
 
     monkeypatch.setattr(BucketComparison, "_per_tile", counting)
+    return taken
+
+
+def test_blocks_grow_with_a_group_of_loose_copies(spark, seats_taken):
+    texts = [edited(prose(1, 200), seed, 3 + seed % 2) for seed in range(600)]
+    linked = link_similar(documents(spark, texts), ChosenPaths(bucket_size=8, recall=1 - 1e-7))
+    assert sorted(linked.collect()) == all_pairs(dict(enumerate(texts)))
+    # Blocks of 8 would seat each set about 75 times.
+    assert sum(seats_taken) < 30 * len(texts)
+
+
+def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, seats_taken):
     base = prose(1, 400)
     texts = [f"{base} {copy // 2}" for copy in range(2000)]
-    linked = link_similar(documents(spark, texts), ChosenPaths(bucket_size=20))
+    linked = link_similar(documents(spark, texts), ChosenPaths(bucket_size=20, block_size=20))
     assert sorted(linked.collect()) == [(doc_id, 0, 1999) for doc_id in range(2000)]
     # Tiles of all pairs would seat each of the 1,000 sets 50 times.
     assert sum(seats_taken) < 3000
@@ -104,5 +131,6 @@ def test_overlapping_groups_of_tight_loose_and_exact_copies(spark):
         for seed in range(140)
         for _ in range(1 + seed % 3)
     ]
-    linked = link_similar(documents(spark, texts), ChosenPaths(bucket_size=16, recall=1 - 1e-7))
+    paths = ChosenPaths(bucket_size=16, block_size=16, recall=1 - 1e-7)
+    linked = link_similar(documents(spark, texts), paths)
     assert sorted(linked.collect()) == all_pairs(dict(enumerate(texts)))
