@@ -22,7 +22,8 @@ from shelfscope.operators.skew import prefilter
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
-# The most sketch values that are broadcast. A larger index is joined by shuffle.
+# The most sketch values that are broadcast. A larger index is joined by shuffle, behind a filter
+# that drops most shingles without a match. The results are the same.
 BROADCAST_HASHES = 2_000_000
 
 # So many hits keep a stock phrase in a sketch from making candidates by itself.
@@ -92,8 +93,6 @@ def _search(
             .withColumn("partition", F.length(F.bin(F.size("shingles"))))
         )
         index = scratch.step(_index(sets, threshold, miss_rate))
-        if index.count() <= BROADCAST_HASHES:
-            index = F.broadcast(index)
         suspects = scratch.step(
             _candidates(docs, index, width)
             .join(sets, "item")
@@ -127,7 +126,7 @@ def _candidates(docs: DataFrame, index: DataFrame, width: int) -> DataFrame:
         )
     )
     return (
-        probes.join(index, "shingle")
+        _hits(probes, index)
         .where(F.col("offered") >= F.col("needed"))
         .groupBy("doc_id", "item", "needed")
         .agg(F.size(F.collect_set("shingle")).alias("hits"))
@@ -136,6 +135,12 @@ def _candidates(docs: DataFrame, index: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _hits(probes: DataFrame, index: DataFrame) -> DataFrame:
+    if index.count() <= BROADCAST_HASHES:
+        return probes.join(F.broadcast(index), "shingle")
+    return prefilter(probes, index, "shingle").join(index, "shingle")
+
+
 def _verified(suspects: DataFrame, threshold: float, width: int) -> DataFrame:
     def overlaps(own: Column) -> Column:
         return F.transform(

@@ -9,6 +9,7 @@ from shelfscope.llm import decontamination
 from shelfscope.llm.decontamination import drop_contaminated, find_contamination, sketch_size
 from shelfscope.llm.jobs import benchmark_leaks
 from shelfscope.llm.jobs_sql import BENCHMARK_LEAKS
+from shelfscope.operators.skew import prefilter
 from shelfscope.sources.small import small_frame
 from tests.llm.made_up import documents, edited, prose, with_columns
 from tests.llm.oracle import assert_same_as_sql
@@ -47,6 +48,22 @@ def test_whole_partial_and_edited_items(spark, monkeypatch, threshold, broadcast
     assert len(found) == len(expected) > 40 and set(found) == expected
 
 
+def test_a_large_index_does_not_send_every_shingle_through_a_shuffle(spark, monkeypatch):
+    passed = {}
+
+    def counting(rows, wanted, key):
+        kept = prefilter(rows, wanted, key)
+        passed[key] = kept.count()
+        return kept
+
+    monkeypatch.setattr(decontamination, "BROADCAST_HASHES", 0)
+    monkeypatch.setattr(decontamination, "prefilter", counting)
+    docs = documents(spark, [prose(1, 20_000), f"{prose(2, 20_000)} {ITEMS[5]}"])
+    found = find_contamination(docs, items_table(spark, enumerate(ITEMS)))
+    assert found.select("doc_id", "item_id").collect() == [(1, 5)]
+    assert passed["shingle"] < 20 and passed["doc_id"] == 1
+
+
 def test_clean_documents_stay_with_their_columns(spark):
     rows = [(1, ITEMS[5]), (1, ITEMS[5]), (2, prose(2)), (3, None), (None, ITEMS[5])]
     docs = with_columns(documents(spark, rows), "containment")
