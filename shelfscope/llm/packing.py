@@ -5,7 +5,7 @@ Spark gives the n-th piece of a length the n-th slot of that length.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,9 +19,10 @@ from shelfscope.sources.small import small_frame
 
 CAPACITY = 4096
 
-# The pieces of one length are numbered in at least so many parts, of at most about this size.
+# The pieces of one length are numbered in at least so many parts, of at most about these sizes.
 _PARTS_PER_LENGTH = 64
-_PIECES_PER_PART = 100_000
+PIECES_PER_PART = 100_000
+TOKENS_PER_PART = 8_000_000
 
 _SLOT_SCHEMA = (
     "length bigint, first_rank bigint, end_rank bigint, first_sequence bigint,"
@@ -70,10 +71,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     # Each pattern uses up a length or a filling, so the slots are bounded by the capacity.
     slots = _slot_ranges(plan_packing(histogram, capacity))
     slots = F.broadcast(small_frame(pieces.sparkSession, slots, _SLOT_SCHEMA))
-
-    parts = max(_PARTS_PER_LENGTH, ceil(max(histogram.values(), default=0) / _PIECES_PER_PART))
     return (
-        _ranked_within_length(pieces, parts)
+        _ranked_within_length(pieces, histogram)
         .join(slots, "length")
         .where("first_rank <= rank AND rank < end_rank")
         .selectExpr(
@@ -95,10 +94,21 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_within_length(pieces: DataFrame, parts: int) -> DataFrame:
+def parts_for(length: int, pieces: int) -> int:
+    """In how many parts the pieces of one length are numbered, so that each suits one task."""
+    by_rows, by_tokens = pieces / PIECES_PER_PART, pieces * length / TOKENS_PER_PART
+    return ceil(max(_PARTS_PER_LENGTH, by_rows, by_tokens))
+
+
+def _ranked_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Each piece as ``row``, with its ``length`` and ``rank`` from 0 among equally long ones."""
-    part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(parts)).alias("part")
-    salted = pieces.select(F.struct("*").alias("row"), "length", part)
+    parts = [(length, parts_for(length, count)) for length, count in histogram.items()]
+    parts = F.broadcast(small_frame(pieces.sparkSession, parts, "length bigint, parts bigint"))
+    salted = (
+        pieces.selectExpr("struct(*) AS row", "length", "xxhash64(doc_id, piece) AS lot")
+        .join(parts, "length")
+        .select("row", "length", F.pmod("lot", "parts").alias("part"))
+    )
     through_part = F.sum("count").over(Window.partitionBy("length").orderBy("part"))
     earlier = (
         salted.groupBy("length", "part")

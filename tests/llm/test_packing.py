@@ -14,7 +14,14 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from shelfscope.llm.jobs import TOKENIZER_FILE, packing_layout
-from shelfscope.llm.packing import assemble_sequences, cut_pieces, pack_pieces
+from shelfscope.llm.packing import (
+    PIECES_PER_PART,
+    TOKENS_PER_PART,
+    assemble_sequences,
+    cut_pieces,
+    pack_pieces,
+    parts_for,
+)
 from shelfscope.llm.packing_plan import (
     best_filling,
     plan_packing,
@@ -118,6 +125,12 @@ def test_sequences_give_back_every_document(spark):
     assert sorted(sequences) == list(range(len(sequences)))
 
 
+@given(st.integers(1, 4096), st.integers(1, 10**11))
+def test_a_part_is_bounded_in_pieces_and_in_tokens(length, pieces):
+    parts = parts_for(length, pieces)
+    assert pieces <= parts * PIECES_PER_PART and pieces * length <= parts * TOKENS_PER_PART
+
+
 def test_no_pieces_and_impossible_ones(spark):
     assert pack_pieces(cut_pieces(documents(spark, []), VOCABULARY)).isEmpty()
     pieces = spark.sql("SELECT 1 AS doc_id, 0 AS piece, explode(array(NULL, 5000)) AS length")
