@@ -1,18 +1,22 @@
 """Delete from each document the blocks of lines that it shares with an earlier one.
 
-1. Each line's hash is counted over the corpus, along with the earliest document that has it.
-2. Every stretch of a document that is long enough to be a block, and whose lines all occur
-   earlier, names one partner: the earliest holder of its rarest line. Rarity is thus relative. A
-   text with a million copies still finds its original, a stock line never makes a pair by itself,
-   and there are at most as many pairs as lines.
+1. A stretch is the shortest run of lines, from a line onwards or up to it, that is long enough to
+   be a block. Every block is covered by the stretches inside it.
+2. Each stretch is hashed as a whole and names one partner: its earliest holder. A text with a
+   million copies still finds its original, a stock line never makes a pair by itself, and there
+   are at most twice as many pairs as lines.
 3. Each pair is aligned by patience diff, and the later document loses the common blocks.
 """
 
+from array import array
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.llm.corpus import let, one_row_per_id, whole_text
@@ -24,6 +28,8 @@ MIN_BLOCK_CHARS = 100
 
 _BLOCK_COLUMNS = ("doc_id", "first_line", "last_line", "earlier_doc_id", "earlier_first_line")
 
+Lines = dict[str, list[int]]
+
 
 def find_common_blocks(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
     """The aligned blocks whose lines have at least ``min_block_chars`` characters in all.
@@ -99,28 +105,42 @@ def _outline() -> Column:
 
 def _partners(outlines: DataFrame, scratch: Scratch, min_block_chars: int) -> DataFrame:
     """The pairs of ``doc_id`` and ``earlier_doc_id`` that are worth aligning."""
+    keys = scratch.step(
+        outlines.mapInArrow(partial(_keys, min_block_chars), "doc_id bigint, key bigint")
+    )
     shared = scratch.step(
-        outlines.select("doc_id", F.explode(F.array_distinct("lines.key")).alias("key"))
-        .groupBy("key")
+        keys.groupBy("key")
         .agg(F.count("*").alias("holders"), F.min("doc_id").alias("earlier_doc_id"))
         .where("holders > 1")
     )
-    in_order = Window.partitionBy("doc_id").orderBy("place")
-    stretch = Window.partitionBy("doc_id").orderBy("start").rangeBetween(0, min_block_chars - 1)
-    has_no_gap = F.max("place").over(stretch) - F.col("place") + 1 == F.count("*").over(stretch)
-    is_long_enough = F.sum("chars").over(stretch) >= min_block_chars
-    rarest = F.min(F.struct("holders", -F.col("chars"), "earlier_doc_id")).over(stretch)
-    return (
-        outlines.select("doc_id", F.posexplode("lines").alias("place", "line"))
-        .select("doc_id", "place", "line.key", "line.chars")
-        .join(shared, "key")
-        .where("earlier_doc_id < doc_id")
-        .withColumn("start", F.sum("chars").over(in_order) - F.col("chars"))
-        .select("doc_id", F.when(has_no_gap & is_long_enough, rarest).alias("rarest"))
-        .select("doc_id", "rarest.earlier_doc_id")
-        .dropna()
-        .distinct()
-    )
+    copied = keys.join(shared, "key").where("earlier_doc_id < doc_id")
+    return copied.select("doc_id", "earlier_doc_id").distinct()
+
+
+def _keys(min_block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct hashes of each document's stretches."""
+    for outlines in batches:
+        ids, keys = [], []
+        for doc_id, lines in zip(outlines["doc_id"].to_pylist(), outlines["lines"]):
+            own = {key for _, _, key in _stretches(_fields(lines), min_block_chars)}
+            ids += [doc_id] * len(own)
+            keys += own
+        if keys:
+            yield pa.record_batch({"doc_id": ids, "key": keys})
+
+
+def _stretches(lines: Lines, min_block_chars: int) -> list[tuple[int, int, int]]:
+    """The start, the end and the signed 64-bit hash of each stretch, in order."""
+    sums, spans = [0, *accumulate(lines["chars"])], set()
+    for place, chars in enumerate(sums):
+        spans.add((place, bisect_left(sums, chars + min_block_chars)))
+        spans.add((bisect_right(sums, chars - min_block_chars) - 1, place))
+    keys = array("q", lines["key"])
+    return [
+        (start, end, xxhash.xxh3_64_intdigest(keys[start:end]) - 2**63)
+        for start, end in sorted(spans)
+        if start >= 0 and end <= len(keys)
+    ]
 
 
 def _align(min_block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,6 +158,6 @@ def _align(min_block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
             yield pa.record_batch(dict(zip(_BLOCK_COLUMNS, map(list, zip(*blocks)))))
 
 
-def _fields(lines: pa.ListScalar) -> dict[str, list[int]]:
-    names = ("number", "chars", "proof")
+def _fields(lines: pa.ListScalar) -> Lines:
+    names = ("number", "chars", "key", "proof")
     return {name: lines.values.field(name).to_numpy().tolist() for name in names}

@@ -1,5 +1,7 @@
 """Patience diff, and the removal of aligned blocks."""
 
+import random
+
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -14,6 +16,28 @@ def text_of(letters: str) -> str:
     return "\n".join("" if letter == "-" else letter * 60 for letter in letters)
 
 
+def cleaned_texts(spark, texts: list[str]) -> list[str]:
+    return [row.text for row in sorted(remove_common_blocks(documents(spark, texts)).collect())]
+
+
+def assert_blocks_match_brute_force(spark, corpus: list[list[str]]) -> None:
+    """Every block is a true copy, and the long ones cover each long run that occurs earlier."""
+    seen, expected, found = set(), set(), set()
+    for key, lines in enumerate(corpus):
+        runs = {(i, j): tuple(lines[i:j]) for j in range(len(lines) + 1) for i in range(j)}
+        for span, run in runs.items():
+            if run in seen and sum(map(len, run)) >= 100:
+                expected |= {(key, number) for number in range(*span)}
+        seen.update(runs.values())
+    docs = documents(spark, ["\n".join(lines) for lines in corpus])
+    for key, first, last, earlier, origin in find_common_blocks(docs).collect():
+        run = corpus[key][first : last + 1]
+        assert earlier < key and run == corpus[earlier][origin : origin + len(run)]
+        if sum(map(len, run)) >= 100:
+            found |= {(key, number) for number in range(first, last + 1)}
+    assert expected and found == expected
+
+
 def test_patience_by_hand():
     assert common_blocks("abcXdef", "abcYYdef") == [(0, 0, 3), (4, 5, 3)]
     assert common_blocks("xyabc", "abcxy") == [(2, 0, 3)]
@@ -53,6 +77,24 @@ def test_what_each_document_loses(spark):
     assert sorted(blocks) == [(6, 0, 1, 0, 1), (6, 3, 5, 3, 2)]
 
 
+def test_a_block_goes_although_its_lines_first_occur_apart(spark):
+    texts = [text_of(letters) for letters in ("a", "b", "ab", "ab", "ab", "cabd")]
+    assert cleaned_texts(spark, texts) == [*texts[:3], "", "", text_of("cd")]
+
+
+def test_a_block_takes_its_short_first_and_last_lines_along(spark):
+    long = "l" * 100
+    texts = [long, f"head\n{long}", f"{long}\ntail", f"head\n{long}\ntail"]
+    assert cleaned_texts(spark, texts) == [long, "head", "tail", ""]
+
+
+def test_blocks_of_lines_in_one_order_match_brute_force(spark):
+    draw = random.Random(1)
+    lines = [letter * draw.choice([5, 30, 50, 70, 100]) for letter in "abcdefghijklmn"]
+    corpus = [sorted(draw.sample(lines, draw.randint(1, 8))) for _ in range(300)]
+    assert_blocks_match_brute_force(spark, corpus)
+
+
 def test_many_copies_long_texts_and_odd_rows(spark):
     long = "\n".join(f"line {number}" for number in range(30_000))
     rows = [(key, paragraphs(1)) for key in range(100, 600)]
