@@ -5,7 +5,9 @@
 2. Each stretch is hashed as a whole and names one partner: its earliest holder. A text with a
    million copies still finds its original, a stock line never makes a pair by itself, and there
    are at most twice as many pairs as lines.
-3. Each pair is aligned by patience diff, and the later document loses the common blocks.
+3. Each pair is aligned by patience diff. One alignment cannot hold passages that are repeated or
+   reordered, so the stretches that it misses are looked up in the partner. The later document
+   loses the common blocks.
 """
 
 from array import array
@@ -29,10 +31,11 @@ MIN_BLOCK_CHARS = 100
 _BLOCK_COLUMNS = ("doc_id", "first_line", "last_line", "earlier_doc_id", "earlier_first_line")
 
 Lines = dict[str, list[int]]
+Block = tuple[int, int, int]
 
 
 def find_common_blocks(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
-    """The aligned blocks whose lines have at least ``min_block_chars`` characters in all.
+    """The common blocks whose lines have at least ``min_block_chars`` characters in all.
 
     Columns: ``doc_id``, ``first_line``, ``last_line``, ``earlier_doc_id`` (a lower id) and
     ``earlier_first_line``. Lines end at line feeds and count from 0. They are compared without
@@ -149,15 +152,50 @@ def _align(min_block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         columns = pairs.select(["doc_id", "lines", "earlier_doc_id", "earlier_lines"]).columns
         for doc_id, lines, earlier_id, earlier_lines in zip(*columns):
             own, other = _fields(lines), _fields(earlier_lines)
-            for start, other_start, length in common_blocks(own["proof"], other["proof"]):
-                if sum(own["chars"][start : start + length]) >= min_block_chars:
-                    first, last = own["number"][start], own["number"][start + length - 1]
-                    origin = other["number"][other_start]
-                    blocks.append((doc_id.as_py(), first, last, earlier_id.as_py(), origin))
+            for start, other_start, length in _pair_blocks(own, other, min_block_chars):
+                first, last = own["number"][start], own["number"][start + length - 1]
+                origin = other["number"][other_start]
+                blocks.append((doc_id.as_py(), first, last, earlier_id.as_py(), origin))
         if blocks:
             yield pa.record_batch(dict(zip(_BLOCK_COLUMNS, map(list, zip(*blocks)))))
 
 
+def _pair_blocks(own: Lines, other: Lines, min_block_chars: int) -> list[Block]:
+    """Blocks that cover all shared stretches, as start in ``own``, in ``other`` and length."""
+    a, b = own["proof"], other["proof"]
+    held = {key: start for start, _, key in reversed(_stretches(other, min_block_chars))}
+    shared = [
+        (start, held[key], end - start)
+        for start, end, key in _stretches(own, min_block_chars)
+        if key in held and a[start:end] == b[held[key] : held[key] + end - start]
+    ]
+    aligned = [
+        (start, other_start, length)
+        for start, other_start, length in common_blocks(a, b)
+        if sum(own["chars"][start : start + length]) >= min_block_chars
+    ]
+    return aligned + _missed_blocks(a, b, aligned, shared)
+
+
+def _missed_blocks(
+    a: list[int], b: list[int], aligned: list[Block], shared: list[Block]
+) -> list[Block]:
+    """The shared runs that the aligned ones do not cover, grown over their equal neighbours."""
+    is_open, missed = [True] * len(a), []
+    for i, _, length in aligned:
+        is_open[i : i + length] = [False] * length
+    for i, j, length in shared:
+        if any(is_open[i : i + length]):
+            i_end, j_end = i + length, j + length
+            while i and j and is_open[i - 1] and a[i - 1] == b[j - 1]:
+                i, j = i - 1, j - 1
+            while i_end < len(a) and j_end < len(b) and is_open[i_end] and a[i_end] == b[j_end]:
+                i_end, j_end = i_end + 1, j_end + 1
+            is_open[i:i_end] = [False] * (i_end - i)
+            missed.append((i, j, i_end - i))
+    return missed
+
+
 def _fields(lines: pa.ListScalar) -> Lines:
     names = ("number", "chars", "key", "proof")
     return {name: lines.values.field(name).to_numpy().tolist() for name in names}

@@ -95,6 +95,26 @@ def test_blocks_of_lines_in_one_order_match_brute_force(spark):
     assert_blocks_match_brute_force(spark, corpus)
 
 
+def test_a_passage_goes_although_its_earliest_holder_has_it_twice(spark):
+    passage = paragraphs(1, lines=1)
+    texts = [f"top\n{passage}\nmiddle\n{passage}\nbottom"]
+    texts += [f"head {key}\n{passage}\ntail {key}" for key in range(20)]
+    expected = [texts[0], *(f"head {key}\ntail {key}" for key in range(20))]
+    assert cleaned_texts(spark, texts) == expected
+
+
+def test_swapped_and_repeated_passages_all_go(spark):
+    texts = [text_of(letters) for letters in ("abXcd", "ecdfabg", "habiabj")]
+    assert cleaned_texts(spark, texts) == [texts[0], text_of("efg"), text_of("hij")]
+
+
+def test_blocks_of_repeated_lines_in_any_order_match_brute_force(spark):
+    draw = random.Random(2)
+    lines = [letter * chars for letter, chars in zip("abcdefg", (1, 5, 30, 49, 50, 99, 100))]
+    corpus = [draw.choices(lines, k=draw.randint(1, 14)) for _ in range(300)]
+    assert_blocks_match_brute_force(spark, corpus)
+
+
 def test_many_copies_long_texts_and_odd_rows(spark):
     long = "\n".join(f"line {number}" for number in range(30_000))
     rows = [(key, paragraphs(1)) for key in range(100, 600)]
