@@ -1,13 +1,15 @@
 """Delete from each document the blocks of lines that it shares with an earlier one.
 
 1. A stretch is the shortest run of lines, from a line onwards or up to it, that is long enough to
-   be a block. Every block is covered by the stretches inside it.
+   be a block. Such a block is covered by the stretches inside it. A shorter text is one stretch.
 2. Each stretch is hashed as a whole and names one partner: its earliest holder. A text with a
-   million copies still finds its original, a stock line never makes a pair by itself, and there
-   are at most twice as many pairs as lines.
+   million copies still finds its original, and a stock line never makes a pair by itself.
 3. Each pair is aligned by patience diff. One alignment cannot hold passages that are repeated or
    reordered, so the stretches that it misses are looked up in the partner. The later document
    loses the common blocks.
+4. If a pair shares a stretch, its rare lines make blocks of any length. Rarity is relative: a line
+   with over twice the holders of each shared stretch mostly occurs apart from them, and is a stock
+   line. Rare lines name their earliest holders too, so there are at most three pairs per line.
 """
 
 from array import array
@@ -18,7 +20,7 @@ from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.llm.corpus import let, one_row_per_id, whole_text
@@ -28,6 +30,7 @@ from shelfscope.llm.texts import WHITESPACE
 
 MIN_BLOCK_CHARS = 100
 
+_STOCK_RATIO = 2
 _BLOCK_COLUMNS = ("doc_id", "first_line", "last_line", "earlier_doc_id", "earlier_first_line")
 
 Lines = dict[str, list[int]]
@@ -37,6 +40,9 @@ Block = tuple[int, int, int]
 def find_common_blocks(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
     """The common blocks whose lines have at least ``min_block_chars`` characters in all.
 
+    A shorter block counts if it is the whole of both texts, or if it has a rare line and comes from
+    a partner that also shares a long block.
+
     Columns: ``doc_id``, ``first_line``, ``last_line``, ``earlier_doc_id`` (a lower id) and
     ``earlier_first_line``. Lines end at line feeds and count from 0. They are compared without
     their outer white space, and blank ones neither match nor break a block. Blocks that come from
@@ -50,8 +56,9 @@ def find_common_blocks(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS)
 def remove_common_blocks(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
     """The documents with those blocks cut out of ``text``, and the ``n_removed_lines`` of each.
 
-    A text without blocks is unchanged, also if null, and an exact copy ends up empty. The earliest
-    holder of a line always keeps it. Other columns pass through, but for ``n_removed_lines``.
+    A text without blocks is unchanged, also if null. An exact copy of any length ends up empty, but
+    for blank lines at its ends. The earliest holder of a line always keeps it. Other columns pass
+    through, but for ``n_removed_lines``.
     """
     docs = one_row_per_id(docs).drop("n_removed_lines")
     numbers = F.flatten(F.collect_list(F.sequence("first_line", "last_line"))).cast("array<int>")
@@ -84,11 +91,13 @@ def _blocks(docs: DataFrame, min_block_chars: int) -> DataFrame:
     with scratch_space(docs.sparkSession, "line-dedup") as scratch:
         outlines = scratch.step(docs.select(F.col("doc_id").cast("long"), _outline()))
         earlier = outlines.toDF("earlier_doc_id", "earlier_lines")
-        pairs = _partners(outlines, scratch, min_block_chars).join(earlier, "earlier_doc_id")
+        copies = scratch.step(_partners(outlines, scratch, min_block_chars))
+        pairs = copies.select("doc_id", F.explode("partners").alias("earlier_doc_id"))
+        # The counts of copies compress so well that Spark would take them for a small table.
+        later = outlines.join(copies.drop("partners").hint("merge"), "doc_id")
+        pairs = pairs.join(earlier, "earlier_doc_id").join(later.hint("merge"), "doc_id")
         schema = ", ".join(f"{name} bigint" for name in _BLOCK_COLUMNS)
-        return scratch.result(
-            pairs.join(outlines, "doc_id").mapInArrow(partial(_align, min_block_chars), schema)
-        )
+        return scratch.result(pairs.mapInArrow(partial(_align, min_block_chars), schema))
 
 
 def _outline() -> Column:
@@ -107,52 +116,68 @@ def _outline() -> Column:
 
 
 def _partners(outlines: DataFrame, scratch: Scratch, min_block_chars: int) -> DataFrame:
-    """The pairs of ``doc_id`` and ``earlier_doc_id`` that are worth aligning."""
-    keys = scratch.step(
-        outlines.mapInArrow(partial(_keys, min_block_chars), "doc_id bigint, key bigint")
-    )
+    """The documents with a copied stretch, and the earlier ``partners`` that are worth aligning.
+
+    ``copied`` has the ``key`` and ``holders`` of those stretches and of the lines that may be rare.
+    """
+    schema = "doc_id bigint, key bigint, is_stretch boolean"
+    keys = scratch.step(outlines.mapInArrow(partial(_keys, min_block_chars), schema))
     shared = scratch.step(
         keys.groupBy("key")
         .agg(F.count("*").alias("holders"), F.min("doc_id").alias("earlier_doc_id"))
         .where("holders > 1")
     )
-    copied = keys.join(shared, "key").where("earlier_doc_id < doc_id")
-    return copied.select("doc_id", "earlier_doc_id").distinct()
+    most = F.max(F.when(F.col("is_stretch"), F.col("holders"))).over(Window.partitionBy("doc_id"))
+    return (
+        keys.join(shared, "key")
+        .where("earlier_doc_id < doc_id")
+        .withColumn("most", most)
+        .where(F.col("holders") <= _STOCK_RATIO * F.col("most"))
+        .groupBy("doc_id")
+        .agg(
+            F.collect_set("earlier_doc_id").alias("partners"),
+            F.collect_list(F.struct("key", "holders")).alias("copied"),
+        )
+    )
 
 
 def _keys(min_block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct hashes of each document's stretches."""
+    """The distinct hashes of each document's stretches and short lines."""
     for outlines in batches:
-        ids, keys = [], []
-        for doc_id, lines in zip(outlines["doc_id"].to_pylist(), outlines["lines"]):
-            own = {key for _, _, key in _stretches(_fields(lines), min_block_chars)}
-            ids += [doc_id] * len(own)
-            keys += own
+        ids, keys, is_stretch = [], [], []
+        for doc_id, lines in zip(outlines["doc_id"].to_pylist(), map(_fields, outlines["lines"])):
+            stretches = {key for _, _, key in _stretches(lines, min_block_chars)}
+            short = {key for key, n in zip(lines["key"], lines["chars"]) if n < min_block_chars}
+            ids += [doc_id] * (len(stretches) + len(short))
+            keys += [*stretches, *short]
+            is_stretch += [True] * len(stretches) + [False] * len(short)
         if keys:
-            yield pa.record_batch({"doc_id": ids, "key": keys})
+            yield pa.record_batch({"doc_id": ids, "key": keys, "is_stretch": is_stretch})
 
 
 def _stretches(lines: Lines, min_block_chars: int) -> list[tuple[int, int, int]]:
     """The start, the end and the signed 64-bit hash of each stretch, in order."""
     sums, spans = [0, *accumulate(lines["chars"])], set()
+    least = min(min_block_chars, sums[-1])
     for place, chars in enumerate(sums):
-        spans.add((place, bisect_left(sums, chars + min_block_chars)))
-        spans.add((bisect_right(sums, chars - min_block_chars) - 1, place))
+        spans.add((place, bisect_left(sums, chars + least)))
+        spans.add((bisect_right(sums, chars - least) - 1, place))
     keys = array("q", lines["key"])
     return [
         (start, end, xxhash.xxh3_64_intdigest(keys[start:end]) - 2**63)
         for start, end in sorted(spans)
-        if start >= 0 and end <= len(keys)
+        if 0 <= start < end <= len(keys)
     ]
 
 
 def _align(min_block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pairs in batches:
         blocks = []
-        columns = pairs.select(["doc_id", "lines", "earlier_doc_id", "earlier_lines"]).columns
-        for doc_id, lines, earlier_id, earlier_lines in zip(*columns):
-            own, other = _fields(lines), _fields(earlier_lines)
-            for start, other_start, length in _pair_blocks(own, other, min_block_chars):
+        names = ["doc_id", "lines", "copied", "earlier_doc_id", "earlier_lines"]
+        for doc_id, lines, copied, earlier_id, earlier_lines in zip(*pairs.select(names).columns):
+            own, other, counts = _fields(lines), _fields(earlier_lines), _fields(copied)
+            holders = dict(zip(counts["key"], counts["holders"]))
+            for start, other_start, length in _pair_blocks(own, other, holders, min_block_chars):
                 first, last = own["number"][start], own["number"][start + length - 1]
                 origin = other["number"][other_start]
                 blocks.append((doc_id.as_py(), first, last, earlier_id.as_py(), origin))
@@ -160,15 +185,26 @@ def _align(min_block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
             yield pa.record_batch(dict(zip(_BLOCK_COLUMNS, map(list, zip(*blocks)))))
 
 
-def _pair_blocks(own: Lines, other: Lines, min_block_chars: int) -> list[Block]:
-    """Blocks that cover all shared stretches, as start in ``own``, in ``other`` and length."""
+def _pair_blocks(
+    own: Lines, other: Lines, holders: dict[int, int], min_block_chars: int
+) -> list[Block]:
+    """Blocks over all shared stretches and rare lines: start in ``own``, in ``other``, length."""
     a, b = own["proof"], other["proof"]
     held = {key: start for start, _, key in reversed(_stretches(other, min_block_chars))}
-    shared = [
-        (start, held[key], end - start)
-        for start, end, key in _stretches(own, min_block_chars)
-        if key in held and a[start:end] == b[held[key] : held[key] + end - start]
-    ]
+    shared, in_stretch, most = [], set(), 0
+    for start, end, key in _stretches(own, min_block_chars):
+        if key in holders:
+            in_stretch.update(range(start, end))
+            if key in held and a[start:end] == b[held[key] : held[key] + end - start]:
+                shared.append((start, held[key], end - start))
+                most = max(most, holders[key])
+    if not shared:
+        return []
+    places = {proof: place for place, proof in reversed(list(enumerate(b)))}
+    for place, key in enumerate(own["key"]):
+        is_rare = key in holders and holders[key] <= _STOCK_RATIO * most
+        if is_rare and place not in in_stretch and a[place] in places:
+            shared.append((place, places[a[place]], 1))
     aligned = [
         (start, other_start, length)
         for start, other_start, length in common_blocks(a, b)
@@ -196,6 +232,6 @@ def _missed_blocks(
     return missed
 
 
-def _fields(lines: pa.ListScalar) -> Lines:
-    names = ("number", "chars", "key", "proof")
-    return {name: lines.values.field(name).to_numpy().tolist() for name in names}
+def _fields(structs: pa.ListScalar) -> dict[str, list[int]]:
+    values = structs.values
+    return {field.name: values.field(field.name).to_numpy().tolist() for field in values.type}

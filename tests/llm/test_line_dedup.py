@@ -115,6 +115,30 @@ def test_blocks_of_repeated_lines_in_any_order_match_brute_force(spark):
     assert_blocks_match_brute_force(spark, corpus)
 
 
+def test_a_short_text_goes_if_it_is_a_whole_copy(spark):
+    texts = ["one\ntwo", "one\ntwo", "one", "one", "two\none", "one\ntwo\nthree", " ", " "]
+    assert cleaned_texts(spark, texts) == ["one\ntwo", "", "one", "", *texts[4:]]
+
+
+def test_overlapping_documents_lose_rare_short_lines_but_not_stock_ones(spark):
+    before_and_after = [
+        ("ab", "ab"),
+        ("abcrdS", "crdS"),
+        ("rfabgS", "fgS"),
+        ("hri", "hri"),
+        ("xy", "xy"),
+        ("xyjr", "jr"),
+        *((f"S{digit}", f"S{digit}") for digit in range(10)),
+    ]
+    before, after = (list(map(text_of, texts)) for texts in zip(*before_and_after))
+    assert cleaned_texts(spark, before) == after
+
+
+def test_the_short_lines_of_a_much_copied_text_are_still_rare(spark):
+    texts = [f"{paragraphs(1)}\nedit {key}\nlast words" for key in range(200)]
+    assert cleaned_texts(spark, texts) == [texts[0], *(f"edit {key}" for key in range(1, 200))]
+
+
 def test_many_copies_long_texts_and_odd_rows(spark):
     long = "\n".join(f"line {number}" for number in range(30_000))
     rows = [(key, paragraphs(1)) for key in range(100, 600)]
