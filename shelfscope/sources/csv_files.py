Check and number CSV records in one pass

Symptom: analyze_catalog_folder read the stored copy of all CSV records six times before it had a catalog.
Evidence: On 500,000 games, two of those passes fetched records that cross a block, one checked headers, one counted rows, one looked for faults and only the last parsed them.
Fix: Fetch the crossing records once, and get headers, row counts and faults from one aggregation. Search for faulty records only if it found some.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 760 -> 740 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 7.32 -> 4.99 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 75 -> 73 MB; at 6 GB of input CPU 2260 -> 2180 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 42.70 -> 28.67 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 681 -> 700 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 7.34 -> 5.00 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 75 -> 73 MB.

@@ -49,12 +49,11 @@ def load_csv(spark: SparkSession, path: str, delimiter: str = ",") -> CsvCatalog
         raise ValueError("the path of a CSV file or folder is required")
     if len(delimiter) != 1 or delimiter in '"\r\n':
         raise ValueError(f"{delimiter!r} cannot separate fields")
-    records = scan_records(spark, path, _kind(delimiter)).fillna(QUOTING, "kind")
-    # The records are stored, so each gets the same serial number whenever they are read.
-    sound = records.where(F.col("kind") == _SOUND)
-    sound = sound.withColumn("serial", F.monotonically_increasing_id())
-    runs = checkpoint(_describe_runs(records, sound))
-    runs = broadcast_if_small(runs, runs.count())
+    records = scan_records(spark, path, _kind(delimiter), _SOUND).fillna(QUOTING, "kind")
+    runs = checkpoint(_describe_runs(records))
+    is_clean = F.col("has_header") & F.col("well_formed")
+    all_runs, clean_runs = runs.agg(F.count("*"), F.count_if(is_clean)).first()
+    runs = broadcast_if_small(runs, all_runs)
 
     fault = (
         F.when(~F.col("has_header"), NO_HEADER)
@@ -62,7 +61,8 @@ def load_csv(spark: SparkSession, path: str, delimiter: str = ",") -> CsvCatalog
         .when(~F.col("kind").isin(_SOUND, _HEADER), F.col("kind"))
     )
     games = (
-        sound.join(runs, list(RUN))
+        records.where(F.col("kind") == _SOUND)
+        .join(runs, list(RUN))
         .where(fault.isNull())
         .withColumn("fields", split_fields(F.col("record_text"), delimiter))
         .select(
@@ -72,6 +72,9 @@ def load_csv(spark: SparkSession, path: str, delimiter: str = ",") -> CsvCatalog
         )
     )
     judged = records.join(runs, list(RUN)).withColumn("fault", fault).dropna(subset="fault")
+    if clean_runs == all_runs:
+        # No record has a fault, so they need not be read again to look for one.
+        judged = judged.limit(0)
     return CsvCatalog(games, judged.select("file_name", "position", "fault", "record_text"))
 
 
@@ -109,34 +112,36 @@ def _kind(delimiter: str) -> Column:
     )
 
 
-def _describe_runs(records: DataFrame, sound: DataFrame) -> DataFrame:
-    """For each run of records, the state of its file and what turns a serial into a ``row_no``."""
-    is_misquoted = F.col("kind") == QUOTING
+def _describe_runs(records: DataFrame) -> DataFrame:
+    """For each run of records, the state of its file and what turns a serial into a ``row_no``.
+
+    One pass over the records gathers it all, and whether each run is ``well_formed`` throughout.
+    """
+    kind, place, serial = F.col("kind"), F.col("position.place"), F.col("serial")
+
+    def of_first(wanted: str, value: Column) -> Column:
+        return F.min(F.when(kind == wanted, value))
+
+    before_misquoted = of_first(QUOTING, serial) - F.min(serial)
     marks = records.groupBy(*RUN).agg(
-        F.min(F.struct("position", "kind")).alias("first"),
-        F.min(F.when(is_misquoted, F.col("position"))).alias("damaged_at"),
-    )
-    in_file = Window.partitionBy("file_path")
-    marks = checkpoint(
-        marks.select(
-            *RUN,
-            (F.min("first").over(in_file)["kind"] == _HEADER).alias("has_header"),
-            F.min("damaged_at").over(in_file).alias("damaged_at"),
-        )
-    )
-    counts = (
-        sound.join(broadcast_if_small(marks, marks.count()), list(RUN))
-        .where("has_header AND (damaged_at IS NULL OR position < damaged_at)")
-        .groupBy(*RUN)
-        .agg(F.count("*").alias("rows"), F.max("serial").alias("last_serial"))
+        of_first(_HEADER, place).eqNullSafe(F.min(place)).alias("begins_with_header"),
+        of_first(QUOTING, place).alias("misquoted_at"),
+        F.bool_and(kind.isin(_SOUND, _HEADER)).alias("well_formed"),
+        F.min(serial).alias("first_serial"),
+        F.coalesce(before_misquoted, F.count_if(kind == _SOUND)).alias("rows"),
     )
+    in_file, misquoted_at = Window.partitionBy("file_path"), F.col("misquoted_at")
+    damage = F.when(misquoted_at.isNotNull(), F.struct("block", misquoted_at.alias("place")))
     name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
-    last_row_no = F.sum("rows").over(Window.orderBy("file_name", *RUN))
+    is_loaded = F.expr("has_header AND (damaged_at IS NULL OR block <= damaged_at.block)")
+    rows_before = F.sum("rows").over(Window.orderBy("file_name", *RUN)) - F.col("rows")
     return (
-        marks.join(counts, list(RUN), "left")
+        marks.withColumn("has_header", F.min_by("begins_with_header", "block").over(in_file))
+        .withColumn("damaged_at", F.min(damage).over(in_file))
         .withColumn("file_name", F.url_decode(name))
-        .withColumn("to_row_no", last_row_no - F.col("last_serial"))
-        .drop("rows", "last_serial")
+        .withColumn("rows", F.when(is_loaded, F.col("rows")))
+        .withColumn("to_row_no", rows_before + 1 - F.col("first_serial"))
+        .select(*RUN, "file_name", "has_header", "damaged_at", "well_formed", "to_row_no")
     )
 
 

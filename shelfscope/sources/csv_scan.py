@@ -20,33 +20,42 @@ from shelfscope.workspace import checkpoint
 # A longer record can only come from a quote that is never closed, and is left in pieces.
 MAX_RECORD_BYTES = 256 * 2**20
 
-# The records of one run follow each other in one partition. Runs rise within a file.
-RUN = ("file_path", "run")
-
 _BLOCK = ("file_path", "block")
+
+# The records that begin in one block make a run.
+RUN = _BLOCK
+
 _PIECE_SCHEMA = (
     "file_path string, block bigint, place bigint, record_text binary, opens boolean, ends boolean"
 )
 
 
-def scan_records(spark: SparkSession, path: str, kind: Column) -> DataFrame:
+def scan_records(spark: SparkSession, path: str, kind: Column, counted: str) -> DataFrame:
     """The non-empty records of a CSV file or folder, stored.
 
     Columns: those of ``RUN``, a ``position`` that rises within a file, ``record_text`` and
     ``kind``. That is an expression over the text, and null for the pieces of an endless record.
+    Within a run, ``serial`` numbers without gaps the records whose kind is ``counted`` or null.
     """
 
-    def described(records: DataFrame, run: Column) -> DataFrame:
+    def described(records: DataFrame) -> DataFrame:
         position = F.struct("block", "place").alias("position")
-        return records.select("file_path", run.alias("run"), position, "record_text", "kind")
+        return records.select(*RUN, position, "serial", "record_text", "kind")
 
-    pieces = _pieces(spark, path).withColumn("record_text", F.col("record_text").cast("string"))
-    pieces = checkpoint(pieces.withColumn("kind", kind))
     is_whole = F.col("opens") & F.col("ends")
-    stitched = _stitch(pieces.where(~is_whole)).withColumn("kind", F.when(~F.col("endless"), kind))
-    # A record that crosses into the next block is the last of its own, and makes a run by itself.
-    crossing = checkpoint(described(stitched, 2 * F.col("block") + 1))
-    return described(pieces.where(is_whole), 2 * F.col("block")).union(crossing)
+    # A record that crosses into the next block is the last of its run. It can be numbered before
+    # its kind is known, and leaves no gap if it does not count.
+    may_count = F.col("opens") & (F.col("kind").isNull() | (F.col("kind") == counted))
+    pieces = checkpoint(
+        _pieces(spark, path)
+        .withColumn("record_text", F.col("record_text").cast("string"))
+        .withColumn("kind", F.when(is_whole, kind))
+        # Spark's counter moves on only in the rows that meet the condition.
+        .withColumn("serial", F.when(may_count, F.monotonically_increasing_id()))
+    )
+    loose = checkpoint(pieces.where(~is_whole))
+    stitched = _stitch(loose).withColumn("kind", F.when(~F.col("endless"), kind))
+    return described(pieces.where(is_whole)).union(checkpoint(described(stitched)))
 
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
@@ -127,6 +136,9 @@ def _stitch(loose: DataFrame) -> DataFrame:
     return (
         loose.join(origins, [*_BLOCK, "place"])
         .groupBy("file_path", "origin", "endless")
-        .agg(F.array_join(in_order["record_text"], "").alias("record_text"))
-        .select("file_path", "origin.*", "record_text", "endless")
+        .agg(
+            F.min("serial").alias("serial"),
+            F.array_join(in_order["record_text"], "").alias("record_text"),
+        )
+        .select("file_path", "origin.*", "serial", "record_text", "endless")
     )

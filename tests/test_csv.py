@@ -47,6 +47,26 @@ def write_files(folder, files: dict[str, str]) -> str:
     return str(folder)
 
 
+def bytes_read(spark) -> int:
+    """All that the session has read from files so far, checkpoints included."""
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    return sum(each.getBytesRead() for each in statistics)
+
+
+def long_names() -> list[str]:
+    """Names that outweigh the rest of a record, and that a checkpoint cannot compress."""
+    draw = random.Random(3)
+    return [draw.randbytes(5000).hex() for _ in range(200)]
+
+
+def passes_to_load(spark, folder, names: list[str]) -> int:
+    """How many times their own size is read to check and load a file of games with these names."""
+    content = "\n".join([HEADER, *[record(name=name) for name in names]])
+    path, before = write_files(folder, {"a.csv": content}), bytes_read(spark)
+    assert rows_of(read_games(spark, path), "row_no", "name") == list(enumerate(names, start=1))
+    return (bytes_read(spark) - before) // len(content)
+
+
 def as_records(texts: list[str]) -> list[dict]:
     return [{"record_id": no, "file_name": "a.csv", "record_text": t} for no, t in enumerate(texts)]
 
@@ -204,3 +224,40 @@ def test_a_quote_that_takes_in_the_rest_of_a_file_is_set_aside_in_pieces(
     loaded = load_csv(spark, write_files(tmp_path, {"a.csv": f"{HEADER}\n{record()}\n{rest}"}))
     pieces = [row.record_text for row in loaded.set_aside.orderBy("position").collect()]
     assert loaded.games.count() == 1 and "".join(pieces) == rest and max(map(len, pieces)) < 1000
+
+
+def test_the_checks_and_the_numbering_share_one_pass_over_the_records(spark, tmp_path):
+    assert 1 <= passes_to_load(spark, tmp_path, long_names()) <= 5
+
+
+def test_records_that_are_no_games_leave_no_gap_in_the_numbers(spark, any_block_size, tmp_path):
+    game, blank, too_short = record(appid="1", name="same"), record(), '1,"' + "two\n" * 90 + '"'
+    mixed = [HEADER, game, game, "", HEADER, blank, "x", blank, too_short, game]
+    files = {
+        "a.csv": "\n".join([*mixed, 'stray "quotes"', *mixed]),
+        "b.csv": "\n".join([too_short, *mixed]),
+        "c.csv": HEADER,
+        "d.csv": "",
+        "e.csv": "\n".join(mixed),
+    }
+    games = load_csv(spark, write_files(tmp_path, files)).games
+    expected = numbered_games(files)
+    assert rows_of(games, "row_no", "file_name", "name", "header_image") == expected
+    assert len(expected) == 10
+
+
+def test_games_after_an_endless_record_in_the_same_block_get_no_number(
+    spark, settings, monkeypatch, tmp_path
+):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    monkeypatch.setattr("shelfscope.sources.csv_scan.MAX_RECORD_BYTES", 1000)
+    lines = [HEADER, record(name="before"), record(name="endless\n" * 400), record(name="after")]
+    files = {"a.csv": "\n".join(lines), "b.csv": f"{HEADER}\n{record(name='next')}"}
+    games = load_csv(spark, write_files(tmp_path, files)).games
+    assert rows_of(games, "row_no", "name") == [(1, "before"), (2, "next")]
+
+
+def test_one_short_record_among_sound_ones_is_refused(spark, any_block_size, tmp_path):
+    lines = [HEADER, *[record()] * 20, "1,short", record()]
+    with pytest.raises(ValueError, match=r"a.csv is damaged \(field_count\) at '1,short'"):
+        read_games(spark, write_files(tmp_path, {"a.csv": "\n".join(lines)}))
