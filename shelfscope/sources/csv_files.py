Read CSV files once instead of twice

Symptom: catalog_csv_round_trip scanned every CSV file twice to load it.
Evidence: On 500,000 games, the first scan read all 519,879 lines (232 MB) only to learn which blocks begin inside a quoted field.
Fix: Each task tells that from the quotes in its own block, and the exact quote count confirms it afterwards. Only if a block was misjudged, as behind an unpaired quote, is the text scanned again and that block cut a second time.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 603 -> 485 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 2.91 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 109 -> 34 MB; at 6 GB of input CPU 2056 -> 1757 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 31.52 -> 17.49 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 109 -> 34 MB; with hot keys, at 1 GB of input CPU 562 -> 463 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 2.91 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 109 -> 34 MB.

@@ -49,7 +49,7 @@ def load_csv(spark: SparkSession, path: str, delimiter: str = ",") -> CsvCatalog
         raise ValueError("the path of a CSV file or folder is required")
     if len(delimiter) != 1 or delimiter in '"\r\n':
         raise ValueError(f"{delimiter!r} cannot separate fields")
-    records = scan_records(spark, path, _kind(delimiter), _SOUND).fillna(QUOTING, "kind")
+    records = scan_records(spark, path, delimiter, _kind(delimiter), _SOUND).fillna(QUOTING, "kind")
     runs = checkpoint(_describe_runs(records))
     is_clean = F.col("has_header") & F.col("well_formed")
     all_runs, clean_runs = runs.agg(F.count("*"), F.count_if(is_clean)).first()

@@ -21,6 +21,7 @@ from tests.support.csv_rules import numbered_games
 from tests.support.tables import frame, read_rows, write_tables
 
 HEADER = ",".join(["appID", *CATALOG_COLUMNS[1:]])
+PARALLELISM = "spark.sql.leafNodeDefaultParallelism"
 
 tricky_text = st.text(st.sampled_from('",\r\n\\ \t#\0\ufeff') | st.characters(codec="utf-8"))
 text_pairs = st.lists(st.tuples(tricky_text, tricky_text), min_size=40, max_size=60)
@@ -41,6 +42,22 @@ def any_block_size(request, settings):
     settings({"spark.sql.files.maxPartitionBytes": request.param})
 
 
+@pytest.fixture
+def text_scans(spark, monkeypatch, capsys) -> list[str]:
+    """Gains, for each scan of text files that is stored, the parallelism that it was split for."""
+    scans, frame_class = [], type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+
+    def record_and_checkpoint(rows):
+        rows.explain()
+        parallelism = spark.conf.get(PARALLELISM, None)
+        scans.extend([parallelism] * capsys.readouterr().out.count("FileScan text"))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_class, "checkpoint", record_and_checkpoint)
+    return scans
+
+
 def write_files(folder, files: dict[str, str]) -> str:
     for name, content in files.items():
         (folder / name).write_bytes(content.encode())
@@ -261,3 +278,27 @@ def test_one_short_record_among_sound_ones_is_refused(spark, any_block_size, tmp
     lines = [HEADER, *[record()] * 20, "1,short", record()]
     with pytest.raises(ValueError, match=r"a.csv is damaged \(field_count\) at '1,short'"):
         read_games(spark, write_files(tmp_path, {"a.csv": "\n".join(lines)}))
+
+
+@pytest.mark.parametrize("name", ["no quotes", 'a "long"\ntext\n\nin, lines', ""])
+def test_a_sound_file_of_many_blocks_is_scanned_once(spark, settings, text_scans, tmp_path, name):
+    settings({"spark.sql.files.maxPartitionBytes": 700})
+    path = write_files(tmp_path, {"a.csv": "\n".join([HEADER, *[record(name=name)] * 150])})
+    games = rows_of(read_games(spark, path), "row_no", "appid", "name")
+    assert games == [(no + 1, None, name or None) for no in range(150)]
+    assert len(text_scans) == 1
+
+
+@pytest.mark.parametrize("broadcast_rows", [999, 0])
+def test_blocks_whose_own_quotes_tell_nothing_are_cut_again(
+    spark, settings, monkeypatch, text_scans, tmp_path, broadcast_rows
+):
+    monkeypatch.setattr("shelfscope.sources.csv_scan.BROADCAST_ROWS", broadcast_rows)
+    settings({"spark.sql.files.maxPartitionBytes": 700})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    looks_like_records = f"{record(name='quoted')}\n" * 80
+    names = ["\n" * 2000, "plain", looks_like_records, *[",\n,", "plain"] * 50, 'the "end"']
+    path = write_files(tmp_path, {"a.csv": "\n".join([HEADER, *[record(name=n) for n in names]])})
+    assert rows_of(read_games(spark, path), "row_no", "name") == list(enumerate(names, start=1))
+    assert text_scans == [str(spark.sparkContext.defaultParallelism)] * 2
+    assert spark.conf.get(PARALLELISM, None) is None
