@@ -107,7 +107,8 @@ def trend_plot(series: DataFrame) -> DataFrame:
 
     Columns: ``kind``, ``i`` from 0 within the kind, ``x`` and ``y``. The series is computed once.
     """
-    series = checkpoint(series)
+    # The calendar bounds a series. In one partition, its points and its line need no shuffle.
+    series = checkpoint(series.select("year", "published_games")).coalesce(1)
     points = series.select(
         F.lit("point").alias("kind"),
         (F.col("year") - F.min("year").over(Window.partitionBy())).alias("i"),

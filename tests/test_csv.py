@@ -9,6 +9,7 @@ import pytest
 from hypothesis import HealthCheck, given
 from hypothesis import strategies as st
 
+from shelfscope.plans.analysis import plot_trend
 from shelfscope.plans.ingest import import_csv, load_catalog, malformed_export_records
 from shelfscope.plans.ingest_sql import CATALOG_AFTER_CSV
 from shelfscope.schema import CATALOG_COLUMNS
@@ -302,3 +303,21 @@ def test_blocks_whose_own_quotes_tell_nothing_are_cut_again(
     assert rows_of(read_games(spark, path), "row_no", "name") == list(enumerate(names, start=1))
     assert text_scans == [str(spark.sparkContext.defaultParallelism)] * 2
     assert spark.conf.get(PARALLELISM, None) is None
+
+
+@pytest.mark.parametrize(
+    ("dates", "counts", "line_ends"),
+    [
+        ([], [], []),
+        (["", "TBA"], [], []),
+        (["2020", "2020", ""], [2], []),
+        (["2020", "", "TBA", *["2022/1/5"] * 5], [1, 0, 5], [-46, 6]),
+    ],
+)
+def test_the_trend_plot_of_missing_and_repeated_dates(spark, tmp_path, dates, counts, line_ends):
+    lines = [HEADER, *[record(appid="1", release_date=date) for date in dates]]
+    plot = plot_trend(spark, write_files(tmp_path, {"a.csv": "\n".join(lines)})).collect()
+    points, line = plot[: len(counts)], plot[len(counts) :]
+    assert points == [("point", i, 2020 + i, games) for i, games in enumerate(counts)]
+    assert [(row.kind, row.i) for row in line] == [("line", i) for i in range(100) if line_ends]
+    assert [row.y for row in line[::99]] == pytest.approx(line_ends)

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from shelfscope.operators.lookups import lookup
+from shelfscope.operators.trend import catalog_trend, trend_plot
 from shelfscope.plans import (
     browsing,
     estimates,
@@ -105,6 +106,16 @@ def test_assigning_clusters_needs_no_shuffle(spark, sample_dir, plan_of):
     assert "Exchange" not in plan_of(segments.assign_clusters(spark, sample_dir))
 
 
+def test_the_trend_plot_fits_once_and_does_not_shuffle_its_series(
+    spark, sample_dir, plan_of, all_plans_of
+):
+    def plot(spark, data_dir):
+        return trend_plot(catalog_trend(read_table(spark, data_dir, "games")))
+
+    assert "Window [regr_slope" not in all_plans_of(plot, sample_dir)
+    assert "Exchange" not in plan_of(plot(spark, sample_dir))
+
+
 def test_a_key_and_a_cluster_number_reach_the_scan(spark, sample_dir, plan_of):
     assert "EqualTo(appid,10)" in plan_of(lookup(read_table(spark, sample_dir, "games"), " 010"))
     members = plan_of(segments.cluster_members(spark, sample_dir))
