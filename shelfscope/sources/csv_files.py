Tally CSV records while fetching those that cross a block

Symptom: trend_plot_from_csv read the stored copy of all CSV records three times.
Evidence: On 500,000 games, one pass fetched the pieces that cross a block and another, 2 of 24 task seconds, reduced the same records to 16 rows of counts.
Fix: The first pass also tallies each block's records by kind. Headers, faults and row numbers come from those tallies.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 679 -> 412 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 2.91 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 75 -> 34 MB; at 6 GB of input CPU 2256 -> 1689 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 31.52 -> 17.49 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 75 -> 34 MB; with hot keys, at 1 GB of input CPU 638 -> 574 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 2.91 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 75 -> 34 MB.

@@ -49,8 +49,9 @@ def load_csv(spark: SparkSession, path: str, delimiter: str = ",") -> CsvCatalog
         raise ValueError("the path of a CSV file or folder is required")
     if len(delimiter) != 1 or delimiter in '"\r\n':
         raise ValueError(f"{delimiter!r} cannot separate fields")
-    records = scan_records(spark, path, delimiter, _kind(delimiter), _SOUND).fillna(QUOTING, "kind")
-    runs = checkpoint(_describe_runs(records))
+    records, tallies = scan_records(spark, path, delimiter, _kind(delimiter), _SOUND)
+    records = records.fillna(QUOTING, "kind")
+    runs = checkpoint(_describe_runs(tallies.fillna(QUOTING, "kind")))
     is_clean = F.col("has_header") & F.col("well_formed")
     all_runs, clean_runs = runs.agg(F.count("*"), F.count_if(is_clean)).first()
     runs = broadcast_if_small(runs, all_runs)
@@ -112,23 +113,24 @@ def _kind(delimiter: str) -> Column:
     )
 
 
-def _describe_runs(records: DataFrame) -> DataFrame:
+def _describe_runs(tallies: DataFrame) -> DataFrame:
     """For each run of records, the state of its file and what turns a serial into a ``row_no``.
 
-    One pass over the records gathers it all, and whether each run is ``well_formed`` throughout.
+    The tallies tell it all, and whether each run is ``well_formed`` throughout.
     """
-    kind, place, serial = F.col("kind"), F.col("position.place"), F.col("serial")
+    kind, place, serial = F.col("kind"), F.col("place"), F.col("serial")
 
     def of_first(wanted: str, value: Column) -> Column:
         return F.min(F.when(kind == wanted, value))
 
     before_misquoted = of_first(QUOTING, serial) - F.min(serial)
-    marks = records.groupBy(*RUN).agg(
+    sound = F.sum(F.when(kind == _SOUND, F.col("records")).otherwise(0))
+    marks = tallies.groupBy(*RUN).agg(
         of_first(_HEADER, place).eqNullSafe(F.min(place)).alias("begins_with_header"),
         of_first(QUOTING, place).alias("misquoted_at"),
         F.bool_and(kind.isin(_SOUND, _HEADER)).alias("well_formed"),
         F.min(serial).alias("first_serial"),
-        F.coalesce(before_misquoted, F.count_if(kind == _SOUND)).alias("rows"),
+        F.coalesce(before_misquoted, sound).alias("rows"),
     )
     in_file, misquoted_at = Window.partitionBy("file_path"), F.col("misquoted_at")
     damage = F.when(misquoted_at.isNotNull(), F.struct("block", misquoted_at.alias("place")))

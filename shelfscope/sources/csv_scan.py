@@ -37,20 +37,23 @@ _PIECE_SCHEMA = (
 
 def scan_records(
     spark: SparkSession, path: str, delimiter: str, kind: Column, counted: str
-) -> DataFrame:
-    """The non-empty records of a CSV file or folder, stored.
+) -> tuple[DataFrame, DataFrame]:
+    """The non-empty records of a CSV file or folder, stored, and tallies of them.
 
     Columns: those of ``RUN``, a ``position`` that rises within a file, ``record_text`` and
     ``kind``. That is an expression over the text, and null for the pieces of an endless record.
     Within a run, ``serial`` numbers without gaps the records whose kind is ``counted`` or null.
+
+    A tally stands for a number of ``records`` of one run and ``kind``, and has their lowest
+    ``place`` and ``serial``. A run has only a few, and reading them does not read its records.
     """
+    is_whole = F.col("opens") & F.col("ends")
 
     def described(records: DataFrame) -> DataFrame:
         position = F.struct("block", "place").alias("position")
         return records.select(*RUN, position, "serial", "record_text", "kind")
 
-    def whole_and_loose(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-        is_whole = F.col("opens") & F.col("ends")
+    def whole_and_outline(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         # A record that crosses into the next block is the last of its run. It can be numbered
         # before its kind is known, and leaves no gap if it does not count.
         may_count = F.col("opens") & (F.col("kind").isNull() | (F.col("kind") == counted))
@@ -61,7 +64,7 @@ def scan_records(
             # Spark's counter moves on only in the rows that meet the condition.
             .withColumn("serial", F.when(may_count, F.monotonically_increasing_id()))
         )
-        return pieces.where(is_whole), checkpoint(pieces.where(~is_whole))
+        return pieces.where(is_whole), checkpoint(_outline(pieces, is_whole))
 
     lines = spark.read.text(str(path), lineSep="\n").select(
         F.col("_metadata.file_path"),
@@ -70,16 +73,22 @@ def scan_records(
     )
     with _same_blocks(spark):
         known_at_first = F.when(F.col("block") == 0, False)
-        whole, loose = whole_and_loose(lines.withColumn("inside", known_at_first))
-        misjudged = checkpoint(_misjudged_blocks(loose))
+        whole, outline = whole_and_outline(lines.withColumn("inside", known_at_first))
+        misjudged = checkpoint(_misjudged_blocks(outline.where(~is_whole)))
         if (their_lines := _joined_in_order(lines, misjudged)) is not None:
-            whole_again, loose_again = whole_and_loose(their_lines)
+            whole_again, outline_again = whole_and_outline(their_lines)
             misjudged = broadcast_if_small(misjudged, misjudged.count())
             whole = whole.join(misjudged, list(_BLOCK), "anti").union(whole_again)
-            loose = loose.join(misjudged, list(_BLOCK), "anti").union(loose_again)
-    loose = loose.where(F.col("record_text").isNotNull())
+            outline = outline.join(misjudged, list(_BLOCK), "anti").union(outline_again)
+    loose = outline.where(~is_whole & F.col("record_text").isNotNull())
     stitched = _stitch(loose).withColumn("kind", F.when(~F.col("endless"), kind))
-    return described(whole).union(checkpoint(described(stitched)))
+    stitched = checkpoint(stitched)
+    tally = (*RUN, "kind", "place", "serial")
+    tallies = outline.where(is_whole).select(*tally, "records")
+    return (
+        described(whole).union(described(stitched)),
+        tallies.union(stitched.select(*tally, F.lit(1))),
+    )
 
 
 def _pieces(lines: DataFrame, delimiter: str) -> DataFrame:
@@ -142,6 +151,21 @@ def _pieces(lines: DataFrame, delimiter: str) -> DataFrame:
     return lines.mapInArrow(cut, _PIECE_SCHEMA)
 
 
+def _outline(pieces: DataFrame, is_whole: Column) -> DataFrame:
+    """A row for each loose piece, and one without text for a block's whole pieces of each kind."""
+    text = F.when(~is_whole, F.col("record_text")).alias("record_text")
+    loose_at = F.when(~is_whole, F.col("place")).alias("loose_at")
+    return (
+        pieces.groupBy(*_BLOCK, "kind", "opens", "ends", loose_at, text)
+        .agg(
+            F.min("place").alias("place"),
+            F.min("serial").alias("serial"),
+            F.count("*").alias("records"),
+        )
+        .drop("loose_at")
+    )
+
+
 def _misjudged_blocks(loose: DataFrame) -> DataFrame:
     """The blocks that have to be cut again, and whether each truly begins ``inside`` quotes.
 

@@ -321,3 +321,14 @@ def test_the_trend_plot_of_missing_and_repeated_dates(spark, tmp_path, dates, co
     assert points == [("point", i, 2020 + i, games) for i, games in enumerate(counts)]
     assert [(row.kind, row.i) for row in line] == [("line", i) for i in range(100) if line_ends]
     assert [row.y for row in line[::99]] == pytest.approx(line_ends)
+
+
+def test_the_stored_records_are_read_once_to_check_and_once_to_parse(spark, tmp_path):
+    assert 1 <= passes_to_load(spark, tmp_path, long_names()) <= 2
+
+
+def test_blank_and_repeated_records_each_get_a_number(spark, any_block_size, tmp_path):
+    names = [None, None, "same", "same", *["two\nlines" * 40] * 3] * 3
+    content = "\n".join([HEADER, *[record(name=name) if name else record() for name in names]])
+    games = read_games(spark, write_files(tmp_path, {"a.csv": content, "b.csv": content}))
+    assert rows_of(games, "row_no", "name") == list(enumerate(names * 2, start=1))
